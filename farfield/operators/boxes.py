@@ -1,0 +1,160 @@
+"""Searching planar positions through nested bounding boxes, one join per level.
+
+A fixed grid serves badly where the distance to search is unknown or one cell is crowded. Here the
+positions are sorted along a Z-order curve and boxed in runs of equal length, the boxes are boxed
+again, and so on. Every join key then has a bounded number of rows, at any density.
+"""
+
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from farfield.functions.geometry import length
+from farfield.plans.ordering import number_rows
+from farfield.plans.staging import BROADCAST_ROWS, materialize
+
+FAN_OUT = 32
+TOP_NODES = 6
+
+# Shifts and masks that move the low 32 bits of an integer to its even bit positions.
+_SPREAD_STEPS = (
+    (16, 0x0000FFFF0000FFFF),
+    (8, 0x00FF00FF00FF00FF),
+    (4, 0x0F0F0F0F0F0F0F0F),
+    (2, 0x3333333333333333),
+    (1, 0x5555555555555555),
+)
+
+
+class NestedBoxes:
+    """The ``id, x, y, weight`` rows of ``targets``, boxed for searches from other points."""
+
+    def __init__(self, targets: DataFrame):
+        ordered, entries = number_rows(_with_z_order(targets), ["z_coarse", "z_fine", "id"])
+        boxes = ordered.withColumn("child", F.col("ordinal") - 1)
+        self._levels: list[DataFrame] = []
+        while not self._levels or entries > TOP_NODES:
+            nodes = _enclose(boxes) if self._levels else materialize(_enclose(boxes))
+            level = nodes.select("node", "children")
+            self._levels.append(level.hint("broadcast" if entries <= BROADCAST_ROWS else "shuffle_hash"))
+            boxes, entries = nodes.withColumnRenamed("node", "child"), math.ceil(entries / FAN_OUT)
+        self._top_nodes = entries
+
+    def _start(self, sources: DataFrame) -> DataFrame:
+        # A fixed partition count: the rows are narrow, so adaptive sizing would underrate the work.
+        partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        top = F.sequence(F.lit(0), F.lit(max(self._top_nodes - 1, 0)).cast("bigint"))
+        return sources.repartition(partitions, "x", "y").withColumn("node", F.explode(top))
+
+    def within(self, sources: DataFrame, distance: float | Column, merge: bool) -> DataFrame:
+        """Join each source to the targets within ``distance``, as ``near_id, near_weight, gap``.
+
+        With ``merge``, a box that lies wholly within the distance and is no wider than it comes
+        back as one row with its lowest id, its total weight and no gap. Only the boxes on the rim
+        of the circle are opened.
+        """
+        found = []
+        frontier = self._start(sources)
+        for level in self._levels[:0:-1]:
+            opened = frontier.join(level, "node").select(*sources.columns, F.explode("children").alias("box"))
+            box = F.col("box")
+            opened = opened.where(_nearest_edge(box) <= distance)
+            if merge:
+                is_whole = F.greatest(_farthest_corner(box), length(box.x1 - box.x0, box.y1 - box.y0)) <= distance
+                found.append(opened.where(is_whole).select(*sources.columns, *_as_neighbor(box, F.lit(None))))
+                opened = opened.where(~is_whole)
+            frontier = opened.select(*sources.columns, box.child.alias("node"))
+        spot = F.col("spot")
+        spots = frontier.join(self._levels[0], "node").withColumn("spot", F.explode("children"))
+        found.append(spots.select(*sources.columns, *_as_neighbor(spot, _gap(spot))).where(F.col("gap") <= distance))
+        return reduce(DataFrame.unionByName, found)
+
+    def nearest(self, sources: DataFrame, rank: int = 1) -> DataFrame:
+        """Add ``near_id`` and ``gap`` of each source's ``rank``-th nearest target, however far.
+
+        Sources must be distinct positions. A target counts ``weight`` times, and ties go to the
+        lowest id. Sources get no row if the targets weigh less than ``rank``.
+        """
+        same_source = Window.partitionBy("x", "y")
+        frontier = self._start(sources).withColumn("bound", F.lit(math.inf))
+        for level in self._levels[:0:-1]:
+            # A box that holds enough weight bounds the answer by its farthest corner.
+            corners = F.transform("children", lambda box: F.when(box.weight >= rank, _farthest_corner(box)))
+            frontier = (
+                frontier.join(level, "node")
+                .withColumn("bound", F.least("bound", F.array_min(corners)))
+                .withColumn("box", F.explode("children"))
+                .select(
+                    *sources.columns,
+                    "bound",
+                    F.col("box.child").alias("node"),
+                    _nearest_edge(F.col("box")).alias("edge"),
+                )
+                .where(F.col("edge") <= F.col("bound"))
+                .withColumn("bound", F.min("bound").over(same_source))
+                .where(F.col("edge") <= F.col("bound"))
+            )
+        gaps = F.transform("children", _gap)
+        in_leaf = F.array_min(gaps) if rank == 1 else F.get(F.sort_array(gaps), min(rank - 1, FAN_OUT))
+        spot = F.col("spot")
+        by_gap = same_source.orderBy("gap", "near_id").rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            frontier.join(self._levels[0], "node")
+            .withColumn("bound", F.least("bound", in_leaf))
+            .withColumn("spot", F.explode("children"))
+            .where(_gap(spot) <= F.col("bound"))
+            .select(*sources.columns, *_as_neighbor(spot, _gap(spot)))
+            .withColumn("reached", F.sum("near_weight").over(by_gap))
+            .where((F.col("reached") >= rank) & (F.col("reached") - F.col("near_weight") < rank))
+            .drop("reached", "near_weight")
+        )
+
+
+def _with_z_order(targets: DataFrame) -> DataFrame:
+    """Interleave the bits of x and y: whole units in ``z_coarse`` and fractions in ``z_fine``."""
+    parts = {}
+    for axis in "xy":
+        parts[f"{axis}_coarse"] = F.floor(axis) + 2**30
+        parts[f"{axis}_fine"] = F.floor((F.col(axis) - F.floor(axis)) * 2**30)
+    spread = targets.withColumns(parts)
+    for shift, mask in _SPREAD_STEPS:
+        spread = spread.withColumns({part: F.expr(f"({part} | ({part} << {shift})) & {mask}") for part in parts})
+    keys = (F.expr(f"(x_{scale} << 1) | y_{scale}").alias(f"z_{scale}") for scale in ("coarse", "fine"))
+    return spread.select("id", "x", "y", "weight", *keys)
+
+
+def _enclose(entries: DataFrame) -> DataFrame:
+    """Group consecutive positions or boxes into nodes, each with its ``children`` and its own box."""
+    if "x" in entries.columns:
+        fields, (x0, x1, y0, y1) = ["x", "y"], "xxyy"
+    else:
+        fields, (x0, x1, y0, y1) = ["child", "x0", "x1", "y0", "y1"], ["x0", "x1", "y0", "y1"]
+    return entries.groupBy(F.expr(f"child div {FAN_OUT}").alias("node")).agg(
+        F.collect_list(F.struct("id", "weight", *fields)).alias("children"),
+        F.min("id").alias("id"),
+        F.sum("weight").alias("weight"),
+        F.min(x0).alias("x0"),
+        F.max(x1).alias("x1"),
+        F.min(y0).alias("y0"),
+        F.max(y1).alias("y1"),
+    )
+
+
+def _as_neighbor(entry: Column, gap: Column) -> list[Column]:
+    return [entry.id.alias("near_id"), entry.weight.alias("near_weight"), gap.cast("double").alias("gap")]
+
+
+def _gap(spot: Column) -> Column:
+    return length(F.col("x") - spot.x, F.col("y") - spot.y)
+
+
+def _nearest_edge(box: Column) -> Column:
+    x, y, zero = F.col("x"), F.col("y"), F.lit(0.0)
+    return length(F.greatest(box.x0 - x, x - box.x1, zero), F.greatest(box.y0 - y, y - box.y1, zero))
+
+
+def _farthest_corner(box: Column) -> Column:
+    x, y = F.col("x"), F.col("y")
+    return length(F.greatest(x - box.x0, box.x1 - x), F.greatest(y - box.y0, box.y1 - y))
