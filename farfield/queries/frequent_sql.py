@@ -37,7 +37,8 @@ WHERE coalesce(daily.is_frequent, false) <> coalesce(earlier.is_frequent, false)
 FREQUENT_RUN_BATCH = f"""
 WITH accepted AS (
     SELECT * FROM frequent_runs
-    WHERE stream_id IS NOT NULL AND n >= 1 AND 0 < epsilon AND epsilon < phi AND phi <= 1 AND 0 < delta AND delta < 1),
+    WHERE stream_id IS NOT NULL AND n >= 1 AND isfinite(phi + epsilon + delta)
+      AND 0 < epsilon AND epsilon < phi AND phi <= 1 AND 0 < delta AND delta < 1),
 numbered AS (SELECT *, row_number() OVER (PARTITION BY stream_id ORDER BY seq) AS ordinal FROM {ELEMENTS}),
 counts AS (
     SELECT run_id, count(*) AS freq FROM accepted JOIN numbered USING (stream_id)

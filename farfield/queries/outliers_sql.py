@@ -106,7 +106,8 @@ FROM marks GROUP BY d, m"""
 
 OUTLIER_RUN_BATCH = f"""
 WITH runs AS (
-    SELECT *, coalesce(set_id IS NOT NULL AND d BETWEEN 1e-6 AND 1e9 AND m >= 0 AND k >= 0 AND l >= 1, false) AS accepted
+    SELECT *, coalesce(set_id IS NOT NULL AND isfinite(d) AND d BETWEEN 1e-6 AND 1e9
+                       AND m >= 0 AND k >= 0 AND l >= 1, false) AS accepted
     FROM outlier_runs),
 copies AS MATERIALIZED (SELECT run_id, d, m, id, x, y FROM runs JOIN {POINTS} USING (set_id) WHERE accepted),
 exact AS (

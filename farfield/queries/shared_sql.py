@@ -1,7 +1,8 @@
 """DuckDB subqueries that the SQL statements of the results are built from. Plain rather than fast."""
 
 D = "5.005::DOUBLE"
-USABLE = "x BETWEEN -1e9 AND 1e9 AND y BETWEEN -1e9 AND 1e9"
+# Parquet statistics leave out NaN, and DuckDB skips a range check that they seem to settle.
+USABLE = "isfinite(x) AND isfinite(y) AND x BETWEEN -1e9 AND 1e9 AND y BETWEEN -1e9 AND 1e9"
 GAP = "sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))"
 LABEL = "CASE WHEN n7 <= 10 THEN 'outlier' WHEN n3 <= 10 THEN 'uncertain' ELSE 'inlier' END"
 SPACE = r"[ \t\n\v\f\r]*"
