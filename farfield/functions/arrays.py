@@ -12,10 +12,16 @@ def to_matrix(coords: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asfortranarray(values.reshape(len(coords), -1 if len(coords) else 0))
 
 
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """One list per row of the matrix."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+def pack(batch: pa.RecordBatch) -> bytes:
+    """A whole batch as one value, which Spark can store and shuffle without looking at its rows."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_py()).read_next_batch()
 
 
 def distances(matrix: np.ndarray, other: np.ndarray) -> np.ndarray:

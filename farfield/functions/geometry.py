@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COORDINATE_LIMIT = 1e9
+ROUNDING_MARGIN = 1 + 1e-9
 
 
 def is_position() -> Column:
@@ -45,10 +46,12 @@ def length(*offsets: Column) -> Column:
 
 def grid_index(value: Column, side: float | Column) -> Column:
     """Index of the interval of width ``side`` that holds ``value``; intervals start at 0."""
-    return F.floor(value / side)
+    # Declared non-null, or joins would push their own null checks into each use of a grid
+    # aggregate, and Spark could no longer compute that aggregate once and share it.
+    return F.coalesce(F.floor(value / side), F.lit(0))
 
 
 def grid_span(value: Column, reach: float | Column, side: float | Column) -> Column:
     """Indexes of all intervals that come within ``reach`` of ``value``, rounding errors allowed for."""
-    padded = reach * (1 + 1e-9)
+    padded = reach * ROUNDING_MARGIN
     return F.sequence(grid_index(value - padded, side), grid_index(value + padded, side))

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from farfield.functions.arrays import nearest, to_matrix
 from farfield.functions.geometry import coordinates, is_planar
-from farfield.operators.boxes import NestedBoxes
-from farfield.operators.isolation import nearest_targets
-from farfield.operators.neighbors import positions
+from farfield.operators.nearest import nearest_targets
 from farfield.plans.joins import join_groups
 from farfield.plans.ordering import number_rows
 from farfield.plans.staging import fetch_if_small, materialize
@@ -36,12 +34,12 @@ def nearest_center(points: DataFrame, centers: DataFrame, key: str = "id") -> Da
     """Add ``center``, the ``key`` of the nearest center, and the ``distance`` to it.
 
     Ties go to the lowest key. Both are null if there are no centers. A few centers are handed to
-    every task, which needs no shuffle; many are searched through nested boxes.
+    every task, which needs no shuffle; many take a distributed nearest-neighbour join.
     """
     table = _fetch(centers, key)
     if table is None:
-        boxes = NestedBoxes(positions(centers.withColumn("id", F.col(key).cast("bigint"))))
-        return nearest_targets(points, boxes).withColumnsRenamed({"near_id": "center", "gap": "distance"})
+        found = nearest_targets(points, centers.withColumn("id", F.col(key).cast("bigint")))
+        return found.withColumnsRenamed({"near_id": "center", "gap": "distance"})
     if not table.num_rows:
         return points.withColumns({"center": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")})
     table = table.sort_by(key)

@@ -7,8 +7,10 @@ the distance and everything outside its 7x7 block lies beyond it, so the block t
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farfield.functions.geometry import grid_index
@@ -52,37 +54,43 @@ def tiles_near(axis: str, reach: int, bits: int) -> Column:
     return F.explode(F.sequence(F.shiftright(F.col(axis) - reach, bits), F.shiftright(F.col(axis) + reach, bits)))
 
 
-def _sum_around(
-    places: DataFrame, cells: DataFrame, reach: int, shapes: Mapping[str, Column], by: Sequence[str] = ()
-) -> DataFrame:
-    """Per place and shape, the total size of the cells whose offsets ``di, dj`` lie in the shape.
+def _sum_around(cells: DataFrame, shapes: Mapping[str, Sequence[int]], by: Sequence[str] = ()) -> DataFrame:
+    """Add to every cell the total ``size`` within each shape around it. Other columns must be counts.
 
-    Places and cells meet in square tiles, to which a cell is copied about three times instead of
-    once per offset. The area of a tile bounds the rows of a join key, whatever the data.
+    A shape lists how far it reaches along j at the offsets 0, 1, ... along i. Cells are shuffled
+    once, into large tiles with a margin. Inside its tile each cell is added to the columns beside
+    it, and a sliding window sums along every column. The area of a tile bounds its rows.
     """
-    bits = (2 * reach).bit_length()
-    homes = places.withColumns({"tile_i": tile_of("i", bits), "tile_j": tile_of("j", bits)})
-    halo = (
-        cells.select(*by, "i", "j", "size")
-        .withColumn("tile_i", tiles_near("i", reach, bits))
-        .withColumn("tile_j", tiles_near("j", reach, bits))
-        .withColumnsRenamed({"i": "near_i", "j": "near_j", "size": "near_size"})
-    )
+    reach = max(max(len(heights) - 1, *heights) for heights in shapes.values())
+    bits, tile = (16 * reach).bit_length(), [*by, "tile_i", "tile_j"]
+    counts = [name for name in cells.columns if name not in (*by, "i", "j")]
+    strips = [F.expr(f"sum(if(di = 0, {name}, NULL)) AS {name}") for name in counts]
+    column, totals = Window.partitionBy(*tile, "i").orderBy("j"), []
+    for name, heights in shapes.items():
+        parts = []
+        for height in set(heights):
+            offsets = ", ".join(str(offset) for offset, its in enumerate(heights) if its == height)
+            strips.append(F.expr(f"sum(if(abs(di) IN ({offsets}), size, 0)) AS {name}_{height}"))
+            parts.append(F.sum(f"{name}_{height}").over(column.rangeBetween(-height, height)))
+        totals.append(reduce(add, parts).alias(name))
     return (
-        homes.hint("shuffle_hash")
-        .join(halo, [*by, "tile_i", "tile_j"])
-        .withColumns({"di": F.abs(F.col("near_i") - F.col("i")), "dj": F.abs(F.col("near_j") - F.col("j"))})
-        .where((F.col("di") <= reach) & (F.col("dj") <= reach))
-        .groupBy("tile_i", "tile_j", *places.columns)
-        .agg(*(F.sum(F.when(inside, F.col("near_size")).otherwise(0)).alias(name) for name, inside in shapes.items()))
-        .drop("tile_i", "tile_j")
+        cells.withColumn("tile_i", tiles_near("i", reach, bits))
+        .withColumn("tile_j", tiles_near("j", reach, bits))
+        .repartition(*tile)
+        .withColumn("di", F.expr(f"explode(sequence({-reach}, {reach}))"))
+        .withColumn("i", F.col("i") + F.col("di"))
+        .where(tile_of("i", bits) == F.col("tile_i"))
+        .groupBy(*tile, "i", "j")
+        .agg(*strips)
+        .select("tile_j", *cells.columns, *totals)
+        .where(F.col("size").isNotNull() & (tile_of("j", bits) == F.col("tile_j")))
+        .drop("tile_j")
     )
 
 
-def cell_neighborhoods(cells: DataFrame, by: Sequence[str] = (), places: DataFrame | None = None) -> DataFrame:
-    """Add ``n3`` and ``n7`` to every cell, or only to ``places`` if a subset of the cells is given."""
-    blocks = {"n3": F.greatest("di", "dj") <= 1, "n7": F.lit(True)}
-    return _sum_around(cells if places is None else places, cells, BLOCK_REACH, blocks, by)
+def cell_neighborhoods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add to every ``i, j, size`` the number of points in its 3x3 and 7x7 blocks, ``n3`` and ``n7``."""
+    return _sum_around(cells, {"n3": [1, 1], "n7": [BLOCK_REACH] * (BLOCK_REACH + 1)}, by)
 
 
 def grid_label(max_neighbors: int | Column) -> Column:
@@ -123,9 +131,9 @@ def classify_points(points: DataFrame, distance: float, max_neighbors: int) -> D
 def classify_probes(probes: DataFrame, cells: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """``id, n3, n7, label`` of each probe, as if it alone were added to the grid ``cells``."""
     placed = assign_cells(probes, distance)
-    visited = count_cells(placed)
-    grid = cells.select("i", "j", "size").unionByName(visited.withColumn("size", F.lit(0)))
-    around = join_back(placed, cell_neighborhoods(grid, places=visited), ["i", "j"], visited, "size")
+    visited = count_cells(placed).withColumnRenamed("size", "probes")
+    grid = cells.unionByName(visited.withColumn("size", F.lit(0)), allowMissingColumns=True)
+    around = join_back(placed, cell_neighborhoods(grid).dropna(subset="probes"), ["i", "j"], visited, "probes")
     with_probe = around.select("id", (F.col("n3") + 1).alias("n3"), (F.col("n7") + 1).alias("n7"))
     return with_probe.withColumn("label", grid_label(max_neighbors))
 
@@ -158,6 +166,6 @@ def approx_neighbor_counts(points: DataFrame, distance: float, tolerance: float
     radius = 1.01 * math.sqrt(2) / tolerance
     placed = on_grid(points, distance / radius)
     cells = count_cells(placed)
-    disc = F.col("di") * F.col("di") + F.col("dj") * F.col("dj") <= radius**2
-    estimates = _sum_around(cells, cells, math.floor(radius), {"est_neighbors": disc})
+    disc = [math.floor(math.sqrt(radius**2 - offset**2)) for offset in range(math.floor(radius) + 1)]
+    estimates = _sum_around(cells, {"est_neighbors": disc})
     return join_back(placed, estimates, ["i", "j"], cells, "size").select("id", "est_neighbors")

@@ -1,4 +1,4 @@
-"""Questions about nearest neighbours, with no limit on how far away they are.
+"""Ranking and explaining outliers by their nearest neighbours.
 
 A point's isolation is the distance to its ``max_neighbors``-th nearest other point. It is an
 outlier at exactly the distances below its isolation.
@@ -7,80 +7,62 @@ outlier at exactly the distances below its isolation.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farfield.functions.draws import uniform
-from farfield.operators.boxes import NestedBoxes
+from farfield.operators.nearest import nearest_positions, nearest_targets
 from farfield.operators.neighbors import positions
-from farfield.operators.outliers import exact_outliers, mark_outliers
-from farfield.parameters import DEFAULT_SEED, check_count
-from farfield.plans.joins import join_back
-from farfield.plans.ordering import number_rows, top_rows
-from farfield.plans.staging import literal_rows, materialize
+from farfield.operators.outliers import mark_outliers
+from farfield.parameters import check_count
+from farfield.plans.ordering import top_rows
+from farfield.plans.staging import broadcast_if_small, materialize
 
-PILOT_POINTS = 4_000
-
-
-def nearest_targets(points: DataFrame, boxes: NestedBoxes, rank: int = 1) -> DataFrame:
-    """Add ``near_id`` and ``gap`` of the ``rank``-th nearest target. Coincident points search once."""
-    spots = positions(points).drop("id")
-    found = join_back(points, boxes.nearest(spots, rank), ["x", "y"], spots, "weight")
-    return found.select(*points.columns, "near_id", "gap")
+BIN_GROWTH = 1.005
 
 
 def nearest_inliers(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """``id, inlier_id, distance`` for every outlier; the last two are null if there is no inlier."""
     marked = materialize(mark_outliers(points.select("id", "x", "y"), distance, max_neighbors))
-    outliers, inliers = marked.where("is_outlier"), marked.where("not is_outlier")
-    found = nearest_targets(outliers, NestedBoxes(positions(inliers)))
-    found = found.select("id", F.col("near_id").alias("inlier_id"), F.col("gap").alias("distance"))
-    return outliers.select("id").join(found, "id", "left")
+    found = nearest_targets(marked.where("is_outlier"), marked.where("NOT is_outlier"))
+    return found.selectExpr("id", "near_id AS inlier_id", "gap AS distance")
 
 
-def _largest_isolations(points: DataFrame, total: int, max_neighbors: int, count: int) -> DataFrame:
-    """``id, x, y, isolation`` of a set of points that includes the ``count`` most isolated ones.
-
-    A pilot sample suggests a distance that leaves a few more outliers than needed. If a count
-    confirms it, only those outliers are searched; otherwise all points are.
-    """
-    boxes = NestedBoxes(positions(points))
-    candidates = points
-    if total > 4 * PILOT_POINTS:
-        expected = PILOT_POINTS * count / total
-        place = math.ceil(expected + 4 * math.sqrt(expected)) + 8
-        pilot = points.where(uniform(DEFAULT_SEED, "pilot", "id") < PILOT_POINTS / total)
-        measured = boxes.nearest(positions(pilot), max_neighbors + 1)
-        cut = measured.orderBy(F.desc("gap")).limit(place).agg(F.min("gap")).first()[0]
-        if cut:
-            outliers = materialize(exact_outliers(points, cut * 0.999, max_neighbors).drop("neighbors"))
-            if outliers.count() >= count:
-                candidates = outliers
-    return nearest_targets(candidates, boxes, max_neighbors + 1).select("id", "x", "y", F.col("gap").alias("isolation"))
+def _isolations(spots: DataFrame, max_neighbors: int) -> DataFrame:
+    check_count("max_neighbors", max_neighbors)
+    return nearest_positions(spots, max_neighbors + 1).withColumnRenamed("gap", "isolation")
 
 
 def most_isolated_points(points: DataFrame, max_neighbors: int, count: int) -> DataFrame:
     """``id, x, y, isolation, rank`` of the ``count`` most isolated points, ties to the lowest id."""
-    check_count("max_neighbors", max_neighbors)
     check_count("count", count)
-    points = materialize(points.select("id", "x", "y"))
-    isolated = _largest_isolations(points, points.count(), max_neighbors, count)
-    return top_rows(isolated, [F.desc("isolation"), "id"], count)
+    order = [F.desc("isolation"), "id"]
+    leading = top_rows(_isolations(positions(points), max_neighbors), order, count).select("x", "y", "isolation")
+    return top_rows(points.join(broadcast_if_small(leading), ["x", "y"]).select("id", "x", "y", "isolation"), order, count)
 
 
 def distance_for_outlier_share(points: DataFrame, max_neighbors: int, percents: Sequence[int]) -> DataFrame:
-    """``target_percent, points, d``: the least distance that leaves at most that share of outliers.
+    """``target_percent, points, d``: a distance that leaves at most that share of the points as outliers.
 
-    ``d`` is null if there are so few points that all are outliers at any distance.
+    Isolations are counted in logarithmic bins, of which doubles allow under 100,000, so ``d`` is at
+    most half a percent above the least such distance. It is null if there are so few points that
+    all are outliers at any distance.
     """
-    check_count("max_neighbors", max_neighbors)
     if not percents or not all(percent in range(100) for percent in percents):
         raise ValueError(f"percents must be whole numbers from 0 to 99, got {percents!r}")
-    points = materialize(points.select("id", "x", "y"))
-    total = points.count()
-    targets = [(percent, total, percent * total // 100 + 1) for percent in percents]
-    places = [place for _, _, place in targets]
-    isolated = materialize(_largest_isolations(points, total, max_neighbors, max(places)).select("id", "isolation"))
-    ranked = number_rows(isolated, [F.desc("isolation"), "id"]).rows.where(F.col("ordinal").isin(places))
-    wanted = literal_rows(points.sparkSession, targets, "target_percent int, points bigint, ordinal bigint")
-    return wanted.join(ranked, "ordinal", "left").select("target_percent", "points", F.col("isolation").alias("d"))
+    spots = materialize(positions(points))
+    total = spots.agg(F.zeroifnull(F.sum("weight"))).first()[0]
+    bins = (
+        _isolations(spots, max_neighbors)
+        .groupBy(F.floor(F.log("isolation") / math.log(BIN_GROWTH)))
+        .agg(F.max("isolation").alias("d"), F.sum("weight").alias("weight"))
+        .withColumn("outliers", total - F.sum("weight").over(Window.orderBy("d")))
+    )
+    answers = (
+        F.struct(
+            F.lit(percent).alias("target_percent"),
+            F.lit(total).cast("bigint").alias("points"),
+            F.min(F.when(F.col("outliers") <= percent * total // 100, F.col("d"))).alias("d"),
+        )
+        for percent in percents
+    )
+    return bins.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))

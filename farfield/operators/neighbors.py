@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farfield.functions.geometry import grid_index, grid_span, is_planar, length
-from farfield.operators.boxes import NestedBoxes
+from farfield.operators.crowds import crowd_join
 from farfield.operators.vector_neighbors import vector_neighbor_counts
 from farfield.parameters import check_distance
 from farfield.plans.joins import join_back
@@ -49,8 +49,7 @@ def tile_join(sources: DataFrame, targets: DataFrame, distance: float | Column,
 def distance_join(sources: DataFrame, targets: DataFrame, distance: float, merge: bool) -> DataFrame:
     """:func:`tile_join` for two stored tables of positions that may both be crowded.
 
-    Sources in or beside a crowded tile search nested boxes instead, which spreads them over many
-    tasks. See :meth:`NestedBoxes.within` for ``merge``.
+    Sources in or beside a crowded tile take :func:`crowd_join` instead, which also explains ``merge``.
     """
     side = distance * 2
     spots = targets.select("x", "y")
@@ -66,8 +65,8 @@ def distance_join(sources: DataFrame, targets: DataFrame, distance: float, merge
         return _in_tile(rows, side).join(tiles, TILE, how).drop(*TILE)
 
     beside = _widen(crowded)
-    boxes = NestedBoxes(select(targets, _widen(beside), "left_semi"))
-    in_crowds = boxes.within(select(sources, beside, "left_semi"), distance, merge)
+    in_reach = select(targets, _widen(beside), "left_semi")
+    in_crowds = crowd_join(select(sources, beside, "left_semi"), in_reach, distance, merge)
     return tile_join(select(sources, beside, "left_anti"), targets, distance).unionByName(in_crowds)
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farfield.functions.arrays import distances, to_lists, to_matrix
+from farfield.functions.arrays import distances, pack, to_matrix, unpack
 from farfield.functions.draws import lane, uniform
 from farfield.functions.geometry import coordinates, is_planar
 from farfield.parameters import check_count
@@ -108,7 +108,7 @@ def _traverse_in_passes(rows: DataFrame, stop: _Stop) -> DataFrame:
     """Propose and check until every group has settled. ``count`` is the size of a row's group."""
     slices = F.greatest(F.ceil(F.col("count") / TASK_POINTS), F.lit(MIN_SLICES))
     sliced = rows.withColumn("slice", lane(slices, "id")).drop("count")
-    chunk_schema = _schema(rows, "ids binary, coords binary, luck binary")
+    chunk_schema = _schema(rows, "rows binary")
     chunks = materialize(sliced.groupBy("group", "slice").applyInArrow(_pack, chunk_schema))
 
     point = "id bigint, coords array<double>, luck double"
@@ -149,10 +149,7 @@ def _ranked(picks: pa.Table, radii: list[float]) -> pa.Table:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per batch with its points in id order, so that later passes convert no rows."""
     for batch in batches:
-        batch = batch.sort_by("id")
-        arrays = {"ids": batch["id"].to_numpy(), "coords": to_matrix(batch["coords"]), "luck": batch["luck"].to_numpy()}
-        packed = {name: [values.tobytes("F")] for name, values in arrays.items()}
-        yield pa.record_batch({"group": batch["group"].take([0]), **packed})
+        yield pa.record_batch({"group": batch["group"].take([0]), "rows": [pack(batch.drop_columns("slice").sort_by("id"))]})
 
 
 def _nominate(stop: _Stop) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -160,25 +157,16 @@ def _nominate(stop: _Stop) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                ids = np.frombuffer(batch["ids"][row].as_py(), np.int64)
-                luck = np.frombuffer(batch["luck"][row].as_py())
-                matrix = np.frombuffer(batch["coords"][row].as_py()).reshape(len(ids), -1, order="F")
-                if (proposal := batch["proposal"][row].as_py()) is None:
+            for rows, proposal in zip(batch["rows"], batch["proposal"].to_pylist(), strict=True):
+                chunk = unpack(rows)
+                matrix, luck = to_matrix(chunk["coords"]), chunk["luck"].to_numpy()
+                if proposal is None:
                     chosen, radii = _traverse(matrix, luck, stop)
                     steps, scores = range(len(chosen)), [luck.max(), *radii[:-1]]
                 else:
                     chosen, steps, scores = _challengers(matrix, np.frombuffer(proposal).reshape(-1, matrix.shape[1]))
-                yield pa.record_batch(
-                    {
-                        "group": batch["group"].take([row] * len(chosen)),
-                        "id": ids[chosen],
-                        "coords": to_lists(matrix[chosen]),
-                        "luck": luck[chosen],
-                        "step": pa.array(steps, pa.int32()),
-                        "score": pa.array(scores, pa.float64()),
-                    }
-                )
+                nominees = chunk.take(chosen).append_column("step", pa.array(steps, pa.int32()))
+                yield nominees.append_column("score", pa.array(scores, pa.float64()))
 
     return nominate
 

@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from farfield.functions.arrays import distances, to_matrix
 from farfield.functions.draws import lane
 from farfield.functions.geometry import grid_index, grid_span
-from farfield.plans.joins import join_back
+from farfield.plans.joins import join_back, visit_groups
 from farfield.plans.staging import broadcast_if_small, materialize
 
 MAX_AXES = 8
 SPARSE_TILE = 512
 BLOCK_VECTORS = 1_024
-LANE_VECTORS = 16_384
 PRODUCT_ROWS = 512
 STAGE_GROWTH = 8
 
@@ -92,31 +91,15 @@ def _join_tiles(visits: DataFrame, targets: DataFrame, distance: float, dims: in
 def _scan_blocks(
     visits: DataFrame, targets: DataFrame, crowded: DataFrame, offsets: range, distance: float
 ) -> DataFrame:
-    """``id, found`` from comparing each visitor with the blocks at ``offsets`` from its own.
-
-    The visitors of a block are split over enough lanes to bound both sides of every comparison.
-    """
-    last = F.least("blocks", F.lit(offsets.stop)) - 1
-    per_block = F.col("count") / F.col("blocks") * (last - offsets.start + 1)
-    tiles = visits.join(crowded.where(F.col("blocks") > offsets.start), "tile").groupBy("tile", "blocks").count()
-    tiles = broadcast_if_small(tiles.select("tile", "blocks", F.ceil(per_block / LANE_VECTORS).alias("lanes")))
-    own_block = lane(F.col("blocks"), "id")
+    """``id, found`` from comparing each visitor of a crowded tile with the blocks at ``offsets`` from its own."""
+    own_block, last = lane(F.col("blocks"), "id"), F.least("blocks", F.lit(offsets.stop)) - 1
     visitors = (
-        visits.join(tiles, "tile")
+        visits.join(crowded.where(F.col("blocks") > offsets.start), "tile")
         .withColumn("offset", F.explode(F.sequence(F.lit(offsets.start), last)))
-        .withColumn("block", (own_block + F.col("offset")) % F.col("blocks"))
-        .withColumn("lane", lane(F.col("lanes"), "id", "block"))
+        .select("tile", ((own_block + F.col("offset")) % F.col("blocks")).alias("block"), "id", "coords")
     )
-    blocks = (
-        targets.join(tiles, "tile")
-        .withColumn("block", own_block)
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    )
-    key = ["tile", "block", "lane"]
-    # Fresh column identities: both sides stem from one table, which cogroup would find ambiguous.
-    left = visitors.select(*(F.col(name).alias(name) for name in [*key, "id", "coords"])).groupBy(*key)
-    right = blocks.select(*(F.col(name).alias(name) for name in [*key, "weight", "coords"])).groupBy(*key)
-    return left.cogroup(right).applyInArrow(_count_in_block(distance), "id bigint, found bigint")
+    members = targets.join(crowded, "tile").select("tile", own_block.alias("block"), "weight", "coords")
+    return visit_groups(visitors, members, ["tile", "block"], _count_in_block(distance), "id bigint, found bigint")
 
 
 def _count_in_block(distance: float) -> Callable[[pa.Table, pa.Table], pa.Table]:

@@ -1,18 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from farfield.functions.draws import lane
+from farfield.plans.staging import broadcast_if_small, materialize
 
 LANE_ROWS = 20_000
 MAX_LANES = 10_000
 MAX_HOT_KEYS = 10_000
 
 
-def join_back(rows: DataFrame, results: DataFrame, keys: Sequence[str], sizes: DataFrame, size: str) -> DataFrame:
+def join_back(
+    rows: DataFrame, results: DataFrame, keys: Sequence[str], sizes: DataFrame, size: str, how: str = "inner"
+) -> DataFrame:
     """Give each row the result that was computed once for its key.
 
     ``sizes`` and ``results`` have one row per key, with the key's number of rows in the column
@@ -24,7 +28,7 @@ def join_back(rows: DataFrame, results: DataFrame, keys: Sequence[str], sizes: D
     salted = rows.join(F.broadcast(hot.select(*keys, lanes.alias("_lanes"))), list(keys), "left")
     salted = salted.withColumn("_lane", lane(F.coalesce("_lanes", F.lit(1)), "id"))
     repeated = results.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted.join(repeated, [*keys, "_lane"]).drop("_lane", "_lanes")
+    return salted.join(repeated, [*keys, "_lane"], how).drop("_lane", "_lanes")
 
 
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -32,3 +36,28 @@ def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFra
     renamed = {name: f"_right_{name}" for name in by}
     same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_group).drop(*renamed.values())
+
+
+def visit_groups(
+    visitors: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    visit: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``visit(visitors, members)`` for every visited key. The members of a key must be few.
+
+    The visitors of a popular key are split over as many lanes as it takes to bound each call.
+    Members that nobody visits are not shuffled.
+    """
+    visitors = materialize(visitors)
+    lanes = broadcast_if_small(visitors.groupBy(*keys).agg(F.ceil(F.count("*") / LANE_ROWS).alias("_lanes")))
+
+    def grouped(rows: DataFrame, in_lane: Column) -> GroupedData:
+        # Aliased, because cogroup finds columns ambiguous when both sides stem from one table.
+        columns = (F.col(name).alias(name) for name in rows.columns)
+        return rows.join(lanes, list(keys)).select(*columns, in_lane.alias("_lane")).groupBy(*keys, "_lane")
+
+    left = grouped(visitors, lane(F.col("_lanes"), *visitors.columns))
+    right = grouped(members, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    return left.cogroup(right).applyInArrow(visit, schema)

@@ -49,6 +49,16 @@ def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFra
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 
 
+def with_known_size(frame: DataFrame, rows: int) -> DataFrame:
+    """Hint a join side that has at most ``rows`` rows: broadcast if that is few, sort and merge if not."""
+    return frame.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The session's partition count. Naming it keeps Spark from merging partitions of few but costly rows."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows of settings or totals as a table that is part of the plan and needs no task."""
     struct = StructType.fromDDL(schema)

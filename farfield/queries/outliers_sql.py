@@ -123,7 +123,7 @@ MOST_ISOLATED_POINTS = f"""
 SELECT (row_number() OVER (ORDER BY isolation DESC, id))::INTEGER AS rank, id AS point_id, x, y, isolation
 FROM {_ISOLATIONS} WHERE isolation IS NOT NULL QUALIFY rank <= 100"""
 
-DISTANCE_FOR_OUTLIER_SHARE = f"""
+LEAST_DISTANCE_FOR_OUTLIER_SHARE = f"""
 WITH ranked AS (SELECT isolation, row_number() OVER (ORDER BY isolation DESC) AS place FROM {_ISOLATIONS})
 SELECT target_percent, points, isolation AS d
 FROM (SELECT unnest([3, 5, 10, 20]) AS target_percent) CROSS JOIN ({POINT_COUNT})

@@ -56,7 +56,7 @@ class GridOutlierCells(StreamJob[DataFrame]):
         state.upsert("cells", changed)
         affected = regions_near(changed, grid.BLOCK_REACH)
         around = in_regions(state.read("cells"), regions_near(changed, 2**REGION_BITS + grid.BLOCK_REACH))
-        judged = grid.cell_neighborhoods(around, places=in_regions(around, affected))
+        judged = in_regions(grid.cell_neighborhoods(around), affected)
 
         earlier = in_regions(state.read("flagged"), affected).select("i", "j", F.col("n7").alias("earlier_n7"))
         compared = judged.join(earlier, ["i", "j"], "left").withColumn("is_removed", F.col("n3") > self._max_neighbors)

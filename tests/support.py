@@ -18,8 +18,8 @@ def vector_frame(spark, matrix):
     return literal_rows(spark, list(enumerate(np.asarray(matrix, float).tolist())), "id bigint, coords array<double>")
 
 
-def element_frame(spark, items):
-    return literal_rows(spark, list(enumerate(items)), "seq bigint, item bigint")
+def element_frame(spark, items, first_seq=0):
+    return literal_rows(spark, list(enumerate(items, first_seq)), "seq bigint, item bigint")
 
 
 def rows_of(frame, *columns):

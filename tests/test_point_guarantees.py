@@ -7,7 +7,7 @@ import pytest
 
 from farfield.queries import clustering, files, grid, outliers, streams
 from farfield.queries.files_sql import READ_POINTS
-from farfield.queries.outliers_sql import EXACT_OUTLIERS
+from farfield.queries.outliers_sql import EXACT_OUTLIERS, LEAST_DISTANCE_FOR_OUTLIER_SHARE
 from farfield.queries.shared_sql import POINTS, VECTORS, blocks, counted, grid_totals
 from tests.support import gaps_between, rows_of, sequential_traversal
 
@@ -114,3 +114,9 @@ def test_sampled_share_is_close_to_the_true_share(spark, dataset, points):
     if points:
         truth = len(dataset.rows(EXACT_OUTLIERS)) / total
         assert abs(share - truth) <= (5 * math.sqrt(truth * (1 - truth) / sampled) if sampled < total else 0)
+
+
+def test_distance_for_a_share_is_just_above_the_least_one(spark, dataset):
+    answers = rows_of(outliers.distance_for_outlier_share(spark, dataset.folder))
+    for answer, least in zip(answers, sorted(dataset.rows(LEAST_DISTANCE_FOR_OUTLIER_SHARE)), strict=True):
+        assert answer == least or (answer[:2] == least[:2] and least[2] <= answer[2] <= least[2] * 1.005)
