@@ -20,18 +20,18 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def parse_coordinates(line: Column) -> Column:
-    """The comma-separated numbers of a line whose :func:`line_verdict` is ``ok``."""
-    return F.split(line, ",").try_cast("array<double>")
+def parse_numbers(line: Column) -> Column:
+    """The comma-separated numbers on a line, or null if it holds anything else."""
+    return F.when(line.rlike(_NUMBERS), F.split(line, ",").try_cast("array<double>"))
 
 
-def line_verdict(line: Column, dims: int = 2) -> Column:
-    """``ok`` for a line of ``dims`` usable coordinates, otherwise the first thing wrong with it."""
+def line_verdict(line: Column, numbers: Column, dims: int) -> Column:
+    """``ok`` if the line's :func:`parse_numbers` are ``dims`` usable coordinates, else its first fault."""
     return (
-        F.when(line.isNull() | line.rlike(_BLANK), "blank")
+        F.when((F.size(numbers) == dims) & all_within(numbers), OK)
+        .when(line.isNull() | line.rlike(_BLANK), "blank")
         .when(F.size(F.split(line, ",")) != dims, "field_count")
         .when(~line.rlike(_NUMBERS), "not_a_number")
-        .when(all_within(parse_coordinates(line)), OK)
         .otherwise("out_of_range")
     )
 

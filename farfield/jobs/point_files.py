@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farfield.functions.geometry import is_position, is_vector
-from farfield.functions.parsing import line_verdict
 from farfield.operators.outliers import exact_outliers
 from farfield.parameters import check_count
 from farfield.plans.staging import materialize
@@ -26,7 +25,7 @@ def ingest_point_lines(lines: DataFrame, output: str, strict: bool = False) -> D
 
 def audit_point_lines(lines: DataFrame) -> DataFrame:
     """``file_name, verdict, line_count, first_line_id``: what is wrong in each file, and where first."""
-    return lines.groupBy("file_name", line_verdict(F.col("line")).alias("verdict")).agg(
+    return parse_point_lines(lines).groupBy("file_name", "verdict").agg(
         F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")
     )
 

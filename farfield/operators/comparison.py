@@ -1,10 +1,9 @@
 """Judging reservoir sampling and sticky sampling against exact counts."""
 
 import math
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farfield.functions.draws import uniform
@@ -12,6 +11,7 @@ from farfield.operators.frequency import Tally, item_counts, label_estimates
 from farfield.operators.reservoir import ample_rate, reservoir_sample
 from farfield.operators.sticky import sticky_counts
 from farfield.parameters import DEFAULT_SEED, Support, check_count, check_share, reservoir_size
+from farfield.plans.aggregates import aggregate_to_rows
 from farfield.plans.ordering import number_within, top_rows
 from farfield.plans.staging import broadcast_if_small, materialize
 
@@ -36,42 +36,46 @@ def reservoir_frequent_items(counted: Tally, phi: float, seed: int = DEFAULT_SEE
 
 
 def report_methods(counts: DataFrame, sample: DataFrame, sticky: DataFrame, support: Support, n: int) -> MethodReport:
-    """Compare what the three stored structures report, with thresholds for ``n`` elements."""
-    structures = {EXACT: counts, RESERVOIR: sample, STICKY: sticky}
-    reports = {
-        EXACT: counts.where(F.col("freq") >= support.frequent_from(n)),
-        RESERVOIR: sample.select("item").distinct(),
-        STICKY: sticky.where(F.col("est_freq") >= support.reported_from(n)),
-    }
-    items = materialize(label_estimates(_by_method(reports), counts, support.frequent_from(n)))
+    """Compare what the three structures report, with thresholds for ``n`` elements.
 
-    sizes = (
-        table.agg(F.lit(method).alias("method"), F.count("*").alias("structure_size"))
-        for method, table in structures.items()
+    ``counts`` may hold several partial counts of an item.
+    """
+    entries = (
+        counts.select("item", "freq")
+        .unionByName(sample.select("item", F.lit(1).alias("drawn")), allowMissingColumns=True)
+        .unionByName(sticky.select("item", "est_freq"), allowMissingColumns=True)
     )
-    outcomes = items.groupBy("method").agg(F.count("*").alias("reported"), F.count_if("is_frequent").alias("found"))
-    methods = reduce(DataFrame.union, sizes).join(outcomes, "method", "left").fillna(0)
-    methods = methods.withColumn("true_frequent", items.agg(F.count_if(F.col("method") == EXACT)).scalar()).select(
-        "method",
-        F.lit(n).cast("bigint").alias("n"),
-        "true_frequent",
-        "structure_size",
-        "reported",
-        (F.col("reported") - F.col("found")).alias("false_positives"),
-        (F.col("true_frequent") - F.col("found")).alias("missed"),
+    ledger = entries.groupBy("item").agg(
+        F.sum("freq").alias("true_freq"), F.count("drawn").alias("drawn"), F.max("est_freq").alias("est_freq")
     )
-    return MethodReport(items, methods)
+    is_frequent = F.col("true_freq") >= support.frequent_from(n)
+    sizes = {EXACT: F.count("*"), RESERVOIR: F.zeroifnull(F.sum("drawn")), STICKY: F.count("est_freq")}
+    reports = {
+        EXACT: is_frequent,
+        RESERVOIR: F.col("drawn") > 0,
+        STICKY: F.zeroifnull("est_freq") >= support.reported_from(n),
+    }
 
+    def summary(method: str) -> Column:
+        return F.struct(
+            F.lit(method).alias("method"),
+            F.lit(n).cast("bigint").alias("n"),
+            F.count_if(is_frequent).alias("true_frequent"),
+            sizes[method].alias("structure_size"),
+            F.count_if(reports[method]).alias("reported"),
+            F.count_if(reports[method] & ~is_frequent).alias("false_positives"),
+            F.count_if(~reports[method] & is_frequent).alias("missed"),
+        )
 
-def _by_method(tables: dict[str, DataFrame]) -> DataFrame:
-    tagged = (table.select(F.lit(method).alias("method"), "item") for method, table in tables.items())
-    return reduce(DataFrame.union, tagged)
+    reporters = F.explode(F.array(*(F.when(is_reported, method) for method, is_reported in reports.items())))
+    items = ledger.select(reporters.alias("method"), "item", "true_freq", is_frequent.alias("is_frequent"))
+    return MethodReport(items.where(F.col("method").isNotNull()), aggregate_to_rows(ledger, map(summary, reports)))
 
 
 def frequent_items_summary(counted: Tally, support: Support, seed: int = DEFAULT_SEED) -> MethodReport:
     """Run all three methods on the same elements and compare them."""
     sample = reservoir_sample(counted.rows, reservoir_size(support.phi), seed, population=counted.n)
-    sticky = materialize(sticky_counts(counted, support.sticky_rate(counted.n), seed))
+    sticky = sticky_counts(counted, support.sticky_rate(counted.n), seed)
     return report_methods(counted.counts, sample, sticky, support, counted.n)
 
 

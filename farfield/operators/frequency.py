@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farfield.parameters import check_count, check_share
+from farfield.plans.aggregates import aggregate_to_rows
 from farfield.plans.joins import join_groups
 from farfield.plans.ordering import number_rows, top_rows
 from farfield.plans.staging import broadcast_if_small, materialize
@@ -108,7 +109,7 @@ def support_sweep(elements: DataFrame, phis: Sequence[float]) -> DataFrame:
             F.coalesce(F.sum(frequent), F.lit(0)).alias("covered_elements"),
         )
 
-    return sized.agg(F.array(*map(outcome, phis)).alias("outcomes")).select(F.inline("outcomes"))
+    return aggregate_to_rows(sized, map(outcome, phis))
 
 
 def frequent_item_churn(elements: DataFrame, phi: float, day: str) -> DataFrame:

@@ -17,6 +17,7 @@ from farfield.functions.geometry import grid_index
 from farfield.parameters import check_count, check_distance, check_share
 from farfield.plans.joins import join_back
 from farfield.plans.ordering import top_rows
+from farfield.plans.staging import shuffle_partitions
 
 OUTLIER, UNCERTAIN, INLIER = "outlier", "uncertain", "inlier"
 BLOCK_REACH = 3
@@ -76,7 +77,7 @@ def _sum_around(cells: DataFrame, shapes: Mapping[str, Sequence[int]], by: Seque
     return (
         cells.withColumn("tile_i", tiles_near("i", reach, bits))
         .withColumn("tile_j", tiles_near("j", reach, bits))
-        .repartition(*tile)
+        .repartition(shuffle_partitions(cells), *tile)
         .withColumn("di", F.expr(f"explode(sequence({-reach}, {reach}))"))
         .withColumn("i", F.col("i") + F.col("di"))
         .where(tile_of("i", bits) == F.col("tile_i"))

@@ -14,6 +14,7 @@ from farfield.operators.nearest import nearest_positions, nearest_targets
 from farfield.operators.neighbors import positions
 from farfield.operators.outliers import mark_outliers
 from farfield.parameters import check_count
+from farfield.plans.aggregates import aggregate_to_rows
 from farfield.plans.ordering import top_rows
 from farfield.plans.staging import broadcast_if_small, materialize
 
@@ -65,4 +66,4 @@ def distance_for_outlier_share(points: DataFrame, max_neighbors: int, percents:
         )
         for percent in percents
     )
-    return bins.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))
+    return aggregate_to_rows(bins, answers)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farfield.functions.draws import uniform
 from farfield.operators.frequency import Tally
 from farfield.parameters import DEFAULT_SEED, Support, check_share
+from farfield.plans.aggregates import aggregate_to_rows
 from farfield.plans.staging import broadcast_if_small
 
 
@@ -78,7 +79,7 @@ def sticky_epsilon_sweep(
         size = F.coalesce(F.sum(1 - F.pow(1 - rate, F.col("freq"))), F.lit(0.0))
         return F.struct(epsilon, rate, size.alias("expected_size"), F.count_if(F.col("freq") >= n * phi).alias("truth"))
 
-    expected = counted.counts.agg(F.array(*(expectation(*setting) for setting in settings)).alias("rows"))
+    expected = aggregate_to_rows(counted.counts, (expectation(*setting) for setting in settings))
     drawn = counted.rows.where(sticky_draw(seed) < max(rates.values()))
     drawn = drawn.select("seq", "item", F.inline(F.array(*(F.struct(*setting) for setting in settings))))
     tables = _count_since(_admissions(drawn, F.col("rate"), seed, ["epsilon"]), counted)
@@ -88,5 +89,5 @@ def sticky_epsilon_sweep(
         F.count_if(is_reported).alias("reported"),
         F.count_if(is_reported & (F.col("true_freq") < n * phi)).alias("false_positives"),
     )
-    joined = expected.select(F.inline("rows")).join(outcomes, "epsilon", "left").fillna(0)
+    joined = expected.join(outcomes, "epsilon", "left").fillna(0)
     return joined.withColumn("missed", F.col("truth") - F.col("reported") + F.col("false_positives")).drop("truth")

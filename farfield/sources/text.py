@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farfield.functions.parsing import OK, line_verdict, parse_coordinates, parse_integer
+from farfield.functions.geometry import is_vector
+from farfield.functions.parsing import OK, line_verdict, parse_numbers
 from farfield.parameters import check_count
 from farfield.plans.staging import materialize
 from farfield.sources.files import require_path
@@ -35,10 +36,11 @@ def write_lines(lines: DataFrame, folder: str, name: str) -> str:
 
 
 def parse_point_lines(lines: DataFrame, dims: int = 2) -> DataFrame:
-    """Add each line's ``verdict``. Accepted lines get ``coords``; rejected ones keep their text."""
-    line, accepted = F.col("line"), F.col("verdict") == OK
-    judged = lines.withColumn("verdict", line_verdict(line, dims))
-    return judged.withColumns({"coords": F.when(accepted, parse_coordinates(line)), "line": F.when(~accepted, line)})
+    """Add each line's ``coords`` and ``verdict``. Only rejected lines keep their text."""
+    line = F.col("line")
+    parsed = lines.withColumn("coords", parse_numbers(line))
+    judged = parsed.withColumn("verdict", line_verdict(line, F.col("coords"), dims))
+    return judged.withColumn("line", F.when(F.col("verdict") != OK, line))
 
 
 def accept_points(parsed: DataFrame, dims: int, strict: bool, output: str | None) -> DataFrame:
@@ -93,12 +95,11 @@ def write_vectors(vectors: DataFrame, folder: str, name: str) -> str:
 def read_vectors(spark: SparkSession, path: str, dims: int) -> DataFrame:
     """Read the files of :func:`write_vectors`. Any action on the result fails on a bad line."""
     check_count("dims", dims, 1)
-    fields = F.split("line", ",", 2)
-    vector_id, values = parse_integer(fields[0]), F.get(fields, 1)
-    verdict = (
-        F.when(values.isNull(), "field_count").when(vector_id.isNull(), "bad_id").otherwise(line_verdict(values, dims))
-    )
-    # The check is a filter so that column pruning cannot remove it.
-    failure = F.raise_error(F.concat_ws(": ", "file_name", verdict, "line"))
-    checked = read_lines(spark, path).where(F.when(verdict == OK, True).otherwise(failure))
-    return checked.select(vector_id.alias("id"), parse_coordinates(values).alias("coords"))
+    require_path(spark, path)
+    axes = [f"c{axis}" for axis in range(dims)]
+    schema = ", ".join(["id bigint", *(f"{axis} double" for axis in axes)])
+    fields = spark.read.schema(schema).csv(path, mode="FAILFAST")
+    vectors = fields.select("id", F.array(*axes).alias("coords"), "_metadata.file_name")
+    # A filter on all fields, so that column pruning can skip neither it nor the reader's field count.
+    failure = F.raise_error(F.concat("file_name", F.lit(": a value is missing, not finite or out of range")))
+    return vectors.where(F.when(F.col("id").isNotNull() & is_vector(dims), True).otherwise(failure)).drop("file_name")
