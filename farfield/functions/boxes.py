@@ -35,11 +35,18 @@ def with_z_order(frame: DataFrame, name: str, x: str = "x", y: str = "y") -> Dat
     return spread.withColumn(name, F.expr(key)).drop(*words)
 
 
-def enclose(boxes: DataFrame, span: int) -> DataFrame:
-    """Merge every ``span`` consecutively numbered rows into one ``box``, with their ``box_weight``."""
-    merged = [f"min({axis}0) AS {axis}0" for axis in "xy"] + [f"max({axis}1) AS {axis}1" for axis in "xy"]
-    merged += ["sum(box_weight) AS box_weight"] + ["min(box_id) AS box_id"] * ("box_id" in boxes.columns)
-    return boxes if span == 1 else boxes.groupBy(F.expr(f"box div {span} AS box")).agg(*map(F.expr, merged))
+def enclose(boxes: DataFrame, span: int, *more: Column) -> DataFrame:
+    """Merge every ``span`` consecutive values of ``box`` into one, with its ``box_weight`` and ``more`` aggregates."""
+    if span == 1:
+        return boxes
+    return boxes.groupBy(F.expr(f"box div {span} AS box")).agg(
+        F.min("x0").alias("x0"),
+        F.max("x1").alias("x1"),
+        F.min("y0").alias("y0"),
+        F.max("y1").alias("y1"),
+        F.sum("box_weight").alias("box_weight"),
+        *more,
+    )
 
 
 def nearest_edge() -> Column:

@@ -15,6 +15,11 @@ _BLANK = r"\A\s*+\z"
 OK = "ok"
 
 
+def once(costly: Column) -> Column:
+    """The same value, computed once per row. Spark would otherwise copy it into every filter on it."""
+    return F.explode(F.array(costly))
+
+
 def parse_integer(text: Column) -> Column:
     """The signed 64-bit decimal integer in ``text``, or null if it holds anything else."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

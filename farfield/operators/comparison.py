@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farfield.functions.draws import uniform
 from farfield.operators.frequency import Tally, item_counts, label_estimates
-from farfield.operators.reservoir import ample_rate, reservoir_sample
+from farfield.operators.reservoir import WIDENING, ample, reservoir_sample
 from farfield.operators.sticky import sticky_counts
 from farfield.parameters import DEFAULT_SEED, Support, check_count, check_share, reservoir_size
 from farfield.plans.aggregates import aggregate_to_rows
@@ -117,13 +117,13 @@ def _successes(rows: DataFrame, rate: float, trials: int, seed: int, purpose: st
 
 def _reservoir_trials(counted: Tally, size: int, trials: int, seed: int) -> DataFrame:
     """The sample of every trial: a uniform choice among that trial's successes, once there are enough."""
-    rate = ample_rate(size, counted.n)
+    rate = ample(size) / max(counted.n, 1)
     while True:
         candidates = _successes(counted.rows, rate, trials, seed, f"reservoir trials {rate}").distinct()
         samples = materialize(top_rows(candidates, [uniform(seed, "choice", "seq", "trial")], size, ["trial"]))
         if rate >= 1 or samples.count() == size * trials:
             return samples
-        rate *= 8
+        rate *= WIDENING
 
 
 def _sticky_trials(counted: Tally, common: DataFrame, support: Support, trials: int, seed: int) -> DataFrame:

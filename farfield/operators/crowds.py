@@ -33,11 +33,12 @@ def crowd_join(sources: DataFrame, targets: DataFrame, distance: float, merge: b
         spans.insert(0, spans[0] * FAN_OUT)
 
     last_root = max(size - 1, 0) // (spans[0] * FAN_OUT)
-    frontier = sources.repartition(shuffle_partitions(sources), "x", "y")
+    frontier = sources.repartition(shuffle_partitions(sources.sparkSession), "x", "y")
     frontier = frontier.withColumn("parent", F.expr(f"explode(sequence(0L, {last_root}))"))
     found = []
     for span in spans:
-        level = enclose(spots, span).withColumn("parent", F.expr(f"box div {FAN_OUT}"))
+        level = enclose(spots, span, F.min("box_id").alias("box_id"))
+        level = level.withColumn("parent", F.expr(f"box div {FAN_OUT}"))
         opened = frontier.join(with_known_size(level, math.ceil(size / span)), "parent")
         opened = opened.withColumn("gap", nearest_edge()).where(F.col("gap") <= distance)
         if span == 1:

@@ -21,6 +21,7 @@ from farfield.plans.staging import shuffle_partitions
 
 OUTLIER, UNCERTAIN, INLIER = "outlier", "uncertain", "inlier"
 BLOCK_REACH = 3
+TILE_REACHES = 16
 
 
 def on_grid(points: DataFrame, side: float | Column) -> DataFrame:
@@ -63,26 +64,26 @@ def _sum_around(cells: DataFrame, shapes: Mapping[str, Sequence[int]], by: Seque
     it, and a sliding window sums along every column. The area of a tile bounds its rows.
     """
     reach = max(max(len(heights) - 1, *heights) for heights in shapes.values())
-    bits, tile = (16 * reach).bit_length(), [*by, "tile_i", "tile_j"]
-    counts = [name for name in cells.columns if name not in (*by, "i", "j")]
-    strips = [F.expr(f"sum(if(di = 0, {name}, NULL)) AS {name}") for name in counts]
-    column, totals = Window.partitionBy(*tile, "i").orderBy("j"), []
+    bits, tile = (TILE_REACHES * reach).bit_length(), [*by, "tile_i", "tile_j"]
+    column = Window.partitionBy("i", *tile).orderBy("j")
+    own = [F.expr(f"sum(if(di = 0, {name}, NULL)) AS {name}") for name in cells.drop(*by, "i", "j").columns]
+    row_sums, totals = [], []
     for name, heights in shapes.items():
         parts = []
         for height in set(heights):
-            offsets = ", ".join(str(offset) for offset, its in enumerate(heights) if its == height)
-            strips.append(F.expr(f"sum(if(abs(di) IN ({offsets}), size, 0)) AS {name}_{height}"))
+            is_that_high = F.abs("di").isin([offset for offset in range(len(heights)) if heights[offset] == height])
+            row_sums.append(F.sum(F.when(is_that_high, F.col("size")).otherwise(0)).alias(f"{name}_{height}"))
             parts.append(F.sum(f"{name}_{height}").over(column.rangeBetween(-height, height)))
         totals.append(reduce(add, parts).alias(name))
     return (
         cells.withColumn("tile_i", tiles_near("i", reach, bits))
         .withColumn("tile_j", tiles_near("j", reach, bits))
-        .repartition(shuffle_partitions(cells), *tile)
+        .repartition(shuffle_partitions(cells.sparkSession), *tile)
         .withColumn("di", F.expr(f"explode(sequence({-reach}, {reach}))"))
         .withColumn("i", F.col("i") + F.col("di"))
         .where(tile_of("i", bits) == F.col("tile_i"))
         .groupBy(*tile, "i", "j")
-        .agg(*strips)
+        .agg(*own, *row_sums)
         .select("tile_j", *cells.columns, *totals)
         .where(F.col("size").isNotNull() & (tile_of("j", bits) == F.col("tile_j")))
         .drop("tile_j")

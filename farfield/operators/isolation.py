@@ -38,7 +38,8 @@ def most_isolated_points(points: DataFrame, max_neighbors: int, count: int) -> D
     check_count("count", count)
     order = [F.desc("isolation"), "id"]
     leading = top_rows(_isolations(positions(points), max_neighbors), order, count).select("x", "y", "isolation")
-    return top_rows(points.join(broadcast_if_small(leading), ["x", "y"]).select("id", "x", "y", "isolation"), order, count)
+    contenders = points.join(broadcast_if_small(leading), ["x", "y"]).select("id", "x", "y", "isolation")
+    return top_rows(contenders, order, count)
 
 
 def distance_for_outlier_share(points: DataFrame, max_neighbors: int, percents: Sequence[int]) -> DataFrame:

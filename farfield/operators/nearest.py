@@ -50,11 +50,7 @@ def nearest_positions(targets: DataFrame, rank: int, sources: DataFrame | None =
     rows = targets.select(*_SOURCE, F.lit(sources is None).alias("is_source"), F.lit(True).alias("is_target"))
     if sources is not None:
         rows = rows.union(sources.select(*_SOURCE, F.lit(True), F.lit(False)))
-    ordered = with_z_order(rows, "z").repartitionByRange(shuffle_partitions(rows), "z.whole", "z.part", "x")
-    block_schema = "rows binary, x0 double, x1 double, y0 double, y1 double, box_weight bigint"
-    packed = ordered.sortWithinPartitions("z.whole", "z.part", "x").mapInArrow(_pack_blocks, block_schema)
-    blocks, count = number_runs(packed.withColumn("run", F.spark_partition_id()), "run")
-    blocks = blocks.withColumn("box", F.col("ordinal") - 1)
+    blocks, count = _cut_into_blocks(rows)
 
     at_home = blocks.select("rows").mapInArrow(_search_own_block(rank), f"{_FOUND}, first {_Z}, last {_Z}")
     at_home = at_home.withColumn("reach", F.col("gap") * ROUNDING_MARGIN)
@@ -70,6 +66,16 @@ def nearest_positions(targets: DataFrame, rank: int, sources: DataFrame | None =
     return at_home.where("is_settled").drop("is_settled").union(abroad.select(*_SOURCE, "near_id", "gap"))
 
 
+def _cut_into_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
+    """One row per block, numbered as ``box`` along the curve: its packed ``rows`` and its targets' box."""
+    order = ["z.whole", "z.part", "x", "y"]
+    ordered = with_z_order(rows, "z").repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    schema = "rows binary, x0 double, x1 double, y0 double, y1 double, box_weight bigint"
+    packed = ordered.sortWithinPartitions(*order).mapInArrow(_pack_blocks, schema)
+    blocks, count = number_runs(packed.withColumn("run", F.spark_partition_id()), "run")
+    return blocks.withColumn("box", F.col("ordinal") - 1), count
+
+
 def _route(sources: DataFrame, boxes: DataFrame, count: int, rank: int) -> DataFrame:
     """Pair each source with the blocks within its ``bound``, which any box of enough weight can tighten."""
     spans = [1]
@@ -105,63 +111,75 @@ def _search_own_block(rank: int) -> BatchFunction:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (unpack(rows) for batch in batches for rows in batch["rows"]):
             sources, targets = block.filter(block["is_source"]), block.filter(block["is_target"])
+            if not len(sources):
+                continue
             if targets["weight"].to_numpy().sum() < rank:
                 targets = pa.record_batch({"id": [0], "x": [np.inf], "y": [np.inf], "weight": [rank]})
-            for found, reached in _search(sources, targets, rank, np.full(len(sources), np.inf)):
-                found = found.filter(reached >= rank)
-                for name, row in {"first": 0, "last": len(block) - 1}.items():
-                    found = found.append_column(name, block["z"].take(np.full(len(found), row)))
-                yield found
+            found = _search(sources, targets, rank, np.full(len(sources), np.inf))
+            found = found.filter(found["reached"].to_numpy() >= rank).drop_columns("reached")
+            for name, row in {"first": 0, "last": len(block) - 1}.items():
+                found = found.append_column(name, block["z"].take(np.full(len(found), row)))
+            yield from found.combine_chunks().to_batches()
 
     return search
 
 
 def _search_visited_block(rank: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def search(sources: pa.Table, members: pa.Table) -> pa.Table:
-        if not sources.num_rows:
-            return pa.table({})
-        block, sources = unpack(members["rows"][0]), sources.combine_chunks().to_batches()[0]
-        pieces = _search(sources, block.filter(block["is_target"]), rank, sources["bound"].to_numpy())
-        return pa.Table.from_batches([found for found, _ in pieces])
+    def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        block, [sources] = unpack(members["rows"][0]), visitors.combine_chunks().to_batches()
+        found = _search(sources, block.filter(block["is_target"]), rank, sources["bound"].to_numpy())
+        return found.drop_columns("reached")
 
     return search
 
 
-def _search(
-    sources: pa.RecordBatch, targets: pa.RecordBatch, rank: int, bounds: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Each source's nearest targets within its bound until they weigh ``rank``, and the weight reached.
-
-    Targets are grouped into leaves. The most promising leaves tighten the bound, and only the
-    leaves within it are measured.
-    """
+def _search(sources: pa.RecordBatch, targets: pa.RecordBatch, rank: int, bounds: np.ndarray) -> pa.Table:
+    """Each source's nearest targets within its bound until they weigh ``rank``, with the weight ``reached``."""
+    leaves, pieces = _Leaves(targets), []
     ids, weights = targets["id"].to_numpy(), targets["weight"].to_numpy()
-    padding = (0, -len(targets) % LEAF_ROWS)
-    xs, ys = (np.pad(targets[axis], padding, constant_values=np.nan).reshape(-1, LEAF_ROWS) for axis in "xy")
-    x0, x1, y0, y1 = np.nanmin(xs, 1), np.nanmax(xs, 1), np.nanmin(ys, 1), np.nanmax(ys, 1)
-    tried = min(len(xs), math.ceil(rank / LEAF_ROWS) + 1)
     for start in range(0, len(sources), SOURCES_AT_ONCE):
-        piece, bound = sources.slice(start, SOURCES_AT_ONCE), bounds[start : start + SOURCES_AT_ONCE, None]
+        piece = sources.select(_SOURCE).slice(start, SOURCES_AT_ONCE)
         x, y = piece["x"].to_numpy()[:, None], piece["y"].to_numpy()[:, None]
-        if rank <= tried * LEAF_ROWS:
-            corners = _length(np.maximum(x - x0, x1 - x), np.maximum(y - y0, y1 - y))
-            best = np.argpartition(corners, tried - 1)[:, :tried]
-            gaps = _length(x - xs[best].reshape(len(x), -1), y - ys[best].reshape(len(x), -1))
-            bound = np.fmin(bound, np.sort(gaps)[:, [rank - 1]])
-
-        source, leaf = np.nonzero(_length(x - x.clip(x0, x1), y - y.clip(y0, y1)) <= bound)
-        gaps = _length(x[source] - xs[leaf], y[source] - ys[leaf])
-        pair, slot = np.nonzero(gaps <= bound[source])
-        source, target, gap = source[pair], leaf[pair] * LEAF_ROWS + slot, gaps[pair, slot]
-        order = np.lexsort((ids[target], gap, source))
-        target, gap = target[order], gap[order]
+        bound = np.fmin(bounds[start : start + SOURCES_AT_ONCE, None], leaves.bound(x, y, rank))
+        source, target, gap = leaves.within(x, y, bound)
+
+        by_gap = np.lexsort((ids[target], gap, source))
+        source, target, gap = source[by_gap], target[by_gap], gap[by_gap]
         before = weights[target].cumsum() - weights[target]
         before -= before[np.searchsorted(source, source)]
-        kept = before < rank
-        found = piece.select(_SOURCE).take(source[kept])
-        for name, values in {"near_id": ids[target], "near_weight": weights[target], "gap": gap}.items():
-            found = found.append_column(name, pa.array(values[kept]))
-        yield found, (before + weights[target])[kept]
+        source, target, gap, before = (values[before < rank] for values in (source, target, gap, before))
+        weight = weights[target]
+        found = {"near_id": ids[target], "near_weight": weight, "gap": gap, "reached": before + weight}
+        pieces.append(pa.record_batch({name: piece[name].take(source) for name in _SOURCE} | found))
+    return pa.Table.from_batches(pieces)
+
+
+class _Leaves:
+    """The targets of one block in short runs with their boxes. Sources come as column vectors."""
+
+    def __init__(self, targets: pa.RecordBatch):
+        padding = (0, -len(targets) % LEAF_ROWS)
+        self.xs = np.pad(targets["x"], padding, constant_values=np.nan).reshape(-1, LEAF_ROWS)
+        self.ys = np.pad(targets["y"], padding, constant_values=np.nan).reshape(-1, LEAF_ROWS)
+        self.x0, self.x1 = np.nanmin(self.xs, axis=1), np.nanmax(self.xs, axis=1)
+        self.y0, self.y1 = np.nanmin(self.ys, axis=1), np.nanmax(self.ys, axis=1)
+
+    def bound(self, x: np.ndarray, y: np.ndarray, rank: int) -> np.ndarray:
+        """The ``rank``-th smallest gap within the most promising leaves; NaN if they hold too few targets."""
+        tried = min(len(self.xs), math.ceil(rank / LEAF_ROWS) + 1)
+        if rank > tried * LEAF_ROWS:
+            return np.full_like(x, np.nan)
+        corners = _length(np.maximum(x - self.x0, self.x1 - x), np.maximum(y - self.y0, self.y1 - y))
+        best = np.argpartition(corners, tried - 1)[:, :tried]
+        gaps = _length(x - self.xs[best].reshape(len(x), -1), y - self.ys[best].reshape(len(x), -1))
+        return np.sort(gaps)[:, [rank - 1]]
+
+    def within(self, x: np.ndarray, y: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Source row, target row and gap of every pair within the bound. Only leaves within it are measured."""
+        source, leaf = np.nonzero(_length(x - x.clip(self.x0, self.x1), y - y.clip(self.y0, self.y1)) <= bound)
+        gaps = _length(x[source] - self.xs[leaf], y[source] - self.ys[leaf])
+        pair, slot = np.nonzero(gaps <= bound[source])
+        return source[pair], leaf[pair] * LEAF_ROWS + slot, gaps[pair, slot]
 
 
 def _length(across: np.ndarray, up: np.ndarray) -> np.ndarray:

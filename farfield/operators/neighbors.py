@@ -13,7 +13,7 @@ from farfield.operators.crowds import crowd_join
 from farfield.operators.vector_neighbors import vector_neighbor_counts
 from farfield.parameters import check_distance
 from farfield.plans.joins import join_back
-from farfield.plans.staging import broadcast_if_small, materialize
+from farfield.plans.staging import broadcast_if_any, broadcast_if_small, materialize
 
 CROWDED_TILE = 2_000
 TILE = ["tile_x", "tile_y"]
@@ -32,18 +32,21 @@ def tile_join(sources: DataFrame, targets: DataFrame, distance: float | Column,
     """Join each source to the targets within ``distance``; their columns get the prefix ``near_``.
 
     Targets stay in a square tile twice the distance wide, and a source visits the four tiles that
-    its circle touches. The work is linear as long as one side has few rows in every tile. Where
-    that is not known, use :func:`distance_join`.
+    its circle touches. Every tile must have few sources; otherwise use :func:`distance_join`. The
+    work is then proportional to the rows, so Spark's adaptive skew join can split a tile with very
+    many targets by its size.
     """
     side = distance * 2
+    # One integer sorts faster than two. Tiles that share it are too far apart to yield a pair.
+    tile = F.expr("(tile_x << 32) | (tile_y & 4294967295)")
     visits = sources
     for axis in "xy":
         visits = visits.withColumn(f"tile_{axis}", F.explode(grid_span(F.col(axis), distance, side)))
-    renamed = {name: f"near_{name}" for name in targets.columns if name not in by}
-    homes = _in_tile(targets, side).withColumnsRenamed(renamed)
-    gap = length(F.col("x") - F.col("near_x"), F.col("y") - F.col("near_y"))
-    pairs = visits.join(homes.hint("merge"), [*by, *TILE]).withColumn("gap", gap)
-    return pairs.where(F.col("gap") <= distance).drop(*TILE, "near_x", "near_y")
+    renamed = [F.col(name).alias(name if name in by else f"near_{name}") for name in targets.columns]
+    homes = _in_tile(targets, side).select(*renamed, tile.alias("tile")).hint("merge")
+    pairs = visits.select(*sources.columns, tile.alias("tile")).join(homes, ["tile", *by])
+    measured = pairs.withColumn("gap", length(F.col("x") - F.col("near_x"), F.col("y") - F.col("near_y")))
+    return measured.where(F.col("gap") <= distance).drop("tile", "near_x", "near_y")
 
 
 def distance_join(sources: DataFrame, targets: DataFrame, distance: float, merge: bool) -> DataFrame:
@@ -57,8 +60,8 @@ def distance_join(sources: DataFrame, targets: DataFrame, distance: float, merge
         spots = spots.union(sources.select("x", "y"))
     targets = targets.select("id", "x", "y", "weight")
     loads = _in_tile(spots, side).groupBy(*TILE).count()
-    crowded = broadcast_if_small(loads.where(F.col("count") > CROWDED_TILE).select(*TILE))
-    if crowded.isEmpty():
+    crowded = broadcast_if_any(loads.where(F.col("count") > CROWDED_TILE).select(*TILE))
+    if crowded is None:
         return tile_join(sources, targets, distance)
 
     def select(rows: DataFrame, tiles: DataFrame, how: str) -> DataFrame:

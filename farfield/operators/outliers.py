@@ -43,7 +43,7 @@ def exact_outliers(
             raise ValueError("groups are supported for planar points only")
         return vector_neighbor_counts(points, distance, max_neighbors)
 
-    columns, cell = [*by, "id", "x", "y"], [*by, "i", "j"]
+    columns, cell = [*by, "id", "x", "y"], ["i", "j", *by]
     leading = top_rows(in_close_cells(points.select(*columns), distance), ["id"], max_neighbors + 1, cell)
     sized = leading.withColumn("size", F.count("*").over(Window.partitionBy(*cell)))
     suspects = sized.where(F.col("size") <= max_neighbors).select(*columns)

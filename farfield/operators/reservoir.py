@@ -7,20 +7,24 @@ distribution of a classic reservoir, and two samples merge by taking the lowest
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farfield.functions.draws import uniform
 from farfield.parameters import DEFAULT_SEED, check_count
+from farfield.plans.joins import join_groups
 from farfield.plans.ordering import top_rows
-from farfield.plans.staging import materialize
+from farfield.plans.staging import broadcast_if_small, materialize
+
+WIDENING = 8
 
 
 def reservoir_draw(seed: int, key: str = "seq") -> Column:
     return uniform(seed, "reservoir", key)
 
 
-def ample_rate(size: int, population: int) -> float:
-    """A sampling rate that almost surely keeps at least ``size`` of ``population`` rows."""
-    return min(1.0, (2 * size + 64) / max(population, 1))
+def ample(size: int) -> int:
+    """How many rows to expect from independent draws to be almost sure of getting ``size``."""
+    return 2 * size + 64
 
 
 def lowest_draws(
@@ -44,10 +48,30 @@ def reservoir_sample(
     cut is raised and the scan repeated. A known ``population`` saves a count.
     """
     check_count("size", size, 1)
-    cut = ample_rate(size, rows.count() if population is None else population)
+    population, expected = rows.count() if population is None else population, ample(size)
     while True:
-        low = rows.where(reservoir_draw(seed, key) < cut).dropDuplicates([key])
+        low = rows.where(reservoir_draw(seed, key) * population < expected).dropDuplicates([key])
         sample = materialize(lowest_draws(low, size, seed, key))
-        if cut >= 1 or sample.count() == size:
+        if expected >= population or sample.count() == size:
             return sample
-        cut *= 8
+        expected *= WIDENING
+
+
+def reservoir_samples(
+    rows: DataFrame, size: int, by: Sequence[str], seed: int = DEFAULT_SEED, populations: DataFrame | None = None
+) -> DataFrame:
+    """:func:`reservoir_sample` for every group at once, each row with its group's ``population``.
+
+    ``populations`` gives that number per group. By default it is the group's number of rows.
+    """
+    check_count("size", size, 1)
+    if populations is None:
+        populations = rows.groupBy(*by).agg(F.count("*").alias("population"))
+    populations, expected = broadcast_if_small(populations), ample(size)
+    while True:
+        low = join_groups(rows, populations, by).where(reservoir_draw(seed) * F.col("population") < expected)
+        samples = materialize(lowest_draws(low.dropDuplicates(["seq"]), size, seed, by=by))
+        was_cut = F.col("population") > expected
+        if samples.where(was_cut).count() == size * populations.where(was_cut).count():
+            return samples
+        expected *= WIDENING

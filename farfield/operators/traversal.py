@@ -25,7 +25,7 @@ from farfield.functions.draws import lane, uniform
 from farfield.functions.geometry import coordinates, is_planar
 from farfield.parameters import check_count
 from farfield.plans.ordering import top_rows
-from farfield.plans.staging import broadcast_if_small, materialize
+from farfield.plans.staging import broadcast_if_any, materialize
 
 TASK_POINTS = 100_000
 MIN_SLICES = 32
@@ -70,26 +70,37 @@ def farthest_first_until(points: DataFrame, shrink: float, seed: int | None = No
 def _traverse_groups(
     points: DataFrame, stop: _Stop, seed: int | None, by: Sequence[str], largest_group: float
 ) -> DataFrame:
+    # A struct makes null a group like any other in joins. The cast lets all its fields be null.
+    group = F.struct(*by).cast(points.select(*by).schema.simpleString()) if by else F.lit(True)
     rows = points.select(
-        (F.struct(*by).cast(points.select(*by).schema.simpleString()) if by else F.lit("all")).alias("group"),
+        group.alias("group"),
         F.col("id").cast("bigint"),
         coordinates(points).cast("array<double>").alias("coords"),
         (F.lit(0.0) if seed is None else uniform(seed, "start", "id")).alias("luck"),
     )
-    large = None
-    if largest_group > TASK_POINTS:
-        large = broadcast_if_small(rows.groupBy("group").count().where(F.col("count") > TASK_POINTS))
-    if large is None or large.isEmpty():
+    if largest_group <= TASK_POINTS:
         picks = _traverse_in_task(rows, stop)
-    elif by:
-        picks = _traverse_in_passes(rows.join(large, "group"), stop)
-        picks = picks.unionByName(_traverse_in_task(rows.join(large, "group", "left_anti"), stop))
     else:
-        picks = _traverse_in_passes(rows.withColumn("count", F.lit(large.first()["count"])), stop)
+        picks = _traverse_each(rows, stop) if by else _traverse_all(rows, stop)
     place = [F.col("coords")[0].alias("x"), F.col("coords")[1].alias("y")] if is_planar(points) else ["coords"]
     return picks.select(*(F.col("group")[name].alias(name) for name in by), "rank", "id", *place, "radius")
 
 
+def _traverse_all(rows: DataFrame, stop: _Stop) -> DataFrame:
+    count = rows.count()
+    if count <= TASK_POINTS:
+        return _traverse_in_task(rows, stop)
+    return _traverse_in_passes(rows.withColumn("count", F.lit(count)), stop)
+
+
+def _traverse_each(rows: DataFrame, stop: _Stop) -> DataFrame:
+    large = broadcast_if_any(rows.groupBy("group").count().where(F.col("count") > TASK_POINTS))
+    if large is None:
+        return _traverse_in_task(rows, stop)
+    in_passes = _traverse_in_passes(rows.join(large, "group"), stop)
+    return in_passes.unionByName(_traverse_in_task(rows.join(large, "group", "left_anti"), stop))
+
+
 def _schema(rows: DataFrame, columns: str) -> str:
     return f"`group` {rows.schema['group'].dataType.simpleString()}, {columns}"
 
@@ -122,8 +133,8 @@ def _traverse_in_passes(rows: DataFrame, stop: _Stop) -> DataFrame:
         grown = best if pool is None else pool.select(*best.columns).unionByName(best)
         pool = materialize(grown.groupBy("group").applyInArrow(_propose(stop), pool_schema))
         unsettled = pool.where(F.col("proposal").isNotNull()).select("group", "proposal")
-        proposals = broadcast_if_small(unsettled, BROADCAST_PROPOSALS)
-        if proposals.isEmpty():
+        proposals = broadcast_if_any(unsettled, BROADCAST_PROPOSALS)
+        if proposals is None:
             return pool.where(F.col("rank").isNotNull()).drop("luck", "proposal")
         work = chunks.join(proposals, "group")
 
@@ -149,7 +160,8 @@ def _ranked(picks: pa.Table, radii: list[float]) -> pa.Table:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per batch with its points in id order, so that later passes convert no rows."""
     for batch in batches:
-        yield pa.record_batch({"group": batch["group"].take([0]), "rows": [pack(batch.drop_columns("slice").sort_by("id"))]})
+        rows = pack(batch.drop_columns("slice").sort_by("id"))
+        yield pa.record_batch({"group": batch["group"].take([0]), "rows": [rows]})
 
 
 def _nominate(stop: _Stop) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

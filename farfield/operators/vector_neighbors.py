@@ -17,7 +17,7 @@ from farfield.functions.arrays import distances, to_matrix
 from farfield.functions.draws import lane
 from farfield.functions.geometry import grid_index, grid_span
 from farfield.plans.joins import join_back, visit_groups
-from farfield.plans.staging import broadcast_if_small, materialize
+from farfield.plans.staging import broadcast_if_any, materialize
 
 MAX_AXES = 8
 SPARSE_TILE = 512
@@ -43,7 +43,7 @@ class _Tiling:
         return F.col("coords")[axis] + self._side * 0.47
 
     def home(self) -> Column:
-        return F.xxhash64(F.lit(0), *(grid_index(self._value(axis), self._side) for axis in self.axes))
+        return F.xxhash64(F.size("coords"), *(grid_index(self._value(axis), self._side) for axis in self.axes))
 
     def visits(self, vectors: DataFrame) -> DataFrame:
         """``id, coords, tile`` for each vector and each tile that its ball touches."""
@@ -51,7 +51,7 @@ class _Tiling:
         for axis in self.axes:
             span = grid_span(self._value(axis), self._distance, self._side)
             visits = visits.withColumn(f"index_{axis}", F.explode(span))
-        tile = F.xxhash64(F.lit(0), *(f"index_{axis}" for axis in self.axes))
+        tile = F.xxhash64(F.size("coords"), *(f"index_{axis}" for axis in self.axes))
         return visits.select("id", "coords", tile.alias("tile"))
 
 
@@ -61,8 +61,8 @@ def vector_neighbor_counts(vectors: DataFrame, distance: float, max_neighbors: i
     tiling = _Tiling(distinct, distance)
     targets = distinct.withColumn("tile", tiling.home())
     crowded = targets.groupBy("tile").count().where(F.col("count") > (SPARSE_TILE if tiling.axes else 0))
-    crowded = broadcast_if_small(crowded.select("tile", F.ceil(F.col("count") / BLOCK_VECTORS).alias("blocks")))
-    most_blocks = 0 if crowded.isEmpty() else crowded.agg(F.max("blocks")).first()[0]
+    crowded = broadcast_if_any(crowded.select("tile", F.ceil(F.col("count") / BLOCK_VECTORS).alias("blocks")))
+    most_blocks = 0 if crowded is None else crowded.agg(F.max("blocks")).first()[0]
     is_wanted = F.lit(True) if max_neighbors is None else F.greatest("weight", "neighbors") <= max_neighbors
 
     def add(counted: DataFrame, found: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def vector_neighbor_counts(vectors: DataFrame, distance: float, max_neighbors: i
         counted = materialize(add(counted, _scan_blocks(tiling.visits(counted), targets, crowded, offsets, distance)))
         compared = offsets.stop
     if tiling.axes:
-        sparse = targets.join(crowded, "tile", "left_anti")
+        sparse = targets if crowded is None else targets.join(crowded, "tile", "left_anti")
         counted = add(counted, _join_tiles(tiling.visits(counted), sparse, distance, tiling.dims))
     return join_back(vectors, counted.drop("id"), ["coords"], distinct, "weight").select(*vectors.columns, "neighbors")
 
@@ -104,13 +104,11 @@ def _scan_blocks(
 
 def _count_in_block(distance: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def count(visitors: pa.Table, block: pa.Table) -> pa.Table:
-        found = np.zeros(visitors.num_rows, dtype=np.int64)
-        if visitors.num_rows and block.num_rows:
-            left, right = to_matrix(visitors["coords"]), to_matrix(block["coords"])
-            weights = block["weight"].to_numpy()
-            for start in range(0, len(left), PRODUCT_ROWS):
-                rows, columns = _close_pairs(left[start : start + PRODUCT_ROWS], right, distance)
-                np.add.at(found, start + rows, weights[columns])
+        left, right = to_matrix(visitors["coords"]), to_matrix(block["coords"])
+        weights, found = block["weight"].to_numpy(), np.zeros(len(left), dtype=np.int64)
+        for start in range(0, len(left), PRODUCT_ROWS):
+            rows, columns = _close_pairs(left[start : start + PRODUCT_ROWS], right, distance)
+            np.add.at(found, start + rows, weights[columns])
         return pa.table({"id": visitors["id"], "found": found})
 
     return count

@@ -45,7 +45,7 @@ def visit_groups(
     visit: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call ``visit(visitors, members)`` for every visited key. The members of a key must be few.
+    """Call ``visit(visitors, members)`` for every key that has both. The members of a key must be few.
 
     The visitors of a popular key are split over as many lanes as it takes to bound each call.
     Members that nobody visits are not shuffled.
@@ -58,6 +58,9 @@ def visit_groups(
         columns = (F.col(name).alias(name) for name in rows.columns)
         return rows.join(lanes, list(keys)).select(*columns, in_lane.alias("_lane")).groupBy(*keys, "_lane")
 
+    def visit_if_both(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        return visit(guests, hosts) if guests.num_rows and hosts.num_rows else pa.table({})
+
     left = grouped(visitors, lane(F.col("_lanes"), *visitors.columns))
     right = grouped(members, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
-    return left.cogroup(right).applyInArrow(visit, schema)
+    return left.cogroup(right).applyInArrow(visit_if_both, schema)

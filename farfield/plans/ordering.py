@@ -34,7 +34,9 @@ def top_rows(frame: DataFrame, order: Sequence[str | Column], limit: int, by: Se
         ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
         return ranked.where(F.col("rank") <= limit)
 
-    if limit > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if not by:
+        frame = frame.orderBy(*order).limit(limit)
+    elif limit > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         frame = keep_first(frame, *by, lane(TOP_LANES, *frame.columns))
     return keep_first(frame, *by)
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ BROADCAST_ROWS = 200_000
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which all executors can reach."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root and context.master.partition("[")[0] != "local":
+    root, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if root and urlsplit(root).path.rstrip("/") + "/" not in (current or ""):
+        context.setCheckpointDir(root)
+    elif not root and current is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="farfield-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="farfield-"))
     return context.getCheckpointDir()
 
 
@@ -43,7 +46,16 @@ def fetch_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table |
 
 def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Compute a join side now. It is broadcast if it proves small, and stored for a shuffle if not."""
+    return _join_side(frame, fetch_if_small(frame, max_rows))
+
+
+def broadcast_if_any(frame: DataFrame, max_rows: int | None = None) -> DataFrame | None:
+    """:func:`broadcast_if_small`, or None if there are no rows and the join can be left out."""
     rows = fetch_if_small(frame, max_rows)
+    return _join_side(frame, rows) if rows is None or rows.num_rows else None
+
+
+def _join_side(frame: DataFrame, rows: pa.Table | None) -> DataFrame:
     if rows is None:
         return materialize(frame)
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
@@ -54,9 +66,9 @@ def with_known_size(frame: DataFrame, rows: int) -> DataFrame:
     return frame.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     """The session's partition count. Naming it keeps Spark from merging partitions of few but costly rows."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

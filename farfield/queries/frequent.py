@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from farfield.jobs.run_queues import run_frequent_requests
 from farfield.operators import comparison, frequency, reservoir, sticky, summaries
 from farfield.parameters import DEFAULT_SEED
-from farfield.plans.joins import join_groups
 from farfield.plans.staging import scratch_folder
 from farfield.queries.standard import LOW_EPSILON, LOW_PHI, PREFIX_SHARE, SAMPLE_SIZE, SUPPORT
 from farfield.sources import tables
@@ -36,7 +35,8 @@ def frequent_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_items_per_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each stream's frequent items, with local favourites told from items frequent overall."""
-    found = frequency.local_and_overall_frequent(tables.elements(spark, folder, "stream_id"), SUPPORT.phi, ["stream_id"])
+    elements = tables.elements(spark, folder, "stream_id")
+    found = frequency.local_and_overall_frequent(elements, SUPPORT.phi, ["stream_id"])
     return found.withColumnRenamed("elements", "stream_elements")
 
 
@@ -64,14 +64,16 @@ def reservoir_sample(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
 
 def reservoir_per_stream(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A uniform sample of 200 elements from every stream, with the stream's length."""
-    elements = tables.elements(spark, folder, "stream_id")
-    lengths = elements.groupBy("stream_id").agg(F.count("item").alias("stream_elements"))
-    return join_groups(reservoir.lowest_draws(elements, 200, seed, by=["stream_id"]), lengths, ["stream_id"])
+    lengths = tables.elements(spark, folder, "stream_id").groupBy("stream_id").agg(F.count("*").alias("population"))
+    rows = tables.delivered_elements(spark, folder, "stream_id")
+    samples = reservoir.reservoir_samples(rows, 200, ["stream_id"], seed, lengths)
+    return samples.withColumnRenamed("population", "stream_elements")
 
 
 def reservoir_merge(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
     """Store a sample of every stream, then merge the stored samples into one uniform sample of all."""
-    samples = reservoir.lowest_draws(tables.elements(spark, folder, "stream_id"), SAMPLE_SIZE, seed, by=["stream_id"])
+    rows = tables.delivered_elements(spark, folder, "stream_id")
+    samples = reservoir.reservoir_samples(rows, SAMPLE_SIZE, ["stream_id"], seed).drop("population")
     stored = write_result(samples, output or scratch_folder(spark, "samples"), "stream_samples")
     return reservoir.lowest_draws(stored, SAMPLE_SIZE, seed)
 
@@ -110,8 +112,8 @@ def frequent_methods_summary(spark: SparkSession, folder: str, seed: int = DEFAU
 
 def sampler_detection_rates(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """How often each sampler reports each common item in a hundred independent trials."""
-    support = replace(SUPPORT, delta=0.1)
-    return comparison.sampler_detection_rates(_tally(spark, folder), support, trials=100, least_share=LOW_PHI, seed=seed)
+    counted, support = _tally(spark, folder), replace(SUPPORT, delta=0.1)
+    return comparison.sampler_detection_rates(counted, support, trials=100, least_share=LOW_PHI, seed=seed)
 
 
 def daily_frequency_summary_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farfield.functions.geometry import is_position
-from farfield.functions.parsing import json_number
+from farfield.functions.parsing import json_number, once
 from farfield.operators import grid, outliers
-from farfield.plans.staging import materialize
 from farfield.queries.standard import DISTANCE, LISTED, MAX_NEIGHBORS
 from farfield.sources import tables
 
@@ -45,8 +44,7 @@ def approx_outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
 def event_outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Sure and uncertain outliers among events, placed by their value and their property ``k``."""
     events = tables.read_table(spark, folder, "events")
-    # Stored first, or Spark would parse the JSON again for every filter that it pushes down.
-    placed = materialize(events.select(F.col("value").alias("x"), json_number(F.col("props"), "k").alias("y")))
+    placed = events.select(F.col("value").alias("x"), once(json_number(F.col("props"), "k")).alias("y"))
     return grid.approx_outlier_summary(placed.where(is_position()), DISTANCE, MAX_NEIGHBORS)
 
 

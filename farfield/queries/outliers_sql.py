@@ -15,6 +15,7 @@ from farfield.queries.shared_sql import (
 
 _DISTANCES = "(SELECT unnest([2.505, 5.005, 10.005, 20.005])::DOUBLE AS d)"
 _POSITIONS = f"(SELECT min(id) AS id, x, y, count(*) AS weight FROM {POINTS} GROUP BY x, y)"
+_STATUS = "SELECT id, CASE WHEN neighbors <= 10 THEN 'outlier' ELSE 'inlier' END AS status"
 _ISOLATIONS = f"""(
     SELECT a.id, a.x, a.y, min({GAP}, 11)[11] AS isolation FROM {POINTS} a, {POINTS} b GROUP BY a.id, a.x, a.y)"""
 
@@ -138,10 +139,9 @@ SELECT id AS point_id, best.id AS inlier_id, best.gap AS distance
 FROM judged LEFT JOIN nearest USING (id) WHERE neighbors <= 10"""
 
 OUTLIER_STATUS_CHANGES = f"""
-SELECT id AS point_id,
-       CASE WHEN a.neighbors <= 10 THEN 'outlier' WHEN a.neighbors > 10 THEN 'inlier' ELSE 'absent' END AS status_before,
-       CASE WHEN b.neighbors <= 10 THEN 'outlier' WHEN b.neighbors > 10 THEN 'inlier' ELSE 'absent' END AS status_after
-FROM {counted(POINTS)} a FULL JOIN {counted(CORRECTED_POINTS)} b USING (id) WHERE status_before <> status_after"""
+SELECT id AS point_id, coalesce(a.status, 'absent') AS status_before, coalesce(b.status, 'absent') AS status_after
+FROM ({_STATUS} FROM {counted(POINTS)}) a FULL JOIN ({_STATUS} FROM {counted(CORRECTED_POINTS)}) b USING (id)
+WHERE status_before <> status_after"""
 
 DENSITY_CLUSTERS = f"""
 WITH RECURSIVE judged AS MATERIALIZED {counted(POINTS)},

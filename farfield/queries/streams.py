@@ -64,7 +64,8 @@ def stream_block_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
 def stream_frequent_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per item, at the moment it is certain to be frequent."""
     n = _item_stream_length(spark, folder)
-    return items.FrequentAlerts(spark, scratch_folder(spark, "alerts"), n, standard.LOW_PHI).run(_item_stream(spark, folder))
+    job = items.FrequentAlerts(spark, scratch_folder(spark, "alerts"), n, standard.LOW_PHI)
+    return job.run(_item_stream(spark, folder))
 
 
 def stream_reservoir(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -109,7 +110,8 @@ def stream_grid_outlier_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_probe_classes(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of probes, labelled against the stored grid of the points."""
-    job = cells.ProbeClasses(spark, scratch_folder(spark, "probes"), tables.points(spark, folder), DISTANCE, MAX_NEIGHBORS)
+    known = tables.points(spark, folder)
+    job = cells.ProbeClasses(spark, scratch_folder(spark, "probes"), known, DISTANCE, MAX_NEIGHBORS)
     stream = tables.usable_points(replay(tables.read_table(spark, folder, "probe_points"), "probe_id"), "probe_id")
     return job.run(stream).withColumnRenamed("id", "probe_id")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farfield.functions.parsing import parse_integer
+from farfield.functions.parsing import once, parse_integer
 from farfield.parameters import check_count
 from farfield.plans.staging import scratch_folder
 from farfield.sources.files import Storage, require_path
@@ -14,7 +14,7 @@ REPLAY_BATCHES = 3
 
 def parse_items(lines: DataFrame) -> DataFrame:
     """Add ``item``, the integer on each ``line``; it is null where the line holds anything else."""
-    return lines.withColumn("item", parse_integer(F.col("line")))
+    return lines.withColumn("item", once(parse_integer(F.col("line"))))
 
 
 def read_item_stream(

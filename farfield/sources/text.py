@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farfield.functions.geometry import is_vector
-from farfield.functions.parsing import OK, line_verdict, parse_numbers
+from farfield.functions.parsing import OK, line_verdict, once, parse_numbers
 from farfield.parameters import check_count
 from farfield.plans.staging import materialize
 from farfield.sources.files import require_path
@@ -95,11 +95,11 @@ def write_vectors(vectors: DataFrame, folder: str, name: str) -> str:
 def read_vectors(spark: SparkSession, path: str, dims: int) -> DataFrame:
     """Read the files of :func:`write_vectors`. Any action on the result fails on a bad line."""
     check_count("dims", dims, 1)
-    require_path(spark, path)
     axes = [f"c{axis}" for axis in range(dims)]
-    schema = ", ".join(["id bigint", *(f"{axis} double" for axis in axes)])
-    fields = spark.read.schema(schema).csv(path, mode="FAILFAST")
-    vectors = fields.select("id", F.array(*axes).alias("coords"), "_metadata.file_name")
-    # A filter on all fields, so that column pruning can skip neither it nor the reader's field count.
-    failure = F.raise_error(F.concat("file_name", F.lit(": a value is missing, not finite or out of range")))
-    return vectors.where(F.when(F.col("id").isNotNull() & is_vector(dims), True).otherwise(failure)).drop("file_name")
+    schema = ", ".join(["id bigint", *(f"{axis} double" for axis in axes), "malformed string"])
+    fields = F.from_csv("line", schema, {"columnNameOfCorruptRecord": "malformed"})
+    parsed = read_lines(spark, path).withColumn("fields", once(fields))
+    rows = parsed.select("file_name", "line", "fields.*").withColumn("coords", F.array(*axes))
+    is_sound = F.col("malformed").isNull() & F.col("id").isNotNull() & is_vector(dims)
+    failure = F.raise_error(F.concat("file_name", F.lit(f": not an id and {dims} usable coordinates: "), "line"))
+    return rows.where(F.when(is_sound, True).otherwise(failure)).select("id", "coords")

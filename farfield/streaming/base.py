@@ -24,6 +24,7 @@ class StreamJob(ABC, Generic[Result]):
     """A job that keeps its tables and its checkpoint in ``folder`` on shared storage.
 
     To resume after a stop or a failure, create the job again with the same folder and settings.
+    That is also how to read the last committed result of a job that runs in the background.
     """
 
     tables: Mapping[str, Table]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farfield.operators.frequency import item_counts
 from farfield.parameters import check_count, check_share
 from farfield.plans.ordering import number_rows, number_within
-from farfield.plans.staging import broadcast_if_small, materialize
+from farfield.plans.staging import broadcast_if_any, materialize
 from farfield.streaming.base import StreamJob
 from farfield.streaming.state import Table
 
@@ -111,8 +111,8 @@ class FrequentAlerts(StreamJob[DataFrame]):
         self.state.upsert("counts", totals.withColumn("freq", F.col("freq") + F.col("added")))
 
         short = totals.withColumn("missing", self._threshold - F.col("freq"))
-        crossing = broadcast_if_small(short.where(F.col("missing").between(1, F.col("added"))))
-        if crossing.isEmpty():
+        crossing = broadcast_if_any(short.where(F.col("missing").between(1, F.col("added"))))
+        if crossing is None:
             return
         occurrences = elements.join(crossing, "item").select(
             "item", "missing", F.col("seq").alias("alert_seq"), (F.col("ordinal") + before).alias("elements_seen")

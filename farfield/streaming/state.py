@@ -38,6 +38,7 @@ class JobState:
         self._tables = tables
         self._storage = Storage(spark, folder)
         self._made_in_this_run: set[str] = set()
+        self._superseded: set[str] = set()
         self._record = {"batch": None, "settings": dict(settings), "counters": {}, "spans": {}}
         if records := self._storage.glob(f"{folder}/progress/*.json"):
             self._record = json.loads(self._storage.read_text(records[-1]))
@@ -132,10 +133,10 @@ class JobState:
         return f"{self.folder}/progress/{batch_id - INITIAL_LOAD:012d}.json"
 
     def _drop_superseded(self, before: Mapping[str, Any]) -> None:
-        """Remove versions that the last commit replaced, but only those that this object wrote itself."""
-        superseded = set() if before["batch"] is None else {self._record_path(before["batch"])}
-        for name, (first, _) in before["spans"].items():
-            superseded.update(self._part_path(name, old) for old in range(first, self._record["spans"][name][0]))
-        for path in superseded & self._made_in_this_run:
+        """Remove replaced versions that this object wrote itself, one commit late so that readers can finish."""
+        for path in self._superseded & self._made_in_this_run:
             self._storage.remove(path)
-        self._made_in_this_run -= superseded
+            self._made_in_this_run.remove(path)
+        self._superseded = set() if before["batch"] is None else {self._record_path(before["batch"])}
+        for name, (first, _) in before["spans"].items():
+            self._superseded.update(self._part_path(name, old) for old in range(first, self._record["spans"][name][0]))

@@ -27,7 +27,8 @@ def test_the_threshold_is_a_product_of_doubles(spark):
 
 
 def test_an_estimate_that_never_occurs_is_a_false_positive(spark):
-    estimates, counts = literal_rows(spark, [(7,), (4,)], "item bigint"), frequency.item_counts(element_frame(spark, ITEMS))
+    estimates = literal_rows(spark, [(7,), (4,)], "item bigint")
+    counts = frequency.item_counts(element_frame(spark, ITEMS))
     assert rows_of(frequency.label_estimates(estimates, counts, 3)) == [(4, 0, False), (7, 4, True)]
 
 
@@ -39,7 +40,7 @@ def test_sticky_table_equals_a_sequential_run_with_the_same_draws(spark, rate):
         if item in expected or draw < rate:
             expected.setdefault(item, [seq, 0])[1] += 1
     table = sticky.sticky_counts(frequency.tally(elements.union(elements.limit(90))), rate, seed=3)
-    assert rows_of(table, "item", "admitted_seq", "est_freq") == sorted((item, *entry) for item, entry in expected.items())
+    assert rows_of(table.drop("true_freq")) == sorted((item, *entry) for item, entry in expected.items())
 
 
 def test_every_element_is_sampled_equally_often(spark):
@@ -57,6 +58,9 @@ def test_sample_depends_on_the_seed_alone_even_if_most_rows_are_copies(spark):
     assert rows_of(reservoir.reservoir_sample(flooded, 40, seed=1)) == sample
     assert rows_of(reservoir.reservoir_sample(elements, 40, seed=2)) != sample
     assert rows_of(reservoir.reservoir_sample(flooded, 2000)) == rows_of(elements)
+    part = F.nullif(F.least(F.col("seq") % 10, F.lit(2)), F.lit(2))
+    expected = rows_of(reservoir.lowest_draws(elements.withColumn("part", part), 40, by=["part"]), "seq")
+    assert rows_of(reservoir.reservoir_samples(flooded.withColumn("part", part), 40, ["part"]), "seq") == expected
 
 
 def test_redoing_a_day_replaces_only_its_bounded_summary(spark, tmp_path):

@@ -130,8 +130,8 @@ def test_method_summary_adds_up_the_labelled_items(spark, dataset, arrivals):
         reports[method].add(item)
     assert truth == reports["exact"] <= reports["sticky"] <= items_from(counts, (PHI - EPSILON) * n)
 
-    sizes = {}
-    for method, total, true_frequent, size, *outcome in rows_of(frequent.frequent_methods_summary(spark, dataset.folder)):
+    summary, sizes = rows_of(frequent.frequent_methods_summary(spark, dataset.folder)), {}
+    for method, total, true_frequent, size, *outcome in summary:
         reported, sizes[method] = reports[method], size
         assert (total, true_frequent) == (n, len(truth))
         assert outcome == [len(reported), len(reported - truth), len(truth - reported)]

@@ -129,7 +129,8 @@ def test_reading_vectors_fails_on_a_bad_line_even_when_only_counting(spark, tmp_
 def test_a_result_replaces_its_own_table_only(spark, tmp_path, file_format):
     (tmp_path / "notes.txt").write_text("keep me")
     write_result(point_frame(spark, [(9, 9)] * 3), str(tmp_path), "points", file_format)
-    assert rows_of(write_result(point_frame(spark, [(0.1, -2)]), str(tmp_path), "points", file_format)) == [(0, 0.1, -2)]
+    stored = write_result(point_frame(spark, [(0.1, -2)]), str(tmp_path), "points", file_format)
+    assert rows_of(stored) == [(0, 0.1, -2)]
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -147,6 +148,7 @@ def test_command_line(spark, path, tables, tmp_path, capsys):
     [report] = (tmp_path / "frequent" / "report").glob("*.json")
     exact, sample, sticky = map(json.loads, report.read_text().splitlines())
     assert exact["items"] == sticky["items"] == [{"item": 3, "mark": "+"}, {"item": 7, "mark": "+"}]
-    assert (exact["structure_size"], sample["structure_size"], sample["elements_seen"], sample["phi"]) == (5, 4, 10, 0.3)
+    assert (exact["structure_size"], sample["structure_size"]) == (5, 4)
+    assert (sample["elements_seen"], sample["phi"]) == (10, 0.3)
     with pytest.raises(SystemExit):
         run("frequent", 10, 0.3, 0.4, 0.1, "--path", tmp_path / "items")

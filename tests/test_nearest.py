@@ -38,7 +38,8 @@ def test_kth_nearest_of_every_position(spark, places, rank):
 def test_sources_far_from_all_targets_and_ties_to_the_lowest_id(spark, places, monkeypatch, broadcast_rows):
     monkeypatch.setattr(staging, "BROADCAST_ROWS", broadcast_rows)
     chance = np.random.default_rng(3)
-    sources = np.concatenate([chance.integers(-30, 30, (200, 2)) / 2, chance.uniform(3e8, 4e8, (100, 2)), [(9, 9)] * 60])
+    far_off = chance.uniform(3e8, 4e8, (100, 2))
+    sources = np.concatenate([chance.integers(-30, 30, (200, 2)) / 2, far_off, [(9, 9)] * 60])
     gaps = gaps_between(sources, places)
     found = nearest.nearest_targets(point_frame(spark, sources), point_frame(spark, places))
     assert rows_of(found, "id", "near_id", "gap") == [(key, row.argmin(), row.min()) for key, row in enumerate(gaps)]

@@ -112,7 +112,9 @@ def test_vectors_in_sparse_and_crowded_tiles(spark, low_limits, dims, distance):
     assert found == [(key, count) for key, count in enumerate(counts) if count <= 9]
 
 
-@pytest.mark.parametrize(("distance", "limit"), [(0, 1), (-1.0, 1), (math.nan, 1), (math.inf, 1), (1.0, -1), (1.0, 1.5)])
+@pytest.mark.parametrize(
+    ("distance", "limit"), [(0, 1), (-1.0, 1), (math.nan, 1), (math.inf, 1), (1.0, -1), (1.0, 1.5)]
+)
 def test_settings_are_checked(spark, distance, limit):
     for operator in (outliers.exact_outliers, grid.approx_outlier_summary):
         with pytest.raises(ValueError, match="must be"):

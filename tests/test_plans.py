@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farfield.operators.outliers import exact_outliers
 from farfield.plans import components, joins, ordering, staging
 from farfield.queries import frequent, grid, outliers
 from tests.datasets import write_awkward_tables
@@ -46,6 +47,17 @@ def test_join_back_spreads_a_hot_key_and_keeps_every_row(spark, skewed, monkeypa
     assert re.search(r"hashpartitioning\(key#\d+L, _lane#", executed_plan(joined))
 
 
+def test_a_tile_with_most_of_the_positions_is_split_in_the_outlier_join(spark):
+    session = spark.newSession()
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    x = F.when(F.col("id") < 500, F.col("id") * 7.0).otherwise(F.col("id") / 60_000)
+    found = exact_outliers(session.range(60_000).withColumns({"x": x, "y": F.lit(1.0)}), 5.0, 3)
+    assert "skew=true" in executed_plan(found)
+    assert found.count() == 499
+
+
 def test_components_across_many_chunks(spark, monkeypatch):
     """A long path in random order, a hub and scattered links, with no useful locality."""
     monkeypatch.setattr(components, "CHUNK_EDGES", 150)
@@ -84,7 +96,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         (grid.classify_points, "point_id,x,y"),
         (grid.grid_exact_agreement, "point_id,x,y"),
         (frequent.item_counts, "seq,item"),
-        (frequent.reservoir_per_stream, "seq,stream_id,item"),
+        (grid.daily_set_outlier_summary, "point_id,set_id,x,y,observed_at"),
     ],
 )
 def test_core_plans_scan_once_and_stay_in_the_jvm(spark, tmp_path, analysis, columns):

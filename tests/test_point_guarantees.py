@@ -38,7 +38,8 @@ def test_clustering_job_is_exact_given_its_centers(spark, dataset):
         radius = assert_good_cover(places, centers, 50)
         assert set(centers) <= set(places)
         cells = blocks(f"({READ_POINTS})", f"'{radius}'::DOUBLE")
-        assert {row[3:] for row in report} == {(len(places), radius, *dataset.rows(f"SELECT {grid_totals()} FROM {cells}")[0])}
+        [(sure, uncertain)] = dataset.rows(f"SELECT {grid_totals()} FROM {cells}")
+        assert {row[3:] for row in report} == {(len(places), radius, sure, uncertain)}
 
 
 def test_streamed_centers_cover_all_points_in_farthest_first_order(spark, dataset, points):

@@ -196,7 +196,7 @@ def test_upserts_are_compacted_and_only_this_runs_versions_are_removed(spark, tm
     assert sorted(part.name for part in (tmp_path / "values").iterdir()) == ["batch=0", "batch=6", "batch=7"]
 
 
-@pytest.mark.parametrize("source", [{}, {"host": "localhost"}, {"port": 9}, {"path": ".", "host": "localhost", "port": 9}])
+@pytest.mark.parametrize("source", [{}, {"host": "feed"}, {"port": 9}, {"path": ".", "host": "feed", "port": 9}])
 def test_a_stream_needs_exactly_one_source(spark, source):
     with pytest.raises(ValueError, match="either a path"):
         read_item_stream(spark, **source)
