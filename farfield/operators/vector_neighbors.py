@@ -2,10 +2,12 @@
 
 Equal vectors are merged, and space is cut into tiles along its widest axes. Sparse tiles are
 joined directly. Crowded tiles, which in high dimensions may hold everything, are split at random
-into blocks of bounded size that are compared by matrix product. When only outliers are wanted, a
-vector stops being compared as soon as it has too many neighbours.
+into blocks of bounded size that are compared by matrix product. When only outliers are wanted,
+vectors meet ever larger parts of their tiles and drop out once they have too many neighbours, so
+that only the last ones left are compared with everything (after Bay and Schwabacher 2003).
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -15,15 +17,17 @@ from pyspark.sql import functions as F
 
 from farfield.functions.arrays import distances, to_matrix
 from farfield.functions.draws import lane
-from farfield.functions.geometry import grid_index, grid_span
+from farfield.functions.geometry import grid_index, grid_span, length
 from farfield.plans.joins import join_back, visit_groups
 from farfield.plans.staging import broadcast_if_any, materialize
 
 MAX_AXES = 8
 SPARSE_TILE = 512
-BLOCK_VECTORS = 1_024
-PRODUCT_ROWS = 512
-STAGE_GROWTH = 8
+FIRST_PART = 2_048
+PART_GROWTH = 8
+BLOCK_VECTORS = 8_192
+PRODUCT_ROWS = 128
+UNROLLED_DIMS = 16
 
 
 class _Tiling:
@@ -60,43 +64,55 @@ def vector_neighbor_counts(vectors: DataFrame, distance: float, max_neighbors: i
     distinct = materialize(vectors.groupBy("coords").agg(F.count("*").alias("weight"), F.min("id").alias("id")))
     tiling = _Tiling(distinct, distance)
     targets = distinct.withColumn("tile", tiling.home())
-    crowded = targets.groupBy("tile").count().where(F.col("count") > (SPARSE_TILE if tiling.axes else 0))
-    crowded = broadcast_if_any(crowded.select("tile", F.ceil(F.col("count") / BLOCK_VECTORS).alias("blocks")))
-    most_blocks = 0 if crowded is None else crowded.agg(F.max("blocks")).first()[0]
+    sizes = targets.groupBy("tile").agg(F.count("*").alias("size"))
+    crowded = broadcast_if_any(sizes.where(F.col("size") > (SPARSE_TILE if tiling.axes else 0)))
     is_wanted = F.lit(True) if max_neighbors is None else F.greatest("weight", "neighbors") <= max_neighbors
 
-    def add(counted: DataFrame, found: DataFrame) -> DataFrame:
+    def with_found(counted: DataFrame, found: DataFrame, known: Column) -> DataFrame:
         totals = counted.join(found.groupBy("id").agg(F.sum("found").alias("found")), "id", "left")
-        return totals.withColumn("neighbors", F.col("neighbors") + F.zeroifnull("found")).drop("found").where(is_wanted)
-
-    counted = distinct.withColumn("neighbors", F.lit(0).cast("bigint")).where(is_wanted)
-    compared = 0
-    while compared < most_blocks:
-        offsets = range(compared, most_blocks if max_neighbors is None else max(2, compared * STAGE_GROWTH))
-        counted = materialize(add(counted, _scan_blocks(tiling.visits(counted), targets, crowded, offsets, distance)))
-        compared = offsets.stop
+        return totals.withColumn("neighbors", known + F.zeroifnull("found")).drop("found").where(is_wanted)
+
+    counted, sparse = distinct.withColumn("neighbors", F.lit(0).cast("bigint")).where(is_wanted), targets
+    if crowded is not None:
+        sparse = targets.join(crowded, "tile", "left_anti")
+        parts = _growing_parts(crowded.agg(F.max("size")).first()[0])
+        for part in parts[-1:] if max_neighbors is None else parts:
+            found = _scan_blocks(tiling.visits(counted), targets, crowded, part, distance)
+            counted = materialize(with_found(counted, found, known=F.lit(0)))
     if tiling.axes:
-        sparse = targets if crowded is None else targets.join(crowded, "tile", "left_anti")
-        counted = add(counted, _join_tiles(tiling.visits(counted), sparse, distance, tiling.dims))
+        found = _join_tiles(tiling.visits(counted), sparse, distance, tiling.dims)
+        counted = with_found(counted, found, known=F.col("neighbors"))
     return join_back(vectors, counted.drop("id"), ["coords"], distinct, "weight").select(*vectors.columns, "neighbors")
 
 
+def _growing_parts(largest_tile: int) -> list[int]:
+    """How many vectors of a tile to compare with in each step. The last step takes in every tile whole."""
+    parts = [FIRST_PART]
+    while parts[-1] < largest_tile:
+        parts.append(parts[-1] * PART_GROWTH)
+    return parts
+
+
 def _join_tiles(visits: DataFrame, targets: DataFrame, distance: float, dims: int) -> DataFrame:
     """``id, found`` for each pair of a visitor and a target of its tile within the distance."""
     near = targets.select("tile", F.col("coords").alias("near"), F.col("weight").alias("found"))
-    squares = " + ".join(f"(coords[{axis}] - near[{axis}]) * (coords[{axis}] - near[{axis}])" for axis in range(dims))
-    return visits.join(near.hint("shuffle_hash"), "tile").where(F.sqrt(F.expr(squares)) <= distance)
-
-
-def _scan_blocks(
-    visits: DataFrame, targets: DataFrame, crowded: DataFrame, offsets: range, distance: float
-) -> DataFrame:
-    """``id, found`` from comparing each visitor of a crowded tile with the blocks at ``offsets`` from its own."""
-    own_block, last = lane(F.col("blocks"), "id"), F.least("blocks", F.lit(offsets.stop)) - 1
+    if dims <= UNROLLED_DIMS:
+        gap = length(*(F.expr(f"coords[{axis}] - near[{axis}]") for axis in range(dims)))
+    else:
+        squares = F.zip_with("coords", "near", lambda own, other: (own - other) * (own - other))
+        gap = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return visits.join(near.hint("merge"), "tile").where(gap <= distance)
+
+
+def _scan_blocks(visits: DataFrame, targets: DataFrame, crowded: DataFrame, part: int, distance: float) -> DataFrame:
+    """``id, found`` from comparing each visitor of a crowded tile with blocks that hold ``part`` of its vectors."""
+    block_size = min(part // 2, BLOCK_VECTORS)
+    blocks, visited = F.ceil(F.col("size") / block_size), math.ceil(part / block_size)
+    own_block = lane(blocks, "id")
     visitors = (
-        visits.join(crowded.where(F.col("blocks") > offsets.start), "tile")
-        .withColumn("offset", F.explode(F.sequence(F.lit(offsets.start), last)))
-        .select("tile", ((own_block + F.col("offset")) % F.col("blocks")).alias("block"), "id", "coords")
+        visits.join(crowded, "tile")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.least(blocks, F.lit(visited)) - 1)))
+        .select("tile", ((own_block + F.col("offset")) % blocks).alias("block"), "id", "coords")
     )
     members = targets.join(crowded, "tile").select("tile", own_block.alias("block"), "weight", "coords")
     return visit_groups(visitors, members, ["tile", "block"], _count_in_block(distance), "id bigint, found bigint")

@@ -52,6 +52,11 @@ def close_position_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return neighbors.close_position_pairs(tables.points(spark, folder), distance=1.005)
 
 
+def vector_neighbor_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 8-dimensional vector, the exact number of vectors within the distance."""
+    return neighbors.neighbor_counts(tables.vectors(spark, folder), DISTANCE).withColumnRenamed("id", "vector_id")
+
+
 def vector_exact_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Every 8-dimensional vector with few neighbours."""
     found = outliers.exact_outliers(tables.vectors(spark, folder), DISTANCE, MAX_NEIGHBORS)

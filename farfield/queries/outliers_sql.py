@@ -57,10 +57,12 @@ CLOSE_POSITION_PAIRS = f"""
 SELECT a.id AS position_a, b.id AS position_b, {GAP} AS distance, a.weight * b.weight AS point_pairs
 FROM {_POSITIONS} a JOIN {_POSITIONS} b ON {is_close("1.005::DOUBLE")} WHERE a.id - b.id::HUGEINT < 0"""
 
-VECTOR_EXACT_OUTLIERS = f"""
+VECTOR_NEIGHBOR_COUNTS = f"""
 SELECT a.id AS vector_id, count(*) AS neighbors
 FROM {VECTORS} a JOIN {VECTORS} b ON b.coords[1] BETWEEN a.coords[1] - 6 AND a.coords[1] + 6
-WHERE list_distance(a.coords, b.coords) <= 5.005::DOUBLE GROUP BY a.id HAVING neighbors <= 10"""
+WHERE list_distance(a.coords, b.coords) <= 5.005::DOUBLE GROUP BY a.id"""
+
+VECTOR_EXACT_OUTLIERS = f"{VECTOR_NEIGHBOR_COUNTS} HAVING neighbors <= 10"
 
 EMBEDDING_TOP_OUTLIERS = """
 WITH vectors AS MATERIALIZED (

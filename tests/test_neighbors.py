@@ -30,6 +30,7 @@ def low_limits(request, monkeypatch):
     monkeypatch.setattr(crowds, "FAN_OUT", 4)
     monkeypatch.setattr(joins, "LANE_ROWS", 30)
     monkeypatch.setattr(vector_neighbors, "SPARSE_TILE", 20)
+    monkeypatch.setattr(vector_neighbors, "FIRST_PART", 16)
     monkeypatch.setattr(vector_neighbors, "BLOCK_VECTORS", 16)
     if request.param == "shuffle":
         monkeypatch.setattr(staging, "BROADCAST_ROWS", 0)
