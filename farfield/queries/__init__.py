@@ -1,6 +1,6 @@
 """Ready-made analyses of a data folder, each a function of ``(spark, folder)`` that returns a DataFrame.
 
 They bind the operators and jobs to the tables of ``sources.tables`` and to the settings in
-``standard``. Those that write take an ``output`` folder, and otherwise use a fresh one on shared
-storage. Beside each module, a ``_sql`` module states its results in plain DuckDB SQL for the tests.
+``standard``. Those that write use a fresh folder on shared storage unless they are given an
+``output``. Beside each module, a ``_sql`` module states its results in plain DuckDB SQL for the tests.
 """

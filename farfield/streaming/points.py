@@ -47,22 +47,22 @@ class OutlierAlerts(StreamJob[DataFrame]):
 
         # Later points of a close cell have too many neighbours already, and later points of a
         # position are never among anyone's earliest neighbours.
-        arrivals = top_rows(fresh, ["id"], limit, ["i", "j"]).select("id", "x", "y", F.lit(True).alias("is_new"))
-        waiting = self._stored_in("alerts", affected).where(F.col("cleared_by").isNull())
-        sources = arrivals.union(waiting.select("id", "x", "y", F.lit(False)))
+        suspects = top_rows(fresh, ["id"], limit, ["i", "j"]).select("id", "x", "y")
         targets = top_rows(self._stored_in("points", around), ["id"], limit + 1, ["x", "y"]).select("id", "x", "y")
-
-        pairs = tile_join(sources, targets, self._distance).drop("gap")
-        judged = (
-            top_rows(pairs, ["near_id"], limit + 1, ["id"])
-            .groupBy(*sources.columns)
-            .agg(
-                F.count_if(F.col("near_id") <= F.col("id")).alias("neighbors_on_arrival"),
-                F.max(F.when(F.col("rank") > limit, F.col("near_id"))).alias("cleared_by"),
-            )
+        raised = (
+            tile_join(suspects, targets, self._distance)
+            .where(F.col("near_id") <= F.col("id"))
+            .groupBy("id", "x", "y")
+            .agg(F.count("*").alias("neighbors_on_arrival"))
+            .where(F.col("neighbors_on_arrival") <= limit)
         )
-        is_news = F.col("is_new") | F.col("cleared_by").isNotNull()
-        self.state.upsert("alerts", judged.where(is_news & (F.col("neighbors_on_arrival") <= limit)))
+
+        waiting = self._stored_in("alerts", affected).where(F.col("cleared_by").isNull()).select(*raised.columns)
+        alerts = raised.withColumn("is_new", F.lit(True)).union(waiting.withColumn("is_new", F.lit(False)))
+        earliest = top_rows(tile_join(alerts, targets, self._distance), ["near_id"], limit + 1, ["id"])
+        cleared_by = F.max(F.when(F.col("rank") > limit, F.col("near_id")))
+        judged = earliest.groupBy(*alerts.columns).agg(cleared_by.alias("cleared_by"))
+        self.state.upsert("alerts", judged.where(F.col("is_new") | F.col("cleared_by").isNotNull()))
 
     def result(self) -> DataFrame:
         """``id, neighbors_on_arrival, cleared_by``; the last is null while the point is still an outlier."""

@@ -29,6 +29,9 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Thousands of tiny queries never repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, so that any dependence on the session's zone shows.

@@ -1,5 +1,7 @@
 """Every analysis with a fixed result equals the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from farfield.queries import (
@@ -34,6 +36,19 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="session")
+def results(request, spark, dataset):
+    """The selected analyses, run side by side: on small tables each one mostly waits for Spark to schedule."""
+    cases = (item for item in request.session.items if item.function is test_result_equals_sql)
+    selected = dict.fromkeys(case.callspec.params["analysis"] for case in cases)
+
+    def run(analysis):
+        return analysis(spark, dataset.folder).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {analysis: pool.submit(run, analysis) for analysis in selected}
+
+
 @pytest.mark.parametrize(("analysis", "sql"), CASES)
-def test_result_equals_sql(spark, dataset, analysis, sql):
-    assert_same_table(analysis(spark, dataset.folder).toArrow(), dataset.table(sql))
+def test_result_equals_sql(results, dataset, analysis, sql):
+    assert_same_table(results[analysis].result(), dataset.table(sql))
