@@ -118,7 +118,8 @@ def _traverse_in_task(rows: DataFrame, stop: _Stop) -> DataFrame:
 def _traverse_in_passes(rows: DataFrame, stop: _Stop) -> DataFrame:
     """Propose and check until every group has settled. ``count`` is the size of a row's group."""
     slices = F.greatest(F.ceil(F.col("count") / TASK_POINTS), F.lit(MIN_SLICES))
-    sliced = rows.withColumn("slice", lane(slices, "id")).drop("count")
+    # The input partition takes part in the hash so that a flood of copies of one row is spread too.
+    sliced = rows.withColumn("slice", lane(slices, "id", F.spark_partition_id())).drop("count")
     chunk_schema = _schema(rows, "rows binary")
     chunks = materialize(sliced.groupBy("group", "slice").applyInArrow(_pack, chunk_schema))
 

@@ -28,7 +28,8 @@ def read_item_stream(
     """Stream ``origin, line, item`` from a folder of text files, or from a TCP server.
 
     Text carries no sequence number, so ``origin`` says where a line came from and sorts in arrival
-    order: files by age, then name. A socket cannot be read again, so it has no restart guarantee.
+    order: files by age, and within a batch then by name. A socket cannot be read again, so it has
+    no restart guarantee.
     """
     if (path is None) == (host is None) or (host is None) != (port is None):
         raise ValueError("give either a path, or a host and a port")
@@ -61,12 +62,14 @@ def replay_item_text(lines: DataFrame, batches: int = REPLAY_BATCHES) -> DataFra
 
 
 def _write_in_order(table: DataFrame, order: str, batches: int, file_format: str) -> tuple[str, int]:
-    """Write consecutive ranges as files of rising age, which is the order the file source reads."""
+    """Write consecutive ranges as ever younger files, which is the order the file source reads."""
     check_count("batches", batches, 1)
     spark = table.sparkSession
     path = scratch_folder(spark, "replay")
     files_per_batch = max(2, table.rdd.getNumPartitions())
-    ranges = table.repartitionByRange(batches * files_per_batch, order)
+    # The input partition breaks ties, so that a value shared by many rows still spreads over many files.
+    tagged = table.withColumn("_part", F.spark_partition_id())
+    ranges = tagged.repartitionByRange(batches * files_per_batch, order, "_part").drop("_part")
     if file_format == "text":
         ranges = ranges.sortWithinPartitions(order).select(as_text(F.col("line")))
     ranges.write.format(file_format).save(path)

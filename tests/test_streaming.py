@@ -131,6 +131,23 @@ def test_three_methods_resume_and_stop_in_the_middle_of_a_batch(spark, tmp_path,
     assert tables[2] == rows_of(sticky.sticky_counts(prefix, support.sticky_rate(400), seed=1).drop("true_freq"))
 
 
+def test_lines_keep_their_order_across_file_splits_and_from_a_single_origin(spark, tmp_path):
+    def first_items(name, feed):
+        job = samplers.ThreeMethods(spark, str(tmp_path / name), 700, Support(0.1, 0.09, 0.5))
+        feed(job)
+        return rows_of(job.state.read("batch_counts"), "item")
+
+    session, inbox = spark.newSession(), Inbox(tmp_path / "inbox")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    for numbers in (range(40), range(40, 900), range(900, 1000)):
+        inbox.deliver("".join(f"{number}\n" for number in numbers))
+    one_origin = spark.range(0, 1000, numPartitions=1).selectExpr("0 AS origin", "string(id) AS line", "id AS item")
+    expected = [(number,) for number in range(700)]
+    assert first_items("files", lambda job: job.run(read_item_stream(session, str(inbox.folder)))) == expected
+    assert first_items("one-origin", lambda job: job.apply(one_origin, 0)) == expected
+
+
 def test_counters_stay_few_and_find_an_item_that_is_never_frequent_early(spark, tmp_path):
     job = samplers.HeavyHitters(spark, str(tmp_path), phi=0.2, epsilon=0.1)
     for number, batch in enumerate([range(100, 200), [*range(200, 295), *[7] * 5], [*range(300, 340), *[7] * 60]]):
