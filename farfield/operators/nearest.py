@@ -20,7 +20,7 @@ from farfield.functions.geometry import ROUNDING_MARGIN
 from farfield.operators.neighbors import positions
 from farfield.plans.joins import join_back, visit_groups
 from farfield.plans.ordering import number_runs
-from farfield.plans.staging import materialize, shuffle_partitions, with_known_size
+from farfield.plans.staging import materialize, with_known_size
 
 BLOCK_ROWS = 2_500
 LEAF_ROWS = 32
@@ -69,7 +69,7 @@ def nearest_positions(targets: DataFrame, rank: int, sources: DataFrame | None =
 def _cut_into_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
     """One row per block, numbered as ``box`` along the curve: its packed ``rows`` and its targets' box."""
     order = ["z.whole", "z.part", "x", "y"]
-    ordered = with_z_order(rows, "z").repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    ordered = with_z_order(rows, "z").repartitionByRange(*order)
     schema = "rows binary, x0 double, x1 double, y0 double, y1 double, box_weight bigint"
     packed = ordered.sortWithinPartitions(*order).mapInArrow(_pack_blocks, schema)
     blocks, count = number_runs(packed.withColumn("run", F.spark_partition_id()), "run")

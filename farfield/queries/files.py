@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farfield.jobs import point_files
 from farfield.jobs.kcenter_outliers import cluster_and_count_outliers
 from farfield.jobs.outlier_detection import detect_outliers
-from farfield.plans.staging import scratch_folder, shuffle_partitions
+from farfield.plans.staging import scratch_folder
 from farfield.queries.standard import BUCKETS, DISTANCE, FINE_CENTERS, LISTED, MAX_NEIGHBORS
 from farfield.sources import tables, text
 
@@ -23,7 +23,8 @@ def read_points(spark: SparkSession, folder: str) -> DataFrame:
 def outlier_detection_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Report exact and grid outliers of the point files, the strongest outliers and the emptiest cells."""
     path, output = _restore_point_files(spark, folder), output or scratch_folder(spark, "outliers")
-    return detect_outliers(spark, path, output, DISTANCE, MAX_NEIGHBORS, LISTED, shuffle_partitions(spark))
+    partitions = max(spark.sparkContext.defaultParallelism, text.read_lines(spark, path).rdd.getNumPartitions())
+    return detect_outliers(spark, path, output, DISTANCE, MAX_NEIGHBORS, LISTED, partitions)
 
 
 def kcenter_outlier_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
