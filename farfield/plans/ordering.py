@@ -26,19 +26,19 @@ def top_rows(frame: DataFrame, order: Sequence[str | Column], limit: int, by: Se
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 
     Spark applies a small limit in every map task, so a hot group is cut down before the shuffle.
-    For limits too large for that, salted lanes do the first cut.
+    For limits too large for that, salted lanes do the first cut. Without groups, only the ``limit``
+    rows themselves pass through the one task that ranks them.
     """
     limit = min(limit, MAX_RANK)
 
-    def keep_first(rows: DataFrame, *groups: str | Column) -> DataFrame:
-        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-        return ranked.where(F.col("rank") <= limit)
+    def ranked(rows: DataFrame, *groups: str | Column) -> DataFrame:
+        return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
 
     if not by:
-        frame = frame.orderBy(*order).limit(limit)
-    elif limit > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        frame = keep_first(frame, *by, lane(TOP_LANES, *frame.columns))
-    return keep_first(frame, *by)
+        return ranked(frame.orderBy(*order).limit(limit))
+    if limit > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        frame = ranked(frame, *by, lane(TOP_LANES, *frame.columns)).where(F.col("rank") <= limit)
+    return ranked(frame, *by).where(F.col("rank") <= limit)
 
 
 def number_runs(frame: DataFrame, run: str) -> Numbered:
