@@ -53,14 +53,17 @@ def _chunk_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _roots(edges: np.ndarray) -> pa.RecordBatch:
-    """Hook the higher root of every edge under the lower one until no edge joins two roots."""
     nodes, ends = np.unique(edges, return_inverse=True)
-    ends = ends.reshape(edges.shape)
-    parent = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        ends = parent[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    return pa.record_batch({"node": nodes, "root": nodes[parent]})
+    return pa.record_batch({"node": nodes, "root": nodes[merge_roots(np.arange(len(nodes)), ends.reshape(-1, 2))]})
+
+
+def merge_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The lowest node that each node reaches once the edges ``ends`` are added. ``roots`` is used up.
+
+    Hooks the higher root of every edge under the lower one until no edge joins two roots.
+    """
+    while len(ends := roots[ends[roots[ends[:, 0]] != roots[ends[:, 1]]]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+    return roots

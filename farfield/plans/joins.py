@@ -44,14 +44,17 @@ def visit_groups(
     keys: Sequence[str],
     visit: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    load: Column | None = None,
 ) -> DataFrame:
     """Call ``visit(visitors, members)`` for every key that has both. The members of a key must be few.
 
     The visitors of a popular key are split over as many lanes as it takes to bound each call.
-    Members that nobody visits are not shuffled.
+    ``load`` is the share of a lane that a visitor fills, if they differ in size. Members that
+    nobody visits are not shuffled.
     """
     visitors = materialize(visitors)
-    lanes = broadcast_if_small(visitors.groupBy(*keys).agg(F.ceil(F.count("*") / LANE_ROWS).alias("_lanes")))
+    filled = F.count("*") / LANE_ROWS if load is None else F.sum(load)
+    lanes = broadcast_if_small(visitors.groupBy(*keys).agg(F.ceil(filled).alias("_lanes")))
 
     def grouped(rows: DataFrame, in_lane: Column) -> GroupedData:
         # Aliased, because cogroup finds columns ambiguous when both sides stem from one table.

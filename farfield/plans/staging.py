@@ -44,26 +44,26 @@ def fetch_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table |
     return rows if rows.num_rows <= limit else None
 
 
+def store_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows."""
+    stored = materialize(frame)
+    return stored, stored.count()
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Compute a join side now. It is broadcast if it proves small, and stored for a shuffle if not."""
-    return _join_side(frame, fetch_if_small(frame, max_rows))
+    """Compute and store a join side now. It is broadcast if it proves small, and shuffled if not."""
+    return with_known_size(*store_and_count(frame), max_rows)
 
 
 def broadcast_if_any(frame: DataFrame, max_rows: int | None = None) -> DataFrame | None:
     """:func:`broadcast_if_small`, or None if there are no rows and the join can be left out."""
-    rows = fetch_if_small(frame, max_rows)
-    return _join_side(frame, rows) if rows is None or rows.num_rows else None
-
-
-def _join_side(frame: DataFrame, rows: pa.Table | None) -> DataFrame:
-    if rows is None:
-        return materialize(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+    stored, rows = store_and_count(frame)
+    return with_known_size(stored, rows, max_rows) if rows else None
 
 
-def with_known_size(frame: DataFrame, rows: int) -> DataFrame:
+def with_known_size(frame: DataFrame, rows: int, max_rows: int | None = None) -> DataFrame:
     """Hint a join side that has at most ``rows`` rows: broadcast if that is few, sort and merge if not."""
-    return frame.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
+    return frame.hint("broadcast" if rows <= (BROADCAST_ROWS if max_rows is None else max_rows) else "merge")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -33,6 +33,10 @@ class Storage:
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not publish {path}")
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def modified_at(self, path: str) -> int:
         return self._system.getFileStatus(self._path(path)).getModificationTime()
 
