@@ -1,0 +1,29 @@
+"""Running totals in a global order, without a window over the whole table."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from farfield.plans.staging import materialize
+
+
+def totals_before(frame: DataFrame, order: Sequence[str | Column], **values: Column) -> DataFrame:
+    """Add a column per keyword, with the sum of that value over all earlier rows.
+
+    Rows are cut into ranges of the order, so a hot leading key spans many tasks. One sum per shuffle
+    partition is collected. ``frame`` is read twice, and should be stored if it is costly.
+    """
+    ranges = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sums = ranges.groupBy("_range").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    sums = {row["_range"]: row for row in sums.collect()}
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def total(name: str) -> Column:
+        zero = sum(row[name] for row in sums.values()) * 0
+        steps = (sums[number][name] if number in sums else zero for number in range(max(sums, default=0)))
+        offsets = F.lit(list(accumulate(steps, initial=zero)))
+        return offsets[F.col("_range")] + F.coalesce(F.sum(values[name]).over(earlier), F.lit(0))
+
+    return ranges.withColumns({name: total(name) for name in values}).drop("_range")
