@@ -1,5 +1,7 @@
 """Conversions between Arrow and NumPy, and distances, for one bounded batch inside a task."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -12,6 +14,18 @@ def to_matrix(coords: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asfortranarray(values.reshape(len(coords), -1 if len(coords) else 0))
 
 
+def gather(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Join consecutive batches into tables, each closed as soon as it has that many ``rows``."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def pack(batch: pa.RecordBatch) -> bytes:
     """A whole batch as one value, which Spark can store and shuffle without looking at its rows."""
     sink = pa.BufferOutputStream()

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farfield.functions.arrays import gather
 from farfield.plans.staging import materialize
 
 CHUNK_EDGES = 250_000
@@ -42,19 +43,9 @@ def _contract(edges: DataFrame, depth: int) -> DataFrame:
 
 
 def _chunk_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(np.column_stack([batch["a"], batch["b"]]))
-        if sum(map(len, held)) >= CHUNK_EDGES:
-            yield _roots(np.concatenate(held))
-            held = []
-    if held:
-        yield _roots(np.concatenate(held))
-
-
-def _roots(edges: np.ndarray) -> pa.RecordBatch:
-    nodes, ends = np.unique(edges, return_inverse=True)
-    return pa.record_batch({"node": nodes, "root": nodes[merge_roots(np.arange(len(nodes)), ends.reshape(-1, 2))]})
+    for edges in gather(batches, CHUNK_EDGES):
+        nodes, ends = np.unique(np.column_stack([edges["a"], edges["b"]]), return_inverse=True)
+        yield pa.record_batch({"node": nodes, "root": nodes[merge_roots(np.arange(len(nodes)), ends.reshape(-1, 2))]})
 
 
 def merge_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Ranking and numbering without sending a whole table or a whole group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farfield.functions.draws import lane
 from farfield.plans.joins import join_groups
-from farfield.plans.staging import broadcast_if_small, materialize
+from farfield.plans.staging import broadcast_if_small, fetch_if_small, materialize, store_and_count
 
 TOP_LANES = 256
 MAX_RANK = 2**31 - 1
@@ -26,10 +27,13 @@ def top_rows(frame: DataFrame, order: Sequence[str | Column], limit: int, by: Se
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 
     Spark applies a small limit in every map task, so a hot group is cut down before the shuffle.
-    For limits too large for that, salted lanes do the first cut. Without groups, only the ``limit``
-    rows themselves pass through the one task that ranks them.
+    For a larger limit, salted lanes do the first cut. Beyond what one task should rank, all rows
+    are numbered by a range sort.
     """
-    limit = min(limit, MAX_RANK)
+    if limit > SORTED_IN_ONE_TASK:
+        numbered = number_within(frame, order, by) if by else number_rows(frame, order).rows
+        leading = numbered.where(F.col("ordinal") <= min(limit, MAX_RANK))
+        return leading.withColumn("rank", F.col("ordinal").cast("int")).drop("ordinal")
 
     def ranked(rows: DataFrame, *groups: str | Column) -> DataFrame:
         return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
@@ -41,20 +45,46 @@ def top_rows(frame: DataFrame, order: Sequence[str | Column], limit: int, by: Se
     return ranked(frame, *by).where(F.col("rank") <= limit)
 
 
+def totals_before(frame: DataFrame, order: Sequence[str | Column], **values: Column) -> DataFrame:
+    """Add a column per keyword, with the sum of that value over all earlier rows.
+
+    Rows are cut into ranges of the order, so a hot leading key spans many tasks. One sum per shuffle
+    partition is collected. ``frame`` is read twice, and should be stored if it is costly.
+    """
+    ranges = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sums = ranges.groupBy("_range").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    sums = {row["_range"]: row for row in sums.collect()}
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def total(name: str) -> Column:
+        steps = (sums[number][name] if number in sums else 0 for number in range(max(sums, default=0)))
+        offsets = F.lit(list(accumulate(steps, initial=0)))
+        return offsets[F.col("_range")] + F.zeroifnull(F.sum(values[name]).over(earlier))
+
+    return ranges.withColumns({name: total(name) for name in values}).drop("_range")
+
+
 def number_runs(frame: DataFrame, run: str) -> Numbered:
     """Swap the column ``run`` for an ``ordinal`` from 1, without shuffling rows that lie in order.
 
     A run is a stretch of consecutive rows of one partition, such as a file split, and its value
-    sorts it among the others. One count per run is collected.
+    sorts it among the others.
     """
-    stored = materialize(frame.withColumn("_slot", F.monotonically_increasing_id()))
-    runs = stored.groupBy(run).agg(F.min("_slot").alias("first"), F.count("*").alias("rows"))
-    runs = runs.coalesce(1).sortWithinPartitions(run).toArrow()
-    sizes = runs["rows"].to_numpy()
-    shifts = pa.table({run: runs[run], "_shift": sizes.cumsum() - sizes + 1 - runs["first"].to_numpy()})
-    rows = stored.join(F.broadcast(frame.sparkSession.createDataFrame(shifts)), run)
-    ordinal = (F.col("_slot") + F.col("_shift")).alias("ordinal")
-    return Numbered(rows.select(*frame.drop(run).columns, ordinal), int(sizes.sum()))
+    return number_slots(materialize(frame.withColumn("_slot", F.monotonically_increasing_id())), run, "_slot", run)
+
+
+def number_slots(stored: DataFrame, run: str, slot: str, order: str) -> Numbered:
+    """Swap three columns for an ``ordinal``: ``slot`` counts up within each ``run``, and ``order`` sorts the runs."""
+    runs = stored.groupBy(*dict.fromkeys([run, order])).agg(F.min(slot).alias("first"), F.count("*").alias("rows"))
+    if (few := fetch_if_small(runs.orderBy(order))) is not None:
+        sizes = few["rows"].to_numpy()
+        shifts = pa.table({run: few[run], "_shift": sizes.cumsum() - sizes - few["first"].to_numpy()})
+        shifts, total = F.broadcast(stored.sparkSession.createDataFrame(shifts)), int(sizes.sum())
+    else:
+        runs = materialize(totals_before(runs, [order], before=F.col("rows")))
+        shifts, total = runs.selectExpr(run, "before - first AS _shift"), runs.agg(F.sum("rows")).first()[0]
+    ordinal = (F.col(slot) + F.col("_shift") + 1).alias("ordinal")
+    return Numbered(stored.join(shifts, run).select(*stored.drop(run, slot, order).columns, ordinal), total)
 
 
 def number_rows(frame: DataFrame, order: Sequence[str | Column]) -> Numbered:
@@ -70,6 +100,17 @@ def number_within(frame: DataFrame, order: Sequence[str | Column], by: Sequence[
     return join_groups(rows, starts, by).withColumn("ordinal", F.col("ordinal") - F.col("_start") + 1).drop("_start")
 
 
+def fetch_in_chunks(frame: DataFrame, order: Sequence[str], max_rows: int) -> Iterator[pa.Table]:
+    """All rows, at most ``max_rows`` at a time, for passing them over a table that stays where it is."""
+    stored, count = store_and_count(frame)
+    if count <= max_rows:
+        yield stored.toArrow()
+        return
+    numbered = number_rows(stored, order).rows
+    for start in range(0, count, max_rows):
+        yield numbered.where(F.col("ordinal").between(start + 1, start + max_rows)).drop("ordinal").toArrow()
+
+
 def exact_percentile(frame: DataFrame, column: str, percent: int) -> float | None:
     """The least value that at least ``percent`` of the values do not exceed; None without values.
 

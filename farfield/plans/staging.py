@@ -5,7 +5,7 @@ import uuid
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,9 +45,10 @@ def fetch_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table |
 
 
 def store_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and the number of rows."""
-    stored = materialize(frame)
-    return stored, stored.count()
+    """:func:`materialize`, and the number of rows, counted while they are written."""
+    written = Observation()
+    stored = materialize(frame.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFrame:

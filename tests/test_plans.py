@@ -2,6 +2,7 @@
 
 import math
 import re
+from itertools import accumulate
 from types import SimpleNamespace
 
 import numpy as np
@@ -22,12 +23,43 @@ def skewed(spark):
     return spark.range(6000).withColumn("key", key.cast("bigint"))
 
 
-@pytest.mark.parametrize("limit", [3, 1500])
+@pytest.mark.parametrize("limit", [3, 1500, 2**40])
 def test_top_rows_agree_with_numbering_within_groups(skewed, limit):
     numbered = ordering.number_within(skewed, [F.desc("id")], ["key"]).where(F.col("ordinal") <= limit)
     assert rows_of(ordering.top_rows(skewed, [F.desc("id")], limit, ["key"])) == rows_of(numbered)
 
 
+def test_a_large_limit_is_not_ranked_in_one_task(skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "SORTED_IN_ONE_TASK", 100)
+    ranked = ordering.top_rows(skewed, [F.desc("id")], 101)
+    assert rows_of(ranked, "rank", "id") == [(rank, 6000 - rank) for rank in range(1, 102)]
+    assert not re.search("Window|SinglePartition|TakeOrdered", executed_plan(ranked))
+
+
+def test_running_totals_span_a_hot_key(skewed):
+    summed = ordering.totals_before(skewed, [F.asc_nulls_last("key"), "id"], before=F.col("id"))
+    totals = rows_of(summed, "key", "id", "before")
+    assert [row[2] for row in totals] == list(accumulate((row[1] for row in totals), initial=0))[:-1]
+
+
+def test_runs_too_many_to_collect_are_numbered_alike(skewed, monkeypatch):
+    monkeypatch.setattr(staging, "BROADCAST_ROWS", 2)
+    rows, total = ordering.number_rows(skewed, ["id"])
+    assert total == 6000 and rows_of(rows, "id", "ordinal") == [(key, key + 1) for key in range(6000)]
+
+
+def test_a_join_side_is_computed_once_whatever_its_size(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    side = staging.broadcast_if_small(spark.range(900).mapInArrow(count, "id bigint"), max_rows=10)
+    assert side.count() == computed.value == 900
+
+
 @pytest.mark.parametrize("percent", [1, 20, 34, 95, 100])
 def test_exact_percentile_narrows_down_to_the_value(spark, monkeypatch, percent):
     monkeypatch.setattr(ordering, "SORTED_IN_ONE_TASK", 10)
