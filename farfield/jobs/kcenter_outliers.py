@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from farfield.jobs.reporting import RunRecord
 from farfield.operators import kcenter
 from farfield.operators.grid import approx_outlier_summary
+from farfield.operators.traversal import farthest_first, partition_picks
 from farfield.parameters import check_count, check_seed
-from farfield.plans.staging import materialize
+from farfield.plans.staging import materialize, store_and_count
 from farfield.sources.sinks import write_result
 from farfield.sources.text import read_points
 
@@ -18,28 +19,32 @@ def cluster_and_count_outliers(
     output: str,
     max_neighbors: int,
     k: int,
-    buckets: int,
+    buckets: int | None = None,
     seed: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Write ``centers``, ``report``, ``rejected`` and ``run`` into ``output``, replacing earlier ones.
 
+    The points are dealt into ``buckets`` groups, or stay in the files' own splits. A large group is cut
+    further, so the first round is one pass over groups of bounded size however many points there are.
+
     Returns the report: ``rank, x, y`` of each center, with the number of ``points``, the ``radius``,
     and the ``sure_outliers`` and ``uncertain_points`` at that distance. A radius of 0 is an error.
     """
     check_count("max_neighbors", max_neighbors)
     check_count("k", k, 1)
-    check_count("buckets", buckets, 1)
+    if buckets is not None:
+        check_count("buckets", buckets, 1)
     if seed is not None:
         check_seed(seed)
     record = RunRecord(path=path, max_neighbors=max_neighbors, k=k, buckets=buckets, seed=seed, strict=strict)
 
     with record.phase("read"):
-        points = read_points(spark, path, strict=strict, output=output)
+        points = read_points(spark, path, partitions=buckets, strict=strict, output=output)
     with record.phase("coreset"):
-        coreset = materialize(kcenter.kcenter_coreset(points, k, buckets, seed))
+        coreset, size = store_and_count(partition_picks(points, k, seed))
     with record.phase("centers"):
-        centers = kcenter.centers_from_coreset(coreset, k, buckets, seed)
+        centers = materialize(farthest_first(coreset, k, seed, largest_group=size))
     with record.phase("radius"):
         radius = kcenter.radius_as_distance(kcenter.covering_radius(points, centers))
     with record.phase("grid"):

@@ -1,10 +1,11 @@
-"""Measuring points against given centers."""
+"""Measuring points against given centers, of which there may be any number."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,45 +13,54 @@ from farfield.functions.arrays import nearest, to_matrix
 from farfield.functions.geometry import coordinates, is_planar
 from farfield.operators.nearest import nearest_targets
 from farfield.plans.joins import join_groups
-from farfield.plans.ordering import number_rows
-from farfield.plans.staging import fetch_if_small, materialize
+from farfield.plans.ordering import fetch_in_chunks, totals_before
+from farfield.plans.staging import broadcast_if_small, fetch_if_small, materialize
 
 SHIPPED_PLANAR_CENTERS = 8_192
 SHIPPED_VECTOR_CENTERS = 65_536
 
-_PARTIAL_COVER = "layout bigint, radius double, farthest_id bigint, total double, points bigint"
+# Makes a few rows, as columns by name, from a batch of points and their distances to one layout.
+Summary = Callable[[pa.RecordBatch, np.ndarray], Mapping[str, ArrayLike]]
 
 
-def _fetch(centers: DataFrame, *columns: str) -> pa.Table | None:
-    """The centers, if they are few enough to hand to every task. Only planar ones may be more."""
-    limit = SHIPPED_PLANAR_CENTERS if is_planar(centers) else SHIPPED_VECTOR_CENTERS
-    table = fetch_if_small(centers.select(*columns, coordinates(centers).alias("coords")), limit)
-    if table is None and not is_planar(centers):
-        raise ValueError(f"vectors can be measured against at most {limit} centers")
-    return table
+def _shipped(centers: DataFrame) -> int:
+    """How many centers are handed to every task at a time."""
+    return SHIPPED_PLANAR_CENTERS if is_planar(centers) else SHIPPED_VECTOR_CENTERS
 
 
 def nearest_center(points: DataFrame, centers: DataFrame, key: str = "id") -> DataFrame:
     """Add ``center``, the ``key`` of the nearest center, and the ``distance`` to it.
 
     Ties go to the lowest key. Both are null if there are no centers. A few centers are handed to
-    every task, which needs no shuffle; many take a distributed nearest-neighbour join.
+    every task, which needs no shuffle. Many take a distributed nearest-neighbour join in the plane,
+    and are passed over vectors block by block.
     """
-    table = _fetch(centers, key)
-    if table is None:
+    keyed = centers.select(F.col(key).cast("bigint").alias("center"), coordinates(centers).alias("coords"))
+    if (few := fetch_if_small(keyed, _shipped(centers))) is not None:
+        measured = points.withColumn("_nearest", _nearest_of(few, coordinates(points)))
+    elif is_planar(centers):
         found = nearest_targets(points, centers.withColumn("id", F.col(key).cast("bigint")))
         return found.withColumnsRenamed({"near_id": "center", "gap": "distance"})
-    if not table.num_rows:
-        return points.withColumns({"center": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")})
-    table = table.sort_by(key)
-    keys, matrix = table[key].to_numpy().astype(np.int64), to_matrix(table["coords"])
+    else:
+        measured = points.withColumn("_nearest", F.lit(None))
+        for block in fetch_in_chunks(keyed, ["center"], SHIPPED_VECTOR_CENTERS):
+            nearer = F.least("_nearest", _nearest_of(block, coordinates(points)))
+            measured = materialize(measured.withColumn("_nearest", nearer))
+    return measured.select(*points.columns, "_nearest.center", "_nearest.distance")
+
+
+def _nearest_of(centers: pa.Table, coords: Column) -> Column:
+    schema, centers = "struct<distance: double, center: bigint>", centers.sort_by("center")
+    if not centers.num_rows:
+        return F.lit(None).cast(schema)
+    keys, matrix = centers["center"].to_numpy(), to_matrix(centers["coords"])
 
-    @F.arrow_udf("center bigint, distance double")
-    def assign(coords: pa.Array) -> pa.Array:
-        index, gaps = nearest(to_matrix(coords), matrix)
-        return pa.StructArray.from_arrays([keys[index], gaps], ["center", "distance"])
+    @F.arrow_udf(schema)
+    def assign(batch: pa.Array) -> pa.Array:
+        index, gaps = nearest(to_matrix(batch), matrix)
+        return pa.StructArray.from_arrays([gaps, keys[index]], ["distance", "center"])
 
-    return points.withColumn("_nearest", assign(coordinates(points))).select(*points.columns, "_nearest.*")
+    return assign(coords)
 
 
 def kcenter_radius(points: DataFrame, centers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -60,58 +70,82 @@ def kcenter_radius(points: DataFrame, centers: DataFrame, by: Sequence[str] = ()
     the mean distance from a point to its nearest center; and ``farthest_id``, the lowest id at the
     radius. The last three are null without points. Redelivered rows affect only the mean.
     """
-    table = _fetch(centers, *by)
-    if table is None:
-        layouts, partials = _cover_layout_by_layout(points, centers, by)
-    else:
-        layouts, partials = _cover_in_one_pass(points, table, by)
-    cover = partials.groupBy("layout").agg(
+
+    def cover(batch: pa.RecordBatch, gaps: np.ndarray) -> Mapping[str, ArrayLike]:
+        farthest_id = int(batch["id"].to_numpy()[gaps == gaps.max()].min())
+        return {"radius": [gaps.max()], "farthest_id": [farthest_id], "total": [gaps.sum()], "points": [len(gaps)]}
+
+    schema = "radius double, farthest_id bigint, total double, points bigint"
+    layouts, partials = summarize_layouts(points, centers, by, cover, schema)
+    covers = partials.groupBy("layout").agg(
         F.max("radius").alias("radius"),
         (F.sum("total") / F.sum("points")).alias("mean_distance"),
-        _lowest_at_maximum("farthest_id", "radius").alias("farthest_id"),
+        F.min_by("farthest_id", F.struct(-F.col("radius"), "farthest_id")).alias("farthest_id"),
     )
-    return layouts.join(cover, "layout", "left").select(*by, "centers", "radius", "mean_distance", "farthest_id")
-
-
-def _lowest_at_maximum(name: str, value: str) -> Column:
-    return F.min_by(name, F.struct(-F.col(value), name))
-
-
-def _cover_in_one_pass(points: DataFrame, centers: pa.Table, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    numbered = centers.append_column("row", pa.array(range(len(centers)), pa.int64()))
-    numbered = numbered.append_column("whole", pa.repeat(True, len(centers)))
-    groups = numbered.group_by([*by, "whole"]).aggregate([("row", "list"), ("row", "count")])
-    everyone = to_matrix(centers["coords"])
-    matrices = [everyone[rows] for rows in groups["row_list"].to_pylist()]
-
-    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, matrix = batch["id"].to_numpy(), to_matrix(batch["coords"])
-            for layout, sites in enumerate(matrices):
-                gaps = nearest(matrix, sites)[1]
-                radius = gaps.max()
-                summary = {"radius": radius, "farthest_id": ids[gaps == radius].min(), "total": gaps.sum()}
-                yield pa.RecordBatch.from_pylist([{"layout": layout, **summary, "points": len(ids)}])
-
-    layouts = groups.select([*by, "row_count"]).append_column("layout", pa.array(range(len(groups)), pa.int64()))
-    layouts = points.sparkSession.createDataFrame(layouts).withColumnRenamed("row_count", "centers")
-    rows = points.select(F.col("id").cast("bigint"), coordinates(points).alias("coords"))
-    return layouts, rows.mapInArrow(cover, _PARTIAL_COVER)
-
-
-def _cover_layout_by_layout(points: DataFrame, centers: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    layouts, count = number_rows(centers.groupBy(*by).agg(F.count("*").alias("centers")), [*by, "centers"])
-    layouts = layouts.withColumnRenamed("ordinal", "layout")
-
-    def cover(layout: int) -> DataFrame:
-        sites = join_groups(centers, layouts.where(F.col("layout") == layout), by) if by else centers
-        partial = nearest_center(points, sites).agg(
-            F.lit(layout).cast("bigint").alias("layout"),
-            F.max("distance").alias("radius"),
-            _lowest_at_maximum("id", "distance").alias("farthest_id"),
-            F.sum("distance").alias("total"),
-            F.count("*").alias("points"),
-        )
-        return materialize(partial.where(F.col("points") > 0))
-
-    return layouts, reduce(DataFrame.unionByName, map(cover, range(1, count + 1)))
+    return layouts.join(covers, "layout", "left").select(*by, "centers", "radius", "mean_distance", "farthest_id")
+
+
+def summarize_layouts(
+    points: DataFrame, centers: DataFrame, by: Sequence[str], summarize: Summary, schema: str
+) -> tuple[DataFrame, DataFrame]:
+    """Measure all points against each group of centers, as many groups in one pass as can be handed to a task.
+
+    Returns the groups, with a number as ``layout`` and their count of ``centers``, and the rows of
+    ``schema`` that ``summarize`` makes, each with its ``layout``.
+    """
+    schema, limit, coords = f"layout bigint, {schema}", _shipped(centers), coordinates(centers).alias("coords")
+
+    def summary(layout: int, batch: pa.RecordBatch, gaps: np.ndarray) -> pa.RecordBatch:
+        rows = pa.record_batch(dict(summarize(batch, gaps)))
+        return rows.add_column(0, "layout", pa.repeat(layout, rows.num_rows))
+
+    def in_one_pass(sites: pa.Table) -> DataFrame:
+        numbers, matrix = sites["layout"].to_numpy(), to_matrix(sites["coords"])
+        matrices = {layout: matrix[numbers == layout] for layout in np.unique(numbers).tolist()}
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                places = to_matrix(batch["coords"])
+                yield from (summary(layout, batch, nearest(places, own)[1]) for layout, own in matrices.items())
+
+        return points.withColumn("coords", coordinates(points)).drop("x", "y").mapInArrow(measure, schema)
+
+    def alone(layout: int, sites: DataFrame) -> DataFrame:
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (summary(layout, batch, batch["distance"].to_numpy()) for batch in batches)
+
+        return nearest_center(points, sites).mapInArrow(measure, schema)
+
+    if (few := fetch_if_small(centers.select(*by, coords), limit)) is not None:
+        layouts, sites = _number_few_layouts(few, by)
+        return points.sparkSession.createDataFrame(layouts), in_one_pass(sites)
+
+    layouts = _pack_layouts(centers, by, limit)
+    sites = materialize(join_groups(centers, broadcast_if_small(layouts), by)) if by else centers
+    passes = []
+    for number in layouts.select("pass").distinct().toArrow()["pass"].to_pylist():
+        own = sites.where(F.col("pass") == number) if by else sites
+        summaries = alone(~number, own) if number < 0 else in_one_pass(own.select("layout", coords).toArrow())
+        passes.append(materialize(summaries))
+    return layouts, reduce(DataFrame.union, passes)
+
+
+def _number_few_layouts(centers: pa.Table, by: Sequence[str]) -> tuple[pa.Table, pa.Table]:
+    rows = centers.append_column("row", [np.arange(len(centers))]).append_column("all", pa.repeat(True, len(centers)))
+    groups = rows.group_by([*by, "all"]).aggregate([("row", "list"), ("row", "count")])
+    members = groups["row_list"].combine_chunks()
+    layouts = groups.select(by).append_column("centers", groups["row_count"])
+    sites = centers.take(members.flatten()).append_column("layout", members.value_parent_indices())
+    return layouts.append_column("layout", pa.array(np.arange(len(groups)))), sites
+
+
+def _pack_layouts(centers: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """Number the layouts, and give each its ``pass``. Those of one pass hold at most ``limit`` centers together.
+
+    A layout of more than half as many goes alone, in a pass numbered by the complement of its own number.
+    """
+    size, half = F.col("centers"), max(1, limit // 2)
+    sizes = centers.groupBy(*by).agg(F.count("*").alias("centers"))
+    layouts = totals_before(sizes, ["centers", *by], layout=F.lit(1), before=size)
+    number = F.when(size > half, F.bitwise_not("layout")).otherwise(F.floor(F.col("before") / half))
+    return materialize(layouts.withColumn("pass", number).drop("before"))

@@ -26,14 +26,10 @@ def kcenter_coreset(points: DataFrame, k: int, buckets: int, seed: int | None =
     return farthest_first(bucketed, k, seed, ["bucket"]).drop("radius")
 
 
-def centers_from_coreset(coreset: DataFrame, k: int, buckets: int, seed: int | None = None) -> DataFrame:
-    """``rank, id`` and coordinates of the ``k`` centers picked from a :func:`kcenter_coreset`."""
-    return materialize(farthest_first(coreset, k, seed, largest_group=k * buckets).drop("radius"))
-
-
 def kcenter_centers(points: DataFrame, k: int, buckets: int, seed: int | None = None) -> DataFrame:
     """``rank, id`` and coordinates of up to ``k`` centers. Accepts redelivered rows."""
-    return centers_from_coreset(kcenter_coreset(points, k, buckets, seed), k, buckets, seed)
+    coreset = kcenter_coreset(points, k, buckets, seed)
+    return materialize(farthest_first(coreset, k, seed, largest_group=k * buckets).drop("radius"))
 
 
 def covering_radius(points: DataFrame, centers: DataFrame) -> float | None:

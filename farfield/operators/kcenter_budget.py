@@ -1,110 +1,151 @@
-"""k-center clustering that may leave a given number of points uncovered.
+"""k-center clustering in the plane that may leave a given number of points uncovered.
 
-Farthest-first traversal spends its centers on strays. Here the points are reduced to a bounded
-set of weighted representatives, in which a stray weighs little, and the centers are those whose
-discs cover the most weight (Charikar et al. 2001; Malkomes et al. 2015).
+Farthest-first traversal spends its centers on strays. Here the centers go where the most points
+are (after Charikar et al. 2001). For a guess at the radius, the points are counted on the outlier
+grid, whose 7x7 block holds every disc of that radius around its middle cell. The heaviest blocks are
+picked, so far apart that no two touch one optimal cluster. Each pick then either covers such a
+cluster, or makes up for a missed one with at least as many other points.
+
+Guesses that halve are tried side by side, downwards until the radius stops falling. At that scale
+the clusters fill a number of cells in proportion to ``k`` and the strays at most one each, and all of
+them stay in Spark. The result is within 16 times the best radius, and as a rule well within twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farfield.functions.arrays import distances, to_matrix
-from farfield.functions.geometry import coordinates
-from farfield.operators.assignment import nearest_center
-from farfield.operators.kcenter import kcenter_coreset
+from farfield.functions.geometry import is_planar, length
+from farfield.operators import grid
+from farfield.operators.assignment import nearest_center, summarize_layouts
+from farfield.operators.neighbors import positions
 from farfield.operators.traversal import farthest_first
 from farfield.parameters import check_count
 from farfield.plans.ordering import top_rows
-from farfield.plans.staging import broadcast_if_small, materialize
+from farfield.plans.staging import materialize, store_and_count, with_known_size
+
+GUESSES_AT_ONCE = 10
+# Below this, cell numbers would overflow at the rim of the plane.
+LEAST_GUESS = 1e-9
+# Blocks to weigh by, and how many cells apart the picks must be. The first carries the guarantee,
+# and covers within COVER guesses; the others usually do better.
+PICKINGS = (("n7", 17.0), ("n7", 7.0), ("n7", 5.5), ("n3", 4.0), ("n3", 3.0))
+COVER = 7.5
+# A pick rules out fewer cells than this, so no lighter cell can ever be picked.
+CELLS_PER_PICK = 1_000
+BINS_PER_DOUBLING = 64
+REFINEMENTS = 3
+DIRECTIONS = 16
+
 
-REPRESENTATIVES = 1_024
-BISECTIONS = 12
-REFINEMENTS = 20
+class _Cover(NamedTuple):
+    """Ranked ``centers``, the other points that lie ``farthest`` from them, and the ``radius`` over the rest."""
 
+    centers: DataFrame
+    farthest: DataFrame
+    radius: float
 
-def kcenter_with_outlier_budget(points: DataFrame, k: int, budget: int, buckets: int) -> DataFrame:
+
+def kcenter_with_outlier_budget(points: DataFrame, k: int, budget: int) -> DataFrame:
     """Choose ``k`` centers and up to ``budget`` points to leave out, for a small radius over the rest.
 
     One row per center and per point left out, told apart by ``role`` (``center`` or ``uncovered``):
-    ``rank`` within the role, ``id``, the coordinates and the ``distance`` to the nearest center.
+    ``rank`` within the role, ``id, x, y`` and the ``distance`` to the nearest center.
     Every row repeats the exact ``radius`` over all the other points.
     """
     check_count("k", k, 1)
     check_count("budget", budget)
-    if k > REPRESENTATIVES // 2:
-        raise ValueError(f"k must be at most {REPRESENTATIVES // 2}, got {k}")
-    per_bucket = min(k + budget, REPRESENTATIVES)
-    coreset = kcenter_coreset(points, per_bucket, buckets)
-    proxies = farthest_first(coreset, REPRESENTATIVES, largest_group=per_bucket * buckets)
-    proxies = materialize(proxies.drop("rank", "radius"))
-    weights = nearest_center(points, proxies).groupBy(F.col("center").alias("id")).count()
-    weighted = proxies.join(materialize(weights), "id").select("id", coordinates(proxies).alias("coords"), "count")
-    chosen = weighted.groupBy().applyInArrow(_choose_centers(k, budget), "id bigint, rank int")
-    centers = materialize(proxies.join(chosen, "id"))
-
-    others = nearest_center(points, centers).join(broadcast_if_small(centers.select("id")), "id", "left_anti")
-    farthest = materialize(top_rows(others, [F.desc("distance"), "id"], budget + 1))
-    radius = farthest.where(F.col("rank") > budget).agg(F.coalesce(F.max("distance"), F.lit(0.0))).scalar()
-    columns = ["role", "rank", *proxies.columns, "distance"]
-    uncovered = farthest.where(F.col("rank") <= budget).withColumn("role", F.lit("uncovered"))
-    covering = centers.withColumns({"role": F.lit("center"), "distance": F.lit(0.0)})
-    return covering.select(*columns).union(uncovered.select(*columns)).withColumn("radius", radius)
-
-
-def _choose_centers(k: int, budget: int) -> Callable[[pa.Table], pa.Table]:
-    """Bisect on the disc radius and keep the best centers seen.
-
-    Clearing three times the radius around each center carries the approximation guarantee;
-    clearing the disc alone is usually better. Both are tried.
-    """
-
-    def choose(proxies: pa.Table) -> pa.Table:
-        proxies = proxies.sort_by("id")
-        matrix, weights = to_matrix(proxies["coords"]), proxies["count"].to_numpy().astype(float)
-        gaps = np.stack([distances(matrix, row) for row in matrix])
-        attempts = []
-        for clearance in (1, 3):
-            low, high = 0.0, gaps.max()
-            for _ in range(BISECTIONS):
-                radius = (low + high) / 2
-                centers = _heaviest_discs(gaps, weights, k, radius, clearance * radius)
-                reach = _reach(gaps[centers].min(axis=0), weights, budget)
-                low, high = (low, min(radius, reach)) if reach <= clearance * radius else (radius, high)
-                attempts.append(_recenter(gaps, weights, centers, budget))
-        best = min(attempts, key=lambda centers: _reach(gaps[centers].min(axis=0), weights, budget))
-        return pa.table({"id": proxies["id"].take(best), "rank": pa.array(range(1, len(best) + 1), pa.int32())})
-
-    return choose
-
-
-def _reach(nearest: np.ndarray, weights: np.ndarray, budget: int) -> float:
-    """The radius that leaves at most ``budget`` weight uncovered."""
-    outermost = np.argsort(-nearest)
-    return nearest[outermost[weights[outermost].cumsum() > budget]].max(initial=0.0)
-
-
-def _heaviest_discs(gaps: np.ndarray, weights: np.ndarray, k: int, radius: float, cleared: float) -> list[int]:
-    """Greedy cover. Centers that are not needed for it go to the farthest points."""
-    covers, nearest, centers = (gaps <= radius).astype(float), np.full(len(gaps), np.inf), []
-    while len(centers) < min(k, len(gaps)):
-        gains = covers @ (weights * (nearest > cleared))
-        centers.append(int(gains.argmax() if gains.any() else nearest.argmax()))
-        np.minimum(nearest, gaps[centers[-1]], out=nearest)
-    return centers
-
-
-def _recenter(gaps: np.ndarray, weights: np.ndarray, centers: list[int], budget: int) -> list[int]:
-    """Move each center to the middle of its covered members. The reach never grows."""
-    for _ in range(REFINEMENTS):
-        owner, nearest = gaps[centers].argmin(axis=0), gaps[centers].min(axis=0)
-        covered = nearest <= _reach(nearest, weights, budget)
-        clusters = [np.flatnonzero(covered & (owner == number)) for number in range(len(centers))]
-        moved = [int(members[gaps[np.ix_(members, members)].max(axis=1).argmin()]) for members in clusters]
-        if moved == centers:
+    if not is_planar(points):
+        raise ValueError("an outlier budget is supported for planar points only")
+    points = materialize(points.select("id", "x", "y"))
+    best = _measure(points, farthest_first(points, k), k, budget)
+
+    lowest_guess = best.radius
+    while best.radius and lowest_guess > LEAST_GUESS and best.radius <= (COVER + 1) * lowest_guess:
+        lowest_guess = max(best.radius / 2 ** (GUESSES_AT_ONCE - 1), LEAST_GUESS)
+        found = _measure(points, _heavy_centers(points, k, budget, lowest_guess), k, budget)
+        best = found if found.radius < best.radius else best
+    for _ in range(REFINEMENTS if best.radius else 0):
+        found = _measure(points, _recenter(points, best, k), k, budget)
+        if found.radius >= best.radius:
             break
-        centers = moved
-    return centers
+        best = found
+
+    covering = best.centers.selectExpr("'center' AS role", "rank", "id", "x", "y", "0D AS distance")
+    uncovered = best.farthest.where(F.col("rank") <= budget).selectExpr("'uncovered'", *covering.columns[1:])
+    return covering.union(uncovered).withColumn("radius", F.lit(best.radius))
+
+
+def _measure(points: DataFrame, centers: DataFrame, k: int, budget: int) -> _Cover:
+    """Judge centers by all points. If they are fewer than ``k``, the farthest positions join them."""
+    outermost = [F.desc("distance"), "id"]
+    centers, count = store_and_count(centers.select("rank", "id", "x", "y"))
+    if count < k:
+        spare = top_rows(nearest_center(positions(points), centers).where("distance > 0"), outermost, k - count)
+        centers = materialize(centers.union(spare.select(F.col("rank") + count, "id", "x", "y")))
+    others = nearest_center(points, centers).join(with_known_size(centers.select("id"), k), "id", "left_anti")
+    farthest = materialize(top_rows(others, outermost, budget + 1))
+    rim = farthest.where(F.col("rank") > budget).first()
+    return _Cover(centers, farthest, rim.distance if rim else 0.0)
+
+
+def _heavy_centers(points: DataFrame, k: int, budget: int, lowest_guess: float) -> DataFrame:
+    """The best picks of all guesses from ``lowest_guess`` up, as judged by the weighted cells of the finest grid."""
+
+    def merged(rows: DataFrame, *by: str) -> DataFrame:
+        lowest = (F.min_by(name, "id").alias(name) for name in ("id", "x", "y"))
+        return materialize(rows.groupBy(*by, "i", "j").agg(F.sum("size").alias("size"), *lowest))
+
+    coreset = merged(grid.assign_cells(points, lowest_guess).withColumn("size", F.lit(1)))
+    nested = coreset.withColumn("guess", F.explode(F.lit(list(range(GUESSES_AT_ONCE)))))
+    cells = merged(nested.withColumns({axis: F.expr(f"{axis} >> guess") for axis in "ij"}), "guess")
+    blocks = grid.cell_neighborhoods(cells.drop("id", "x", "y"), ["guess"]).drop("size")
+    heavy = top_rows(blocks, [F.desc("n7"), "i", "j"], k * CELLS_PER_PICK, ["guess"]).join(cells, ["guess", "i", "j"])
+    schema = "guess int, id bigint, x double, y double, rank int, picking int"
+    picks = materialize(heavy.groupBy("guess").applyInArrow(_pick_apart(k), schema))
+
+    def histogram(batch: pa.RecordBatch, gaps: np.ndarray) -> Mapping[str, np.ndarray]:
+        bins, places = np.unique(np.ceil(BINS_PER_DOUBLING * np.log2(gaps + lowest_guess)), return_inverse=True)
+        return {"bin": bins, "weight": np.bincount(places, batch["size"])}
+
+    layouts, bins = summarize_layouts(coreset, picks, ["guess", "picking"], histogram, "bin double, weight double")
+    bins = bins.groupBy("layout", "bin").agg(F.sum("weight").alias("weight"))
+    beyond = bins.withColumn("beyond", F.sum("weight").over(Window.partitionBy("layout").orderBy(F.desc("bin"))))
+    reaches = beyond.groupBy("layout").agg(F.max(F.when(F.col("beyond") > budget, F.col("bin"))).alias("reach"))
+    winner = layouts.join(reaches, "layout").orderBy("reach", "guess", "picking").first()
+    return picks.where((F.col("guess") == winner.guess) & (F.col("picking") == winner.picking))
+
+
+def _pick_apart(k: int) -> Callable[[pa.Table], pa.Table]:
+    """For each way of picking: the heaviest cell far enough from all earlier picks, or failing that the farthest."""
+
+    def pick(cells: pa.Table) -> pa.Table:
+        layouts = []
+        for picking, (block, apart) in enumerate(PICKINGS):
+            cells = cells.sort_by([(name, "descending") for name in (block, "n3", "size", "id")])
+            i, j = cells["i"].to_numpy(), cells["j"].to_numpy()
+            room, rows = np.full(len(cells), np.nextafter(apart, np.inf)), []
+            for _ in range(min(k, len(cells))):
+                rows.append(room.argmax())
+                np.minimum(room, np.hypot(i - i[rows[-1]], j - j[rows[-1]]), out=room)
+            ranks = np.arange(1, len(rows) + 1, dtype=np.int32)
+            chosen = cells.select(["guess", "id", "x", "y"]).take(rows).append_column("rank", [ranks])
+            layouts.append(chosen.append_column("picking", [np.full_like(ranks, picking)]))
+        return pa.concat_tables(layouts)
+
+    return pick
+
+
+def _recenter(points: DataFrame, cover: _Cover, k: int) -> DataFrame:
+    """Move each center to the covered member that is nearest to all the outermost ones."""
+    members = materialize(nearest_center(points, cover.centers, key="rank").where(F.col("distance") <= cover.radius))
+    x, y, angles = F.col("x"), F.col("y"), np.linspace(0, 2 * np.pi, DIRECTIONS, endpoint=False)
+    outermost = (F.max(F.struct((x * np.cos(angle) + y * np.sin(angle)).alias("along"), x, y)) for angle in angles)
+    rims = members.groupBy("center").agg(F.array(*outermost).alias("rim"))
+    reach = F.array_max(F.transform("rim", lambda corner: length(x - corner["x"], y - corner["y"])))
+    middles = members.join(with_known_size(rims, k), "center").groupBy(F.col("center").cast("int").alias("rank"))
+    return middles.agg(F.min(F.struct(reach.alias("reach"), "id", x, y)).alias("middle")).select("rank", "middle.*")

@@ -1,20 +1,18 @@
 """Lloyd's refinement from a farthest-first start, which MLlib's KMeans cannot be given from Python."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farfield.functions.arrays import nearest, to_matrix
 from farfield.functions.geometry import coordinates
-from farfield.operators.assignment import SHIPPED_VECTOR_CENTERS
+from farfield.operators.assignment import nearest_center
 from farfield.operators.traversal import farthest_first
 from farfield.parameters import check_count
-from farfield.plans.staging import literal_rows
+from farfield.plans.staging import materialize
+
 
-SCHEMA = "rank int, centroid array<double>, members bigint, mean_squared_distance double"
+def mean_coords(dims: int) -> Column:
+    """The aggregate mean of vectors of ``dims`` coordinates."""
+    return F.array(*(F.avg(F.col("coords")[axis]) for axis in range(dims))).cast("array<double>")
 
 
 def kmeans(points: DataFrame, k: int, iterations: int, seed: int | None = None) -> DataFrame:
@@ -25,40 +23,18 @@ def kmeans(points: DataFrame, k: int, iterations: int, seed: int | None = None)
     """
     check_count("k", k, 1)
     check_count("iterations", iterations)
-    if k > SHIPPED_VECTOR_CENTERS:
-        raise ValueError(f"k must be at most {SHIPPED_VECTOR_CENTERS}, got {k}")
     vectors = points.select("id", coordinates(points).alias("coords"))
-    centers = to_matrix(farthest_first(vectors, k, seed).toArrow().sort_by("rank")["coords"])
-    if not len(centers):
-        return literal_rows(points.sparkSession, [], SCHEMA)
-
-    members, squares, sums = _cluster_sums(vectors, centers)
-    for _ in range(iterations):
-        moved = np.divide(sums, members[:, None], out=centers.copy(), where=members[:, None] > 0)
-        if np.array_equal(moved, centers):
+    centers = materialize(farthest_first(vectors, k, seed).select("rank", "coords"))
+    dims = centers.agg(F.max(F.size("coords"))).first()[0] or 0
+    for _ in range(iterations + 1):
+        members = nearest_center(vectors, centers, key="rank").groupBy(F.col("center").cast("int").alias("rank"))
+        clusters = members.agg(
+            mean_coords(dims).alias("mean"),
+            F.count("*").alias("members"),
+            F.avg(F.col("distance") * F.col("distance")).alias("mean_squared_distance"),
+        )
+        clusters = materialize(centers.join(clusters, "rank", "left"))
+        if clusters.where(F.col("mean") != F.col("coords")).isEmpty():
             break
-        centers = moved
-        members, squares, sums = _cluster_sums(vectors, centers)
-    clusters = [
-        (rank, center.tolist(), int(count), total / count if count else None)
-        for rank, (center, count, total) in enumerate(zip(centers, members, squares, strict=True), 1)
-    ]
-    return literal_rows(points.sparkSession, clusters, SCHEMA)
-
-
-def _cluster_sums(vectors: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per center: its number of members, their squared distances summed, and their coordinates summed."""
-    k, dims = centers.shape
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((dims + 2, k))
-        for batch in batches:
-            matrix = to_matrix(batch["coords"])
-            owner, gaps = nearest(matrix, centers)
-            totals += [np.bincount(owner, values, k) for values in (None, gaps * gaps, *matrix.T)]
-        yield pa.record_batch({"slot": np.arange(totals.size), "total": totals.ravel()})
-
-    partials = vectors.select("coords").mapInArrow(add_up, "slot bigint, total double")
-    merged = partials.groupBy("slot").agg(F.sum("total").alias("total")).toArrow().sort_by("slot")
-    totals = merged["total"].to_numpy().reshape(dims + 2, k)
-    return totals[0], totals[1], totals[2:].T
+        centers = clusters.select("rank", F.coalesce("mean", "coords").alias("coords"))
+    return clusters.selectExpr("rank", "coords AS centroid", "zeroifnull(members) AS members", "mean_squared_distance")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farfield.functions.arrays import distances, pack, to_matrix, unpack
+from farfield.functions.arrays import distances, gather, pack, to_matrix, unpack
 from farfield.functions.draws import lane, uniform
 from farfield.functions.geometry import coordinates, is_planar
 from farfield.parameters import check_count
@@ -33,6 +33,8 @@ NOMINEES_PER_CHUNK = 8
 NOMINEES_PER_STEP = 128
 BROADCAST_PROPOSALS = 2_000
 
+_PICKS = "id bigint, coords array<double>, rank int, radius double"
+
 
 class _Stop(NamedTuple):
     """A traversal ends after ``picks`` picks, or when its radius is the first one over ``shrink``."""
@@ -67,37 +69,60 @@ def farthest_first_until(points: DataFrame, shrink: float, seed: int | None = No
     return _traverse_groups(points, _Stop(math.inf, shrink), seed, (), math.inf)
 
 
+def partition_picks(points: DataFrame, k: int, seed: int | None = None) -> DataFrame:
+    """:func:`farthest_first` on each partition where it lies, in one pass and without a shuffle.
+
+    A partition of more than ``TASK_POINTS`` rows is traversed in stretches of about that many.
+    """
+    check_count("k", k, 1)
+    rows, traverse = _as_rows(points, seed, ()), _traverse_table(_Stop(k, math.inf))
+
+    def traverse_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (picks for stretch in gather(batches, TASK_POINTS) for picks in traverse(stretch).to_batches())
+
+    return _as_picks(rows.mapInArrow(traverse_stretches, _schema(rows, _PICKS)), points, ())
+
+
 def _traverse_groups(
     points: DataFrame, stop: _Stop, seed: int | None, by: Sequence[str], largest_group: float
 ) -> DataFrame:
+    rows = _as_rows(points, seed, by)
+    if largest_group <= TASK_POINTS:
+        return _as_picks(_traverse_in_task(rows, stop), points, by)
+    return _as_picks(_traverse_each(rows, stop) if by else _traverse_all(rows, stop), points, by)
+
+
+def _as_rows(points: DataFrame, seed: int | None, by: Sequence[str]) -> DataFrame:
     # A struct makes null a group like any other in joins. The cast lets all its fields be null.
     group = F.struct(*by).cast(points.select(*by).schema.simpleString()) if by else F.lit(True)
-    rows = points.select(
+    return points.select(
         group.alias("group"),
         F.col("id").cast("bigint"),
         coordinates(points).cast("array<double>").alias("coords"),
         (F.lit(0.0) if seed is None else uniform(seed, "start", "id")).alias("luck"),
     )
-    if largest_group <= TASK_POINTS:
-        picks = _traverse_in_task(rows, stop)
-    else:
-        picks = _traverse_each(rows, stop) if by else _traverse_all(rows, stop)
+
+
+def _as_picks(picks: DataFrame, points: DataFrame, by: Sequence[str]) -> DataFrame:
     place = [F.col("coords")[0].alias("x"), F.col("coords")[1].alias("y")] if is_planar(points) else ["coords"]
     return picks.select(*(F.col("group")[name].alias(name) for name in by), "rank", "id", *place, "radius")
 
 
 def _traverse_all(rows: DataFrame, stop: _Stop) -> DataFrame:
-    count = rows.count()
-    if count <= TASK_POINTS:
+    if rows.count() <= TASK_POINTS:
         return _traverse_in_task(rows, stop)
-    return _traverse_in_passes(rows.withColumn("count", F.lit(count)), stop)
+    return _traverse_in_passes(rows.mapInArrow(_pack, _schema(rows, "rows binary")), stop)
 
 
 def _traverse_each(rows: DataFrame, stop: _Stop) -> DataFrame:
     large = broadcast_if_any(rows.groupBy("group").count().where(F.col("count") > TASK_POINTS))
     if large is None:
         return _traverse_in_task(rows, stop)
-    in_passes = _traverse_in_passes(rows.join(large, "group"), stop)
+    slices = F.greatest(F.ceil(F.col("count") / TASK_POINTS), F.lit(MIN_SLICES))
+    # The input partition takes part in the hash so that a flood of copies of one row is spread too.
+    sliced = rows.join(large, "group").withColumn("slice", lane(slices, "id", F.spark_partition_id())).drop("count")
+    chunks = sliced.groupBy("group", "slice").applyInArrow(_pack, _schema(rows, "rows binary"))
+    in_passes = _traverse_in_passes(chunks, stop)
     return in_passes.unionByName(_traverse_in_task(rows.join(large, "group", "left_anti"), stop))
 
 
@@ -106,26 +131,23 @@ def _schema(rows: DataFrame, columns: str) -> str:
 
 
 def _traverse_in_task(rows: DataFrame, stop: _Stop) -> DataFrame:
+    return rows.groupBy("group").applyInArrow(_traverse_table(stop), _schema(rows, _PICKS))
+
+
+def _traverse_table(stop: _Stop) -> Callable[[pa.Table], pa.Table]:
     def traverse(group: pa.Table) -> pa.Table:
         group = group.sort_by("id")
         picks, radii = _traverse(to_matrix(group["coords"]), group["luck"].to_numpy(), stop)
         return _ranked(group.take(picks).drop_columns("luck"), radii)
 
-    schema = _schema(rows, "id bigint, coords array<double>, rank int, radius double")
-    return rows.groupBy("group").applyInArrow(traverse, schema)
-
+    return traverse
 
-def _traverse_in_passes(rows: DataFrame, stop: _Stop) -> DataFrame:
-    """Propose and check until every group has settled. ``count`` is the size of a row's group."""
-    slices = F.greatest(F.ceil(F.col("count") / TASK_POINTS), F.lit(MIN_SLICES))
-    # The input partition takes part in the hash so that a flood of copies of one row is spread too.
-    sliced = rows.withColumn("slice", lane(slices, "id", F.spark_partition_id())).drop("count")
-    chunk_schema = _schema(rows, "rows binary")
-    chunks = materialize(sliced.groupBy("group", "slice").applyInArrow(_pack, chunk_schema))
 
-    point = "id bigint, coords array<double>, luck double"
-    nominee_schema = _schema(rows, f"{point}, step int, score double")
-    pool_schema = _schema(rows, f"{point}, rank int, radius double, proposal binary")
+def _traverse_in_passes(chunks: DataFrame, stop: _Stop) -> DataFrame:
+    """Propose and check until every group of the packed ``chunks`` has settled."""
+    chunks, point = materialize(chunks), "id bigint, coords array<double>, luck double"
+    nominee_schema = _schema(chunks, f"{point}, step int, score double")
+    pool_schema = _schema(chunks, f"{point}, rank int, radius double, proposal binary")
     pool, work = None, chunks.withColumn("proposal", F.lit(None).cast("binary"))
     while True:
         nominees = work.mapInArrow(_nominate(stop), nominee_schema)
@@ -161,7 +183,7 @@ def _ranked(picks: pa.Table, radii: list[float]) -> pa.Table:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per batch with its points in id order, so that later passes convert no rows."""
     for batch in batches:
-        rows = pack(batch.drop_columns("slice").sort_by("id"))
+        rows = pack(batch.select(["group", "id", "coords", "luck"]).sort_by("id"))
         yield pa.record_batch({"group": batch["group"].take([0]), "rows": [rows]})
 
 
