@@ -19,7 +19,7 @@ def ingest_point_lines(lines: DataFrame, output: str, strict: bool = False) -> D
 
     A rerun replaces both. Returns the stored points.
     """
-    accepted = accept_points(materialize(parse_point_lines(lines)), 2, strict, output)
+    accepted = accept_points(materialize(parse_point_lines(lines)), strict, output)
     return write_result(accepted, output, "points")
 
 

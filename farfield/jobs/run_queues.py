@@ -27,14 +27,13 @@ def run_outlier_requests(runs: DataFrame, points: DataFrame, output: str) -> Dat
 
     Writes each run's ``k`` strongest ``outliers`` and ``k`` smallest ``cells`` into ``output``.
     Returns ``run_id, accepted, points, exact_outliers, sure_outliers, uncertain_points``.
-    Requests with the same set and distance share their work.
+    Requests with the same set and distance share their work; no other request adds to it.
     """
     rule = F.col("set_id").isNotNull() & F.col("d").between(LEAST_DISTANCE, COORDINATE_LIMIT)
     verdicts, accepted = _validate(runs, rule & F.expr("m >= 0 AND k >= 0 AND l >= 1"))
-    largest_m, largest_k = accepted.agg(F.zeroifnull(F.max("m")), F.zeroifnull(F.max("k"))).first()
-    trial = ["set_id", "d"]
-    copies = points.join(broadcast_if_small(accepted.select(*trial).distinct()), "set_id")
-    trials = Trials(*map(materialize, run_trials(materialize(copies), largest_m, ["set_id"])))
+    largest_k, trial = accepted.agg(F.zeroifnull(F.max("k"))).first()[0], ["set_id", "d"]
+    settings = broadcast_if_small(accepted.groupBy(*trial).agg(F.max("m").alias("m")))
+    trials = Trials(*map(materialize, run_trials(materialize(points.join(settings, "set_id")), settings, ["set_id"])))
 
     requests, is_listed = broadcast_if_small(accepted), F.col("rank") <= F.col("k")
     strongest = top_rows(trials.outliers, ["neighbors", "id"], largest_k, trial).join(requests, trial)

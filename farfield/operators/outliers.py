@@ -14,11 +14,13 @@ from farfield.operators.neighbors import positions, tile_join, weight_within
 from farfield.operators.reservoir import reservoir_sample
 from farfield.operators.vector_neighbors import vector_neighbor_counts
 from farfield.parameters import DEFAULT_SEED, check_count, check_distance
-from farfield.plans.joins import join_groups
+from farfield.plans.joins import join_back, join_groups
 from farfield.plans.ordering import top_rows
 from farfield.plans.staging import literal_rows, materialize
 
 ABSENT = "absent"
+# The highest neighbour limit at which skipping full cells keeps the pairs per position few.
+MOST_PRUNED = 255
 
 
 def in_close_cells(points: DataFrame, distance: float | Column) -> DataFrame:
@@ -26,30 +28,37 @@ def in_close_cells(points: DataFrame, distance: float | Column) -> DataFrame:
     return grid.on_grid(points, distance * 0.7)
 
 
-def exact_outliers(
-    points: DataFrame, distance: float | Column, max_neighbors: int, by: Sequence[str] = ()
-) -> DataFrame:
+def exact_outliers(points: DataFrame, distance: float, max_neighbors: int, by: Sequence[str] = ()) -> DataFrame:
     """The outliers among points or vectors, with their ``neighbors``.
 
     In the plane, a cell of mutual neighbours with more than ``max_neighbors`` points holds no
     outlier. Only the other cells are measured, which bounds the pairs per position and keeps the
-    join linear in the most crowded data. ``distance`` may be one of the ``by`` columns.
+    join linear in the most crowded data. A limit too high to bound anything takes the join for crowds.
     """
     check_count("max_neighbors", max_neighbors)
-    if not isinstance(distance, Column):
-        check_distance(distance)
+    check_distance(distance)
     if not is_planar(points):
         if by:
             raise ValueError("groups are supported for planar points only")
         return vector_neighbor_counts(points, distance, max_neighbors)
+    if by or max_neighbors <= MOST_PRUNED:
+        return outliers_of_sparse_cells(points, distance, F.lit(max_neighbors), max_neighbors, by)
+    spots = materialize(positions(points))
+    few = weight_within(spots, spots, distance).where(F.col("neighbors") <= max_neighbors).drop("id")
+    return join_back(points, few, ["x", "y"], spots, "weight").select("id", "x", "y", "neighbors")
 
+
+def outliers_of_sparse_cells(
+    points: DataFrame, distance: float | Column, limit: Column, highest_limit: int, by: Sequence[str]
+) -> DataFrame:
+    """The planar outliers where ``distance`` and the neighbour ``limit`` may each be one of the ``by`` columns."""
     columns, cell = [*by, "id", "x", "y"], ["i", "j", *by]
-    leading = top_rows(in_close_cells(points.select(*columns), distance), ["id"], max_neighbors + 1, cell)
+    leading = top_rows(in_close_cells(points.select(*columns), distance), ["id"], highest_limit + 1, cell)
     sized = leading.withColumn("size", F.count("*").over(Window.partitionBy(*cell)))
-    suspects = sized.where(F.col("size") <= max_neighbors).select(*columns)
+    suspects = sized.where(F.col("size") <= limit).select(*columns)
     pairs = tile_join(suspects, positions(points, by).drop("id"), distance, by)
     counted = pairs.groupBy(*columns).agg(F.sum("near_weight").alias("neighbors"))
-    return counted.where(F.col("neighbors") <= max_neighbors)
+    return counted.where(F.col("neighbors") <= limit)
 
 
 def mark_outliers(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 from itertools import product
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farfield.operators import grid
 from farfield.operators.neighbors import positions, weight_within
-from farfield.operators.outliers import exact_outliers
+from farfield.operators.outliers import MOST_PRUNED, exact_outliers, outliers_of_sparse_cells
 from farfield.parameters import check_count, check_distance
 from farfield.plans.staging import broadcast_if_small, literal_rows, materialize
 
@@ -22,11 +23,20 @@ class Trials(NamedTuple):
     outliers: DataFrame
 
 
-def run_trials(copies: DataFrame, largest_m: int, by: Sequence[str] = ()) -> Trials:
-    """Measure points that come once for each distance ``d`` to be tried on their group."""
-    keys = [*by, "d"]
+def run_trials(copies: DataFrame, settings: DataFrame, by: Sequence[str] = ()) -> Trials:
+    """Measure points that come once for each row of ``settings``: a group, a distance ``d`` and a limit ``m``.
+
+    Each trial is pruned by its own limit. One whose limit is too high for that runs alone, and slows no other.
+    """
+    keys, is_pruned = [*by, "d"], F.col("m") <= MOST_PRUNED
     cells = grid.cell_neighborhoods(grid.cell_counts(copies, F.col("d"), keys), keys)
-    return Trials(cells, exact_outliers(copies, F.col("d"), largest_m, keys))
+    pruned = outliers_of_sparse_cells(copies.where(is_pruned), F.col("d"), F.col("m"), MOST_PRUNED, [*keys, "m"])
+    outliers = pruned.drop("m")
+    for trial in settings.where(~is_pruned).toLocalIterator():
+        own = copies.where(reduce(and_, (F.col(key) == trial[key] for key in keys)))
+        found = exact_outliers(own.select("id", "x", "y"), trial.d, trial.m)
+        outliers = outliers.unionByName(materialize(found).withColumns({key: F.lit(trial[key]) for key in keys}))
+    return Trials(cells, outliers)
 
 
 def count_trials(trials: Trials, settings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +65,8 @@ def outlier_parameter_sweep(points: DataFrame, distances: Sequence[float], neigh
     """Exact and grid outlier counts for every pair of a distance ``d`` and a neighbour limit ``m``."""
     settings = _all_settings(points, distances, neighbor_limits)
     copies = points.withColumn("d", F.explode(F.lit(sorted(set(map(float, distances))))))
-    return count_trials(run_trials(copies, max(neighbor_limits)), settings)
+    highest = F.lit(max(neighbor_limits))
+    return count_trials(run_trials(copies.withColumn("m", highest), settings.where(F.col("m") == highest)), settings)
 
 
 def tune_thresholds(

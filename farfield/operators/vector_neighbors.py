@@ -2,16 +2,22 @@
 
 Equal vectors are merged, and space is cut into tiles along its widest axes. Sparse tiles are
 joined directly. Crowded tiles, which in high dimensions may hold everything, are split at random
-into blocks of bounded size that are compared by matrix product. When only outliers are wanted,
-vectors meet ever larger parts of their tiles and drop out once they have too many neighbours, so
-that only the last ones left are compared with everything (after Bay and Schwabacher 2003).
+into parts of bounded size that are compared by matrix product. When only outliers are wanted,
+vectors meet ever more parts of their tiles, keep a running count and drop out once it is too high,
+so that only the last ones left are compared with everything (after Bay and Schwabacher 2003).
+
+A vector is shuffled to a tile's first few blocks only. For the rest, the vectors that are left
+pass in bounded chunks over the stored table, which stays where it is.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +25,21 @@ from farfield.functions.arrays import distances, to_matrix
 from farfield.functions.draws import lane
 from farfield.functions.geometry import grid_index, grid_span, length
 from farfield.plans.joins import join_back, visit_groups
+from farfield.plans.ordering import fetch_in_chunks
 from farfield.plans.staging import broadcast_if_any, materialize
 
 MAX_AXES = 8
 SPARSE_TILE = 512
-FIRST_PART = 2_048
+PART_VECTORS = 2_048
 PART_GROWTH = 8
 BLOCK_VECTORS = 8_192
+VISITED_PARTS = 64
+SHIPPED_VALUES = 1 << 22
 PRODUCT_ROWS = 128
 UNROLLED_DIMS = 16
 
+_FOUND = "id bigint, found bigint"
+
 
 class _Tiling:
     """Cubes over the widest axes, so large that a ball touches fewer than three on average."""
@@ -68,29 +79,34 @@ def vector_neighbor_counts(vectors: DataFrame, distance: float, max_neighbors: i
     crowded = broadcast_if_any(sizes.where(F.col("size") > (SPARSE_TILE if tiling.axes else 0)))
     is_wanted = F.lit(True) if max_neighbors is None else F.greatest("weight", "neighbors") <= max_neighbors
 
-    def with_found(counted: DataFrame, found: DataFrame, known: Column) -> DataFrame:
+    def with_found(counted: DataFrame, found: DataFrame) -> DataFrame:
         totals = counted.join(found.groupBy("id").agg(F.sum("found").alias("found")), "id", "left")
-        return totals.withColumn("neighbors", known + F.zeroifnull("found")).drop("found").where(is_wanted)
+        return totals.withColumn("neighbors", F.col("neighbors") + F.zeroifnull("found")).drop("found").where(is_wanted)
 
     counted, sparse = distinct.withColumn("neighbors", F.lit(0).cast("bigint")).where(is_wanted), targets
     if crowded is not None:
         sparse = targets.join(crowded, "tile", "left_anti")
-        parts = _growing_parts(crowded.agg(F.max("size")).first()[0])
-        for part in parts[-1:] if max_neighbors is None else parts:
-            found = _scan_blocks(tiling.visits(counted), targets, crowded, part, distance)
-            counted = materialize(with_found(counted, found, known=F.lit(0)))
+        parts = F.ceil(F.col("size") / PART_VECTORS)
+        members = targets.join(crowded, "tile").select("tile", lane(parts, "id").alias("part"), "weight", "coords")
+        for start, stop in _steps(crowded.agg(F.max(parts)).first()[0], can_drop_out=max_neighbors is not None):
+            visits = tiling.visits(counted).join(crowded, "tile").where(parts > start).drop("size")
+            met = members.where(F.col("part").between(start, stop - 1))
+            if start < VISITED_PARTS:
+                found = _visit_blocks(visits, met, range(start, stop), distance)
+            else:
+                found = _pass_over(visits, met, distance, tiling.dims)
+            counted = materialize(with_found(counted, found))
     if tiling.axes:
-        found = _join_tiles(tiling.visits(counted), sparse, distance, tiling.dims)
-        counted = with_found(counted, found, known=F.col("neighbors"))
+        counted = with_found(counted, _join_tiles(tiling.visits(counted), sparse, distance, tiling.dims))
     return join_back(vectors, counted.drop("id"), ["coords"], distinct, "weight").select(*vectors.columns, "neighbors")
 
 
-def _growing_parts(largest_tile: int) -> list[int]:
-    """How many vectors of a tile to compare with in each step. The last step takes in every tile whole."""
-    parts = [FIRST_PART]
-    while parts[-1] < largest_tile:
-        parts.append(parts[-1] * PART_GROWTH)
-    return parts
+def _steps(parts: int, can_drop_out: bool) -> Iterator[tuple[int, int]]:
+    """Disjoint ranges of parts that together take in the largest tile; more of them if vectors can drop out."""
+    borders = {0, VISITED_PARTS, parts}
+    if can_drop_out:
+        borders |= {PART_GROWTH**power for power in range(parts.bit_length())}
+    return pairwise(sorted(border for border in borders if border <= parts))
 
 
 def _join_tiles(visits: DataFrame, targets: DataFrame, distance: float, dims: int) -> DataFrame:
@@ -104,18 +120,28 @@ def _join_tiles(visits: DataFrame, targets: DataFrame, distance: float, dims: in
     return visits.join(near.hint("merge"), "tile").where(gap <= distance)
 
 
-def _scan_blocks(visits: DataFrame, targets: DataFrame, crowded: DataFrame, part: int, distance: float) -> DataFrame:
-    """``id, found`` from comparing each visitor of a crowded tile with blocks that hold ``part`` of its vectors."""
-    block_size = min(part // 2, BLOCK_VECTORS)
-    blocks, visited = F.ceil(F.col("size") / block_size), math.ceil(part / block_size)
-    own_block = lane(blocks, "id")
-    visitors = (
-        visits.join(crowded, "tile")
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.least(blocks, F.lit(visited)) - 1)))
-        .select("tile", ((own_block + F.col("offset")) % blocks).alias("block"), "id", "coords")
-    )
-    members = targets.join(crowded, "tile").select("tile", own_block.alias("block"), "weight", "coords")
-    return visit_groups(visitors, members, ["tile", "block"], _count_in_block(distance), "id bigint, found bigint")
+def _visit_blocks(visits: DataFrame, members: DataFrame, parts: range, distance: float) -> DataFrame:
+    """``id, found`` from sending a copy of each visitor to every block that the ``parts`` of its tile make."""
+    blocks = math.ceil(len(parts) * PART_VECTORS / BLOCK_VECTORS)
+    visitors = visits.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1))))
+    members = members.withColumn("block", F.col("part") % blocks)
+    return visit_groups(visitors, members, ["tile", "block"], _count_in_block(distance), _FOUND)
+
+
+def _pass_over(visits: DataFrame, members: DataFrame, distance: float, dims: int) -> DataFrame:
+    """``id, found`` from handing the visitors to every task, a bounded chunk at a time. Only counts are shuffled."""
+    count = _count_in_block(distance)
+
+    def found_by(chunk: pa.Table) -> DataFrame:
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for tile in np.intersect1d(chunk["tile"], batch["tile"]):
+                    in_tile = pc.field("tile") == tile
+                    yield from count(chunk.filter(in_tile), batch.filter(in_tile)).to_batches()
+
+        return materialize(members.mapInArrow(compare, _FOUND).groupBy("id").agg(F.sum("found").alias("found")))
+
+    return reduce(DataFrame.union, map(found_by, fetch_in_chunks(visits, ["tile", "id"], SHIPPED_VALUES // dims + 1)))
 
 
 def _count_in_block(distance: float) -> Callable[[pa.Table, pa.Table], pa.Table]:

@@ -36,27 +36,29 @@ def write_lines(lines: DataFrame, folder: str, name: str) -> str:
 
 
 def parse_point_lines(lines: DataFrame, dims: int = 2) -> DataFrame:
-    """Add each line's ``coords`` and ``verdict``. Only rejected lines keep their text."""
+    """Add each line's ``verdict``, and its ``x, y`` if ``dims`` is 2 or else its ``coords``.
+
+    Only rejected lines keep their text.
+    """
     line = F.col("line")
     parsed = lines.withColumn("coords", parse_numbers(line))
     judged = parsed.withColumn("verdict", line_verdict(line, F.col("coords"), dims))
+    if dims == 2:
+        judged = judged.withColumns({"x": F.get("coords", 0), "y": F.get("coords", 1)}).drop("coords")
     return judged.withColumn("line", F.when(F.col("verdict") != OK, line))
 
 
-def accept_points(parsed: DataFrame, dims: int, strict: bool, output: str | None) -> DataFrame:
-    """The accepted rows of :func:`parse_point_lines`, as points if ``dims`` is 2 and else as vectors.
+def accept_points(parsed: DataFrame, strict: bool, output: str | None) -> DataFrame:
+    """The accepted rows of :func:`parse_point_lines`.
 
     Rejected lines go to ``output/rejected``. With ``strict`` they then stop the job.
     """
-    rejected = parsed.where(F.col("verdict") != OK).drop("coords")
+    rejected = parsed.where(F.col("verdict") != OK).drop("coords", "x", "y")
     if output is not None:
         rejected = write_result(rejected, output, "rejected")
     if strict and (example := rejected.first()):
         raise RejectedLineError(f"{example.file_name}: {example.verdict}: {example.line!r}")
-    accepted = parsed.where(F.col("verdict") == OK).drop("verdict", "line")
-    if dims != 2:
-        return accepted
-    return accepted.withColumns({"x": F.col("coords")[0], "y": F.col("coords")[1]}).drop("coords")
+    return parsed.where(F.col("verdict") == OK).drop("verdict", "line")
 
 
 def read_rejected(spark: SparkSession, output: str) -> DataFrame:
@@ -83,7 +85,7 @@ def read_points(
     parsed = parsed.withColumn("file_name", F.when(F.col("verdict") != OK, F.col("file_name")))
     if partitions is not None:
         parsed = parsed.repartition(partitions, "id")
-    return accept_points(materialize(parsed), dims, strict, output).drop("file_name")
+    return accept_points(materialize(parsed), strict, output).drop("file_name")
 
 
 def write_vectors(vectors: DataFrame, folder: str, name: str) -> str:

@@ -30,7 +30,9 @@ def low_limits(request, monkeypatch):
     monkeypatch.setattr(crowds, "FAN_OUT", 4)
     monkeypatch.setattr(joins, "LANE_ROWS", 30)
     monkeypatch.setattr(vector_neighbors, "SPARSE_TILE", 20)
-    monkeypatch.setattr(vector_neighbors, "FIRST_PART", 16)
+    monkeypatch.setattr(vector_neighbors, "PART_VECTORS", 16)
+    monkeypatch.setattr(vector_neighbors, "VISITED_PARTS", 8)
+    monkeypatch.setattr(vector_neighbors, "SHIPPED_VALUES", 4_000)
     monkeypatch.setattr(vector_neighbors, "BLOCK_VECTORS", 16)
     if request.param == "shuffle":
         monkeypatch.setattr(staging, "BROADCAST_ROWS", 0)
@@ -82,6 +84,14 @@ def test_counts_in_a_crowd(spark, crowd, low_limits):
     assert rows_of(scored, "id", "neighbors") == list(enumerate(1 + (gaps_between(probes, crowd) <= 5).sum(axis=1)))
 
 
+def test_a_limit_too_high_to_prune_by_takes_the_join_for_crowds(spark, crowd, monkeypatch):
+    monkeypatch.setattr(neighbors, "CROWDED_TILE", 40)
+    monkeypatch.delattr(outliers, "outliers_of_sparse_cells")
+    counts = (gaps_between(crowd, crowd) <= 5).sum(axis=1)
+    found = rows_of(outliers.exact_outliers(point_frame(spark, crowd), 5.0, 270), "id", "neighbors")
+    assert found == [(key, count) for key, count in enumerate(counts) if count <= 270]
+
+
 def test_pairs_in_a_crowd(spark, crowd, low_limits):
     places, first, weight = np.unique(crowd, axis=0, return_index=True, return_counts=True)
     gaps = gaps_between(places, places)
