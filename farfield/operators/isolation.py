@@ -7,7 +7,7 @@ outlier at exactly the distances below its isolation.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from farfield.operators.nearest import nearest_positions, nearest_targets
@@ -15,6 +15,7 @@ from farfield.operators.neighbors import positions
 from farfield.operators.outliers import mark_outliers
 from farfield.parameters import check_count
 from farfield.plans.aggregates import aggregate_to_rows
+from farfield.plans.joins import join_back
 from farfield.plans.ordering import top_rows
 from farfield.plans.staging import broadcast_if_small, materialize
 
@@ -42,6 +43,32 @@ def most_isolated_points(points: DataFrame, max_neighbors: int, count: int) -> D
     return top_rows(contenders, order, count)
 
 
+def local_outlier_factors(points: DataFrame, neighbors: int) -> DataFrame:
+    """``id, reach, factor``: how much sparser each point's surroundings are than its neighbours' (Breunig et al. 2000).
+
+    Coincident points count as one position. Its ``reach`` is the distance to the farthest of its so many
+    nearest ``neighbors``, ties to the lowest id. Its spread is their mean distance, each taken as at
+    least that neighbour's reach, and ``factor`` is the mean ratio of its spread to theirs. Both are
+    null if there are too few positions, and the factor also if a neighbour's spread is 0.
+    """
+    check_count("neighbors", neighbors, 1)
+    spots = materialize(positions(points))
+    nearest = nearest_positions(spots.withColumn("weight", F.lit(1).cast("bigint")), neighbors + 1, with_nearer=True)
+    others = nearest.where(F.col("near_id") != F.col("id")).groupBy("id")
+    near = F.slice(F.sort_array(F.collect_list(F.struct("gap", "near_id"))), 1, neighbors)
+    lists = materialize(others.agg(near.alias("near")).where(F.size("near") == neighbors))
+    reaches, links = lists.selectExpr("id", "array_max(near.gap) AS reach"), lists.select("id", F.inline("near"))
+
+    def over_neighbors(values: DataFrame) -> GroupedData:
+        return links.join(values.withColumnRenamed("id", "near_id"), "near_id").groupBy("id")
+
+    spreads = materialize(over_neighbors(reaches).agg(F.avg(F.greatest("gap", "reach")).alias("spread")))
+    density = F.when(F.min("spread") > 0, F.avg(F.try_divide(F.lit(1), "spread")))
+    scores = over_neighbors(spreads).agg(density.alias("density")).join(spreads, "id").join(reaches, "id")
+    scored = spots.join(scores, "id", "left").selectExpr("x", "y", "weight", "reach", "spread * density AS factor")
+    return join_back(points, scored, ["x", "y"], spots, "weight").select("id", "reach", "factor")
+
+
 def distance_for_outlier_share(points: DataFrame, max_neighbors: int, percents: Sequence[int]) -> DataFrame:
     """``target_percent, points, d``: a distance that leaves at most that share of the points as outliers.
 

@@ -41,29 +41,35 @@ def nearest_targets(points: DataFrame, targets: DataFrame) -> DataFrame:
     return join_back(points, found, ["x", "y"], sources, "weight", "left").select(*points.columns, "near_id", "gap")
 
 
-def nearest_positions(targets: DataFrame, rank: int, sources: DataFrame | None = None) -> DataFrame:
+def nearest_positions(
+    targets: DataFrame, rank: int, sources: DataFrame | None = None, with_nearer: bool = False
+) -> DataFrame:
     """Add ``near_id`` and ``gap`` of the ``rank``-th nearest target to each source, or to each target itself.
 
     Both are ``id, x, y, weight`` positions. A target counts ``weight`` times, and ties go to the
     lowest id. There are no rows if all targets together weigh less than ``rank``.
+
+    ``with_nearer`` adds a row for each nearer target, or for all there are if they weigh too little.
     """
     rows = targets.select(*_SOURCE, F.lit(sources is None).alias("is_source"), F.lit(True).alias("is_target"))
     if sources is not None:
         rows = rows.union(sources.select(*_SOURCE, F.lit(True), F.lit(False)))
     blocks, count = _cut_into_blocks(rows)
 
-    at_home = blocks.select("rows").mapInArrow(_search_own_block(rank), f"{_FOUND}, first {_Z}, last {_Z}")
-    at_home = at_home.withColumn("reach", F.col("gap") * ROUNDING_MARGIN)
+    schema = f"{_FOUND}, is_last boolean, bound double, first {_Z}, last {_Z}"
+    at_home = blocks.select("rows").mapInArrow(_search_own_block(rank, with_nearer), schema)
+    at_home = at_home.withColumn("reach", F.col("bound") * ROUNDING_MARGIN)
     at_home = with_z_order(with_z_order(at_home, "low", "x - reach", "y - reach"), "high", "x + reach", "y + reach")
-    at_home = materialize(at_home.selectExpr(*_SOURCE, "near_id", "gap", "first < low AND high < last AS is_settled"))
+    columns = [*_SOURCE, "near_id", "gap"]
+    at_home = materialize(at_home.selectExpr(*columns, "is_last", "first < low AND high < last AS is_settled"))
 
-    unsettled = at_home.where("NOT is_settled").selectExpr(*_SOURCE, "gap AS bound")
+    unsettled = at_home.where("is_last AND NOT is_settled").selectExpr(*_SOURCE, "gap AS bound")
     visits = _route(unsettled, blocks.drop("rows").where("box_weight > 0"), count, rank)
     candidates = visit_groups(visits, blocks.select("box", "rows"), ["box"], _search_visited_block(rank), _FOUND)
     by_gap = Window.partitionBy("id").orderBy("gap", "near_id").rowsBetween(Window.unboundedPreceding, 0)
     counted = candidates.withColumn("reached", F.sum("near_weight").over(by_gap))
-    abroad = counted.where(f"reached >= {rank} AND reached - near_weight < {rank}")
-    return at_home.where("is_settled").drop("is_settled").union(abroad.select(*_SOURCE, "near_id", "gap"))
+    abroad = counted.where(f"({with_nearer} OR reached >= {rank}) AND reached - near_weight < {rank}")
+    return at_home.where("is_settled").select(*columns).union(abroad.select(*columns))
 
 
 def _cut_into_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -105,7 +111,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([{"rows": pack(block), **box, "box_weight": weight.sum()}])
 
 
-def _search_own_block(rank: int) -> BatchFunction:
+def _search_own_block(rank: int, with_nearer: bool) -> BatchFunction:
     """Each source with its answer inside the block, or an infinite gap, and the block's ends on the curve."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +122,10 @@ def _search_own_block(rank: int) -> BatchFunction:
             if targets["weight"].to_numpy().sum() < rank:
                 targets = pa.record_batch({"id": [0], "x": [np.inf], "y": [np.inf], "weight": [rank]})
             found = _search(sources, targets, rank, np.full(len(sources), np.inf))
-            found = found.filter(found["reached"].to_numpy() >= rank).drop_columns("reached")
+            is_last = found["reached"].to_numpy() >= rank
+            bounds = found["gap"].to_numpy()[is_last][is_last.cumsum() - is_last]
+            found = found.drop_columns("reached").append_column("is_last", [is_last]).append_column("bound", [bounds])
+            found = found.filter(is_last | with_nearer)
             for name, row in {"first": 0, "last": len(block) - 1}.items():
                 found = found.append_column(name, block["z"].take(np.full(len(found), row)))
             yield from found.combine_chunks().to_batches()

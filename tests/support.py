@@ -68,6 +68,14 @@ def best_radius(matrix, k, uncovered=0):
     return min(np.sort(gaps[list(chosen)].min(axis=0))[-1 - uncovered] for chosen in combinations(range(len(gaps)), k))
 
 
+def exact_silhouettes(matrix, owners):
+    names, owners, sizes = np.unique(owners, return_inverse=True, return_counts=True)
+    sums = np.array([np.bincount(owners, gaps_between([row], matrix)[0]) for row in matrix])
+    is_own = owners[:, None] == np.arange(len(names))
+    own, other = sums[is_own] / np.maximum(sizes[owners] - 1, 1), np.where(is_own, np.inf, sums / sizes).min(axis=1)
+    return np.where(sizes[owners] > 1, (other - own) / np.maximum(own, other), 0)
+
+
 def lowest_reachable(linked):
     """For a boolean adjacency matrix with a true diagonal, the lowest row that each row reaches."""
     labels = np.arange(len(linked))

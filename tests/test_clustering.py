@@ -6,10 +6,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farfield.operators import assignment, kcenter, traversal
+from farfield.operators import assignment, kcenter, silhouettes, traversal
 from farfield.operators.kcenter_budget import kcenter_with_outlier_budget
+from farfield.operators.kmeans import kmeans
 from farfield.operators.novelty import NoveltyModel
-from tests.support import assert_same_table, best_radius, point_frame, rows_of, sequential_traversal, vector_frame
+from tests.support import (
+    assert_same_table,
+    best_radius,
+    exact_silhouettes,
+    executed_plan,
+    gaps_between,
+    point_frame,
+    rows_of,
+    sequential_traversal,
+    vector_frame,
+)
 
 SQUARE = [(0, 0), (1, 0), (10, 0), (0, 10), (10, 10), (5, 5)]
 
@@ -69,7 +80,7 @@ def test_a_radius_of_zero_cannot_size_a_grid(spark):
 
 def test_centers_too_many_to_ship_give_the_same_answers(spark, lattice, monkeypatch):
     points = point_frame(spark, lattice)
-    centers = point_frame(spark, lattice[:90] + 0.5).withColumn("layout_id", F.nullif(F.col("id") % 2, F.lit(0)))
+    centers = point_frame(spark, lattice[:90] + 0.5).withColumn("layout_id", F.when(F.col("id") < 36, F.col("id") % 6))
 
     def measure():
         return assignment.nearest_center(points, centers), assignment.kcenter_radius(points, centers, ["layout_id"])
@@ -80,17 +91,65 @@ def test_centers_too_many_to_ship_give_the_same_answers(spark, lattice, monkeypa
         assert_same_table(joined.toArrow(), expected.toArrow())
 
 
+def test_vector_centers_pass_in_blocks_with_the_same_answers(spark, lattice, monkeypatch):
+    matrix = np.column_stack([lattice, lattice[::-1]])[:900]
+    vectors, centers = vector_frame(spark, matrix), vector_frame(spark, matrix[:12].repeat(2, axis=0)[1:])
+
+    def measure():
+        results = assignment.nearest_center(vectors, centers), assignment.kcenter_radius(vectors, centers)
+        return [result.toArrow() for result in (*results, kmeans(vectors, 13, 1))]
+
+    shipped = measure()
+    monkeypatch.setattr(assignment, "SHIPPED_VECTOR_CENTERS", 12)
+    for in_blocks, expected in zip(measure(), shipped, strict=True):
+        assert_same_table(in_blocks, expected)
+
+
+def test_partitions_of_any_size_are_traversed_in_one_pass_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "TASK_POINTS", 10_000)
+    picks = traversal.partition_picks(spark.range(0, 60_000, numPartitions=2).selectExpr("id", "id AS x", "0 AS y"), 2)
+    assert rows_of(picks, "id") == [(start + offset,) for start in range(0, 60_000, 10_000) for offset in (0, 9_999)]
+    assert "Exchange" not in executed_plan(picks)
+
+
+@pytest.mark.parametrize(("clusters", "members", "strays"), [(20, 200, 3_000), (600, 12, 500)])
+def test_any_number_of_strays_and_centers_gets_near_the_planted_radius(spark, clusters, members, strays):
+    chance = np.random.default_rng(clusters)
+    middles = chance.uniform(-1e4, 1e4, (clusters, 2))
+    planted = middles.repeat(members, axis=0) + chance.uniform(-1, 1, (clusters * members, 2))
+    places = chance.permutation(np.concatenate([planted, chance.uniform(-1e6, 1e6, (strays, 2))]))
+    report = rows_of(
+        kcenter_with_outlier_budget(point_frame(spark, places), clusters, strays), "role", "x", "y", "radius"
+    )
+    assert [row[0] for row in report] == ["center"] * clusters + ["uncovered"] * strays
+    radius = np.sort(gaps_between(places, [row[1:3] for row in report[:clusters]]).min(axis=1))[-strays - 1]
+    assert report[0][3] == radius <= 1.5 * math.sqrt(2)
+
+
+def test_silhouettes_from_samples_stay_close_over_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(silhouettes, "SHIPPED_VALUES", 3_000)
+    chance = np.random.default_rng(7)
+    clusters = chance.integers(0, 3, (5000, 1)) * 6 + chance.standard_t(3, (5000, 3))
+    matrix = np.concatenate([[(0, 0, 0), (6, 6, 6), (12, 12, 12), (900, 0, 0)], clusters, np.zeros((1000, 3))]) + 1e8
+    centers = vector_frame(spark, matrix[:4]).withColumn("rank", (F.col("id") + 1).cast("int"))
+    _, owners, estimates = zip(
+        *rows_of(silhouettes.silhouettes(vector_frame(spark, matrix), centers, 1000)), strict=True
+    )
+    assert list(owners) == gaps_between(matrix, matrix[:4]).argmin(axis=1).tolist()
+    assert estimates == pytest.approx(exact_silhouettes(matrix, owners), abs=0.05) and estimates[3] == 0
+
+
 def test_the_budget_is_spent_on_strays(spark):
     chance = np.random.default_rng(5)
     clusters = np.repeat([(0, 0), (100, 0), (0, 100)], 8, axis=0) + chance.normal(size=(24, 2))
     places = np.concatenate([[(1e4, 0), (0, -1e4)], clusters])
-    report = rows_of(kcenter_with_outlier_budget(point_frame(spark, places), 3, 2, 8), "role", "id", "radius")
+    report = rows_of(kcenter_with_outlier_budget(point_frame(spark, places), 3, 2), "role", "id", "radius")
     assert [key for role, key, _ in report if role == "uncovered"] == [0, 1]
     assert report[0][2] == best_radius(places, 3, uncovered=2)
 
 
 def test_a_budget_beyond_the_points_leaves_a_radius_of_zero(spark):
-    report = rows_of(kcenter_with_outlier_budget(point_frame(spark, SQUARE), 2, 10, 2), "role", "radius")
+    report = rows_of(kcenter_with_outlier_budget(point_frame(spark, SQUARE), 2, 10), "role", "radius")
     assert report == [("center", 0.0)] * 2 + [("uncovered", 0.0)] * 4
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from farfield.operators import frequency, reservoir, sticky, summaries
+from farfield.operators import frequency, reservoir, sequences, sticky, summaries
 from farfield.parameters import Support
 from farfield.plans.staging import literal_rows
 from farfield.sources.sinks import replace_partitions
@@ -84,3 +84,10 @@ def test_redoing_a_day_replaces_only_its_bounded_summary(spark, tmp_path):
 def test_support_is_checked(settings):
     with pytest.raises(ValueError, match="must be"):
         Support(*settings)
+
+
+def test_sequences_of_any_length_are_counted_with_their_overlaps(spark):
+    items = [*range(100, 111), 1, *[7] * 6, 2, *range(100, 111), *ITEMS]
+    counts = Counter(tuple(items[start:stop]) for stop in range(len(items) + 1) for start in range(stop))
+    expected = [(list(run), freq, freq / counts[run[:-1]]) for run, freq in counts.items() if min(len(run), freq) > 1]
+    assert rows_of(sequences.frequent_sequences(element_frame(spark, items), 0.01)) == sorted(expected)

@@ -56,3 +56,14 @@ def test_a_pile_needs_no_distance_at_all(spark):
     points = point_frame(spark, [(0, 0)] * 9 + [(3, 4)])
     assert rows_of(isolation.distance_for_outlier_share(points, 3, [9, 10])) == [(9, 10, 5.0), (10, 10, 0.0)]
     assert rows_of(isolation.most_isolated_points(points, 3, 3), "rank", "id") == [(1, 9), (2, 0), (3, 1)]
+
+
+def test_local_outlier_factors_across_blocks(spark, places):
+    first = np.sort(np.unique(places, axis=0, return_index=True)[1])
+    gaps = gaps_between(places[first], places[first])
+    near = np.argsort(gaps, axis=1, kind="stable")[:, 1:8]
+    near_gaps = np.take_along_axis(gaps, near, axis=1)
+    spreads = np.maximum(near_gaps, near_gaps[near, -1]).mean(axis=1)
+    scores = np.column_stack([near_gaps[:, -1], (spreads[:, None] / spreads[near]).mean(axis=1)])
+    found = np.array(rows_of(isolation.local_outlier_factors(point_frame(spark, places), 7)))
+    assert found[:, 1:] == pytest.approx(scores[gaps_between(places, places[first]).argmin(axis=1)], rel=1e-12)
