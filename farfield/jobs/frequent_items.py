@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from farfield.parameters import DEFAULT_SEED, Support
 from farfield.sources.sinks import write_result
+from farfield.sources.streams import Replay, session_of
 from farfield.streaming.samplers import ThreeMethods
 
 RESULT_SCHEMA = "method string, item bigint, is_frequent boolean, structure_size bigint, n bigint"
 
 
 def find_frequent_items(
-    stream: DataFrame,
+    source: DataFrame | Replay,
     output: str,
     n: int,
     phi: float,
@@ -21,19 +22,21 @@ def find_frequent_items(
     delta: float,
     seed: int = DEFAULT_SEED,
     every: str | None = None,
+    state: str | None = None,
 ) -> DataFrame:
-    """Read ``stream``, from ``read_item_stream``, up to its ``n``-th element and report.
+    """Read ``source``, from ``read_item_stream``, up to its ``n``-th element and report.
 
-    Without ``every`` the job also stops when the available input ends. Its state and rejected lines
-    are kept in ``output/state``, so calling it again resumes. ``output/report`` gets one line of
-    JSON per method: the parameters, the elements seen, the structure's size, and the reported items
-    in ascending order, each marked ``+`` if it is truly frequent and ``-`` if not.
+    Without ``every`` the job also stops when the available input ends. Its ``state`` is kept in
+    ``output/state`` by default, so calling it again resumes. Bad lines go to ``output/rejected``.
+    ``output/report`` gets one line of JSON per method: the parameters, the elements seen, the structure's
+    size, and the reported items in ascending order, each marked ``+`` if it is truly frequent and ``-`` if not.
 
     Returns ``method, item, is_frequent, structure_size, n`` for every reported item.
     """
     support = Support(phi, epsilon, delta)
-    job = ThreeMethods(stream.sparkSession, f"{output}/state", n, support, seed)
-    items, methods = job.run(stream, every)
+    job = ThreeMethods(session_of(source), state or f"{output}/state", n, support, seed)
+    items, methods = job.run(source, every)
+    write_result(job.state.read("rejected"), output, "rejected")
 
     marked = F.struct("item", F.when(F.col("is_frequent"), "+").otherwise("-").alias("mark"))
     lists = items.groupBy("method").agg(F.sort_array(F.collect_list(marked)).alias("items"))

@@ -6,6 +6,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and iterations repeat their plans. Keep the generated code, also across streaming
+    # queries, each of which would otherwise get a class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 SQL_DEFAULTS = {
     # Distance joins do much work per byte, so small partitions are still worth a task each.

@@ -24,24 +24,24 @@ class Storage:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that readers see either whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, True)
+        draft = f"{path}.draft"
+        stream = self._system.create(self._path(draft), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"could not publish {path}")
+        self.move(draft, path)
 
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def modified_at(self, path: str) -> int:
-        return self._system.getFileStatus(self._path(path)).getModificationTime()
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
 
-    def set_modified_at(self, path: str, milliseconds: int) -> None:
-        self._system.setTimes(self._path(path), milliseconds, -1)
+    def move(self, path: str, target: str) -> None:
+        if not self._system.rename(self._path(path), self._path(target)):
+            raise OSError(f"could not move {path} to {target}")
 
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)

@@ -1,6 +1,9 @@
 """Streaming sources: live text, and recorded tables replayed in order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farfield.functions.parsing import once, parse_integer
@@ -10,6 +13,7 @@ from farfield.sources.files import Storage, require_path
 from farfield.sources.text import TEXT_SCHEMA, as_text
 
 REPLAY_BATCHES = 3
+ORIGIN = "struct<age: bigint, file: string, start: bigint>"
 
 
 def parse_items(lines: DataFrame) -> DataFrame:
@@ -36,49 +40,76 @@ def read_item_stream(
     if host is not None:
         check_count("port", port, 1)
         text = spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load()
-        origin = F.lit(0)
-    else:
-        require_path(spark, path)
-        reader = spark.readStream.schema(TEXT_SCHEMA)
-        if files_per_batch is not None:
-            check_count("files_per_batch", files_per_batch, 1)
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        text = reader.text(path, lineSep="\n")
-        origin = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
-    return parse_items(text.select(origin.alias("origin"), F.col("value").alias("line")))
-
-
-def replay(table: DataFrame, order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream all rows of a recorded table in ascending ``order``, for backfills and reprocessing."""
-    path, files_per_batch = _write_in_order(table, order, batches, "parquet")
+        return _items(text, F.lit(0), F.lit(f"{host}:{port}"), F.lit(0))
+    require_path(spark, path)
+    reader = spark.readStream.schema(TEXT_SCHEMA)
+    if files_per_batch is not None:
+        check_count("files_per_batch", files_per_batch, 1)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _file_items(reader.text(path, lineSep="\n"), age=F.unix_micros("_metadata.file_modification_time"))
+
+
+def _file_items(text: DataFrame, age: Column) -> DataFrame:
+    return _items(text, age, F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
+
+
+def _items(text: DataFrame, *origin: Column) -> DataFrame:
+    return parse_items(text.select(F.struct(*origin).cast(ORIGIN).alias("origin"), F.col("value").alias("line")))
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A ``stream`` over an inbox, and consecutive ranges of a recording that wait beside it in ``folder``.
+
+    Iterating moves one range at a time into the inbox and yields the stream, which is then to be read
+    to its end. The order thus owes nothing to file times, which object stores cannot set.
+    """
+
+    stream: DataFrame
+    folder: str
+
+    def transform(self, function: Callable[..., DataFrame], *arguments: object) -> "Replay":
+        return replace(self, stream=function(self.stream, *arguments))
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        storage = Storage(self.stream.sparkSession, self.folder)
+        waiting = {int(path.rpartition("=")[2]): path for path in storage.glob(f"{self.folder}/waiting/range=*")}
+        for number, path in sorted(waiting.items()):
+            storage.move(path, f"{self.folder}/inbox/{number}")
+            yield self.stream
+
+
+def session_of(source: DataFrame | Replay) -> SparkSession:
+    return (source.stream if isinstance(source, Replay) else source).sparkSession
+
+
+def replay(table: DataFrame, order: str, batches: int = REPLAY_BATCHES) -> Replay:
+    """Stream all rows of a recorded table in ascending ``order``, once, for backfills and reprocessing."""
+    folder = _write_ranges(table, order, batches, "parquet")
     reader = table.sparkSession.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return Replay(reader.parquet(f"{folder}/inbox", recursiveFileLookup=True), folder)
 
 
-def replay_item_text(lines: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_item_text(lines: DataFrame, batches: int = REPLAY_BATCHES) -> Replay:
     """Stream recorded ``seq, line`` rows as the bare text that they arrived as."""
-    path, files_per_batch = _write_in_order(lines, "seq", batches, "text")
-    return read_item_stream(lines.sparkSession, path, files_per_batch=files_per_batch)
+    folder = _write_ranges(lines, "seq", batches, "text")
+    reader = lines.sparkSession.readStream.schema(TEXT_SCHEMA)
+    text = reader.text(f"{folder}/inbox", lineSep="\n", recursiveFileLookup=True)
+    # The files of a range are written together, so the numbers in their names decide: the shorter first.
+    return Replay(_file_items(text, age=F.octet_length("_metadata.file_path")), folder)
 
 
-def _write_in_order(table: DataFrame, order: str, batches: int, file_format: str) -> tuple[str, int]:
-    """Write consecutive ranges as ever younger files, which is the order the file source reads."""
+def _write_ranges(table: DataFrame, order: str, batches: int, file_format: str) -> str:
     check_count("batches", batches, 1)
     spark = table.sparkSession
-    path = scratch_folder(spark, "replay")
+    folder = scratch_folder(spark, "replay")
     files_per_batch = max(2, table.rdd.getNumPartitions())
     # The input partition breaks ties, so that a value shared by many rows still spreads over many files.
     tagged = table.withColumn("_part", F.spark_partition_id())
-    ranges = tagged.repartitionByRange(batches * files_per_batch, order, "_part").drop("_part")
+    files = tagged.repartitionByRange(batches * files_per_batch, order, "_part").drop("_part")
+    ranges = files.withColumn("range", F.floor(F.spark_partition_id() / files_per_batch))
     if file_format == "text":
-        ranges = ranges.sortWithinPartitions(order).select(as_text(F.col("line")))
-    ranges.write.format(file_format).save(path)
-
-    storage = Storage(spark, path)
-    files = sorted(storage.glob(f"{path}/part-*"), key=lambda name: (len(name), name))
-    start = storage.modified_at(files[0]) // 1000 - len(files)
-    for second, name in enumerate(files, start):
-        storage.set_modified_at(name, second * 1000)
-    if storage.modified_at(files[0]) != start * 1000:
-        raise OSError(f"replay needs storage that can set modification times, which {path} cannot")
-    return path, files_per_batch
+        ranges = ranges.sortWithinPartitions("range", order).select(as_text(F.col("line")), "range")
+    ranges.write.format(file_format).partitionBy("range").save(f"{folder}/waiting")
+    Storage(spark, folder).make_folder(f"{folder}/inbox")
+    return folder

@@ -1,17 +1,21 @@
 """What all streaming jobs share: one reading of the source, a checkpoint, and a step per batch."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from threading import Event
 from typing import Any, Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farfield.sources.sinks import write_result
+from farfield.sources.streams import Replay
 from farfield.streaming.state import JobState, Table
 
-POLL_SECONDS = 1
+POLL_SECONDS = 0.1
+# The table in which a job may keep the current batch, so that it is computed only once.
+ARRIVALS = "arrivals"
 
 Result = TypeVar("Result")
 
@@ -30,8 +34,9 @@ class StreamJob(ABC, Generic[Result]):
     tables: Mapping[str, Table]
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, **settings: Any):
-        self.state = JobState(spark, folder, self.tables, settings)
+    def __init__(self, spark: SparkSession, folder: str, parts: int | None = None, **settings: Any):
+        self.state = JobState(spark, folder, self.tables, settings, parts)
+        self._checkpoint = f"{folder}/checkpoint"
         self._finished = Event()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,32 +63,44 @@ class StreamJob(ABC, Generic[Result]):
         elif not self.is_finished():
             with self.state.batch(batch_id):
                 self.step(batch)
+                self.state.counters["query_id"] = self.state.counters.get("query_id") or self._query_id()
         if self.is_finished():
             self._finished.set()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on the input that is there now or, given an interval such as ``"1 minute"``, keep watching."""
+        writer_id = self.state.counters.get("query_id")
+        if self.state.has_committed(0) and (writer_id is None or writer_id != self._query_id()):
+            # Another checkpoint numbers its batches anew, and they would pass for committed ones.
+            raise ValueError(f"the tables in {self.state.folder} were not written under the checkpoint beside them")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
-        return writer.option("checkpointLocation", f"{self.state.folder}/checkpoint").trigger(**trigger).start()
-
-    def run(self, stream: DataFrame, every: str | None = None) -> Result:
-        """Run until the input ends or the job is finished, and return the result."""
-        if not self.is_finished():
-            query = self.start(stream, every)
-            try:
-                while not query.awaitTermination(POLL_SECONDS) and not self._finished.is_set():
-                    continue
-            finally:
-                query.stop()
+        return writer.option("checkpointLocation", self._checkpoint).trigger(**trigger).start()
+
+    def run(self, source: DataFrame | Replay, every: str | None = None) -> Result:
+        """Run until the input ends or the job is finished, and return the result. A replay never waits."""
+        if isinstance(source, Replay):
+            for stream in source:
+                self._consume(stream, None)
+        else:
+            self._consume(source, every)
         return self.result()
 
-    def advance(self, elements: DataFrame) -> int:
-        """Check that the elements follow all earlier ones by ``seq``, and return their number."""
-        lowest, highest, count = elements.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
-        last = self.state.counters.get("last_seq")
-        if count:
-            if last is not None and lowest <= last:
-                raise OutOfOrderError(f"seq {lowest} arrived after seq {last}")
-            self.state.counters["last_seq"] = highest
-        return count
+    def export(self, output: str) -> None:
+        """Write the job's tables, such as its rejected lines or late rows, into ``output`` as plain Parquet."""
+        for name in self.tables.keys() - {ARRIVALS}:
+            write_result(self.state.read(name), output, name)
+
+    def _consume(self, stream: DataFrame, every: str | None) -> None:
+        if self.is_finished():
+            return
+        query = self.start(stream, every)
+        try:
+            while not query.awaitTermination(POLL_SECONDS) and not self._finished.is_set():
+                continue
+        finally:
+            query.stop()
+
+    def _query_id(self) -> str | None:
+        found = self.state.storage.glob(f"{self._checkpoint}/metadata")
+        return json.loads(self.state.storage.read_text(found[0]))["id"] if found else None

@@ -1,4 +1,7 @@
-"""Jobs that keep a stored grid current, or label a stream against one."""
+"""Jobs that keep a stored grid current, or label a stream against one.
+
+Their tables are stored in ``parts`` by district. More parts let a batch that stays in a few districts read less.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +11,13 @@ from farfield.operators import grid
 from farfield.operators.point_sets import latest_changes
 from farfield.parameters import check_count, check_distance
 from farfield.plans.staging import broadcast_if_small, materialize
-from farfield.streaming.base import StreamJob
-from farfield.streaming.state import INITIAL_LOAD, Table
+from farfield.streaming.base import ARRIVALS, StreamJob
+from farfield.streaming.state import INITIAL_LOAD, JobState, Table
 
 REGION_BITS = 7
-CELLS = Table("i bigint, j bigint, size bigint", keys=("i", "j"))
+# A square of 32 by 32 regions.
+DISTRICT = f"i >> {REGION_BITS + 5}, j >> {REGION_BITS + 5}"
+CELLS = Table("i bigint, j bigint, size bigint", keys=("i", "j"), locality=DISTRICT)
 
 
 def regions_near(cells: DataFrame, reach: int) -> DataFrame:
@@ -27,6 +32,12 @@ def in_regions(cells: DataFrame, regions: DataFrame) -> DataFrame:
     return cells.join(regions, same, "left_semi")
 
 
+def read_regions(state: JobState, name: str, regions: DataFrame) -> DataFrame:
+    """The rows of a table in the given regions, without scanning the parts that hold none of them."""
+    corners = regions.select(*(F.shiftleft(f"region_{axis}", REGION_BITS).alias(axis) for axis in "ij"))
+    return in_regions(state.read(name, near=corners), regions)
+
+
 class GridOutlierCells(StreamJob[DataFrame]):
     """Keep the table of sure and uncertain cells current while points arrive, in any order.
 
@@ -35,16 +46,16 @@ class GridOutlierCells(StreamJob[DataFrame]):
     """
 
     tables = {
-        "changed": Table(CELLS.schema),
+        ARRIVALS: Table(CELLS.schema),
         "cells": CELLS,
-        "flagged": Table(f"{CELLS.schema}, n3 bigint, n7 bigint", CELLS.keys),
+        "flagged": CELLS._replace(schema=f"{CELLS.schema}, n3 bigint, n7 bigint"),
     }
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, distance: float, max_neighbors: int):
+    def __init__(self, spark: SparkSession, folder: str, distance: float, max_neighbors: int, parts: int | None = None):
         check_distance(distance)
         check_count("max_neighbors", max_neighbors)
-        super().__init__(spark, folder, distance=distance, max_neighbors=max_neighbors)
+        super().__init__(spark, folder, parts, distance=distance, max_neighbors=max_neighbors)
         self._distance, self._max_neighbors = distance, max_neighbors
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -52,17 +63,17 @@ class GridOutlierCells(StreamJob[DataFrame]):
 
     def step(self, batch: DataFrame) -> None:
         state = self.state
-        changed = state.replace("changed", batch)
-        state.upsert("cells", changed)
+        changed = state.replace(ARRIVALS, batch)
+        state.add("cells", changed)
         affected = regions_near(changed, grid.BLOCK_REACH)
-        around = in_regions(state.read("cells"), regions_near(changed, 2**REGION_BITS + grid.BLOCK_REACH))
+        around = read_regions(state, "cells", regions_near(changed, 2**REGION_BITS + grid.BLOCK_REACH))
         judged = in_regions(grid.cell_neighborhoods(around), affected)
 
-        earlier = in_regions(state.read("flagged"), affected).select("i", "j", F.col("n7").alias("earlier_n7"))
+        earlier = read_regions(state, "flagged", affected).select("i", "j", F.col("n7").alias("earlier_n7"))
         compared = judged.join(earlier, ["i", "j"], "left").withColumn("is_removed", F.col("n3") > self._max_neighbors)
         # Counts only grow, so any change near a cell shows in its n7.
         is_news = F.coalesce(F.col("n7") != F.col("earlier_n7"), ~F.col("is_removed"))
-        state.upsert("flagged", compared.where(is_news))
+        state.add("flagged", compared.where(is_news))
 
     def result(self) -> DataFrame:
         """``i, j, size, n3, n7, label`` of the flagged cells."""
@@ -73,15 +84,23 @@ class ProbeClasses(StreamJob[DataFrame]):
     """Label each arriving probe once, against the grid of ``points`` as stored when the job first ran."""
 
     tables = {
-        "grid": Table(CELLS.schema),
-        "arrivals": Table("id bigint, x double, y double"),
+        "grid": CELLS,
+        ARRIVALS: Table("id bigint, x double, y double"),
         "labels": Table("id bigint, n3 bigint, n7 bigint, label string"),
     }
 
-    def __init__(self, spark: SparkSession, folder: str, points: DataFrame, distance: float, max_neighbors: int):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        points: DataFrame,
+        distance: float,
+        max_neighbors: int,
+        parts: int | None = None,
+    ):
         check_distance(distance)
         check_count("max_neighbors", max_neighbors)
-        super().__init__(spark, folder, distance=distance, max_neighbors=max_neighbors)
+        super().__init__(spark, folder, parts, distance=distance, max_neighbors=max_neighbors)
         self._distance, self._max_neighbors = distance, max_neighbors
         if not self.state.has_committed(INITIAL_LOAD):
             with self.state.batch(INITIAL_LOAD):
@@ -91,10 +110,10 @@ class ProbeClasses(StreamJob[DataFrame]):
         return stream.dropDuplicates(["id"])
 
     def step(self, batch: DataFrame) -> None:
-        probes = self.state.replace("arrivals", batch)
+        probes = self.state.replace(ARRIVALS, batch)
         visited = regions_near(grid.assign_cells(probes, self._distance), grid.BLOCK_REACH)
-        cells = in_regions(self.state.read("grid"), visited)
-        self.state.append("labels", grid.classify_probes(probes, cells, self._distance, self._max_neighbors))
+        cells = read_regions(self.state, "grid", visited)
+        self.state.add("labels", grid.classify_probes(probes, cells, self._distance, self._max_neighbors))
 
     def result(self) -> DataFrame:
         return self.state.read("labels")
@@ -108,13 +127,18 @@ class CellTableMerge(StreamJob[DataFrame]):
     """
 
     tables = {
-        "points": Table("id bigint, x double, y double, changed_at timestamp_ntz, change_id bigint", keys=("id",)),
+        "points": Table(
+            "id bigint, x double, y double, changed_at timestamp_ntz, change_id bigint",
+            keys=("id",),
+            locality="id >> 16",
+            optional=("changed_at", "change_id"),
+        ),
         "cells": CELLS,
     }
 
-    def __init__(self, spark: SparkSession, folder: str, points: DataFrame, distance: float):
+    def __init__(self, spark: SparkSession, folder: str, points: DataFrame, distance: float, parts: int | None = None):
         check_distance(distance)
-        super().__init__(spark, folder, distance=distance)
+        super().__init__(spark, folder, parts, distance=distance)
         self._distance = distance
         if not self.state.has_committed(INITIAL_LOAD):
             with self.state.batch(INITIAL_LOAD):
@@ -129,13 +153,13 @@ class CellTableMerge(StreamJob[DataFrame]):
         is_newer = F.col("old_version.change_id").isNull() | (version > F.col("old_version"))
         position = {axis: F.when(~F.col("is_deleted"), F.col(axis)) for axis in "xy"}
         moves = materialize(latest.join(stored, "id", "left").where(is_newer).withColumns(position))
-        state.upsert("points", moves)
+        state.add("points", moves)
 
         steps = moves.select("x", "y", F.lit(1).alias("size")).union(moves.select("old.x", "old.y", F.lit(-1)))
         deltas = grid.assign_cells(steps.where(is_position()), self._distance).select("i", "j", "size")
         before = state.read("cells", matching=broadcast_if_small(deltas.select("i", "j").distinct()))
         sizes = before.union(deltas).groupBy("i", "j").agg(F.sum("size").alias("size"))
-        state.upsert("cells", sizes.withColumn("is_removed", F.col("size") == 0))
+        state.add("cells", sizes.withColumn("is_removed", F.col("size") == 0))
 
     def result(self) -> DataFrame:
         """``i, j, size`` of the occupied cells."""

@@ -1,4 +1,4 @@
-"""Exact jobs on a stream of ``seq, line, item`` rows, as made by ``sources.streams.parse_items``."""
+"""Exact jobs on an item stream."""
 
 import math
 
@@ -7,26 +7,22 @@ from pyspark.sql import functions as F
 
 from farfield.operators.frequency import item_counts
 from farfield.parameters import check_count, check_share
-from farfield.plans.ordering import number_rows, number_within
+from farfield.plans.ordering import number_within
 from farfield.plans.staging import broadcast_if_any, materialize
+from farfield.streaming.arrivals import ELEMENTS, ItemJob, only_elements
 from farfield.streaming.base import StreamJob
 from farfield.streaming.state import Table
 
 COUNTS = Table("item bigint, freq bigint", keys=("item",))
 
 
-def only_elements(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("item").isNotNull()).drop("line")
-
-
-class ItemIngest(StreamJob[DataFrame]):
+class ItemIngest(ItemJob[DataFrame]):
     """Append each element to the table ``elements`` exactly once, and each other line to ``rejected``."""
 
-    tables = {"elements": Table("seq bigint, item bigint"), "rejected": Table("seq bigint, line string")}
+    tables = {"elements": Table(ELEMENTS)}
 
     def step(self, batch: DataFrame) -> None:
-        self.state.append("elements", only_elements(batch))
-        self.state.append("rejected", batch.where(F.col("item").isNull()))
+        self.state.add("elements", self.elements(batch))
 
     def result(self) -> DataFrame:
         return self.state.read("elements")
@@ -42,21 +38,21 @@ class ItemCounts(StreamJob[DataFrame]):
         return item_counts(only_elements(stream))
 
     def step(self, batch: DataFrame) -> None:
-        self.state.upsert("counts", batch)
+        self.state.add("counts", batch)
 
     def result(self) -> DataFrame:
         return self.state.read("counts")
 
 
-class BlockFrequentItems(StreamJob[DataFrame]):
+class BlockFrequentItems(ItemJob[DataFrame]):
     """Report the frequent items of every ``n`` consecutive elements. Batches must come in ``seq`` order.
 
     Full blocks are appended to ``report``. Only the counts of the unfinished block are kept.
     """
 
     tables = {
-        "report": Table("block_no bigint, item bigint, freq bigint, block_elements bigint"),
-        "open_block": Table("block_no bigint, item bigint, freq bigint"),
+        "report": Table("block_no bigint, item bigint, freq bigint, block_elements bigint, first_seq bigint"),
+        "open_block": Table("block_no bigint, item bigint, freq bigint, first_seq bigint"),
     }
 
     def __init__(self, spark: SparkSession, folder: str, n: int, phi: float):
@@ -66,19 +62,16 @@ class BlockFrequentItems(StreamJob[DataFrame]):
         self._n, self._phi = n, phi
 
     def step(self, batch: DataFrame) -> None:
-        elements = number_rows(only_elements(batch), ["seq"]).rows
-        before = self.state.counters.get("seen", 0)
-        seen = self.state.counters["seen"] = before + self.advance(elements)
-        block_no = F.expr(f"(ordinal - 1 + {before}) div {self._n} + 1").alias("block_no")
-        rows = elements.select(block_no, "item", F.lit(1).alias("freq")).union(self.state.read("open_block"))
-        counts = rows.groupBy("block_no", "item").agg(F.sum("freq").alias("freq"))
-        is_full = F.col("block_no") <= seen // self._n
-        self.state.append("report", self._frequent(counts.where(is_full), self._n))
+        fresh = self.numbered(batch).selectExpr(f"(ordinal - 1) div {self._n} + 1", "item", "1", "seq")
+        rows = self.state.read("open_block").union(fresh).groupBy("block_no", "item")
+        counts = rows.agg(F.sum("freq").alias("freq"), F.min("first_seq").alias("first_seq"))
+        is_full = F.col("block_no") <= self.seen // self._n
+        self.state.add("report", self._frequent(counts.where(is_full), self._n))
         self.state.replace("open_block", counts.where(~is_full))
 
     def result(self) -> DataFrame:
-        """``block_no, item, freq, block_elements``. An unfinished block keeps the threshold of a full one."""
-        unfinished = self._frequent(self.state.read("open_block"), self.state.counters.get("seen", 0) % self._n)
+        """``block_no, item, freq, block_elements, first_seq``. An unfinished block has a full one's threshold."""
+        unfinished = self._frequent(self.state.read("open_block"), self.seen % self._n)
         return self.state.read("report").unionByName(unfinished)
 
     def _frequent(self, counts: DataFrame, length: int) -> DataFrame:
@@ -86,7 +79,7 @@ class BlockFrequentItems(StreamJob[DataFrame]):
         return frequent.withColumn("block_elements", F.lit(length).cast("bigint"))
 
 
-class FrequentAlerts(StreamJob[DataFrame]):
+class FrequentAlerts(ItemJob[DataFrame]):
     """Alert once per item, at the occurrence that makes it frequent among ``n`` expected elements.
 
     Batches must come in ``seq`` order.
@@ -101,24 +94,19 @@ class FrequentAlerts(StreamJob[DataFrame]):
         self._threshold = max(1, math.ceil(n * phi))
 
     def step(self, batch: DataFrame) -> None:
-        elements = number_rows(only_elements(batch), ["seq"]).rows
-        before = self.state.counters.get("seen", 0)
-        self.state.counters["seen"] = before + self.advance(elements)
-
+        elements = self.numbered(batch)
         added = item_counts(elements).withColumnRenamed("freq", "added")
         earlier = self.state.read("counts", matching=added.select("item"))
         totals = materialize(added.join(earlier, "item", "left").fillna(0, ["freq"]))
-        self.state.upsert("counts", totals.withColumn("freq", F.col("freq") + F.col("added")))
+        self.state.add("counts", totals.withColumn("freq", F.col("freq") + F.col("added")))
 
         short = totals.withColumn("missing", self._threshold - F.col("freq"))
         crossing = broadcast_if_any(short.where(F.col("missing").between(1, F.col("added"))))
         if crossing is None:
             return
-        occurrences = elements.join(crossing, "item").select(
-            "item", "missing", F.col("seq").alias("alert_seq"), (F.col("ordinal") + before).alias("elements_seen")
-        )
+        occurrences = elements.selectExpr("item", "seq AS alert_seq", "ordinal AS elements_seen").join(crossing, "item")
         decisive = number_within(occurrences, ["alert_seq"], ["item"]).where(F.col("ordinal") == F.col("missing"))
-        self.state.append("alerts", decisive)
+        self.state.add("alerts", decisive)
 
     def result(self) -> DataFrame:
         """``item, alert_seq, elements_seen`` of every alert so far."""

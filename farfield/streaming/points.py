@@ -1,54 +1,65 @@
 """Exact outlier alerts and k-center clustering on a stream of ``id, x, y`` rows."""
 
 import math
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farfield.operators.kcenter import covering_radius, kcenter_centers
 from farfield.operators.neighbors import tile_join
 from farfield.operators.outliers import in_close_cells
 from farfield.operators.traversal import farthest_first
 from farfield.parameters import check_count, check_distance
 from farfield.plans.ordering import top_rows
-from farfield.plans.staging import broadcast_if_small
-from farfield.streaming.base import OutOfOrderError, StreamJob
-from farfield.streaming.cells import REGION_BITS, in_regions, regions_near
+from farfield.plans.staging import broadcast_if_small, store_and_count
+from farfield.streaming.base import ARRIVALS, OutOfOrderError, StreamJob
+from farfield.streaming.cells import DISTRICT, REGION_BITS, read_regions, regions_near
 from farfield.streaming.state import Table
 
-POINTS = Table("id bigint, x double, y double")
+PLACED_POINTS = "id bigint, x double, y double, i bigint, j bigint"
 CLOSE_CELLS_PER_DISTANCE = 2
-CELLS_PER_RADIUS = 8
-CORESET_BUCKETS = 64
+CORESET = "id bigint, x double, y double, exponent bigint"
+CELLS_PER_CENTER = 49
+CORESETS_PER_TASK = 64
+# The powers of two from the least positive double to beyond the largest coordinate.
+EXPONENTS = range(-1074, 32)
 
 
 class OutlierAlerts(StreamJob[DataFrame]):
     """Alert on points that are outliers when they arrive, and clear the alert once they no longer are.
 
-    First deliveries must come in ``id`` order; redeliveries may come at any time.
+    First deliveries must come in ``id`` order; redeliveries may come at any time. The tables are
+    stored in ``parts`` by district, and a batch reads only those around its points.
     """
 
     tables = {
-        "points": POINTS,
-        "alerts": Table(f"{POINTS.schema}, neighbors_on_arrival bigint, cleared_by bigint", keys=("id",)),
+        ARRIVALS: Table(PLACED_POINTS),
+        "points": Table(PLACED_POINTS, locality=DISTRICT),
+        "alerts": Table(
+            f"{PLACED_POINTS}, neighbors_on_arrival bigint, cleared_by bigint", keys=("id", "i", "j"), locality=DISTRICT
+        ),
     }
 
-    def __init__(self, spark: SparkSession, folder: str, distance: float, max_neighbors: int):
+    def __init__(self, spark: SparkSession, folder: str, distance: float, max_neighbors: int, parts: int | None = None):
         check_distance(distance)
         check_count("max_neighbors", max_neighbors)
-        super().__init__(spark, folder, distance=distance, max_neighbors=max_neighbors)
+        super().__init__(spark, folder, parts, distance=distance, max_neighbors=max_neighbors)
         self._distance, self._max_neighbors = distance, max_neighbors
 
     def step(self, batch: DataFrame) -> None:
         limit = self._max_neighbors
-        fresh = in_close_cells(self._store_first_deliveries(batch), self._distance)
+        fresh = self._store_first_deliveries(in_close_cells(batch, self._distance))
         affected = regions_near(fresh, CLOSE_CELLS_PER_DISTANCE)
         around = regions_near(fresh, 2**REGION_BITS + CLOSE_CELLS_PER_DISTANCE)
 
         # Later points of a close cell have too many neighbours already, and later points of a
         # position are never among anyone's earliest neighbours.
         suspects = top_rows(fresh, ["id"], limit, ["i", "j"]).select("id", "x", "y")
-        targets = top_rows(self._stored_in("points", around), ["id"], limit + 1, ["x", "y"]).select("id", "x", "y")
+        stored = read_regions(self.state, "points", around)
+        targets = top_rows(stored, ["id"], limit + 1, ["x", "y"]).select("id", "x", "y")
         raised = (
             tile_join(suspects, targets, self._distance)
             .where(F.col("near_id") <= F.col("id"))
@@ -57,73 +68,88 @@ class OutlierAlerts(StreamJob[DataFrame]):
             .where(F.col("neighbors_on_arrival") <= limit)
         )
 
-        waiting = self._stored_in("alerts", affected).where(F.col("cleared_by").isNull()).select(*raised.columns)
+        waiting = read_regions(self.state, "alerts", affected).where("cleared_by IS NULL").select(*raised.columns)
         alerts = raised.withColumn("is_new", F.lit(True)).union(waiting.withColumn("is_new", F.lit(False)))
         earliest = top_rows(tile_join(alerts, targets, self._distance), ["near_id"], limit + 1, ["id"])
         cleared_by = F.max(F.when(F.col("rank") > limit, F.col("near_id")))
         judged = earliest.groupBy(*alerts.columns).agg(cleared_by.alias("cleared_by"))
-        self.state.upsert("alerts", judged.where(F.col("is_new") | F.col("cleared_by").isNotNull()))
+        news = judged.where(F.col("is_new") | F.col("cleared_by").isNotNull())
+        self.state.add("alerts", in_close_cells(news, self._distance))
 
     def result(self) -> DataFrame:
         """``id, neighbors_on_arrival, cleared_by``; the last is null while the point is still an outlier."""
-        return self.state.read("alerts").drop("x", "y")
-
-    def _stored_in(self, table: str, regions: DataFrame) -> DataFrame:
-        return in_regions(in_close_cells(self.state.read(table), self._distance), regions)
+        return self.state.read("alerts").drop("x", "y", "i", "j")
 
     def _store_first_deliveries(self, batch: DataFrame) -> DataFrame:
         last = self.state.counters.get("last_id")
         lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
         if last is not None and lowest is not None and lowest <= last:
-            repeats = batch.where(F.col("id") <= last).select("id").distinct()
+            repeats = batch.where(F.col("id") <= last).select("id", "i", "j").distinct()
             known = self.state.read("points", matching=broadcast_if_small(repeats))
             if unknown := repeats.join(known, "id", "left_anti").first():
                 raise OutOfOrderError(f"point {unknown.id} first arrived after point {last}")
             batch = batch.where(F.col("id") > last)
         if highest is not None and (last is None or highest > last):
             self.state.counters["last_id"] = highest
-        return self.state.append("points", batch.dropDuplicates(["id"]))
+        fresh = self.state.replace(ARRIVALS, batch.dropDuplicates(["id"]))
+        self.state.add("points", fresh)
+        return fresh
 
 
 class StreamingCenters(StreamJob[DataFrame]):
     """Choose ``k`` centers from a coreset of bounded size. Accepts redelivered rows, in any order.
 
-    The coreset keeps one point per cell of a grid whose side is a power of two and at most an eighth
-    of a clustering radius seen so far. A coarser grid nests over a finer one, so the error does not
-    add up over batches, and the centers are within three times the best radius.
+    The coreset is the point of lowest id in each cell of the finest grid, of a side that is a power of
+    two, on which the points occupy at most ``49 k`` cells. Coarser grids nest over finer ones, so
+    coresets merge without loss and the result depends on neither batches nor partitions. Were a side
+    two thirds of the best radius, the next finer grid would do; so the centers are within three times it.
     """
 
-    tables = {"coreset": POINTS}
+    tables = {"coreset": Table(CORESET)}
 
     def __init__(self, spark: SparkSession, folder: str, k: int):
         check_count("k", k, 1)
         super().__init__(spark, folder, k=k)
-        self._k = k
-        self._capacity = k * (4 * CELLS_PER_RADIUS + 2) ** 2
+        self._k, self._capacity = k, k * CELLS_PER_CENTER
 
     def step(self, batch: DataFrame) -> None:
-        pool = self.state.read("coreset").unionByName(batch.select("id", "x", "y"))
-        side = self.state.counters.get("side", 0.0)
-        if (_one_per_cell(pool, side) if side else pool).count() > self._capacity:
-            radius = covering_radius(pool, kcenter_centers(pool, self._k, CORESET_BUCKETS))
-            if radius:
-                side = self.state.counters["side"] = max(side, 2.0 ** math.floor(math.log2(radius / CELLS_PER_RADIUS)))
-        self.state.replace("coreset", _one_per_cell(pool, side))
+        """Thin each partition in one reading, then merge the coresets in a tree."""
+        fresh = batch.select("id", "x", "y", F.lit(EXPONENTS.start).alias("exponent"))
+        pool, thin, tasks = self.state.read("coreset").union(fresh), _thin(self._capacity), math.inf
+        while tasks > 1:
+            pool, rows = store_and_count(pool.mapInArrow(thin, CORESET))
+            tasks = rows // (self._capacity * CORESETS_PER_TASK) + 1
+            pool = pool.repartition(tasks)
+        self.state.replace("coreset", pool.mapInArrow(thin, CORESET))
 
     def result(self) -> DataFrame:
         """``rank, id, x, y`` of the centers."""
         return farthest_first(self.state.read("coreset"), self._k, largest_group=self._capacity).drop("radius")
 
 
-def _one_per_cell(points: DataFrame, side: float) -> DataFrame:
-    """The point of lowest id in each cell; with a side of 0, at each position."""
+def _thin(capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = []
+        for batch in filter(len, batches):
+            kept = _coreset(pa.Table.from_batches([*kept, batch]).sort_by("id"), capacity).to_batches()
+        yield from kept
+
+    return thin
+
+
+def _coreset(points: pa.Table, capacity: int) -> pa.Table:
+    """The first row of each cell, on the finest grid that fits and is no finer than any row's ``exponent``."""
+    places = np.column_stack([points["x"], points["y"]])
 
-    def cell(axis: str) -> Column:
-        if not side:
-            return F.col(axis)
-        steps = F.col(axis) / side
-        # Doubles this large are whole already, and would overflow the integer that floor returns.
-        return F.when(F.abs(steps) < 2.0**53, F.floor(steps)).otherwise(steps)
+    def first_rows(exponent: int) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            corners = np.ldexp(np.floor(np.ldexp(places, -exponent)), exponent)
+        # A coordinate too large to scale is a corner already.
+        return np.unique(np.where(np.isfinite(corners), corners, places).view(complex), return_index=True)[1]
 
-    placed = points.withColumns({"i": cell("x"), "j": cell("y")}).groupBy("i", "j")
-    return placed.agg(F.min("id").alias("id"), *(F.min_by(axis, "id").alias(axis) for axis in "xy")).drop("i", "j")
+    exponent = int(points["exponent"].to_numpy().max())
+    if len(rows := first_rows(exponent)) > capacity:
+        coarser = range(exponent + 1, EXPONENTS.stop)
+        exponent = coarser[bisect_left(coarser, True, key=lambda tried: len(first_rows(tried)) <= capacity)]
+        rows = first_rows(exponent)
+    return points.take(rows).set_column(3, points.field("exponent"), pa.array(np.full(len(rows), exponent)))

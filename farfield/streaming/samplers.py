@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farfield.operators.comparison import MethodReport, report_methods
 from farfield.operators.frequency import item_counts, total_count
-from farfield.operators.reservoir import lowest_draws, reservoir_draw
+from farfield.operators.reservoir import lowest_draws, reservoir_draw, reservoir_sample
 from farfield.operators.sticky import extend_sticky_table
 from farfield.operators.summaries import report_undercounts, shrink_counts
 from farfield.parameters import (
@@ -20,17 +20,15 @@ from farfield.parameters import (
     check_tolerance,
     reservoir_size,
 )
-from farfield.plans.ordering import number_rows, number_runs
 from farfield.plans.staging import materialize
+from farfield.streaming.arrivals import ELEMENTS, ItemJob, only_elements
 from farfield.streaming.base import StreamJob
-from farfield.streaming.items import only_elements
 from farfield.streaming.state import Table
 
-ELEMENTS = "seq bigint, item bigint"
 STICKY_TABLE = Table("item bigint, admitted_seq bigint, est_freq bigint")
 
 
-class Reservoir(StreamJob[DataFrame]):
+class Reservoir(ItemJob[DataFrame]):
     """Keep a uniform sample of ``size`` rows with the columns ``schema``. Accepts redelivered rows.
 
     It equals the batch sample for the same seed, whatever the batches and their order.
@@ -39,14 +37,14 @@ class Reservoir(StreamJob[DataFrame]):
     def __init__(self, spark: SparkSession, folder: str, size: int, seed: int = DEFAULT_SEED, schema: str = ELEMENTS):
         check_count("size", size, 1)
         check_seed(seed)
-        self.tables = {"sample": Table(schema)}
+        self.tables, self.element_schema = {"sample": Table(schema)}, schema
         super().__init__(spark, folder, size=size, seed=seed, schema=schema)
         self._size, self._seed = size, seed
 
     def step(self, batch: DataFrame) -> None:
         draw, sample = reservoir_draw(self._seed), self.state.read("sample")
-        entrants = only_elements(batch).where(draw <= self.state.counters.get("cut", 1.0)).select(*sample.columns)
-        merged = lowest_draws(sample.union(entrants).dropDuplicates(["seq"]), self._size, self._seed)
+        entrants = self.elements(batch).where(draw <= self.state.counters.get("cut", 1.0)).select(*sample.columns)
+        merged = reservoir_sample(sample.union(entrants), self._size, self._seed)
         held, highest = self.state.replace("sample", merged).agg(F.count("*"), F.max(draw)).first()
         if held == self._size:
             self.state.counters["cut"] = highest
@@ -55,7 +53,7 @@ class Reservoir(StreamJob[DataFrame]):
         return self.state.read("sample")
 
 
-class StickyTable(StreamJob[DataFrame]):
+class StickyTable(ItemJob[DataFrame]):
     """Keep the sticky table ``item, admitted_seq, est_freq``. Batches must come in ``seq`` order.
 
     It equals the batch table for the same rate and seed, and only admitted items take up state.
@@ -70,7 +68,7 @@ class StickyTable(StreamJob[DataFrame]):
         self._rate, self._seed = rate, seed
 
     def step(self, batch: DataFrame) -> None:
-        elements = materialize(only_elements(batch))
+        elements = self.elements(batch)
         self.advance(elements)
         self.state.replace("sticky", extend_sticky_table(self.state.read("sticky"), elements, self._rate, self._seed))
 
@@ -100,50 +98,32 @@ class HeavyHitters(StreamJob[DataFrame]):
         return report_undercounts(self.state.read("summary"), seen, self._phi, self._epsilon)
 
 
-class ThreeMethods(StreamJob[MethodReport]):
+class ThreeMethods(ItemJob[MethodReport]):
     """Feed the first ``n`` elements to exact counting, a reservoir and sticky sampling, then stop.
 
-    Rows carry ``line, item`` and either a ``seq`` or, for bare text, an ``origin``. Draws depend on
-    an element's place in the stream, so batch boundaries change nothing.
+    Draws depend on an element's place in the stream, so batch boundaries change nothing. Each batch
+    adds its own counts, which are folded together at intervals, so the state follows the distinct items.
     """
 
     tables = {
-        "batch_counts": Table("item bigint, freq bigint"),
+        "counts": Table("item bigint, freq bigint", keys=("item",), summed=True),
         "sample": Table(ELEMENTS),
         "sticky": STICKY_TABLE,
-        "rejected": Table("origin string, seq bigint, line string"),
     }
 
     def __init__(self, spark: SparkSession, folder: str, n: int, support: Support, seed: int = DEFAULT_SEED):
         check_count("n", n, 1)
         check_seed(seed)
         super().__init__(spark, folder, n=n, seed=seed, **asdict(support))
-        self._n, self._support, self._seed = n, support, seed
-
-    @property
-    def seen(self) -> int:
-        return self.state.counters.get("seen", 0)
-
-    def is_finished(self) -> bool:
-        return self.seen >= self._n
+        self.limit, self._support, self._seed = n, support, seed
 
     def step(self, batch: DataFrame) -> None:
-        state = self.state
-        state.append("rejected", batch.where(F.col("item").isNull()))
-        if "seq" in batch.columns:
-            numbered, arrived = number_rows(only_elements(batch), ["seq"])
-            self.advance(numbered)
-        else:
-            numbered, arrived = number_runs(only_elements(batch), "origin")
-        elements = numbered.select((F.col("ordinal") + self.seen).alias("seq"), "item").where(F.col("seq") <= self._n)
-
-        state.append("batch_counts", item_counts(elements))
-        size, rate = reservoir_size(self._support.phi), self._support.sticky_rate(self._n)
+        state, elements = self.state, self.numbered(batch).selectExpr("ordinal AS seq", "item")
+        size, rate = reservoir_size(self._support.phi), self._support.sticky_rate(self.limit)
+        state.add("counts", item_counts(elements))
         state.replace("sample", lowest_draws(state.read("sample").union(elements), size, self._seed))
         state.replace("sticky", extend_sticky_table(state.read("sticky"), elements, rate, self._seed))
-        state.counters["seen"] = min(self._n, self.seen + arrived)
 
     def result(self) -> MethodReport:
         """What each method reports. Thresholds use ``n`` even if the stream ended before it."""
-        counts = materialize(self.state.read("batch_counts").groupBy("item").agg(F.sum("freq").alias("freq")))
-        return report_methods(counts, self.state.read("sample"), self.state.read("sticky"), self._support, self._n)
+        return report_methods(*map(self.state.read, ("counts", "sample", "sticky")), self._support, self.limit)

@@ -3,6 +3,9 @@
 Spark may hand a batch to ``foreachBatch`` more than once. Every batch therefore writes new Parquet
 folders named after it, and becomes visible only when its small progress record is published. A
 batch that failed halfway is simply written again from the record before it.
+
+A large table is partitioned by the locality of its rows. A batch reads only the parts that it
+touches, and only parts that were often written are compacted.
 """
 
 import json
@@ -11,37 +14,61 @@ from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farfield.plans.staging import literal_rows, materialize
+from farfield.parameters import check_count
+from farfield.plans.staging import literal_rows
 from farfield.sources.files import Storage
 
 INITIAL_LOAD = -1
 COMPACT_AFTER = 16
 
+# Per part of a table: the first and the last batch whose rows count, and how many batches wrote to it.
+Versions = dict[str, list[int]]
+
 
 class Table(NamedTuple):
-    """The columns of a table, and its ``keys`` if its rows are upserted."""
+    """The columns of a table, of which written rows may lack only the ``optional`` ones.
+
+    Of rows with equal ``keys`` the latest counts, or their sum if the table is ``summed``. Rows that
+    agree in the SQL expressions ``locality`` are stored in one part; a key must keep its locality.
+    """
 
     schema: str
     keys: tuple[str, ...] = ()
+    summed: bool = False
+    locality: str | None = None
+    optional: tuple[str, ...] = ()
 
 
 class JobState:
-    """What a job has committed under ``folder``. It can only be resumed with the same ``settings``."""
-
-    def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, Table], settings: Mapping[str, Any]):
+    """What a job has committed under ``folder``. It can only be resumed with the same ``settings``.
+
+    The number of ``parts`` is fixed by the first run. It defaults to the number of cores.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tables: Mapping[str, Table],
+        settings: Mapping[str, Any],
+        parts: int | None = None,
+    ):
+        parts = spark.sparkContext.defaultParallelism if parts is None else parts
+        check_count("parts", parts, 1)
         self.folder = folder
+        self.storage = Storage(spark, folder)
         self._spark = spark
         self._tables = tables
-        self._storage = Storage(spark, folder)
-        self._made_in_this_run: set[str] = set()
-        self._superseded: set[str] = set()
-        self._record = {"batch": None, "settings": dict(settings), "counters": {}, "spans": {}}
-        if records := self._storage.glob(f"{folder}/progress/*.json"):
-            self._record = json.loads(self._storage.read_text(records[-1]))
+        self._schemas = {name: StructType.fromDDL(table.schema) for name, table in tables.items()}
+        self._own_parts: dict[tuple[str, int], set[str]] = {}
+        self._own_records: list[str] = []
+        self._record = {"batch": None, "settings": dict(settings), "parts": parts, "counters": {}, "versions": {}}
+        if records := self.storage.glob(f"{folder}/progress/*.json"):
+            self._record = json.loads(self.storage.read_text(records[-1]))
         if self._record["settings"] != settings:
             raise ValueError(f"{folder} was written with the settings {self._record['settings']}, not {settings}")
 
@@ -50,93 +77,124 @@ class JobState:
         """Small JSON values that are committed together with the tables."""
         return self._record["counters"]
 
+    @property
+    def batch_id(self) -> int | None:
+        """The batch being written, or else the last one committed."""
+        return self._record["batch"]
+
     def has_committed(self, batch_id: int) -> bool:
-        return self._record["batch"] is not None and batch_id <= self._record["batch"]
+        return self.batch_id is not None and batch_id <= self.batch_id
 
     @contextmanager
     def batch(self, batch_id: int) -> Iterator[None]:
         """Commit the changes made inside the block. Each table may be written once in it."""
-        before = self._record
+        before, path = self._record, f"{self.folder}/progress/{batch_id - INITIAL_LOAD:012d}.json"
         self._record = deepcopy(before) | {"batch": batch_id}
         try:
             yield
-            self._storage.publish_text(self._record_path(batch_id), json.dumps(self._record))
+            self.storage.publish_text(path, json.dumps(self._record))
         except BaseException:
             self._record = before
             raise
-        self._made_in_this_run.add(self._record_path(batch_id))
+        self._own_records.append(path)
         self._drop_superseded(before)
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table; with ``matching``, only those that share its columns' values."""
-        keys, span = self._tables[name].keys, self._record["spans"].get(name)
-        rows = self._read_span(name, span)
+    def read(self, name: str, matching: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or with ``matching`` those that share its columns' values.
+
+        Only the parts are scanned in which the rows of ``near``, or else of ``matching``, would be stored.
+        """
+        table, versions, near = self._tables[name], self._versions(name), matching if near is None else near
+        if near is not None and table.locality and versions:
+            touched = {str(row.part) for row in near.select(self._part(table)).distinct().collect()}
+            versions = {part: version for part, version in versions.items() if part in touched}
+        rows = self._scan(name, versions)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if keys and span and span[0] < span[1]:
-            values = [column for column in rows.columns if column not in keys]
-            rows = rows.groupBy(*keys).agg(*(F.max_by(column, "batch").alias(column) for column in values))
-        if keys:
-            rows = rows.where(F.col("is_removed").isNull() | ~F.col("is_removed"))
-        return rows.select(*self._columns(name))
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as stored. Columns that they lack are null."""
-        batch_id = self._record["batch"]
-        path = self._part_path(name, batch_id)
-        stored = [field for field in self._stored_schema(name) if field.name in rows.columns]
-        rows.select(*(F.col(field.name).cast(field.dataType) for field in stored)).write.mode("overwrite").parquet(path)
-        self._made_in_this_run.add(path)
-        spans = self._record["spans"]
-        spans[name] = [spans.get(name, [batch_id])[0], batch_id]
-        return self._read_span(name, [batch_id, batch_id]).select(*self._columns(name))
+        if any(writes > 1 for _, _, writes in versions.values()):
+            rows = _merge(table, rows)
+        return rows.where(~F.col("is_removed")).select(*self._schemas[name].names)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        self._record["spans"].pop(name, None)
-        return self.append(name, rows)
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Write more rows. In a table with keys they update those before, and a true ``is_removed`` deletes a key.
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Insert or update rows by key. A row whose optional ``is_removed`` is true deletes its key.
-
-        Only the changes are written. Now and then the table is rewritten, which bounds the cost of a read.
+        Parts that have been written many times are rewritten with them, which bounds the cost of a read.
         """
-        span = self._record["spans"].get(name)
-        if span is None or self._record["batch"] - span[0] < COMPACT_AFTER:
-            self.append(name, rows)
-            return
-        rows = materialize(rows)
-        untouched = self.read(name).join(rows, list(self._tables[name].keys), "left_anti")
-        live = rows.where(~F.col("is_removed")) if "is_removed" in rows.columns else rows
-        self.replace(name, untouched.unionByName(live.select(*self._columns(name))))
-
-    def _columns(self, name: str) -> list[str]:
-        return StructType.fromDDL(self._tables[name].schema).names
-
-    def _stored_schema(self, name: str) -> StructType:
-        table = self._tables[name]
-        return StructType.fromDDL(table.schema + (", is_removed boolean" if table.keys else ""))
-
-    def _read_span(self, name: str, span: list[int] | None) -> DataFrame:
-        schema = self._stored_schema(name).add("batch", "long")
-        if span is None:
-            return literal_rows(self._spark, [], schema.toDDL())
-        root = f"{self.folder}/{name}"
-        path = self._part_path(name, span[0]) if span[0] == span[1] else root
-        parts = self._spark.read.schema(schema).option("basePath", root).parquet(path)
-        return parts.where(F.col("batch").between(*span))
-
-    def _part_path(self, name: str, batch_id: int) -> str:
-        return f"{self.folder}/{name}/batch={batch_id}"
+        table, versions = self._tables[name], self._versions(name)
+        rows, path = self._conform(name, rows), self._batch_path(name, self.batch_id)
+        due = {part: version for part, version in versions.items() if version[2] >= COMPACT_AFTER}
+        if due and (table.keys or table.locality):
+            merged = _merge(table, self._scan(name, due).unionByName(rows))
+            rows = merged.where(~(F.col("is_removed") & F.col("part").isin(*map(int, due))))
+            versions = {part: version for part, version in versions.items() if part not in due}
+
+        writer = (rows.hint("rebalance", "part") if table.locality else rows).drop("batch").write.partitionBy("part")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        written = {folder.rpartition("=")[2] for folder in self.storage.glob(f"{path}/part=*")}
+        self._own_parts[name, self.batch_id] = written
+        for part in written:
+            first, _, writes = versions.get(part, [self.batch_id, None, 0])
+            versions[part] = [first, self.batch_id, writes + 1]
+        self._record["versions"][name] = versions
 
-    def _record_path(self, batch_id: int) -> str:
-        return f"{self.folder}/progress/{batch_id - INITIAL_LOAD:012d}.json"
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored."""
+        self._record["versions"].pop(name, None)
+        self.add(name, rows)
+        return self.read(name)
+
+    def _versions(self, name: str) -> Versions:
+        return self._record["versions"].get(name, {})
+
+    def _part(self, table: Table) -> Column:
+        part = f"int(pmod(xxhash64({table.locality}), {self._record['parts']}))" if table.locality else "0"
+        return F.expr(part).alias("part")
+
+    def _conform(self, name: str, rows: DataFrame) -> DataFrame:
+        table, schema, given = self._tables[name], self._schemas[name], set(rows.columns)
+        if missing := set(schema.names) - given - set(table.optional):
+            raise ValueError(f"rows for the table {name} lack the columns {sorted(missing)}")
+        values = ((F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
+        is_removed = F.col("is_removed").eqNullSafe(True) if "is_removed" in given else F.lit(False)
+        conformed = rows.select(*values, is_removed.alias("is_removed"), F.lit(self.batch_id).alias("batch"))
+        return conformed.select("*", self._part(table))
+
+    def _scan(self, name: str, versions: Versions) -> DataFrame:
+        schema = f"{self._tables[name].schema}, is_removed boolean, batch bigint, part int"
+        if not versions:
+            return literal_rows(self._spark, [], schema)
+        root, batches = f"{self.folder}/{name}", {batch for version in versions.values() for batch in version[:2]}
+        path = self._batch_path(name, min(batches)) if len(batches) == 1 else root
+        firsts = ", ".join(f"{part}, {first}" for part, (first, _, _) in versions.items())
+        is_current = f"part IN ({', '.join(versions)}) AND batch BETWEEN map({firsts})[part] AND {max(batches)}"
+        return self._spark.read.schema(schema).option("basePath", root).parquet(path).where(is_current)
+
+    def _batch_path(self, name: str, batch_id: int) -> str:
+        return f"{self.folder}/{name}/batch={batch_id}"
 
     def _drop_superseded(self, before: Mapping[str, Any]) -> None:
         """Remove replaced versions that this object wrote itself, one commit late so that readers can finish."""
-        for path in self._superseded & self._made_in_this_run:
-            self._storage.remove(path)
-            self._made_in_this_run.remove(path)
-        self._superseded = set() if before["batch"] is None else {self._record_path(before["batch"])}
-        for name, (first, _) in before["spans"].items():
-            self._superseded.update(self._part_path(name, old) for old in range(first, self._record["spans"][name][0]))
+        if len(self._own_records) > 2:
+            self.storage.remove(self._own_records.pop(0))
+        for name, batch_id in [key for key in self._own_parts if key[1] < self.batch_id]:
+            versions, parts = before["versions"].get(name, {}), self._own_parts[name, batch_id]
+            superseded = {part for part in parts if part not in versions or batch_id < versions[part][0]}
+            if superseded == parts:
+                self.storage.remove(self._batch_path(name, batch_id))
+                del self._own_parts[name, batch_id]
+                continue
+            for part in superseded:
+                self.storage.remove(f"{self._batch_path(name, batch_id)}/part={part}")
+            parts -= superseded
+
+
+def _merge(table: Table, rows: DataFrame) -> DataFrame:
+    """One row per key."""
+    if not table.keys:
+        return rows
+
+    def current(name: str) -> Column:
+        return F.sum(name) if table.summed and name != "is_removed" else F.max_by(name, "batch")
+
+    values = rows.drop("batch", "part", *table.keys).columns
+    return rows.groupBy("part", *table.keys).agg(*(current(name).alias(name) for name in values))

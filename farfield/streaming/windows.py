@@ -67,16 +67,16 @@ class WindowedJob(StreamJob[DataFrame]):
         on_time = batch.where(reason.isNull())
         if first_open is not None:
             reason = reason.when(time < _at(first_open - self._slide + self._length), "window_closed")
-        state.append("late", batch.withColumn("reason", reason).where(F.col("reason").isNotNull()))
+        state.add("late", batch.withColumn("reason", reason).where(F.col("reason").isNotNull()))
 
         clock = batch.agg(_seconds(F.max("received_at")) - self._lateness).first()[0]
         next_open = None if clock is None else ((clock - self._length) // self._slide + 1) * self._slide
         if next_open is None or (first_open is not None and next_open <= first_open):
-            state.append("open_rows", on_time)
+            state.add("open_rows", on_time)
             return
         held = state.read("open_rows")
         rows = materialize(held.union(on_time.select(*held.columns)).dropDuplicates([self.key]))
-        state.append("report", self.evaluate(self._in_open_windows(rows).where(F.col("window_start") < _at(next_open))))
+        state.add("report", self.evaluate(self._in_open_windows(rows).where(F.col("window_start") < _at(next_open))))
         state.replace("open_rows", rows.where(time >= _at(next_open)))
         state.counters["first_open"] = next_open
 

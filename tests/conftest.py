@@ -9,6 +9,8 @@ from tests.datasets import Dataset, write_awkward_tables, write_empty_tables
 pytest.register_assert_rewrite("tests.support")
 
 BUILT_TABLES = {"awkward": write_awkward_tables, "empty": write_empty_tables}
+# Thousands of tiny queries never repay the JVM's optimizing compiler.
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
 
 
 def pytest_addoption(parser):
@@ -29,9 +31,13 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # Thousands of tiny queries never repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        # Without its native library, Hadoop starts a process for every local file, checksum files included.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, so that any dependence on the session's zone shows.

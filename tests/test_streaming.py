@@ -1,7 +1,11 @@
 """Streaming jobs give the same result however their input is batched, stopped, failed and resumed."""
 
 import os
+import re
+import shutil
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +17,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from farfield.operators import frequency, sticky
 from farfield.parameters import Support, Windows
 from farfield.plans.staging import literal_rows
-from farfield.sources.streams import read_item_stream
-from farfield.streaming import cells, items, points, samplers, state, windows
+from farfield.sources.streams import ORIGIN, read_item_stream, replay_item_text
+from farfield.streaming import cells, items, monitor, points, samplers, state, windows
 from farfield.streaming.base import OutOfOrderError
-from tests.support import element_frame, gaps_between, point_frame, rows_of, sequential_traversal
+from tests.support import element_frame, executed_plan, gaps_between, point_frame, rows_of, sequential_traversal
 
 HOUR = timedelta(hours=1)
 WINDOWS = Windows(6 * HOUR, 3 * HOUR, HOUR)
@@ -135,19 +139,120 @@ def test_lines_keep_their_order_across_file_splits_and_from_a_single_origin(spar
     def first_items(name, feed):
         job = samplers.ThreeMethods(spark, str(tmp_path / name), 700, Support(0.1, 0.09, 0.5))
         feed(job)
-        return rows_of(job.state.read("batch_counts"), "item")
+        return rows_of(job.state.read("counts"), "item")
 
     session, inbox = spark.newSession(), Inbox(tmp_path / "inbox")
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     for numbers in (range(40), range(40, 900), range(900, 1000)):
         inbox.deliver("".join(f"{number}\n" for number in numbers))
-    one_origin = spark.range(0, 1000, numPartitions=1).selectExpr("0 AS origin", "string(id) AS line", "id AS item")
+    origin = f"CAST((0, 'feed', 0) AS {ORIGIN}) AS origin"
+    one_origin = spark.range(0, 1000, numPartitions=1).selectExpr(origin, "string(id) AS line", "id AS item")
     expected = [(number,) for number in range(700)]
     assert first_items("files", lambda job: job.run(read_item_stream(session, str(inbox.folder)))) == expected
     assert first_items("one-origin", lambda job: job.apply(one_origin, 0)) == expected
 
 
+def test_bare_text_feeds_each_item_job_alone_and_all_together_across_restarts(spark, tmp_path, recording):
+    lines, values = [f"{line}\n" for line in recording["line"].to_pylist()], recording["item"].drop_null().to_pylist()
+    inbox, n, support = Inbox(tmp_path / "inbox"), len(values), Support(0.05, 0.04, 0.5)
+
+    def make(folder):
+        return monitor.ItemMonitor(spark, str(tmp_path / folder), n, support, sample_size=50, block_size=170, seed=3)
+
+    def stream():
+        return read_item_stream(spark, str(inbox.folder), files_per_batch=1)
+
+    inbox.deliver("".join(lines[:250]))
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        fail_after(make("together"), "step").run(stream())
+    inbox.deliver("".join(lines[250:]))
+    together, numbered = make("together").run(stream()), make("numbered")
+    numbered.apply(element_frame(spark, values, first_seq=1), 0)
+    for name, alone in make("alone").views.items():
+        assert rows_of(alone.run(stream())) == rows_of(together[name]) == rows_of(numbered.result()[name]) != []
+    assert rows_of(together["elements"]) == list(enumerate(values, 1))
+    assert rows_of(together["rejected"], "line") == [("None",)] * (SIZE - n)
+
+
+def test_replayed_text_keeps_its_order_whatever_the_file_times(spark, tmp_path):
+    source = replay_item_text(spark.range(0, 900, numPartitions=4).selectExpr("id AS seq", "string(id) AS line"))
+    for age, file in enumerate(sorted(Path(urlsplit(source.folder).path).glob("waiting/*/part-*"))):
+        os.utime(file, (1e9 - age, 1e9 - age))
+    job = items.ItemIngest(spark, str(tmp_path))
+    assert rows_of(job.run(source)) == list(enumerate(range(900), 1)) and (age, job.state.batch_id) == (11, 2)
+
+
+def test_exact_counts_are_parsed_once_and_folded_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "COMPACT_AFTER", 2)
+    job = samplers.ThreeMethods(spark, str(tmp_path), 1000, Support(0.1, 0.09, 0.5))
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    lines = spark.range(0, 50, numPartitions=1).mapInArrow(count, "id bigint")
+    for number in range(4):
+        job.apply(lines.selectExpr(f"CAST((0, 'feed', 0) AS {ORIGIN}) AS origin", "'' AS line", "id AS item"), number)
+    assert parsed.value == 200 and rows_of(job.state.read("counts")) == [(item, 4) for item in range(50)]
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == 2 * 50
+
+
+def test_missing_columns_and_a_foreign_checkpoint_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="seq or origin"):
+        items.ItemIngest(spark, str(tmp_path / "unordered")).apply(element_frame(spark, [7]).drop("seq"), 0)
+    with pytest.raises(ValueError, match=r"lack the columns \['freq'\]"):
+        items.ItemCounts(spark, str(tmp_path / "uncounted")).apply(element_frame(spark, [7]), 0)
+
+    inbox, folder = Inbox(tmp_path / "inbox"), tmp_path / "job"
+    inbox.deliver("7\n")
+    items.ItemIngest(spark, str(folder)).run(read_item_stream(spark, str(inbox.folder)))
+    shutil.copytree(folder, tmp_path / "tables-only", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(ValueError, match="not written under the checkpoint"):
+        items.ItemIngest(spark, str(tmp_path / "tables-only")).run(read_item_stream(spark, str(inbox.folder)))
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("flagged_cells", "cells"), ("probes", "grid"), ("merge", "cells"), ("point_alerts", "points")]
+)
+def test_a_batch_in_one_district_scans_one_part_of_a_wide_table(spark, tmp_path, monkeypatch, name, table):
+    wide, folder = point_frame(spark, [(1e5 * step + 3000, 3000) for step in range(40)]), str(tmp_path)
+    job = {
+        "flagged_cells": lambda: cells.GridOutlierCells(spark, folder, 5.0, 3, parts=6),
+        "probes": lambda: cells.ProbeClasses(spark, folder, wide, 5.0, 3, parts=6),
+        "merge": lambda: cells.CellTableMerge(spark, folder, wide, 5.0, parts=6),
+        "point_alerts": lambda: points.OutlierAlerts(spark, folder, 5.0, 3, parts=6),
+    }[name]()
+    if not job.state.has_committed(state.INITIAL_LOAD):
+        job.apply(job.prepare(wide), 0)
+    scanned, scan = [], job.state._scan
+    monkeypatch.setattr(job.state, "_scan", lambda name, parts: scanned.append((name, len(parts))) or scan(name, parts))
+    change = ["id AS change_id", "localtimestamp() AS changed_at", "false AS is_deleted"]
+    job.apply(job.prepare(point_frame(spark, [(3010, 3010)], first_id=100).selectExpr("*", *change)), 1)
+    assert {parts for read, parts in scanned if read == table} == {1}
+    assert len({part.name for part in tmp_path.glob(f"{table}/batch=*/part=*")}) == 6
+
+
+def test_many_small_batches_leave_other_parts_unwritten_and_equal_a_rebuild(spark, tmp_path):
+    schema, expected = "key bigint, value bigint", dict.fromkeys(range(0, 4000, 50), -1)
+    tables = {"values": state.Table(schema, keys=("key",), locality="key div 100")}
+    stored = state.JobState(spark, str(tmp_path), tables, {}, parts=4)
+    for number in range(state.COMPACT_AFTER + 3):
+        rows = [(number % 5, number)] if number else list(expected.items())
+        with stored.batch(number):
+            stored.add("values", literal_rows(spark, rows, schema))
+        expected |= dict(rows)
+    assert rows_of(stored.read("values")) == sorted(expected.items())
+    assert sorted(part.parent.name for part in tmp_path.glob("values/*/part=*")) == [
+        f"batch={number}" for number in (0, 0, 0, 16, 17, 18)
+    ]
+    looked_up = stored.read("values", matching=literal_rows(spark, [(3,)], "key bigint"))
+    assert rows_of(looked_up) == [(3, 18)]
+    assert re.search(r"PartitionFilters: \[[^]]*part#\d+ = ", executed_plan(looked_up))
+
+
 def test_counters_stay_few_and_find_an_item_that_is_never_frequent_early(spark, tmp_path):
     job = samplers.HeavyHitters(spark, str(tmp_path), phi=0.2, epsilon=0.1)
     for number, batch in enumerate([range(100, 200), [*range(200, 295), *[7] * 5], [*range(300, 340), *[7] * 60]]):
@@ -157,16 +262,21 @@ def test_counters_stay_few_and_find_an_item_that_is_never_frequent_early(spark,
     assert (item, n) == (7, 300) and 65 - 30 <= estimate <= 65
 
 
-def test_the_coreset_stays_bounded_while_the_points_spread(spark, tmp_path):
+def test_the_coreset_stays_bounded_while_the_points_spread(spark, tmp_path, monkeypatch):
     chance, job = np.random.default_rng(10), points.StreamingCenters(spark, str(tmp_path), 2)
     batches = [1e8 + chance.uniform(-spread, spread, (4000, 2)) for spread in (1e-4, 1, 1.2, 1e4)]
     for number, places in enumerate(batches):
         job.apply(point_frame(spark, places, first_id=4000 * number), number)
         seen = np.concatenate(batches[: number + 1])
-        assert job.state.read("coreset").count() <= 2 * 34**2
+        assert job.state.read("coreset").count() <= 2 * 49
         radius = gaps_between(seen, rows_of(job.result(), "x", "y")).min(axis=1).max()
         assert radius <= 3 * sequential_traversal(seen, 2)[1][-1] / 2
 
+    monkeypatch.setattr(points, "CORESETS_PER_TASK", 2)
+    at_once = points.StreamingCenters(spark, str(tmp_path / "at-once"), 2)
+    at_once.apply(point_frame(spark, seen).repartition(9), 0)
+    assert rows_of(at_once.state.read("coreset")) == rows_of(job.state.read("coreset"))
+
 
 def test_windows_close_by_the_arrival_clock_and_account_for_every_row(spark, tmp_path):
     job = windows.WindowFrequentItems(spark, str(tmp_path), WINDOWS, 0.5)
@@ -206,7 +316,7 @@ def test_upserts_are_compacted_and_only_this_runs_versions_are_removed(spark, tm
         for number in batches:
             changes = [(number % 4, number, False), ((number + 2) % 4, None, True), (10 + number, None, False)]
             with stored.batch(number):
-                stored.upsert("values", literal_rows(spark, changes, "key bigint, value bigint, is_removed boolean"))
+                stored.add("values", literal_rows(spark, changes, "key bigint, value bigint, is_removed boolean"))
             expected |= {number % 4: number, 10 + number: None}
             expected.pop((number + 2) % 4, None)
             assert rows_of(stored.read("values")) == sorted(expected.items())
