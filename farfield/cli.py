@@ -1,45 +1,57 @@
 """The command line: ``python -m farfield --help``."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farfield.jobs.frequent_items import find_frequent_items
+from farfield.jobs.item_monitor import monitor_items
 from farfield.jobs.kcenter_outliers import cluster_and_count_outliers
 from farfield.jobs.outlier_detection import detect_outliers
 from farfield.parameters import DEFAULT_SEED
-from farfield.queries import clustering, files, frequent, grid, outliers, streams
+from farfield.queries.catalog import FILE_FORMATS, analyses, run_analyses
+from farfield.queries.standard import BLOCK_SIZE, SAMPLE_SIZE
 from farfield.session import build_session
-from farfield.sources.sinks import write_result
 from farfield.sources.streams import read_item_stream
+from farfield.sources.tables import with_tables
 
 SHOWN_ROWS = 200
-
-
-def analyses() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``farfield.queries`` by name."""
-    return {
-        name: function
-        for module in (files, outliers, grid, clustering, frequent, streams)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _frequent(
-    spark: SparkSession, path: str | None, host: str | None, port: int | None, files_per_batch: int | None, **settings
+ANALYSIS_SETTINGS = {
+    "--distance": (float, "D: how far neighbours may be"),
+    "--max-neighbors": (int, "M: most neighbours of an outlier, itself included"),
+    "--k": (int, "K: centers to pick, or rows to list"),
+    "--buckets": (int, "L: groups to spread the points over"),
+    "--budget": (int, "points that may stay uncovered"),
+    "--n": (int, "elements to read or to expect"),
+    "--phi": (float, "share from which an item is frequent"),
+    "--epsilon": (float, "error that an estimate may make"),
+    "--delta": (float, "chance that sticky sampling may fail"),
+    "--sample-size": (int, "rows to sample"),
+    "--block-size": (int, "elements per reported block"),
+    "--seed": (int, "seed of all random draws"),
+}
+
+
+def _on_text(
+    job: Callable[..., DataFrame],
+    spark: SparkSession,
+    path: str | None,
+    host: str | None,
+    port: int | None,
+    files_per_batch: int | None,
+    **settings,
 ) -> DataFrame:
     stream = read_item_stream(spark, path, files_per_batch=files_per_batch, host=host, port=port)
     if host is not None and settings["every"] is None:
         settings["every"] = "0 seconds"
-    return find_frequent_items(stream, **settings)
+    return job(stream, **settings)
 
 
-def _analyze(spark: SparkSession, name: str, folder: str, output: str, file_format: str) -> DataFrame:
-    return write_result(analyses()[name](spark, folder), output, name, file_format)
+def _analyze(spark: SparkSession, name: str, folder: str, table: list[list[str]], **settings) -> DataFrame:
+    return run_analyses(spark, [name], with_tables(folder, dict(table)) if table else folder, **settings)[name]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -68,22 +80,31 @@ def _parser() -> argparse.ArgumentParser:
     for reads_points in (exact, centers):
         reads_points.add_argument("--strict", action="store_true", help="fail on a line that is not a point")
 
-    items = command("frequent", _frequent, "frequent items among the first n integers of a text stream")
-    items.add_argument("n", type=int, help="elements to read")
-    items.add_argument("phi", type=float, help="share from which an item is frequent")
-    items.add_argument("epsilon", type=float, help="error that sticky sampling may make")
-    items.add_argument("delta", type=float, help="chance that sticky sampling may fail")
-    items.add_argument("--path", help="folder of text files")
-    items.add_argument("--files-per-batch", type=int)
-    items.add_argument("--host", help="TCP server to read instead of files")
-    items.add_argument("--port", type=int)
-    items.add_argument("--every", help="keep waiting for input at this interval, such as '10 seconds'")
-    items.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    frequent = command("frequent", partial(_on_text, find_frequent_items), "frequent items among the first n integers")
+    monitor = command("monitor", partial(_on_text, monitor_items), "table, samples, blocks and alerts of n integers")
+    monitor.add_argument("--sample-size", type=int, default=SAMPLE_SIZE)
+    monitor.add_argument("--block-size", type=int, default=BLOCK_SIZE)
+    for reads_items in (frequent, monitor):
+        reads_items.add_argument("n", type=int, help="elements to read")
+        reads_items.add_argument("phi", type=float, help="share from which an item is frequent")
+        reads_items.add_argument("epsilon", type=float, help="error that sticky sampling may make")
+        reads_items.add_argument("delta", type=float, help="chance that sticky sampling may fail")
+        reads_items.add_argument("--path", help="folder of text files")
+        reads_items.add_argument("--files-per-batch", type=int)
+        reads_items.add_argument("--host", help="TCP server to read instead of files")
+        reads_items.add_argument("--port", type=int)
+        reads_items.add_argument("--every", help="keep waiting for input at this interval, such as '10 seconds'")
+        reads_items.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     ready = command("analyze", _analyze, "run a ready-made analysis on a folder of tables")
     ready.add_argument("name", choices=sorted(analyses()), metavar="name", help="one of: %(choices)s")
     ready.add_argument("folder")
-    ready.add_argument("--format", dest="file_format", default="parquet", choices=["parquet", "orc", "json", "csv"])
+    ready.add_argument("--format", dest="file_format", default="parquet", choices=FILE_FORMATS)
+    ready.add_argument(
+        "--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="read a table from elsewhere"
+    )
+    for flag, (kind, summary) in ANALYSIS_SETTINGS.items():
+        ready.add_argument(flag, type=kind, default=argparse.SUPPRESS, help=summary)
     return parser
 
 
@@ -97,3 +118,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except (ValueError, FileNotFoundError) as problem:
         parser.error(str(problem))
     result.orderBy(*result.columns[:2]).show(SHOWN_ROWS, truncate=False)
+    print(f"At most {SHOWN_ROWS} rows are shown. The whole result is in {settings['output']}.")

@@ -14,8 +14,8 @@ log = logging.getLogger("farfield")
 
 
 class RunRecord:
-    def __init__(self, **parameters: str | float | bool | None):
-        self._fields = dict(parameters)
+    def __init__(self, **parameters: str | float | bool | tuple[float, ...] | None):
+        self._fields = {name: list(value) if isinstance(value, tuple) else value for name, value in parameters.items()}
 
     @contextmanager
     def phase(self, name: str) -> Iterator[None]:
@@ -25,7 +25,7 @@ class RunRecord:
         seconds = self._fields[f"{name}_seconds"] = time.perf_counter() - started
         log.info("%s phase took %.3f s", name, seconds)
 
-    def save(self, spark: SparkSession, output: str) -> None:
-        """Write the record as one line of JSON to ``output/run``."""
-        fields = [F.lit(value).alias(name) for name, value in self._fields.items() if value is not None]
-        write_result(spark.range(0, 1, numPartitions=1).select(*fields), output, "run", "json")
+    def save(self, spark: SparkSession, output: str, name: str = "run") -> None:
+        """Write the record as one line of JSON to ``output/<name>``."""
+        fields = [F.lit(value).alias(field) for field, value in self._fields.items() if value is not None]
+        write_result(spark.range(0, 1, numPartitions=1).select(*fields), output, name, "json")

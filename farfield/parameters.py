@@ -23,6 +23,11 @@ def check_share(name: str, value: float) -> None:
         raise ValueError(f"{name} must be above 0 and at most 1, got {value!r}")
 
 
+def check_chance(name: str, value: float) -> None:
+    if not isinstance(value, Real) or not 0 < value < 1:
+        raise ValueError(f"{name} must be above 0 and below 1, got {value!r}")
+
+
 def check_tolerance(phi: float, epsilon: float) -> None:
     check_share("phi", phi)
     if not isinstance(epsilon, Real) or not 0 < epsilon < phi:
@@ -54,8 +59,7 @@ class Support:
 
     def __post_init__(self) -> None:
         check_tolerance(self.phi, self.epsilon)
-        if not isinstance(self.delta, Real) or not 0 < self.delta < 1:
-            raise ValueError(f"delta must be above 0 and below 1, got {self.delta!r}")
+        check_chance("delta", self.delta)
 
     def frequent_from(self, n: int) -> float:
         """The count from which an item is frequent among ``n`` elements."""

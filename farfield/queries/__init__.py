@@ -1,6 +1,7 @@
 """Ready-made analyses of a data folder, each a function of ``(spark, folder)`` that returns a DataFrame.
 
-They bind the operators and jobs to the tables of ``sources.tables`` and to the settings in
-``standard``. Those that write use a fresh folder on shared storage unless they are given an
-``output``. Beside each module, a ``_sql`` module states its results in plain DuckDB SQL for the tests.
+They bind the operators and jobs to the tables of ``sources.tables``. Their settings are keyword
+arguments, most with defaults from ``standard``. Those that write use a fresh folder on shared storage
+unless they are given an ``output``. ``catalog`` runs any of them by name. Beside each module, a
+``_sql`` module states its results at the default settings in plain DuckDB SQL for the tests.
 """

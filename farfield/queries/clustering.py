@@ -1,110 +1,173 @@
 """Centers and clusters. Traversals start at the lowest id, or at a random point if given a ``seed``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farfield.operators import assignment, kcenter, kcenter_budget, traversal
 from farfield.operators.kmeans import kmeans
 from farfield.operators.novelty import NoveltyModel
-from farfield.plans.staging import scratch_folder
+from farfield.operators.silhouettes import silhouettes
+from farfield.parameters import DEFAULT_SEED
+from farfield.plans.staging import materialize, scratch_folder
 from farfield.queries.standard import BUCKETS, CENTERS, DISTANCE, FINE_CENTERS, HOLD_OUT_EVERY, MAX_NEIGHBORS
 from farfield.sources import tables
+from farfield.sources.tables import Folder
 
 
-def farthest_first_centers(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def farthest_first_centers(spark: SparkSession, folder: Folder, seed: int | None = None, k: int = CENTERS) -> DataFrame:
     """Well-spread centers from a traversal of all points, with the radius after each pick."""
-    picks = traversal.farthest_first(tables.delivered_points(spark, folder), CENTERS, seed)
+    picks = traversal.farthest_first(tables.delivered_points(spark, folder), k, seed)
     return picks.withColumnRenamed("id", "point_id")
 
 
-def centers_for_target_radius(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
-    """As many centers as it takes to bring the radius down to a tenth of the first center's."""
-    picks = traversal.farthest_first_until(tables.delivered_points(spark, folder), shrink=10, seed=seed)
+def centers_for_target_radius(
+    spark: SparkSession, folder: Folder, seed: int | None = None, shrink: float = 10
+) -> DataFrame:
+    """As many centers as it takes to bring the radius down to the first center's over ``shrink``."""
+    picks = traversal.farthest_first_until(tables.delivered_points(spark, folder), shrink, seed)
     return picks.withColumnRenamed("id", "point_id")
 
 
-def kcenter_per_set(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
-    """Eight centers for every point set, each set traversed alone."""
+def kcenter_per_set(spark: SparkSession, folder: Folder, seed: int | None = None, k: int = 8) -> DataFrame:
+    """A few centers for every point set, each set traversed alone."""
     points = tables.delivered_points(spark, folder, "set_id").where(F.col("set_id").isNotNull())
-    picks = traversal.farthest_first(points, 8, seed, ["set_id"]).withColumnRenamed("id", "point_id")
+    picks = traversal.farthest_first(points, k, seed, ["set_id"]).withColumnRenamed("id", "point_id")
     return picks.withColumn("set_radius", F.min("radius").over(Window.partitionBy("set_id"))).drop("radius")
 
 
-def kcenter_coreset(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def kcenter_coreset(
+    spark: SparkSession, folder: Folder, seed: int | None = None, k: int = CENTERS, buckets: int = BUCKETS
+) -> DataFrame:
     """A few representatives from each bucket of the points."""
-    coreset = kcenter.kcenter_coreset(tables.delivered_points(spark, folder), CENTERS, BUCKETS, seed)
+    coreset = kcenter.kcenter_coreset(tables.delivered_points(spark, folder), k, buckets, seed)
     return coreset.withColumnRenamed("id", "point_id")
 
 
-def kcenter_centers(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def kcenter_centers(
+    spark: SparkSession, folder: Folder, seed: int | None = None, k: int = CENTERS, buckets: int = BUCKETS
+) -> DataFrame:
     """Centers picked from the coreset, and the radius within which they cover all points."""
     points = tables.delivered_points(spark, folder)
-    centers = kcenter.kcenter_centers(points, CENTERS, BUCKETS, seed)
+    centers = kcenter.kcenter_centers(points, k, buckets, seed)
     return kcenter.with_radius(centers, points).withColumnRenamed("id", "point_id")
 
 
-def kcenter_parameter_sweep(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def kcenter_parameter_sweep(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int | None = None,
+    center_counts: Sequence[int] = (10, 25, 50),
+    bucket_counts: Sequence[int] = (16, 64, 256),
+) -> DataFrame:
     """How the radius responds to the numbers of centers and of buckets."""
-    return kcenter.kcenter_parameter_sweep(tables.delivered_points(spark, folder), (10, 25, 50), (16, 64, 256), seed)
+    return kcenter.kcenter_parameter_sweep(tables.delivered_points(spark, folder), center_counts, bucket_counts, seed)
 
 
-def nearest_center(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_center(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every point's nearest site, of any layout."""
     assigned = assignment.nearest_center(tables.points(spark, folder), tables.sites(spark, folder))
     return assigned.selectExpr("id AS point_id", "center AS site_id", "distance")
 
 
-def kcenter_radius(spark: SparkSession, folder: str) -> DataFrame:
+def kcenter_radius(spark: SparkSession, folder: Folder) -> DataFrame:
     """The layouts of sites, compared by how closely each covers all points."""
     cover = assignment.kcenter_radius(tables.points(spark, folder), tables.sites(spark, folder), ["layout_id"])
     return cover.withColumnsRenamed({"centers": "sites", "farthest_id": "farthest_point_id"})
 
 
-def auto_radius_outliers(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def auto_radius_outliers(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int | None = None,
+    max_neighbors: int = MAX_NEIGHBORS,
+    k: int = FINE_CENTERS,
+    buckets: int = BUCKETS,
+) -> DataFrame:
     """How many points are sure or uncertain outliers when the clustering radius is the distance."""
-    return kcenter.auto_radius_outliers(tables.points(spark, folder), MAX_NEIGHBORS, FINE_CENTERS, BUCKETS, seed)
+    return kcenter.auto_radius_outliers(tables.points(spark, folder), max_neighbors, k, buckets, seed)
 
 
-def auto_radius_outlier_points(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def auto_radius_outlier_points(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int | None = None,
+    max_neighbors: int = MAX_NEIGHBORS,
+    k: int = FINE_CENTERS,
+    buckets: int = BUCKETS,
+) -> DataFrame:
     """The points that are sure or uncertain outliers when the clustering radius is the distance."""
-    found = kcenter.auto_radius_outlier_points(tables.points(spark, folder), MAX_NEIGHBORS, FINE_CENTERS, BUCKETS, seed)
+    found = kcenter.auto_radius_outlier_points(tables.points(spark, folder), max_neighbors, k, buckets, seed)
     return found.withColumnRenamed("id", "point_id")
 
 
-def center_cluster_profile(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def center_cluster_profile(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int | None = None,
+    distance: float = DISTANCE,
+    max_neighbors: int = MAX_NEIGHBORS,
+    k: int = CENTERS,
+    buckets: int = BUCKETS,
+) -> DataFrame:
     """Size, spread and number of exact outliers of each cluster."""
-    centers = kcenter.kcenter_centers(tables.delivered_points(spark, folder), CENTERS, BUCKETS, seed)
-    return kcenter.cluster_profile(tables.points(spark, folder), centers, DISTANCE, MAX_NEIGHBORS)
-
-
-def kcenter_after_outlier_removal(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+    centers = kcenter.kcenter_centers(tables.delivered_points(spark, folder), k, buckets, seed)
+    return kcenter.cluster_profile(tables.points(spark, folder), centers, distance, max_neighbors)
+
+
+def kcenter_after_outlier_removal(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int | None = None,
+    distance: float = DISTANCE,
+    max_neighbors: int = MAX_NEIGHBORS,
+    k: int = CENTERS,
+    buckets: int = BUCKETS,
+) -> DataFrame:
     """Centers of the points that are left once the exact outliers are removed."""
     points = tables.points(spark, folder)
-    centers = kcenter.kcenter_after_outlier_removal(points, DISTANCE, MAX_NEIGHBORS, CENTERS, BUCKETS, seed)
+    centers = kcenter.kcenter_after_outlier_removal(points, distance, max_neighbors, k, buckets, seed)
     return centers.withColumnRenamed("id", "point_id")
 
 
-def kcenter_with_outlier_budget(spark: SparkSession, folder: str, budget: int = 100) -> DataFrame:
+def kcenter_with_outlier_budget(spark: SparkSession, folder: Folder, budget: int = 100, k: int = CENTERS) -> DataFrame:
     """Centers and the points to leave uncovered, chosen together for a small radius over the rest."""
-    chosen = kcenter_budget.kcenter_with_outlier_budget(tables.points(spark, folder), CENTERS, budget, BUCKETS)
+    chosen = kcenter_budget.kcenter_with_outlier_budget(tables.points(spark, folder), k, budget)
     return chosen.withColumnRenamed("id", "point_id")
 
 
-def vector_kcenter_assignment(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def vector_kcenter_assignment(
+    spark: SparkSession, folder: Folder, seed: int | None = None, k: int = CENTERS, buckets: int = BUCKETS
+) -> DataFrame:
     """Every 8-dimensional vector with the center of its cluster."""
     vectors = tables.vectors(spark, folder)
-    assigned = kcenter.assign_to_centers(vectors, kcenter.kcenter_centers(vectors, CENTERS, BUCKETS, seed))
+    assigned = kcenter.assign_to_centers(vectors, kcenter.kcenter_centers(vectors, k, buckets, seed))
     return assigned.drop("coords").withColumnRenamed("id", "vector_id")
 
 
-def kcenter_novelty_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def cluster_silhouettes(spark: SparkSession, folder: Folder, seed: int = DEFAULT_SEED, k: int = CENTERS) -> DataFrame:
+    """How much better each vector fits its own cluster than the next best. The seed only draws the samples."""
+    vectors = tables.vectors(spark, folder)
+    centers = materialize(traversal.farthest_first(vectors, k))
+    return silhouettes(vectors, centers, seed=seed).withColumnRenamed("id", "vector_id")
+
+
+def kcenter_novelty_model(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    seed: int | None = None,
+    k: int = CENTERS,
+    buckets: int = BUCKETS,
+) -> DataFrame:
     """Fit and store a novelty model on the training vectors, then score all vectors with the stored model."""
     output = output or scratch_folder(spark, "novelty")
     vectors = tables.vectors(spark, folder).withColumn("is_training", F.col("id") % HOLD_OUT_EVERY != 0)
-    NoveltyModel.fit(vectors.where("is_training"), CENTERS, BUCKETS).save(output)
+    NoveltyModel.fit(vectors.where("is_training"), k, buckets, seed=seed).save(output)
     return NoveltyModel.load(spark, output).score(vectors).drop("coords").withColumnRenamed("id", "vector_id")
 
 
-def kmeans_from_farthest_first(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
+def kmeans_from_farthest_first(spark: SparkSession, folder: Folder, seed: int | None = None, k: int = 12) -> DataFrame:
     """Cluster means of the vectors, for a small average distance rather than a small radius."""
-    return kmeans(tables.vectors(spark, folder), k=12, iterations=10, seed=seed)
+    return kmeans(tables.vectors(spark, folder), k, iterations=10, seed=seed)

@@ -6,52 +6,78 @@ from farfield.jobs import point_files
 from farfield.jobs.kcenter_outliers import cluster_and_count_outliers
 from farfield.jobs.outlier_detection import detect_outliers
 from farfield.plans.staging import scratch_folder
-from farfield.queries.standard import BUCKETS, DISTANCE, FINE_CENTERS, LISTED, MAX_NEIGHBORS
+from farfield.queries.standard import DISTANCE, FINE_CENTERS, LISTED, MAX_NEIGHBORS
 from farfield.sources import tables, text
+from farfield.sources.tables import Folder
 
 
-def _restore_point_files(spark: SparkSession, folder: str) -> str:
+def _restore_point_files(spark: SparkSession, folder: Folder) -> str:
     """Turn the recorded lines back into the headerless text files that the point jobs read."""
     return text.write_lines(tables.read_table(spark, folder, "point_lines"), scratch_folder(spark, "files"), "points")
 
 
-def read_points(spark: SparkSession, folder: str) -> DataFrame:
+def read_points(spark: SparkSession, folder: Folder) -> DataFrame:
     """The position on every usable line of the point files."""
     return text.read_points(spark, _restore_point_files(spark, folder), strict=False).select("x", "y")
 
 
-def outlier_detection_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def outlier_detection_job(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    distance: float = DISTANCE,
+    max_neighbors: int = MAX_NEIGHBORS,
+    k: int = LISTED,
+    buckets: int | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """Report exact and grid outliers of the point files, the strongest outliers and the emptiest cells."""
     path, output = _restore_point_files(spark, folder), output or scratch_folder(spark, "outliers")
-    partitions = max(spark.sparkContext.defaultParallelism, text.read_lines(spark, path).rdd.getNumPartitions())
-    return detect_outliers(spark, path, output, DISTANCE, MAX_NEIGHBORS, LISTED, partitions)
-
-
-def kcenter_outlier_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    return detect_outliers(spark, path, output, distance, max_neighbors, k, buckets, strict)
+
+
+def kcenter_outlier_job(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    max_neighbors: int = MAX_NEIGHBORS,
+    k: int = FINE_CENTERS,
+    buckets: int | None = None,
+    seed: int | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """Cluster the point files, then count grid outliers with the clustering radius as the distance."""
     path, output = _restore_point_files(spark, folder), output or scratch_folder(spark, "clusters")
-    return cluster_and_count_outliers(spark, path, output, MAX_NEIGHBORS, FINE_CENTERS, BUCKETS)
+    return cluster_and_count_outliers(spark, path, output, max_neighbors, k, buckets, seed, strict)
 
 
-def point_file_ingest(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def point_file_ingest(
+    spark: SparkSession, folder: Folder, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load raw lines into a typed point table and keep the bad ones aside."""
     lines = tables.read_table(spark, folder, "point_lines")
     return point_files.ingest_point_lines(lines, output or scratch_folder(spark, "ingest"), strict)
 
 
-def point_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+def point_file_audit(spark: SparkSession, folder: Folder) -> DataFrame:
     """Per file, how many lines the point jobs would reject, and why."""
     return point_files.audit_point_lines(tables.read_table(spark, folder, "point_lines"))
 
 
-def vector_file_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def vector_file_round_trip(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Export the vectors as text files and load them again."""
     rows = tables.read_table(spark, folder, "vector_points").withColumnRenamed("vector_id", "id")
     path = point_files.export_vectors(rows, output or scratch_folder(spark, "vectors"), tables.VECTOR_DIMS)
     return text.read_vectors(spark, path, tables.VECTOR_DIMS).withColumnRenamed("id", "vector_id")
 
 
-def outlier_free_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def outlier_free_export(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    distance: float = DISTANCE,
+    max_neighbors: int = MAX_NEIGHBORS,
+) -> DataFrame:
     """Publish the points by day, with exact outliers and unusable rows set aside."""
     rows = tables.read_table(spark, folder, "plane_points")
-    return point_files.export_without_outliers(rows, output or scratch_folder(spark, "export"), DISTANCE, MAX_NEIGHBORS)
+    return point_files.export_without_outliers(rows, output or scratch_folder(spark, "export"), distance, max_neighbors)

@@ -1,133 +1,201 @@
 """Frequent items and samples of recorded arrivals."""
 
-from dataclasses import replace
+import math
+from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farfield.jobs.run_queues import run_frequent_requests
-from farfield.operators import comparison, frequency, reservoir, sticky, summaries
-from farfield.parameters import DEFAULT_SEED
+from farfield.operators import comparison, frequency, reservoir, sequences, sticky, summaries
+from farfield.parameters import DEFAULT_SEED, Support, check_tolerance
 from farfield.plans.staging import scratch_folder
 from farfield.queries.standard import LOW_EPSILON, LOW_PHI, PREFIX_SHARE, SAMPLE_SIZE, SUPPORT
 from farfield.sources import tables
 from farfield.sources.sinks import replace_partitions, write_result
+from farfield.sources.tables import Folder
 
 
-def _tally(spark: SparkSession, folder: str) -> frequency.Tally:
+def _tally(spark: SparkSession, folder: Folder) -> frequency.Tally:
     return frequency.tally(tables.delivered_elements(spark, folder))
 
 
-def first_n_elements(spark: SparkSession, folder: str) -> DataFrame:
-    """The first four fifths of the elements, numbered in order of arrival."""
-    return frequency.first_n(tables.elements(spark, folder), PREFIX_SHARE).select("seq", "ordinal", "item")
+def first_n_elements(spark: SparkSession, folder: Folder, n: int | Fraction = PREFIX_SHARE) -> DataFrame:
+    """The first ``n`` elements, four fifths by default, numbered in order of arrival."""
+    return frequency.first_n(tables.elements(spark, folder), n).select("seq", "ordinal", "item")
 
 
-def item_counts(spark: SparkSession, folder: str) -> DataFrame:
+def item_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """The exact frequency table."""
     return frequency.item_counts(tables.elements(spark, folder))
 
 
-def frequent_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The items that make up at least half a percent of all elements."""
-    return frequency.frequent_items(tables.elements(spark, folder), LOW_PHI)
+def frequent_items(spark: SparkSession, folder: Folder, phi: float = LOW_PHI) -> DataFrame:
+    """The items that make up at least a share ``phi`` of all elements."""
+    return frequency.frequent_items(tables.elements(spark, folder), phi)
 
 
-def frequent_items_per_stream(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_items_per_stream(spark: SparkSession, folder: Folder, phi: float = SUPPORT.phi) -> DataFrame:
     """Each stream's frequent items, with local favourites told from items frequent overall."""
     elements = tables.elements(spark, folder, "stream_id")
-    found = frequency.local_and_overall_frequent(elements, SUPPORT.phi, ["stream_id"])
+    found = frequency.local_and_overall_frequent(elements, phi, ["stream_id"])
     return found.withColumnRenamed("elements", "stream_elements")
 
 
-def support_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def support_threshold_sweep(
+    spark: SparkSession, folder: Folder, phis: Sequence[float] = (0.2, 0.07, 0.02, 0.005, 0.001, 0.0001)
+) -> DataFrame:
     """How many items are frequent, and how many elements they cover, at several thresholds."""
-    return frequency.support_sweep(tables.elements(spark, folder), (0.2, 0.07, 0.02, 0.005, 0.001, 0.0001))
+    return frequency.support_sweep(tables.elements(spark, folder), phis)
 
 
-def frequent_item_churn(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_item_churn(spark: SparkSession, folder: Folder, phi: float = 0.01) -> DataFrame:
     """The items that become frequent or stop being frequent from one day of sending to the next."""
     dated = tables.elements(spark, folder, "sent_at").withColumn("sent_day", F.col("sent_at").cast("date"))
-    return frequency.frequent_item_churn(dated.where(F.col("sent_day").isNotNull()), phi=0.01, day="sent_day")
+    return frequency.frequent_item_churn(dated.where(F.col("sent_day").isNotNull()), phi, day="sent_day")
 
 
-def frequent_run_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def frequent_item_sequences(spark: SparkSession, folder: Folder, phi: float = 0.0005) -> DataFrame:
+    """The runs of consecutive items that recur often within streams, and how reliably each one's last item follows."""
+    found = sequences.frequent_sequences(tables.elements(spark, folder, "stream_id"), phi, ["stream_id"])
+    listed = F.array_join(F.col("items").cast("array<string>"), ",")
+    return found.select(listed.alias("items"), F.size("items").alias("item_count"), "freq", "confidence")
+
+
+def frequent_run_batch(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Validate and run the queue of frequent-item requests."""
     runs, elements = tables.read_table(spark, folder, "frequent_runs"), tables.elements(spark, folder, "stream_id")
     return run_frequent_requests(runs, elements, output or scratch_folder(spark, "frequent-runs"))
 
 
-def reservoir_sample(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def reservoir_sample(
+    spark: SparkSession, folder: Folder, seed: int = DEFAULT_SEED, sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
     """A uniform sample of the elements, without replacement."""
-    return reservoir.reservoir_sample(tables.delivered_elements(spark, folder, "stream_id"), SAMPLE_SIZE, seed)
+    return reservoir.reservoir_sample(tables.delivered_elements(spark, folder, "stream_id"), sample_size, seed)
 
 
-def reservoir_per_stream(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A uniform sample of 200 elements from every stream, with the stream's length."""
+def reservoir_per_stream(
+    spark: SparkSession, folder: Folder, seed: int = DEFAULT_SEED, sample_size: int = 200
+) -> DataFrame:
+    """A uniform sample from every stream, with the stream's length."""
     lengths = tables.elements(spark, folder, "stream_id").groupBy("stream_id").agg(F.count("*").alias("population"))
     rows = tables.delivered_elements(spark, folder, "stream_id")
-    samples = reservoir.reservoir_samples(rows, 200, ["stream_id"], seed, lengths)
+    samples = reservoir.reservoir_samples(rows, sample_size, ["stream_id"], seed, lengths)
     return samples.withColumnRenamed("population", "stream_elements")
 
 
-def reservoir_merge(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
+def reservoir_merge(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
+    sample_size: int = SAMPLE_SIZE,
+) -> DataFrame:
     """Store a sample of every stream, then merge the stored samples into one uniform sample of all."""
     rows = tables.delivered_elements(spark, folder, "stream_id")
-    samples = reservoir.reservoir_samples(rows, SAMPLE_SIZE, ["stream_id"], seed).drop("population")
+    samples = reservoir.reservoir_samples(rows, sample_size, ["stream_id"], seed).drop("population")
     stored = write_result(samples, output or scratch_folder(spark, "samples"), "stream_samples")
-    return reservoir.lowest_draws(stored, SAMPLE_SIZE, seed)
+    return reservoir.lowest_draws(stored, sample_size, seed)
 
 
-def reservoir_frequent_items(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def reservoir_frequent_items(
+    spark: SparkSession, folder: Folder, seed: int = DEFAULT_SEED, phi: float = 0.002
+) -> DataFrame:
     """The items of a small uniform sample, each marked as a true or false positive."""
-    return comparison.reservoir_frequent_items(_tally(spark, folder), phi=0.002, seed=seed)
+    return comparison.reservoir_frequent_items(_tally(spark, folder), phi, seed)
 
 
-def sticky_counts(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def sticky_counts(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int = DEFAULT_SEED,
+    phi: float = SUPPORT.phi,
+    epsilon: float = SUPPORT.epsilon,
+    delta: float = SUPPORT.delta,
+) -> DataFrame:
     """The sticky-sampling table: admitted items with their counts since admission."""
     counted = _tally(spark, folder)
-    return sticky.sticky_counts(counted, SUPPORT.sticky_rate(counted.n), seed).drop("true_freq")
+    return sticky.sticky_counts(counted, Support(phi, epsilon, delta).sticky_rate(counted.n), seed).drop("true_freq")
 
 
-def sticky_frequent_items(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def sticky_frequent_items(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int = DEFAULT_SEED,
+    phi: float = SUPPORT.phi,
+    epsilon: float = SUPPORT.epsilon,
+    delta: float = SUPPORT.delta,
+) -> DataFrame:
     """The items that sticky sampling reports, each marked as a true or false positive."""
-    return sticky.sticky_frequent_items(_tally(spark, folder), SUPPORT, seed)
+    return sticky.sticky_frequent_items(_tally(spark, folder), Support(phi, epsilon, delta), seed)
 
 
-def sticky_epsilon_sweep(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def sticky_epsilon_sweep(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int = DEFAULT_SEED,
+    phi: float = SUPPORT.phi,
+    epsilons: Sequence[float] = (0.001, 0.002, 0.005, 0.01, 0.015),
+    delta: float = SUPPORT.delta,
+) -> DataFrame:
     """How sticky sampling trades memory for false positives."""
-    epsilons = (0.001, 0.002, 0.005, 0.01, 0.015)
-    return sticky.sticky_epsilon_sweep(_tally(spark, folder), SUPPORT.phi, epsilons, SUPPORT.delta, seed)
+    return sticky.sticky_epsilon_sweep(_tally(spark, folder), phi, epsilons, delta, seed)
 
 
-def label_estimates(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def label_estimates(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int = DEFAULT_SEED,
+    phi: float = SUPPORT.phi,
+    epsilon: float = SUPPORT.epsilon,
+    delta: float = SUPPORT.delta,
+) -> DataFrame:
     """Every item that any of the three methods reports, with its true count and whether it is frequent."""
-    return comparison.frequent_items_summary(_tally(spark, folder), SUPPORT, seed).items
+    return comparison.frequent_items_summary(_tally(spark, folder), Support(phi, epsilon, delta), seed).items
 
 
-def frequent_methods_summary(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def frequent_methods_summary(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int = DEFAULT_SEED,
+    phi: float = SUPPORT.phi,
+    epsilon: float = SUPPORT.epsilon,
+    delta: float = SUPPORT.delta,
+) -> DataFrame:
     """Exact counting, reservoir sampling and sticky sampling, compared by memory and accuracy."""
-    return comparison.frequent_items_summary(_tally(spark, folder), SUPPORT, seed).methods
+    return comparison.frequent_items_summary(_tally(spark, folder), Support(phi, epsilon, delta), seed).methods
 
 
-def sampler_detection_rates(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def sampler_detection_rates(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int = DEFAULT_SEED,
+    phi: float = SUPPORT.phi,
+    epsilon: float = SUPPORT.epsilon,
+    delta: float = 0.1,
+) -> DataFrame:
     """How often each sampler reports each common item in a hundred independent trials."""
-    counted, support = _tally(spark, folder), replace(SUPPORT, delta=0.1)
+    counted, support = _tally(spark, folder), Support(phi, epsilon, delta)
     return comparison.sampler_detection_rates(counted, support, trials=100, least_share=LOW_PHI, seed=seed)
 
 
-def daily_frequency_summary_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def daily_frequency_summary_merge(
+    spark: SparkSession, folder: Folder, output: str | None = None, phi: float = LOW_PHI, epsilon: float = LOW_EPSILON
+) -> DataFrame:
     """Store a small summary of each day of arrivals, then find the frequent items of all stored days.
 
     A day that is summarized again replaces only its own summary.
     """
+    check_tolerance(phi, epsilon)
     dated = tables.elements(spark, folder, "received_at").withColumn("day", F.col("received_at").cast("date"))
-    daily = summaries.summarize_periods(dated, capacity=2_000, by=["day"])
+    daily = summaries.summarize_periods(dated, capacity=math.ceil(2 / epsilon), by=["day"])
     stored = replace_partitions(daily, output or scratch_folder(spark, "summaries"), "daily_summaries", ["day"])
-    return summaries.frequent_from_summaries(stored, LOW_PHI, LOW_EPSILON)
+    return summaries.frequent_from_summaries(stored, phi, epsilon)
 
 
-def approx_distinct_items(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_items(spark: SparkSession, folder: Folder) -> DataFrame:
     """About how many entries an exact frequency table would need, per stream and overall."""
     estimates = summaries.approx_distinct_items(tables.delivered_elements(spark, folder, "stream_id"), "stream_id")
     scope = F.when(F.col("is_total"), "all").otherwise("stream")

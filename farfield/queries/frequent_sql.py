@@ -16,6 +16,19 @@ SELECT stream_id, item, count(*) AS freq, (sum(freq) OVER (PARTITION BY stream_i
        sum(freq) OVER (PARTITION BY item) >= sum(freq) OVER () * 0.02::DOUBLE AS frequent_overall
 FROM {ELEMENTS} GROUP BY stream_id, item QUALIFY freq >= stream_elements * 0.02::DOUBLE"""
 
+FREQUENT_ITEM_SEQUENCES = f"""
+WITH RECURSIVE placed AS MATERIALIZED (
+    SELECT seq, item, lead(seq) OVER (PARTITION BY stream_id ORDER BY seq) AS next_seq,
+           greatest(2, count(*) OVER () * 0.0005::DOUBLE) AS needed
+    FROM {ELEMENTS}),
+grown(items, item_count, next_seq, freq, start_freq) AS (
+    SELECT item::VARCHAR, 1, next_seq, count(*) OVER (PARTITION BY item), NULL::BIGINT FROM placed
+    UNION ALL
+    SELECT items || ',' || item, item_count + 1, placed.next_seq, count(*) OVER (PARTITION BY items, item), grown.freq
+    FROM grown JOIN placed ON placed.seq = grown.next_seq WHERE grown.freq >= needed)
+SELECT DISTINCT items, item_count, freq, freq / start_freq AS confidence
+FROM grown WHERE item_count > 1 AND freq >= (SELECT max(needed) FROM placed)"""
+
 SUPPORT_THRESHOLD_SWEEP = f"""
 SELECT phi, (SELECT count(*) FROM {ELEMENTS}) AS n, count(freq) AS frequent_items,
        coalesce(sum(freq), 0)::BIGINT AS covered_elements

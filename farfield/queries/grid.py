@@ -8,64 +8,75 @@ from farfield.functions.parsing import json_number, once
 from farfield.operators import grid, outliers
 from farfield.queries.standard import DISTANCE, LISTED, MAX_NEIGHBORS
 from farfield.sources import tables
+from farfield.sources.tables import Folder
 
 
-def assign_cells(spark: SparkSession, folder: str) -> DataFrame:
+def assign_cells(spark: SparkSession, folder: Folder, distance: float = DISTANCE) -> DataFrame:
     """The grid cell of every point."""
-    return grid.assign_cells(tables.points(spark, folder), DISTANCE).withColumnRenamed("id", "point_id")
+    return grid.assign_cells(tables.points(spark, folder), distance).withColumnRenamed("id", "point_id")
 
 
-def cell_counts(spark: SparkSession, folder: str) -> DataFrame:
+def cell_counts(spark: SparkSession, folder: Folder, distance: float = DISTANCE) -> DataFrame:
     """The size of every occupied cell."""
-    return grid.cell_counts(tables.points(spark, folder), DISTANCE)
+    return grid.cell_counts(tables.points(spark, folder), distance)
 
 
-def cell_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
+def cell_neighborhoods(spark: SparkSession, folder: Folder, distance: float = DISTANCE) -> DataFrame:
     """The size of every occupied cell and of the 3x3 and 7x7 blocks around it."""
-    return grid.cell_neighborhoods(cell_counts(spark, folder))
+    return grid.cell_neighborhoods(cell_counts(spark, folder, distance))
 
 
-def smallest_cells(spark: SparkSession, folder: str) -> DataFrame:
+def smallest_cells(spark: SparkSession, folder: Folder, distance: float = DISTANCE, k: int = LISTED) -> DataFrame:
     """The least populated of the occupied cells."""
-    return grid.smallest_cells(cell_counts(spark, folder), LISTED).select("rank", "i", "j", "size")
+    return grid.smallest_cells(cell_counts(spark, folder, distance), k).select("rank", "i", "j", "size")
 
 
-def classify_points(spark: SparkSession, folder: str) -> DataFrame:
+def classify_points(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS
+) -> DataFrame:
     """Every point's cell, and whether the grid shows it to be an outlier, an inlier or uncertain."""
-    labelled = grid.classify_points(tables.points(spark, folder), DISTANCE, MAX_NEIGHBORS)
+    labelled = grid.classify_points(tables.points(spark, folder), distance, max_neighbors)
     return labelled.selectExpr("id AS point_id", "i", "j", "label")
 
 
-def approx_outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
+def approx_outlier_summary(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS
+) -> DataFrame:
     """How many points are sure outliers and how many are uncertain."""
-    return grid.approx_outlier_summary(tables.points(spark, folder), DISTANCE, MAX_NEIGHBORS)
+    return grid.approx_outlier_summary(tables.points(spark, folder), distance, max_neighbors)
 
 
-def event_outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
+def event_outlier_summary(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS
+) -> DataFrame:
     """Sure and uncertain outliers among events, placed by their value and their property ``k``."""
     events = tables.read_table(spark, folder, "events")
     placed = events.select(F.col("value").alias("x"), once(json_number(F.col("props"), "k")).alias("y"))
-    return grid.approx_outlier_summary(placed.where(is_position()), DISTANCE, MAX_NEIGHBORS)
+    return grid.approx_outlier_summary(placed.where(is_position()), distance, max_neighbors)
 
 
-def daily_set_outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
+def daily_set_outlier_summary(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS
+) -> DataFrame:
     """Sure and uncertain outliers of every point set on every day of observation."""
     points = tables.points(spark, folder, "set_id", "observed_at").dropna(subset=["set_id", "observed_at"])
     dated = points.withColumn("observed_day", F.col("observed_at").cast("date"))
-    return grid.approx_outlier_summary(dated, DISTANCE, MAX_NEIGHBORS, ["set_id", "observed_day"]).drop("cells")
+    return grid.approx_outlier_summary(dated, distance, max_neighbors, ["set_id", "observed_day"]).drop("cells")
 
 
-def grid_exact_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def grid_exact_agreement(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS
+) -> DataFrame:
     """How many points of each grid label are exact outliers."""
-    return outliers.grid_exact_agreement(tables.points(spark, folder), DISTANCE, MAX_NEIGHBORS)
+    return outliers.grid_exact_agreement(tables.points(spark, folder), distance, max_neighbors)
 
 
-def frequent_cells(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_cells(spark: SparkSession, folder: Folder, phi: float = 0.002, side: float = 5_000.0) -> DataFrame:
     """Hot spots: the coarse cells that hold a noticeable share of all points."""
-    return grid.frequent_cells(tables.points(spark, folder), side=5_000.0, phi=0.002)
+    return grid.frequent_cells(tables.points(spark, folder), side, phi)
 
 
-def approx_neighbor_counts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_neighbor_counts(spark: SparkSession, folder: Folder, distance: float = 2_000.0) -> DataFrame:
     """Every point's number of neighbours at a distance too large to count exactly."""
-    estimates = grid.approx_neighbor_counts(tables.points(spark, folder), distance=2_000.0, tolerance=0.2)
+    estimates = grid.approx_neighbor_counts(tables.points(spark, folder), distance, tolerance=0.2)
     return estimates.withColumnRenamed("id", "point_id")

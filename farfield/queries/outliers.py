@@ -1,5 +1,7 @@
 """Exact neighbours and outliers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,127 +12,174 @@ from farfield.plans.staging import materialize, scratch_folder
 from farfield.queries.standard import DISTANCE, HOLD_OUT_EVERY, LISTED, MAX_NEIGHBORS, TRIED_DISTANCES
 from farfield.sources import tables
 from farfield.sources.sinks import write_result
+from farfield.sources.tables import Folder
 
 
-def point_count(spark: SparkSession, folder: str) -> DataFrame:
+def point_count(spark: SparkSession, folder: Folder) -> DataFrame:
     """The number of usable points."""
     return point_sets.point_count(tables.points(spark, folder))
 
 
-def point_set_profile(spark: SparkSession, folder: str) -> DataFrame:
+def point_set_profile(spark: SparkSession, folder: Folder) -> DataFrame:
     """Size, data quality and extent of each point set, to look at before choosing parameters."""
     rows = tables.read_table(spark, folder, "plane_points").withColumnRenamed("point_id", "id")
     return point_sets.profile_points(rows, ["set_id"])
 
 
-def neighbor_counts(spark: SparkSession, folder: str) -> DataFrame:
+def neighbor_counts(spark: SparkSession, folder: Folder, distance: float = DISTANCE) -> DataFrame:
     """For every point, the exact number of points within the distance."""
-    return neighbors.neighbor_counts(tables.points(spark, folder), DISTANCE).withColumnRenamed("id", "point_id")
+    return neighbors.neighbor_counts(tables.points(spark, folder), distance).withColumnRenamed("id", "point_id")
 
 
-def exact_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def exact_outliers(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS
+) -> DataFrame:
     """Every point with few neighbours."""
-    found = outliers.exact_outliers(tables.points(spark, folder), DISTANCE, MAX_NEIGHBORS)
+    found = outliers.exact_outliers(tables.points(spark, folder), distance, max_neighbors)
     return found.withColumnRenamed("id", "point_id")
 
 
-def top_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def top_outliers(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS, k: int = LISTED
+) -> DataFrame:
     """The outliers with the fewest neighbours, all sets judged together."""
-    ranked = outliers.top_outliers(tables.points(spark, folder), DISTANCE, MAX_NEIGHBORS, LISTED)
+    ranked = outliers.top_outliers(tables.points(spark, folder), distance, max_neighbors, k)
     return ranked.selectExpr("rank", "id AS point_id", "x", "y", "neighbors", "outliers")
 
 
-def top_outliers_per_set(spark: SparkSession, folder: str) -> DataFrame:
+def top_outliers_per_set(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS, k: int = LISTED
+) -> DataFrame:
     """The outliers with the fewest neighbours in every point set, each set judged alone."""
     points = tables.points(spark, folder, "set_id").where(F.col("set_id").isNotNull())
-    ranked = outliers.top_outliers(points, DISTANCE, MAX_NEIGHBORS, LISTED, ["set_id"])
+    ranked = outliers.top_outliers(points, distance, max_neighbors, k, ["set_id"])
     return ranked.selectExpr("set_id", "rank", "id AS point_id", "x", "y", "neighbors", "outliers AS set_outliers")
 
 
-def close_position_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def close_position_pairs(spark: SparkSession, folder: Folder, distance: float = 1.005) -> DataFrame:
     """The weighted graph of occupied positions that lie close to each other."""
-    return neighbors.close_position_pairs(tables.points(spark, folder), distance=1.005)
+    return neighbors.close_position_pairs(tables.points(spark, folder), distance)
 
 
-def vector_neighbor_counts(spark: SparkSession, folder: str) -> DataFrame:
+def vector_neighbor_counts(spark: SparkSession, folder: Folder, distance: float = DISTANCE) -> DataFrame:
     """For every 8-dimensional vector, the exact number of vectors within the distance."""
-    return neighbors.neighbor_counts(tables.vectors(spark, folder), DISTANCE).withColumnRenamed("id", "vector_id")
+    return neighbors.neighbor_counts(tables.vectors(spark, folder), distance).withColumnRenamed("id", "vector_id")
 
 
-def vector_exact_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def vector_exact_outliers(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS
+) -> DataFrame:
     """Every 8-dimensional vector with few neighbours."""
-    found = outliers.exact_outliers(tables.vectors(spark, folder), DISTANCE, MAX_NEIGHBORS)
+    found = outliers.exact_outliers(tables.vectors(spark, folder), distance, max_neighbors)
     return found.selectExpr("id AS vector_id", "neighbors")
 
 
-def embedding_top_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def embedding_top_outliers(
+    spark: SparkSession, folder: Folder, distance: float = 1.18, max_neighbors: int = MAX_NEIGHBORS, k: int = 100
+) -> DataFrame:
     """The embeddings with the fewest neighbours."""
-    ranked = outliers.top_outliers(tables.embeddings(spark, folder), 1.18, MAX_NEIGHBORS, count=100)
+    ranked = outliers.top_outliers(tables.embeddings(spark, folder), distance, max_neighbors, k)
     return ranked.selectExpr("rank", "id AS vec_id", "neighbors", "outliers")
 
 
-def probe_outlier_scores(spark: SparkSession, folder: str) -> DataFrame:
+def probe_outlier_scores(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS
+) -> DataFrame:
     """Whether each probe would be an outlier if it alone were added to the points."""
-    scored = neighbors.probe_neighbor_counts(tables.probes(spark, folder), tables.points(spark, folder), DISTANCE)
-    is_outlier = F.col("neighbors") <= MAX_NEIGHBORS
+    scored = neighbors.probe_neighbor_counts(tables.probes(spark, folder), tables.points(spark, folder), distance)
+    is_outlier = F.col("neighbors") <= max_neighbors
     return scored.select(F.col("id").alias("probe_id"), "neighbors", is_outlier.alias("is_outlier"))
 
 
-def outlier_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def outlier_parameter_sweep(
+    spark: SparkSession,
+    folder: Folder,
+    distances: Sequence[float] = TRIED_DISTANCES,
+    neighbor_limits: Sequence[int] = (3, 10, 25),
+) -> DataFrame:
     """How exact and grid outlier counts respond to the distance and the neighbour limit."""
-    return tuning.outlier_parameter_sweep(tables.points(spark, folder), TRIED_DISTANCES, (3, 10, 25)).drop("points")
+    return tuning.outlier_parameter_sweep(tables.points(spark, folder), distances, neighbor_limits).drop("points")
 
 
-def outlier_threshold_tuning(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def outlier_threshold_tuning(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    distances: Sequence[float] = TRIED_DISTANCES,
+    neighbor_limits: Sequence[int] = (1, 3, 10, 25),
+) -> DataFrame:
     """Learn the distance and neighbour limit from labelled probes, test them, and save them as ``chosen``."""
     probes, points = tables.probes(spark, folder, "is_anomaly"), tables.points(spark, folder)
     held_out = F.col("id") % HOLD_OUT_EVERY == 0
-    scores = materialize(tuning.tune_thresholds(probes, points, TRIED_DISTANCES, (1, 3, 10, 25), held_out))
+    scores = materialize(tuning.tune_thresholds(probes, points, distances, neighbor_limits, held_out))
     write_result(scores.where("chosen").drop("chosen"), output or scratch_folder(spark, "tuning"), "chosen", "json")
     return scores
 
 
-def outlier_run_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def outlier_run_batch(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Validate and run the queue of outlier requests."""
     runs, points = tables.read_table(spark, folder, "outlier_runs"), tables.points(spark, folder, "set_id")
     return run_outlier_requests(runs, points, output or scratch_folder(spark, "outlier-runs"))
 
 
-def most_isolated_points(spark: SparkSession, folder: str) -> DataFrame:
+def most_isolated_points(
+    spark: SparkSession, folder: Folder, max_neighbors: int = MAX_NEIGHBORS, k: int = 100
+) -> DataFrame:
     """The points that stay outliers up to the largest distances."""
-    ranked = isolation.most_isolated_points(tables.points(spark, folder), MAX_NEIGHBORS, count=100)
+    ranked = isolation.most_isolated_points(tables.points(spark, folder), max_neighbors, k)
     return ranked.selectExpr("rank", "id AS point_id", "x", "y", "isolation")
 
 
-def distance_for_outlier_share(spark: SparkSession, folder: str) -> DataFrame:
+def local_outlier_factors(spark: SparkSession, folder: Folder, max_neighbors: int = MAX_NEIGHBORS) -> DataFrame:
+    """How much sparser each point's surroundings are than its neighbours', for data where no one distance fits."""
+    scores = isolation.local_outlier_factors(tables.points(spark, folder), max_neighbors)
+    return scores.withColumnRenamed("id", "point_id")
+
+
+def distance_for_outlier_share(spark: SparkSession, folder: Folder, max_neighbors: int = MAX_NEIGHBORS) -> DataFrame:
     """The distances that leave at most 3, 5, 10 and 20 percent of the points as outliers."""
-    return isolation.distance_for_outlier_share(tables.points(spark, folder), MAX_NEIGHBORS, (3, 5, 10, 20))
+    return isolation.distance_for_outlier_share(tables.points(spark, folder), max_neighbors, (3, 5, 10, 20))
 
 
-def outlier_nearest_inlier(spark: SparkSession, folder: str) -> DataFrame:
+def outlier_nearest_inlier(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS
+) -> DataFrame:
     """For every outlier, the closest normal point and the distance to it."""
-    found = isolation.nearest_inliers(tables.points(spark, folder), DISTANCE, MAX_NEIGHBORS)
+    found = isolation.nearest_inliers(tables.points(spark, folder), distance, max_neighbors)
     return found.withColumnRenamed("id", "point_id")
 
 
-def sampled_outlier_share(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def sampled_outlier_share(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int = DEFAULT_SEED,
+    distance: float = DISTANCE,
+    max_neighbors: int = MAX_NEIGHBORS,
+    sample_size: int = 5_000,
+) -> DataFrame:
     """The share of outliers, estimated from a uniform sample that is judged against all points."""
-    return outliers.sampled_outlier_share(tables.points(spark, folder), DISTANCE, MAX_NEIGHBORS, 5_000, seed)
+    return outliers.sampled_outlier_share(tables.points(spark, folder), distance, max_neighbors, sample_size, seed)
 
 
-def outlier_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+def outlier_status_changes(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS
+) -> DataFrame:
     """The points that appear, vanish, or become or stop being outliers once corrections are applied."""
     before = tables.points(spark, folder)
     after = point_sets.apply_changes(before, tables.changes(spark, folder))
-    return outliers.status_changes(before, after, DISTANCE, MAX_NEIGHBORS).withColumnRenamed("id", "point_id")
+    return outliers.status_changes(before, after, distance, max_neighbors).withColumnRenamed("id", "point_id")
 
 
-def density_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def density_clusters(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS
+) -> DataFrame:
     """Dense clusters of inliers, with outliers told apart into cluster borders and noise."""
-    clusters = density.density_clusters(tables.points(spark, folder), DISTANCE, MAX_NEIGHBORS)
+    clusters = density.density_clusters(tables.points(spark, folder), distance, max_neighbors)
     return clusters.withColumnRenamed("id", "point_id")
 
 
-def outlier_groups(spark: SparkSession, folder: str) -> DataFrame:
+def outlier_groups(
+    spark: SparkSession, folder: Folder, distance: float = DISTANCE, max_neighbors: int = MAX_NEIGHBORS
+) -> DataFrame:
     """Outliers that lie together, bundled so that each bundle is looked at once."""
-    return density.outlier_groups(tables.points(spark, folder), DISTANCE, MAX_NEIGHBORS)
+    return density.outlier_groups(tables.points(spark, folder), distance, max_neighbors)

@@ -126,6 +126,20 @@ MOST_ISOLATED_POINTS = f"""
 SELECT (row_number() OVER (ORDER BY isolation DESC, id))::INTEGER AS rank, id AS point_id, x, y, isolation
 FROM {_ISOLATIONS} WHERE isolation IS NOT NULL QUALIFY rank <= 100"""
 
+LOCAL_OUTLIER_FACTORS = f"""
+WITH spots AS MATERIALIZED {_POSITIONS},
+lists AS MATERIALIZED (
+    SELECT a.id, min({{'gap': {GAP}, 'near_id': b.id}}, 10) AS near, near[10].gap AS reach
+    FROM spots a JOIN spots b ON a.id != b.id GROUP BY a.id HAVING count(*) >= 10),
+links AS (SELECT id, unnest(near, recursive := true) FROM lists),
+spreads AS (
+    SELECT links.id, avg(greatest(gap, reach)) AS spread FROM links JOIN lists ON lists.id = near_id GROUP BY ALL),
+factors AS (
+    SELECT links.id, CASE WHEN min(other.spread) > 0 THEN avg(own.spread / other.spread) END AS factor
+    FROM links JOIN spreads own USING (id) JOIN spreads other ON other.id = near_id GROUP BY links.id)
+SELECT points.id AS point_id, reach, factor FROM {POINTS} points JOIN spots USING (x, y)
+LEFT JOIN lists ON lists.id = spots.id LEFT JOIN factors ON factors.id = spots.id"""
+
 LEAST_DISTANCE_FOR_OUTLIER_SHARE = f"""
 WITH ranked AS (SELECT isolation, row_number() OVER (ORDER BY isolation DESC) AS place FROM {_ISOLATIONS})
 SELECT target_percent, points, isolation AS d

@@ -1,4 +1,4 @@
-"""Settings that the ready-made analyses share."""
+"""Default settings that the ready-made analyses share."""
 
 from datetime import timedelta
 from fractions import Fraction
@@ -19,6 +19,7 @@ SUPPORT = Support(phi=0.02, epsilon=0.01, delta=0.0001)
 LOW_PHI = 0.005
 LOW_EPSILON = 0.001
 SAMPLE_SIZE = 1_000
+BLOCK_SIZE = 1_000
 PREFIX_SHARE = Fraction(4, 5)
 
 LATENESS = timedelta(hours=1)

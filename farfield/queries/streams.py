@@ -1,136 +1,241 @@
-"""The streaming jobs as backfills: each replays a whole recorded table and returns its final result."""
+"""The streaming jobs as backfills: each replays a whole recorded table and returns its final result.
+
+Every run starts afresh. Given an ``output``, it leaves the job's tables there, rejected lines and
+late rows included.
+"""
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farfield.jobs import frequent_items
+from farfield.jobs import frequent_items, item_monitor
 from farfield.operators.kcenter import with_radius
-from farfield.parameters import DEFAULT_SEED, Windows
+from farfield.parameters import DEFAULT_SEED, Support, Windows
 from farfield.plans.staging import literal_rows, materialize, scratch_folder
 from farfield.queries import standard
 from farfield.queries.standard import DISTANCE, MAX_NEIGHBORS, SUPPORT
 from farfield.sources import tables
-from farfield.sources.streams import parse_items, replay, replay_item_text
+from farfield.sources.streams import Replay, parse_items, replay, replay_item_text, session_of
+from farfield.sources.tables import Folder
 from farfield.streaming import cells, items, points, samplers, windows
+from farfield.streaming.arrivals import only_elements
+from farfield.streaming.base import StreamJob
+
+
+def _backfill(source: Replay, output: str | None, kind: Callable[..., StreamJob], *settings: object) -> DataFrame:
+    spark = session_of(source)
+    job = kind(spark, scratch_folder(spark, "backfill"), *settings)
+    result = job.run(source)
+    if output is not None:
+        job.export(output)
+    return result
 
 
-def _item_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_items(replay(tables.read_table(spark, folder, "item_lines"), "seq"))
+def _item_stream(spark: SparkSession, folder: Folder) -> Replay:
+    return replay(tables.read_table(spark, folder, "item_lines"), "seq").transform(parse_items)
 
 
-def _item_stream_length(spark: SparkSession, folder: str) -> int:
-    return items.only_elements(parse_items(tables.read_table(spark, folder, "item_lines"))).count()
+def _text_stream(spark: SparkSession, folder: Folder) -> Replay:
+    return replay_item_text(tables.read_table(spark, folder, "item_lines"))
 
 
-def _point_stream(spark: SparkSession, folder: str, order: str, *keep: str) -> DataFrame:
+def _item_stream_length(spark: SparkSession, folder: Folder) -> int:
+    return only_elements(parse_items(tables.read_table(spark, folder, "item_lines"))).count()
+
+
+def _point_stream(spark: SparkSession, folder: Folder, order: str, *keep: str) -> Replay:
     columns = dict.fromkeys(["point_id", "x", "y", order, *keep])
     recorded = tables.read_table(spark, folder, "plane_points").select(*columns)
-    return tables.usable_points(replay(recorded, order), "point_id", *keep)
+    return replay(recorded, order).transform(tables.usable_points, "point_id", *keep)
 
 
-def _arrival_stream(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+def _arrival_stream(spark: SparkSession, folder: Folder, *keep: str) -> Replay:
     recorded = tables.read_table(spark, folder, "item_arrivals").select("seq", "item", "received_at", *keep)
-    return items.only_elements(replay(recorded, "received_at"))
-
-
-def frequent_items_stream_job(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Frequent items among the first four fifths of the text stream, by all three methods."""
-    n = math.floor(standard.PREFIX_SHARE * _item_stream_length(spark, folder))
+    return replay(recorded, "received_at").transform(only_elements)
+
+
+def frequent_items_stream_job(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
+    n: int | None = None,
+    phi: float = SUPPORT.phi,
+    epsilon: float = SUPPORT.epsilon,
+    delta: float = SUPPORT.delta,
+) -> DataFrame:
+    """Frequent items among the first ``n`` elements of the text stream, or four fifths, by all three methods."""
+    n = n or math.floor(standard.PREFIX_SHARE * _item_stream_length(spark, folder))
     if not n:
         return literal_rows(spark, [], frequent_items.RESULT_SCHEMA)
-    stream, output = replay_item_text(tables.read_table(spark, folder, "item_lines")), scratch_folder(spark, "frequent")
-    return frequent_items.find_frequent_items(stream, output, n, SUPPORT.phi, SUPPORT.epsilon, SUPPORT.delta, seed)
+    source, work = _text_stream(spark, folder), scratch_folder(spark, "frequent")
+    settings = (n, phi, epsilon, delta, seed)
+    return frequent_items.find_frequent_items(source, output or work, *settings, state=f"{work}/state")
+
+
+def bare_text_stream_job(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
+    n: int | None = None,
+    phi: float = SUPPORT.phi,
+    epsilon: float = SUPPORT.epsilon,
+    delta: float = SUPPORT.delta,
+    sample_size: int = standard.SAMPLE_SIZE,
+    block_size: int = standard.BLOCK_SIZE,
+) -> DataFrame:
+    """The numbered elements of bare text, with their sample, sticky table, block reports and alerts."""
+    n = n or _item_stream_length(spark, folder)
+    if not n:
+        return literal_rows(spark, [], item_monitor.RESULT_SCHEMA)
+    source, work = _text_stream(spark, folder), scratch_folder(spark, "monitor")
+    settings = (n, phi, epsilon, delta, sample_size, block_size, seed)
+    return item_monitor.monitor_items(source, output or work, *settings, state=f"{work}/state")
 
 
-def item_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def item_stream_ingest(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """The text stream as a typed table, each element exactly once."""
-    return items.ItemIngest(spark, scratch_folder(spark, "ingest")).run(_item_stream(spark, folder))
+    return _backfill(_item_stream(spark, folder), output, items.ItemIngest)
 
 
-def stream_item_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_item_counts(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """The exact frequency table, kept up to date from the text stream."""
-    return items.ItemCounts(spark, scratch_folder(spark, "counts")).run(_item_stream(spark, folder))
+    return _backfill(_item_stream(spark, folder), output, items.ItemCounts)
 
 
-def stream_block_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The frequent items of every successive thousand elements."""
-    job = items.BlockFrequentItems(spark, scratch_folder(spark, "blocks"), n=1_000, phi=SUPPORT.phi)
-    return job.run(_item_stream(spark, folder))
+def stream_block_frequent_items(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    n: int = standard.BLOCK_SIZE,
+    phi: float = SUPPORT.phi,
+) -> DataFrame:
+    """The frequent items of every ``n`` successive elements."""
+    return _backfill(_item_stream(spark, folder), output, items.BlockFrequentItems, n, phi).drop("first_seq")
 
 
-def stream_frequent_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_frequent_alerts(
+    spark: SparkSession, folder: Folder, output: str | None = None, n: int | None = None, phi: float = standard.LOW_PHI
+) -> DataFrame:
     """One alert per item, at the moment it is certain to be frequent."""
-    n = _item_stream_length(spark, folder)
-    job = items.FrequentAlerts(spark, scratch_folder(spark, "alerts"), n, standard.LOW_PHI)
-    return job.run(_item_stream(spark, folder))
+    n = n or _item_stream_length(spark, folder)
+    return _backfill(_item_stream(spark, folder), output, items.FrequentAlerts, n, phi)
 
 
-def stream_reservoir(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def stream_reservoir(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
+    sample_size: int = standard.SAMPLE_SIZE,
+) -> DataFrame:
     """A uniform sample of the arrivals, kept without knowing how many will come."""
-    schema = "seq bigint, stream_id bigint, item bigint"
-    job = samplers.Reservoir(spark, scratch_folder(spark, "reservoir"), standard.SAMPLE_SIZE, seed, schema)
-    return job.run(_arrival_stream(spark, folder, "stream_id"))
-
-
-def stream_sticky(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    source, schema = _arrival_stream(spark, folder, "stream_id"), "seq bigint, stream_id bigint, item bigint"
+    return _backfill(source, output, samplers.Reservoir, sample_size, seed, schema)
+
+
+def stream_sticky(
+    spark: SparkSession,
+    folder: Folder,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
+    n: int | None = None,
+    phi: float = SUPPORT.phi,
+    epsilon: float = SUPPORT.epsilon,
+    delta: float = SUPPORT.delta,
+) -> DataFrame:
     """The sticky-sampling table, kept up to date from a text stream of known length."""
-    rate = SUPPORT.sticky_rate(_item_stream_length(spark, folder))
-    return samplers.StickyTable(spark, scratch_folder(spark, "sticky"), rate, seed).run(_item_stream(spark, folder))
+    rate = Support(phi, epsilon, delta).sticky_rate(n or _item_stream_length(spark, folder))
+    return _backfill(_item_stream(spark, folder), output, samplers.StickyTable, rate, seed)
 
 
-def stream_frequent_unknown_length(spark: SparkSession, folder: str) -> DataFrame:
-    """Frequent items of a text stream of unknown length, tracked in a thousand counters."""
-    job = samplers.HeavyHitters(spark, scratch_folder(spark, "hitters"), standard.LOW_PHI, standard.LOW_EPSILON)
-    return job.run(_item_stream(spark, folder))
+def stream_frequent_unknown_length(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    phi: float = standard.LOW_PHI,
+    epsilon: float = standard.LOW_EPSILON,
+) -> DataFrame:
+    """Frequent items of a text stream of unknown length, tracked in ``1 / epsilon`` counters."""
+    return _backfill(_item_stream(spark, folder), output, samplers.HeavyHitters, phi, epsilon)
 
 
-def stream_window_frequent_items(spark: SparkSession, folder: str) -> DataFrame:
+def stream_window_frequent_items(
+    spark: SparkSession, folder: Folder, output: str | None = None, phi: float = SUPPORT.phi
+) -> DataFrame:
     """The frequent items of six-hour windows that start every three hours."""
     spans = Windows(timedelta(hours=6), timedelta(hours=3), standard.LATENESS)
-    job = windows.WindowFrequentItems(spark, scratch_folder(spark, "windows"), spans, SUPPORT.phi)
-    return job.run(_arrival_stream(spark, folder, "sent_at"))
+    return _backfill(_arrival_stream(spark, folder, "sent_at"), output, windows.WindowFrequentItems, spans, phi)
 
 
-def stream_window_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_window_outliers(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    distance: float = DISTANCE,
+    max_neighbors: int = MAX_NEIGHBORS,
+) -> DataFrame:
     """The exact outliers of day-long windows that start every midnight and noon."""
     spans = Windows(timedelta(hours=24), timedelta(hours=12), standard.LATENESS)
-    job = windows.WindowOutliers(spark, scratch_folder(spark, "windows"), spans, DISTANCE, MAX_NEIGHBORS)
-    stream = _point_stream(spark, folder, "received_at", "observed_at", "received_at")
-    return job.run(stream).withColumnRenamed("id", "point_id")
-
-
-def stream_grid_outlier_cells(spark: SparkSession, folder: str) -> DataFrame:
+    source = _point_stream(spark, folder, "received_at", "observed_at", "received_at")
+    found = _backfill(source, output, windows.WindowOutliers, spans, distance, max_neighbors)
+    return found.withColumnRenamed("id", "point_id")
+
+
+def stream_grid_outlier_cells(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    distance: float = DISTANCE,
+    max_neighbors: int = MAX_NEIGHBORS,
+) -> DataFrame:
     """The sure and uncertain grid cells, kept current while points stream in."""
-    job = cells.GridOutlierCells(spark, scratch_folder(spark, "cells"), DISTANCE, MAX_NEIGHBORS)
-    return job.run(_point_stream(spark, folder, "received_at"))
+    source = _point_stream(spark, folder, "received_at")
+    return _backfill(source, output, cells.GridOutlierCells, distance, max_neighbors)
 
 
-def stream_probe_classes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_probe_classes(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    distance: float = DISTANCE,
+    max_neighbors: int = MAX_NEIGHBORS,
+) -> DataFrame:
     """A stream of probes, labelled against the stored grid of the points."""
-    known = tables.points(spark, folder)
-    job = cells.ProbeClasses(spark, scratch_folder(spark, "probes"), known, DISTANCE, MAX_NEIGHBORS)
-    stream = tables.usable_points(replay(tables.read_table(spark, folder, "probe_points"), "probe_id"), "probe_id")
-    return job.run(stream).withColumnRenamed("id", "probe_id")
+    recorded = replay(tables.read_table(spark, folder, "probe_points"), "probe_id")
+    source, known = recorded.transform(tables.usable_points, "probe_id"), tables.points(spark, folder)
+    labels = _backfill(source, output, cells.ProbeClasses, known, distance, max_neighbors)
+    return labels.withColumnRenamed("id", "probe_id")
 
 
-def cell_table_merge(spark: SparkSession, folder: str) -> DataFrame:
+def cell_table_merge(
+    spark: SparkSession, folder: Folder, output: str | None = None, distance: float = DISTANCE
+) -> DataFrame:
     """The stored cell table after all corrections have been merged into it, batch by batch."""
-    job = cells.CellTableMerge(spark, scratch_folder(spark, "merge"), tables.points(spark, folder), DISTANCE)
-    return job.run(replay(tables.changes(spark, folder), "change_id"))
+    source = replay(tables.changes(spark, folder), "change_id")
+    return _backfill(source, output, cells.CellTableMerge, tables.points(spark, folder), distance)
 
 
-def stream_outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_outlier_alerts(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    distance: float = DISTANCE,
+    max_neighbors: int = MAX_NEIGHBORS,
+) -> DataFrame:
     """The points that were outliers on arrival, and the point that cleared each alert."""
-    job = points.OutlierAlerts(spark, scratch_folder(spark, "alerts"), DISTANCE, MAX_NEIGHBORS)
-    return job.run(_point_stream(spark, folder, "point_id")).withColumnRenamed("id", "point_id")
+    alerts = _backfill(_point_stream(spark, folder, "point_id"), output, points.OutlierAlerts, distance, max_neighbors)
+    return alerts.withColumnRenamed("id", "point_id")
 
 
-def stream_kcenter(spark: SparkSession, folder: str) -> DataFrame:
+def stream_kcenter(
+    spark: SparkSession, folder: Folder, output: str | None = None, k: int = standard.CENTERS
+) -> DataFrame:
     """Centers chosen in one reading of the point stream, then measured against all points."""
-    job = points.StreamingCenters(spark, scratch_folder(spark, "centers"), standard.CENTERS)
-    centers = materialize(job.run(_point_stream(spark, folder, "received_at")))
+    centers = materialize(_backfill(_point_stream(spark, folder, "received_at"), output, points.StreamingCenters, k))
     counted = centers.withColumn("points", F.lit(tables.points(spark, folder).count()).cast("bigint"))
     return with_radius(counted, tables.delivered_points(spark, folder)).withColumnRenamed("id", "point_id")

@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, and their usable rows in the shapes that operators take."""
 
 import sys
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from farfield.functions.geometry import is_position, is_vector
 VECTOR_DIMS = 8
 EMBEDDING_DIMS = 64
 
+POINT_ROWS = "point_id bigint, set_id bigint, x double, y double, observed_at timestamp_ntz, received_at timestamp_ntz"
 SCHEMAS = {
     "point_lines": "line_id bigint, file_name string, line string",
-    "plane_points": (
-        "point_id bigint, set_id bigint, x double, y double, observed_at timestamp_ntz, received_at timestamp_ntz"
-    ),
+    "plane_points": POINT_ROWS,
+    "island_points": POINT_ROWS,
     "point_changes": (
         "change_id bigint, point_id bigint, changed_at timestamp_ntz, is_deleted boolean, x double, y double"
     ),
@@ -30,8 +31,24 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+# A folder that holds every table as ``<name>.parquet``, or the path of each table by name.
+Folder = str | Mapping[str, str]
+
+
+def table_path(folder: Folder, name: str) -> str:
+    return folder[name] if isinstance(folder, Mapping) else f"{folder}/{name}.parquet"
+
+
+def with_tables(folder: Folder, paths: Mapping[str, str]) -> Folder:
+    """The tables of ``folder``, with some read from other ``paths`` instead."""
+    if unknown := paths.keys() - SCHEMAS.keys():
+        raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
+    own = folder if isinstance(folder, Mapping) else {name: table_path(folder, name) for name in SCHEMAS}
+    return {**own, **paths}
+
+
+def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def usable_points(rows: DataFrame, id_column: str, *keep: str) -> DataFrame:
@@ -39,41 +56,41 @@ def usable_points(rows: DataFrame, id_column: str, *keep: str) -> DataFrame:
     return rows.where(is_position()).select(F.col(id_column).alias("id"), "x", "y", *keep)
 
 
-def delivered_points(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+def delivered_points(spark: SparkSession, folder: Folder, *keep: str) -> DataFrame:
     """Usable points with their redeliveries, for operators that need no shuffle to drop those."""
     return usable_points(read_table(spark, folder, "plane_points"), "point_id", *keep)
 
 
-def points(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+def points(spark: SparkSession, folder: Folder, *keep: str) -> DataFrame:
     return delivered_points(spark, folder, *keep).dropDuplicates(["id"])
 
 
-def changes(spark: SparkSession, folder: str) -> DataFrame:
+def changes(spark: SparkSession, folder: Folder) -> DataFrame:
     return read_table(spark, folder, "point_changes").withColumnRenamed("point_id", "id")
 
 
-def probes(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+def probes(spark: SparkSession, folder: Folder, *keep: str) -> DataFrame:
     return usable_points(read_table(spark, folder, "probe_points"), "probe_id", *keep).dropDuplicates(["id"])
 
 
-def sites(spark: SparkSession, folder: str) -> DataFrame:
+def sites(spark: SparkSession, folder: Folder) -> DataFrame:
     return usable_points(read_table(spark, folder, "center_sites"), "site_id", "layout_id")
 
 
-def vectors(spark: SparkSession, folder: str) -> DataFrame:
+def vectors(spark: SparkSession, folder: Folder) -> DataFrame:
     return read_table(spark, folder, "vector_points").toDF("id", "coords").where(is_vector(VECTOR_DIMS))
 
 
-def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def embeddings(spark: SparkSession, folder: Folder) -> DataFrame:
     rows = read_table(spark, folder, "embeddings")
     widened = rows.select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("coords"))
     return widened.where(is_vector(EMBEDDING_DIMS, limit=sys.float_info.max))
 
 
-def delivered_elements(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+def delivered_elements(spark: SparkSession, folder: Folder, *keep: str) -> DataFrame:
     """Arrivals that carry an item, with their redeliveries."""
     return read_table(spark, folder, "item_arrivals").where(F.col("item").isNotNull()).select("seq", *keep, "item")
 
 
-def elements(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+def elements(spark: SparkSession, folder: Folder, *keep: str) -> DataFrame:
     return delivered_elements(spark, folder, *keep).dropDuplicates(["seq"])

@@ -147,5 +147,6 @@ def write_awkward_tables(folder: Path) -> None:
             *[(10, 1, 5, 0.5, math.nan, 0.1), (11, 1, 5, 0.5, 0.1, None), (12, 1, 5, 0.5, 0.5, 0.1)],
         ],
     }
+    tables["island_points"] = redelivered([(key, group(), *position(), *times()) for key in ids(900)])
     for name, rows in tables.items():
         write_table(folder, name, rows)

@@ -8,9 +8,14 @@ from pyspark.errors import PySparkException
 from farfield import cli
 from farfield.jobs.kcenter_outliers import cluster_and_count_outliers
 from farfield.jobs.outlier_detection import detect_outliers
-from farfield.queries import files, frequent, outliers
+from farfield.jobs.run_queues import run_outlier_requests
+from farfield.operators import outliers as outlier_operators
+from farfield.plans.staging import literal_rows
+from farfield.queries import catalog, files, frequent, outliers, streams
+from farfield.queries.shared_sql import POINTS, VECTORS
 from farfield.sources import text
 from farfield.sources.sinks import write_result
+from farfield.sources.tables import SCHEMAS
 from tests.datasets import Dataset, write_awkward_tables
 from tests.support import point_frame, rows_of, vector_frame
 
@@ -93,6 +98,61 @@ def test_ingest_accounts_for_every_line_once(spark, tables, output):
     assert all(lines[key] == line for key, line in rejected)
 
 
+def test_strict_ingest_fails_on_a_bad_line_and_writes_no_points(spark, tables, tmp_path):
+    with pytest.raises(text.RejectedLineError):
+        files.point_file_ingest(spark, tables.folder, str(tmp_path), strict=True)
+    assert not (tmp_path / "points").exists()
+
+
+def test_vector_export_quarantines_what_is_no_vector(spark, tables, output):
+    files.vector_file_round_trip(spark, tables.folder, output)
+    others = tables.rows(f"SELECT vector_id FROM vector_points EXCEPT SELECT id FROM {VECTORS} ORDER BY 1")
+    assert rows_of(spark.read.parquet(f"{output}/rejected"), "id") == others != []
+
+
+def test_window_outliers_leave_late_points_in_the_output(spark, tables, output):
+    streams.stream_window_outliers(spark, tables.folder, output)
+    late = tables.rows(f"SELECT id FROM {POINTS} WHERE received_at > observed_at + INTERVAL 1 HOUR ORDER BY id")
+    assert rows_of(spark.read.parquet(f"{output}/late").where("reason = 'late'").select("id").distinct()) == late != []
+
+
+def test_a_request_with_a_huge_limit_adds_no_pairs_to_another(spark, output, monkeypatch):
+    joined, tile_join = [], outlier_operators.tile_join
+    monkeypatch.setattr(outlier_operators, "tile_join", lambda *sides: joined.append(tile_join(*sides)) or joined[-1])
+    points = spark.range(600).selectExpr("id", "id % 2 AS set_id", "double(id) AS x", "0D AS y")
+    runs = literal_rows(spark, [(1, 0, 1e6, 10, 5, 1), (2, 1, 2.0, 10**6, 10**9, 1)], SCHEMAS["outlier_runs"])
+    assert rows_of(run_outlier_requests(runs, points, output), "run_id", "exact_outliers") == [(1, 0), (2, 300)]
+    assert [pairs.count() for pairs in joined] == [0]
+    assert rows_of(spark.read.parquet(f"{output}/outliers"), "rank", "id")[:3] == [(1, 1), (2, 599), (3, 3)]
+
+
+@pytest.mark.parametrize(
+    ("name", "settings", "complaint"),
+    [
+        ("no_such_analysis", {}, "unknown analyses"),
+        ("exact_outliers", {"distance": -1.0}, "distance must"),
+        ("sticky_counts", {"phi": 0.001}, "epsilon must"),
+        ("stream_sticky", {"n": 0}, "n must"),
+        ("kcenter_centers", {"k": 0}, "k must"),
+        ("exact_outliers", {"phi": 0.5}, "none of the analyses"),
+    ],
+)
+def test_bad_names_and_settings_are_refused_before_anything_is_written(
+    spark, tables, tmp_path, name, settings, complaint
+):
+    with pytest.raises(ValueError, match=complaint):
+        catalog.run_analyses(spark, ["point_count", name], tables.folder, str(tmp_path), **settings)
+    assert not list(tmp_path.iterdir())
+
+
+def test_analyze_passes_input_settings_and_output_through(spark, tables, tmp_path):
+    source = ["nowhere", "--table", "plane_points", f"{tables.folder}/island_points.parquet"]
+    cli.main(["analyze", "outlier_free_export", *source, "--max-neighbors", "0", "--output", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/kept").count() == len(tables.rows(POINTS.replace("plane_", "island_")))
+    [run] = spark.read.json(f"{tmp_path}/outlier_free_export_run").collect()
+    assert (run.distance, run.max_neighbors) == (5.005, 0) and (tmp_path / "outlier_free_export").is_dir()
+
+
 def test_export_writes_every_point_once_with_all_its_columns(spark, tables, output):
     for _ in range(2):
         files.outlier_free_export(spark, tables.folder, output)

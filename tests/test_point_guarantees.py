@@ -5,11 +5,12 @@ import math
 import numpy as np
 import pytest
 
-from farfield.queries import clustering, files, grid, outliers, streams
+from farfield.queries import catalog, clustering, files, grid, outliers, streams
 from farfield.queries.files_sql import READ_POINTS
+from farfield.queries.frequent_sql import ITEM_COUNTS
 from farfield.queries.outliers_sql import EXACT_OUTLIERS, LEAST_DISTANCE_FOR_OUTLIER_SHARE
 from farfield.queries.shared_sql import POINTS, VECTORS, blocks, counted, grid_totals
-from tests.support import gaps_between, rows_of, sequential_traversal
+from tests.support import exact_silhouettes, gaps_between, rows_of, sequential_traversal
 
 
 @pytest.fixture
@@ -101,6 +102,31 @@ def test_kmeans_equals_the_textbook_method(spark, dataset, vectors):
             assert mean_square == (pytest.approx((own**2).mean(), rel=1e-9) if members else None)
 
 
+def test_silhouettes_are_close_to_the_exact_ones(spark, dataset, vectors):
+    found = rows_of(clustering.cluster_silhouettes(spark, dataset.folder))
+    assert [row[0] for row in found] == list(vectors)
+    if vectors:
+        ids, matrix = list(vectors), np.array(list(vectors.values()))
+        picks = sequential_traversal(matrix, 20)[0]
+        owners = gaps_between(matrix, matrix[picks]).argmin(axis=1)
+        assert [row[1] for row in found] == [ids[picks[owner]] for owner in owners]
+        assert [row[2] for row in found] == pytest.approx(exact_silhouettes(matrix, owners), abs=0.01)
+
+
+def test_analyses_run_by_name_use_the_given_input_and_settings(spark, dataset):
+    islands = POINTS.replace("plane_points", "island_points")
+    judged = dataset.rows(f"SELECT id, neighbors, x, y FROM {counted(islands, '4.005::DOUBLE')} ORDER BY id")
+    counts = dict(dataset.rows(ITEM_COUNTS))
+    picks = sequential_traversal([row[2:] for row in judged], 12)[0] if judged else []
+    least = sum(counts.values()) * 0.0007
+    assert rows_of(catalog.configured_analysis_job(spark, dataset.folder)) == sorted(
+        [("farthest_first_centers", judged[pick][0], rank) for rank, pick in enumerate(picks, 1)]
+        + [("frequent_items", item, freq) for item, freq in counts.items() if freq >= least]
+        + [("neighbor_counts", *row[:2]) for row in judged]
+        + [("outlier_free_export", row[0], None) for row in judged if row[1] > 6]
+    )
+
+
 def test_estimated_neighbors_lie_between_the_counts_at_nearby_distances(spark, dataset, points):
     estimates = dict(rows_of(grid.approx_neighbor_counts(spark, dataset.folder)))
     fewest, most = (dict(dataset.rows(f"SELECT id, neighbors FROM {counted(POINTS, d)}")) for d in ("1600", "2400"))
