@@ -112,7 +112,8 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             first, stop = (np.clip(low + chosen.field(name).to_numpy(), low, high) for name in ("first", "stop"))
             passage, place = unroll(stop - first)
             taken, base = first[passage] + place, text_starts[rows[passage]]
-            cut = records_of(WORD, hash=words.hashes[taken], start=words.starts[taken] - base, end=words.ends[taken] - base)
+            starts, ends = words.starts[taken] - base, words.ends[taken] - base
+            cut = records_of(WORD, hash=words.hashes[taken], start=starts, end=ends)
             columns = [batch["doc_id"].take(rows), chosen.field("item"), to_binary(cut, bounds_of(stop - first))]
             yield pa.record_batch(columns, ["doc_id", "item", "passage"])
 

@@ -32,7 +32,9 @@ from farfield.plans.staging import broadcast_if_any, broadcast_if_small, materia
 TILE_SHINGLES = 1 << 17
 # What a set weighs besides its shingles. It bounds the number of sets in a tile.
 SET_WEIGHT = 64
-MEMBERS = "doc_id bigint, n_shingles bigint, prefix array<bigint>, n_shared bigint, tile bigint, cell bigint, crowd bigint"
+MEMBERS = (
+    "doc_id bigint, n_shingles bigint, prefix array<bigint>, n_shared bigint, tile bigint, cell bigint, crowd bigint"
+)
 
 
 def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -109,7 +111,8 @@ def _join_across_tiles(members: DataFrame, candidates: DataFrame, threshold: Fra
 
 def _open_visits(postings: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs ``cell, host`` that can still unite components. A shingle's largest cell and its kin stay at home."""
-    postings = _with_component(_with_component(postings, components, "cell", "component"), components, "hub.cell", "main")
+    postings = _with_component(postings, components, "cell", "component")
+    postings = _with_component(postings, components, "hub.cell", "main")
     stays = F.col("component") == F.col("main")
     hosts = postings.groupBy("shingle", F.col("tile").alias("host")).agg(
         F.bool_or(stays).alias("host_stays"),

@@ -65,7 +65,8 @@ def score_documents(
             }
         )
 
-    return Blocks.of(docs).look_up(Lookup(_report_words, _sum_counts, WORD_COUNT, np.dtype(np.int64))).map(score, SCHEMA)
+    root = Lookup(_report_words, _sum_counts, WORD_COUNT, np.dtype(np.int64))
+    return Blocks.of(docs).look_up(root).map(score, SCHEMA)
 
 
 def _learn(texts: DataFrame, depth: int, min_share: float, min_count: int) -> tuple[SuffixTree, int, int]:

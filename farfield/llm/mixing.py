@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from farfield.functions.draws import uniform
 from farfield.llm.corpus import distinct_documents, spread, whole_text
-from farfield.llm.totals import totals_before
 from farfield.llm.words import WORD_PATTERN
 from farfield.parameters import DEFAULT_SEED, check_seed
 from farfield.plans.joins import join_groups
+from farfield.plans.ordering import totals_before
 from farfield.plans.staging import broadcast_if_small, materialize
 
 LEAST_QUALITY = 1e-12

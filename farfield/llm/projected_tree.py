@@ -66,7 +66,8 @@ class Best(NamedTuple):
         ids = np.hstack([self.ids[queries], np.broadcast_to(ids, scores.shape)])
         scores = np.hstack([self.scores[queries], scores])
         order = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
-        self.ids[queries], self.scores[queries] = np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
+        self.ids[queries] = np.take_along_axis(ids, order, axis=1)
+        self.scores[queries] = np.take_along_axis(scores, order, axis=1)
 
 
 def tree_order(points: np.ndarray) -> np.ndarray:

@@ -56,7 +56,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
 
     kinds = [rule.kind for rule in GENERIC_RULES]
     return find_secrets(_documents(spark, folder)).select(
@@ -96,7 +97,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard and slot of each document, balanced by bytes. Adding a shard would move the cuts, so none is foretold."""
+    """The shard and slot of each document, balanced by bytes. One more shard would move every cut."""
     placed = assign_shards(_documents(spark, folder), SHARDS, text_crc32=F.crc32(whole_text().cast("binary")))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -75,8 +75,10 @@ class RunIndex:
         """
         after = np.searchsorted(self.symbol_keys, wanted * len(self.heads) + run)
         above, below = self.by_symbol.take(after - 1, mode="clip"), self.by_symbol.take(after, mode="clip")
-        kept_above = self._common(position, self.last_samples[above], np.where(self.heads[above] == wanted, matched, -1))
-        kept_below = self._common(position, self.first_samples[below], np.where(self.heads[below] == wanted, matched, -1))
+        kept_above, kept_below = (
+            self._common(position, samples[runs], np.where(self.heads[runs] == wanted, matched, -1))
+            for runs, samples in [(above, self.last_samples), (below, self.first_samples)]
+        )
         upwards = kept_above > kept_below
         run = np.where(upwards, above, np.where(kept_below >= 0, below, run))
         row = self.starts[run] + upwards * (self.lengths[run] - 1)
@@ -102,7 +104,8 @@ def _concatenate(strings: Strings) -> tuple[np.ndarray, np.ndarray]:
     symbols[:, :width] += strings.matrix
     closes = np.roll(opens_run(strings.collections), -1)
     symbols[np.arange(count), strings.lengths] = np.where(closes, END_OF_COLLECTION, END_OF_STRING)
-    return symbols[np.arange(width + 1) <= strings.lengths[:, None]], np.repeat(strings.collections, strings.lengths + 1)
+    in_use = np.arange(width + 1) <= strings.lengths[:, None]
+    return symbols[in_use], np.repeat(strings.collections, strings.lengths + 1)
 
 
 def _suffix_array(text: np.ndarray, owner: np.ndarray) -> np.ndarray:

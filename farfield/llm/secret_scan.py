@@ -80,7 +80,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = GENERIC_RULES + FORMAT
         for number, (name, rule) in enumerate(zip(queries, rules, strict=True))
     )
     in_order = F.sort_array(F.flatten(F.array_compact(F.array(*found))))
-    secrets = F.transform(in_order, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+    shown = ("kind", "start", "end")
+    secrets = F.transform(in_order, lambda span: F.struct(*(span[name].alias(name) for name in shown)))
     return texts.select("doc_id", secrets.alias("secrets"))
 
 
@@ -140,9 +141,9 @@ def _verify(rule: Rule, number: int) -> Column:
         )
         judged = F.regexp_extract_all("text", pattern, rule.group) if rule.group else matches
         kept = F.zip_with(spans, judged, lambda span, value: F.when(F.length(value) >= rule.min_length, span))
-        return F.array_compact(kept)
+        return F.when(F.size(matches) > 0, F.array_compact(kept))
 
-    return _once(F.regexp_extract_all("text", pattern, 0), lambda matches: F.when(F.size(matches) > 0, findings(matches)))
+    return _once(F.regexp_extract_all("text", pattern, 0), findings)
 
 
 def _running_sums(values: Column) -> Column:
@@ -152,7 +153,10 @@ def _running_sums(values: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - distance), F.lit(0)))
 
-    return _once(values, lambda array: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array)).cast("int")), array, add_earlier))
+    def scan(array: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array)).cast("int")), array, add_earlier)
+
+    return _once(values, scan)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -25,16 +25,18 @@ MAX_ITEMS_PER_SEED = 16
 PRIOR_WORDS = 100_000
 SIEVE_BITS = 26
 
-# Maps A-Z to a-z, and all ASCII but letters and digits to a blank.
-PLAIN_ASCII = bytes(byte if byte > 0x7F or chr(byte).isalnum() else SPACE for byte in range(256)).lower()
-# The same for the characters of two UTF-8 bytes, which include accented Latin, Greek and Cyrillic.
-PLAIN_PAIRS = np.array(
-    [
-        list(b"  " if not letter.isalnum() else (lower if len(lower := letter.lower().encode()) == 2 else letter.encode()))
-        for letter in map(chr, range(0x80, 0x800))
-    ],
-    np.uint8,
-)
+
+def _plain(character: str) -> bytes:
+    """A letter or digit in lower case, and anything else as blanks, in as many UTF-8 bytes as before."""
+    size, lower = len(character.encode()), character.lower().encode()
+    if not character.isalnum():
+        return b" " * size
+    return lower if len(lower) == size else character.encode()
+
+
+PLAIN_ASCII = b"".join(_plain(chr(code)) for code in range(0x80)) + bytes(range(0x80, 0x100))
+# The characters of two bytes, which include accented Latin, Greek and Cyrillic.
+PLAIN_PAIRS = np.array([list(_plain(chr(code))) for code in range(0x80, 0x800)], np.uint8)
 
 
 def plain_words(texts: ArrowColumn) -> Words:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farfield.llm.corpus import quoted, row_digest, whole_text
-from farfield.llm.totals import totals_before
 from farfield.parameters import DEFAULT_SEED, check_count, check_seed
+from farfield.plans.ordering import totals_before
 from farfield.plans.staging import materialize, with_known_size
 
 STRETCHES_PER_PASS = 16_384
@@ -146,4 +146,8 @@ def _count_up_to(ascending: list[int], value: Column) -> Column:
     """How many of the ``ascending`` numbers are at most ``value``, by binary search."""
     numbers = F.lit(np.array(ascending, np.int64))
     steps = F.lit([1 << bit for bit in range(len(ascending).bit_length(), -1, -1)])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(numbers, n + step - 1) <= value, n + step).otherwise(n))
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)

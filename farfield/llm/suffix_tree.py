@@ -91,7 +91,8 @@ def _grow_depth(seen: np.ndarray, listed: Grams, shorter: np.ndarray, cost: floa
     divergence = divergence + others * np.log(np.maximum(others, 1) / (seen * inherited_others))
     probabilities = (listed.counts + PRIOR_WEIGHT * inherited) / (seen[context] + PRIOR_WEIGHT)
     escape = (others / inherited_others + PRIOR_WEIGHT) / (seen + PRIOR_WEIGHT)
-    return Depth(divergence > cost * np.maximum(by_context(), 1), np.log10(escape), np.log10(probabilities)), probabilities
+    retained = divergence > cost * np.maximum(by_context(), 1)
+    return Depth(retained, np.log10(escape), np.log10(probabilities)), probabilities
 
 
 def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

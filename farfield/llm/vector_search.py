@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from farfield.llm.arrays import slices, unroll
 from farfield.llm.projected_tree import Best, Projection, Vectors, search, tree_order
-from farfield.llm.totals import totals_before
 from farfield.parameters import check_count
-from farfield.plans.ordering import top_rows
+from farfield.plans.ordering import fetch_in_chunks, top_rows
 from farfield.plans.staging import materialize
 
 SHARD_VALUES = 1 << 21
@@ -46,7 +45,8 @@ class VectorIndex:
                     tree = shard.take(tree_order(shard.points))
                     yield pa.record_batch({name: [values.tobytes()] for name, values in tree._asdict().items()})
 
-        return cls(materialize(_usable(vectors).mapInArrow(plant, "ids binary, matrix binary, points binary")), projection)
+        shards = _usable(vectors).mapInArrow(plant, "ids binary, matrix binary, points binary")
+        return cls(materialize(shards), projection)
 
     def nearest(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` nearest found, or all there are, without the query's own id.
@@ -54,14 +54,10 @@ class VectorIndex:
         The score is the cosine of the original vectors in double precision. Ties go to the smaller id.
         """
         check_count("k", k, minimum=1)
-        queries = materialize(_usable(queries))
-        count, width = queries.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        per_block = max(1, QUERY_BLOCK_VALUES // ((width or 0) + self.projection.dims + 2 * k))
-        blocks = [queries]
-        if count > per_block:
-            numbered = materialize(totals_before(queries, ["vec_id"], number=F.lit(1)))
-            blocks = (numbered.where(F.col("number").between(at, at + per_block - 1)) for at in range(0, count, per_block))
-        return reduce(DataFrame.union, (self._search_block(block.toArrow(), k) for block in blocks))
+        width = queries.agg(F.max(F.size("embedding"))).first()[0] or 0
+        per_block = QUERY_BLOCK_VALUES // (width + self.projection.dims + 2 * k) + 1
+        blocks = fetch_in_chunks(_usable(queries), ["vec_id"], per_block)
+        return reduce(DataFrame.union, (self._search_block(block, k) for block in blocks))
 
     def _search_block(self, queries: pa.Table, k: int) -> DataFrame:
         shipped = self.shards.sparkSession.sparkContext.broadcast(_vectors_of(queries, self.projection)._asdict())

@@ -7,7 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from farfield.llm.arrays import GOLDEN, ArrowColumn, bounds_of, eight_bytes, from_binary, row_sums, scramble, slices, unroll
+from farfield.llm.arrays import (
+    GOLDEN,
+    ArrowColumn,
+    bounds_of,
+    eight_bytes,
+    from_binary,
+    row_sums,
+    scramble,
+    slices,
+    unroll,
+)
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE = ord(" ")
