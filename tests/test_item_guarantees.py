@@ -36,7 +36,7 @@ def items_from(counts, threshold):
 def assert_uniform_sample(sample, population, size, error):
     assert len(set(sample)) == len(sample) == min(size, len(population))
     assert set(sample) <= set(population)
-    for column in (1, 2):
+    for column in (1, -1):
         drawn = Counter(row[column] for row in sample)
         for value, count in Counter(row[column] for row in population).items():
             assert abs(drawn[value] / len(sample) - count / len(population)) <= error
@@ -179,3 +179,20 @@ def test_distinct_items_are_estimated_closely(spark, dataset, arrivals):
     truth["all", None] = len(counts_of(arrivals))
     estimates = {row[:2]: row[2] for row in rows_of(frequent.approx_distinct_items(spark, dataset.folder))}
     assert estimates == pytest.approx(dict(truth), rel=0.03, abs=1)
+
+
+def test_all_views_of_bare_text_agree_with_its_numbered_elements(spark, dataset, lines):
+    elements, sections = list(enumerate((item for _, item in lines), 1)), defaultdict(list)
+    for section, *row in rows_of(streams.bare_text_stream_job(spark, dataset.folder)):
+        sections[section].append(tuple(row))
+    assert sections["element"] == [(*element, None) for element in elements]
+    assert_uniform_sample([row[:2] for row in sections["reservoir"]], elements, 1000, 0.08)
+    assert_sticky_table([(item, ordinal, freq) for ordinal, item, freq in sections["sticky"]], elements)
+
+    in_block, overall = defaultdict(list), defaultdict(list)
+    for ordinal, item in elements:
+        in_block[(ordinal - 1) // 1000, item].append(ordinal)
+        overall[item].append(ordinal)
+    needed = math.ceil(len(elements) * 0.02)
+    assert sections["block"] == [(at[0], item, len(at)) for (_, item), at in in_block.items() if len(at) >= 20]
+    assert sections["alert"] == sorted((at[needed - 1], key, None) for key, at in overall.items() if len(at) >= needed)
