@@ -11,7 +11,7 @@ bounded size. All comparisons are traversals of two signature trees, in three st
 No link between different components is missed, and the links inside one are never listed.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -37,13 +37,18 @@ MEMBERS = (
 )
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """``doc_id, n_shingles, component_id``, the lowest id that a chain of links reaches.
 
     Words are split at ASCII white space, with A-Z in lower case. A document's set holds its distinct
     runs of ``shingle_words`` words as 64-bit hashes, or all its words as one if they are fewer. Two
     documents link if intersection over union is at least ``threshold``, read as an exact decimal.
     A null, empty or blank text links with nothing. Null and repeated ids: see ``distinct_documents``.
+
+    ``count_links`` adds each document's exact ``n_links``. Unlike the components, that takes a
+    comparison for every pair of different near copies, though no pair is ever stored.
     """
     check_count("shingle_words", shingle_words, minimum=1)
     check_share("threshold", threshold)
@@ -54,7 +59,10 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
     classes = _join_across_tiles(members, candidates, ratio).select(F.col("doc_id").alias("original"), "component")
     merged = broadcast_if_small(classes.where(F.col("component") != F.col("original")))
     labelled = sets.select("doc_id", "n_shingles", "original").join(merged, "original", "left")
-    return labelled.select("doc_id", "n_shingles", F.coalesce("component", "original").alias("component_id"))
+    columns = ["doc_id", "n_shingles", F.coalesce("component", "original").alias("component_id")]
+    if count_links:
+        return labelled.join(_link_counts(sets, members, ratio), "original").select(*columns, "n_links")
+    return labelled.select(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -145,8 +153,33 @@ def _visit(visits: DataFrame, border: DataFrame, threshold: Fraction) -> DataFra
         return pa.table({"a": cells, "b": roots}).filter(cells != roots)
 
     guests = border.drop("tile").join(visits.select("cell", F.col("host").alias("tile")).distinct(), "cell")
+    return _visit_tiles(guests, border, link, "a bigint, b bigint")
+
+
+def _link_counts(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """``original, n_links``. A set visits every tile that holds a shingle of its prefix."""
+
+    def count(guests: pa.Table, hosts: pa.Table) -> pa.Table:
+        ours, theirs = guests["original"].to_numpy(), hosts["original"].to_numpy()
+        found, copies = np.zeros_like(ours), hosts["copies"].to_numpy()
+        for guest, host in (pairs.T for pairs in similar_between(_sets_of(guests), _sets_of(hosts), threshold)):
+            np.add.at(found, guest, copies[host] * (ours[guest] != theirs[host]))
+        return pa.table({"original": ours, "n_links": found})
+
+    groups = materialize(sets.groupBy("original").agg(F.count("*").alias("copies")))
+    hosts = sets.join(members.select("doc_id", "tile"), "doc_id").join(groups, "original")
+    hosts = materialize(hosts.select("tile", "original", "copies", "n_shingles", "shared"))
+    postings = members.select(F.col("doc_id").alias("original"), "tile", F.explode("prefix").alias("shingle"))
+    visits = postings.drop("tile").join(materialize(postings.drop("original").distinct()), "shingle")
+    guests = hosts.drop("tile").join(visits.select("original", "tile").distinct(), "original")
+    links = _visit_tiles(guests, hosts, count, "original bigint, n_links bigint")
+    links = links.union(groups.select("original", F.col("copies") - 1))
+    return broadcast_if_small(links.groupBy("original").agg(F.sum("n_links").alias("n_links")))
+
+
+def _visit_tiles(guests: DataFrame, hosts: DataFrame, visit: Callable[..., pa.Table], schema: str) -> DataFrame:
     load = (F.octet_length("shared") / 8 + SET_WEIGHT) / TILE_SHINGLES
-    return materialize(visit_groups(guests, border, ["tile"], link, "a bigint, b bigint", load))
+    return materialize(visit_groups(guests, hosts, ["tile"], visit, schema, load))
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -20,13 +20,14 @@ def links(sets, threshold):
 
 
 def brute_force(texts, size, threshold):
-    """``doc_id, n_shingles, component_id`` for texts numbered from 0."""
+    """``doc_id, n_shingles, component_id, n_links`` for texts numbered from 0."""
     sets = [
         {hash(tuple(words[at : at + size])) for at in range(max(len(words) - size + 1, bool(words)))}
         for words in map(words_of, texts)
     ]
-    components = lowest_reachable(links(sets, threshold) | np.eye(len(sets), dtype=bool))
-    return [(key, len(shingles), components[key]) for key, shingles in enumerate(sets)]
+    linked = links(sets, threshold) | np.eye(len(sets), dtype=bool)
+    components = lowest_reachable(linked)
+    return [(key, len(shingles), components[key], linked[key].sum() - 1) for key, shingles in enumerate(sets)]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
@@ -66,7 +67,7 @@ def test_components_equal_brute_force(spark, monkeypatch, size, threshold, tile,
     for base in (prose(chance, chance.randint(60, 200)) for _ in range(12)):
         texts += [edited(chance, base, chance.randrange(5)) for _ in range(chance.randint(2, 25))]
     chance.shuffle(texts)
-    found = jaccard_components(with_clashing_columns(documents(spark, texts)), size, float(threshold))
+    found = jaccard_components(with_clashing_columns(documents(spark, texts)), size, float(threshold), count_links=True)
     assert rows_of(found) == brute_force(texts, size, Fraction(threshold))
 
 

@@ -83,7 +83,8 @@ def test_token_counts(spark, folder, texts):
 
 
 def test_near_duplicate_classes(spark, folder, texts):
-    assert rows_of(queries.near_duplicate_classes(spark, folder)) == test_jaccard.brute_force(texts, 4, 0.85)
+    expected = [row[:3] for row in test_jaccard.brute_force(texts, 4, 0.85)]
+    assert rows_of(queries.near_duplicate_classes(spark, folder)) == expected
 
 
 def test_language_model_scores(spark, folder, texts):
