@@ -1,5 +1,7 @@
 """The corpus tables of a data folder, and the rows that count as documents."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(docs: DataFrame) -> DataFrame:
     """Deal the rows of a single small file to all cores. Parquet would give them to one task."""
     spark, files = docs.sparkSession, docs.inputFiles()
-    if len(files) == 1 and Storage(spark, files[0]).size(files[0]) <= ROW_GROUP_BYTES:
+    if len(files) == 1 and Storage(spark, path := unquote(files[0])).size(path) <= ROW_GROUP_BYTES:
         return docs.repartition(spark.sparkContext.defaultParallelism)
     return docs
 

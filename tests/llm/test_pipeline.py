@@ -18,7 +18,7 @@ CLEAN = 120
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     """Clean documents, then made-up junk, copies, near copies and leaks. Source "a" weighs three times "b"."""
-    chance, folder = random.Random(18), tmp_path_factory.mktemp("corpus")
+    chance, folder = random.Random(18), tmp_path_factory.mktemp("raw corpus")
     clean, items = [prose(chance, 150) for _ in range(CLEAN)], [prose(chance, 30) for _ in range(10)]
     junk = [prose(chance, 100).upper().replace(" ", "!! ") for _ in range(40)]
     texts = clean + junk + clean[:9] + [edited(chance, text, 1) for text in clean[5:25]]
