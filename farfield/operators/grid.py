@@ -22,6 +22,8 @@ from farfield.plans.staging import shuffle_partitions
 OUTLIER, UNCERTAIN, INLIER = "outlier", "uncertain", "inlier"
 BLOCK_REACH = 3
 TILE_REACHES = 16
+# The 3x3 and 7x7 blocks as shapes for :func:`sum_around`.
+SMALL_BLOCK, LARGE_BLOCK = [1, 1], [BLOCK_REACH] * (BLOCK_REACH + 1)
 
 
 def on_grid(points: DataFrame, side: float | Column) -> DataFrame:
@@ -56,7 +58,7 @@ def tiles_near(axis: str, reach: int, bits: int) -> Column:
     return F.explode(F.sequence(F.shiftright(F.col(axis) - reach, bits), F.shiftright(F.col(axis) + reach, bits)))
 
 
-def _sum_around(cells: DataFrame, shapes: Mapping[str, Sequence[int]], by: Sequence[str] = ()) -> DataFrame:
+def sum_around(cells: DataFrame, shapes: Mapping[str, Sequence[int]], by: Sequence[str] = ()) -> DataFrame:
     """Add to every cell the total ``size`` within each shape around it. Other columns must be counts.
 
     A shape lists how far it reaches along j at the offsets 0, 1, ... along i. Cells are shuffled
@@ -92,7 +94,7 @@ def _sum_around(cells: DataFrame, shapes: Mapping[str, Sequence[int]], by: Seque
 
 def cell_neighborhoods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to every ``i, j, size`` the number of points in its 3x3 and 7x7 blocks, ``n3`` and ``n7``."""
-    return _sum_around(cells, {"n3": [1, 1], "n7": [BLOCK_REACH] * (BLOCK_REACH + 1)}, by)
+    return sum_around(cells, {"n3": SMALL_BLOCK, "n7": LARGE_BLOCK}, by)
 
 
 def grid_label(max_neighbors: int | Column) -> Column:
@@ -169,5 +171,5 @@ def approx_neighbor_counts(points: DataFrame, distance: float, tolerance: float
     placed = on_grid(points, distance / radius)
     cells = count_cells(placed)
     disc = [math.floor(math.sqrt(radius**2 - offset**2)) for offset in range(math.floor(radius) + 1)]
-    estimates = _sum_around(cells, {"est_neighbors": disc})
+    estimates = sum_around(cells, {"est_neighbors": disc})
     return join_back(placed, estimates, ["i", "j"], cells, "size").select("id", "est_neighbors")

@@ -5,7 +5,7 @@ The ball is closed and counts the point itself and every coincident point.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farfield.functions.geometry import is_planar
@@ -31,9 +31,9 @@ def in_close_cells(points: DataFrame, distance: float | Column) -> DataFrame:
 def exact_outliers(points: DataFrame, distance: float, max_neighbors: int, by: Sequence[str] = ()) -> DataFrame:
     """The outliers among points or vectors, with their ``neighbors``.
 
-    In the plane, a cell of mutual neighbours with more than ``max_neighbors`` points holds no
-    outlier. Only the other cells are measured, which bounds the pairs per position and keeps the
-    join linear in the most crowded data. A limit too high to bound anything takes the join for crowds.
+    In the plane, a cell whose 3x3 block holds more than ``max_neighbors`` points holds no outlier.
+    Only the other cells are measured, which bounds the pairs per position and keeps the join linear
+    in the most crowded data. A limit too high to bound anything takes the join for crowds.
     """
     check_count("max_neighbors", max_neighbors)
     check_distance(distance)
@@ -42,20 +42,20 @@ def exact_outliers(points: DataFrame, distance: float, max_neighbors: int, by: S
             raise ValueError("groups are supported for planar points only")
         return vector_neighbor_counts(points, distance, max_neighbors)
     if by or max_neighbors <= MOST_PRUNED:
-        return outliers_of_sparse_cells(points, distance, F.lit(max_neighbors), max_neighbors, by)
+        return outliers_of_sparse_cells(points, distance, max_neighbors, by)
     spots = materialize(positions(points))
     few = weight_within(spots, spots, distance).where(F.col("neighbors") <= max_neighbors).drop("id")
     return join_back(points, few, ["x", "y"], spots, "weight").select("id", "x", "y", "neighbors")
 
 
 def outliers_of_sparse_cells(
-    points: DataFrame, distance: float | Column, limit: Column, highest_limit: int, by: Sequence[str]
+    points: DataFrame, distance: float | Column, limit: int | Column, by: Sequence[str]
 ) -> DataFrame:
     """The planar outliers where ``distance`` and the neighbour ``limit`` may each be one of the ``by`` columns."""
-    columns, cell = [*by, "id", "x", "y"], ["i", "j", *by]
-    leading = top_rows(in_close_cells(points.select(*columns), distance), ["id"], highest_limit + 1, cell)
-    sized = leading.withColumn("size", F.count("*").over(Window.partitionBy(*cell)))
-    suspects = sized.where(F.col("size") <= limit).select(*columns)
+    columns = [*by, "id", "x", "y"]
+    placed = in_close_cells(points.select(*columns), distance / 2)
+    sparse = grid.sum_around(grid.count_cells(placed, by), {"n3": grid.SMALL_BLOCK}, by).where(F.col("n3") <= limit)
+    suspects = placed.join(sparse, ["i", "j", *by], "left_semi").select(*columns)
     pairs = tile_join(suspects, positions(points, by).drop("id"), distance, by)
     counted = pairs.groupBy(*columns).agg(F.sum("near_weight").alias("neighbors"))
     return counted.where(F.col("neighbors") <= limit)

@@ -30,8 +30,7 @@ def run_trials(copies: DataFrame, settings: DataFrame, by: Sequence[str] = ()) -
     """
     keys, is_pruned = [*by, "d"], F.col("m") <= MOST_PRUNED
     cells = grid.cell_neighborhoods(grid.cell_counts(copies, F.col("d"), keys), keys)
-    pruned = outliers_of_sparse_cells(copies.where(is_pruned), F.col("d"), F.col("m"), MOST_PRUNED, [*keys, "m"])
-    outliers = pruned.drop("m")
+    outliers = outliers_of_sparse_cells(copies.where(is_pruned), F.col("d"), F.col("m"), [*keys, "m"]).drop("m")
     for trial in settings.where(~is_pruned).toLocalIterator():
         own = copies.where(reduce(and_, (F.col(key) == trial[key] for key in keys)))
         found = exact_outliers(own.select("id", "x", "y"), trial.d, trial.m)

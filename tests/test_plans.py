@@ -9,12 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farfield.operators.density import density_clusters
 from farfield.operators.outliers import exact_outliers
 from farfield.plans import components, joins, ordering, staging
 from farfield.queries import frequent, grid, outliers
+from farfield.streaming.points import OutlierAlerts
 from tests.datasets import write_awkward_tables
 from tests.support import executed_plan, lowest_reachable, rows_of
 
+SPLIT_TILE_JOIN = "SortMergeJoin(skew=true) [tile#"
+
 
 @pytest.fixture
 def skewed(spark):
@@ -79,17 +83,38 @@ def test_join_back_spreads_a_hot_key_and_keeps_every_row(spark, skewed, monkeypa
     assert re.search(r"hashpartitioning\(key#\d+L, _lane#", executed_plan(joined))
 
 
-def test_a_tile_with_most_of_the_positions_is_split_in_the_outlier_join(spark):
+def one_full_tile(spark, size):
+    """500 points in a row, and all others crowded around the first, in a session that splits small joins."""
     session = spark.newSession()
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         session.conf.set(f"spark.sql.adaptive.{setting}", "20k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    x = F.when(F.col("id") < 500, F.col("id") * 7.0).otherwise(F.col("id") / 60_000)
-    found = exact_outliers(session.range(60_000).withColumns({"x": x, "y": F.lit(1.0)}), 5.0, 3)
-    assert "skew=true" in executed_plan(found)
+    x = F.when(F.col("id") < 500, F.col("id") * 7.0).otherwise(F.col("id") / size)
+    return session.range(size).withColumns({"x": x, "y": F.lit(1.0)})
+
+
+def test_a_tile_with_most_of_the_positions_is_split_in_the_outlier_join(spark):
+    found = exact_outliers(one_full_tile(spark, 60_000), 5.0, 3)
+    assert SPLIT_TILE_JOIN in executed_plan(found)
     assert found.count() == 499
 
 
+def test_such_a_tile_is_split_for_cluster_borders_and_stream_alerts_too(spark, tmp_path, monkeypatch):
+    points, plans = one_full_tile(spark, 6_000), {}
+    # At this distance the second point of the row just touches the crowd, and is its border.
+    assert SPLIT_TILE_JOIN in executed_plan(density_clusters(points, 6.0002, 3))
+    job = OutlierAlerts(points.sparkSession, str(tmp_path), 5.0, 3)
+    add = job.state.add
+
+    def explaining(name, rows):
+        plans[name] = executed_plan(rows)
+        add(name, rows)
+
+    monkeypatch.setattr(job.state, "add", explaining)
+    job.apply(points, 0)
+    assert plans["alerts"].count(SPLIT_TILE_JOIN) == 2
+
+
 def test_components_across_many_chunks(spark, monkeypatch):
     """A long path in random order, a hub and scattered links, with no useful locality."""
     monkeypatch.setattr(components, "CHUNK_EDGES", 150)
