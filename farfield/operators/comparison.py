@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from farfield.functions.draws import uniform
 from farfield.operators.frequency import Tally, item_counts, label_estimates
 from farfield.operators.reservoir import WIDENING, ample, reservoir_sample
-from farfield.operators.sticky import sticky_counts
+from farfield.operators.sticky import count_since, sticky_counts
 from farfield.parameters import DEFAULT_SEED, Support, check_count, check_share, reservoir_size
 from farfield.plans.aggregates import aggregate_to_rows
-from farfield.plans.ordering import number_within, top_rows
+from farfield.plans.ordering import top_rows
 from farfield.plans.staging import broadcast_if_small, materialize
 
 EXACT, RESERVOIR, STICKY = "exact", "reservoir", "sticky"
@@ -127,10 +127,11 @@ def _reservoir_trials(counted: Tally, size: int, trials: int, seed: int) -> Data
 
 
 def _sticky_trials(counted: Tally, common: DataFrame, support: Support, trials: int, seed: int) -> DataFrame:
-    """The draws that come early enough for their item to reach the reporting threshold."""
-    needed = max(1, math.ceil(support.reported_from(counted.n)))
-    reachable = broadcast_if_small(common.where(F.col("freq") >= needed).select("item"))
-    occurrences = counted.rows.select("seq", "item").join(reachable, "item").distinct()
-    from_last = number_within(occurrences, [F.desc("seq")], ["item"])
-    early = from_last.where(F.col("ordinal") >= needed)
-    return _successes(early, support.sticky_rate(counted.n), trials, seed, "sticky trials")
+    """The admissions that come early enough for their item to reach the reporting threshold."""
+    occurrences = counted.rows.select("seq", "item").join(broadcast_if_small(common.select("item")), "item")
+    successes = _successes(occurrences, support.sticky_rate(counted.n), trials, seed, "sticky trials")
+    admitted = materialize(successes.groupBy("trial", "item").agg(F.min("seq").alias("admitted_seq")))
+    # Only what precedes an item's latest admission can be missed in any trial.
+    latest = broadcast_if_small(admitted.groupBy("item").agg(F.max("admitted_seq").alias("latest")))
+    early = counted._replace(rows=counted.rows.join(latest, "item").where(F.col("seq") < F.col("latest")))
+    return count_since(admitted, early).where(F.col("est_freq") >= support.reported_from(counted.n))

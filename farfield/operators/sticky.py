@@ -26,7 +26,7 @@ def _admissions(rows: DataFrame, rate: float | Column, seed: int, by: Sequence[s
     return rows.where(sticky_draw(seed) < rate).groupBy(*by, "item").agg(F.min("seq").alias("admitted_seq"))
 
 
-def _count_since(admitted: DataFrame, counted: Tally) -> DataFrame:
+def count_since(admitted: DataFrame, counted: Tally) -> DataFrame:
     """Add ``est_freq`` and ``true_freq``.
 
     The estimate is the true count less the occurrences before admission. Those are few even for a
@@ -44,7 +44,7 @@ def _count_since(admitted: DataFrame, counted: Tally) -> DataFrame:
 def sticky_counts(counted: Tally, rate: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """The sticky table ``item, admitted_seq, est_freq``, with each item's ``true_freq`` beside it."""
     check_share("rate", rate)
-    return _count_since(_admissions(counted.rows, rate, seed), counted)
+    return count_since(_admissions(counted.rows, rate, seed), counted)
 
 
 def sticky_frequent_items(counted: Tally, support: Support, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -82,7 +82,7 @@ def sticky_epsilon_sweep(
     expected = aggregate_to_rows(counted.counts, (expectation(*setting) for setting in settings))
     drawn = counted.rows.where(sticky_draw(seed) < max(rates.values()))
     drawn = drawn.select("seq", "item", F.inline(F.array(*(F.struct(*setting) for setting in settings))))
-    tables = _count_since(_admissions(drawn, F.col("rate"), seed, ["epsilon"]), counted)
+    tables = count_since(_admissions(drawn, F.col("rate"), seed, ["epsilon"]), counted)
     is_reported = F.col("est_freq") >= (phi - F.col("epsilon")) * n
     outcomes = tables.groupBy("epsilon").agg(
         F.count("*").alias("table_size"),
