@@ -11,11 +11,12 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farfield.functions.draws import lane
@@ -24,6 +25,7 @@ from farfield.llm.words import ROW_BYTES
 
 BLOCK_BYTES = 4 << 20
 GROUPS_PER_TASK = 4
+LEFT_OUT, PACKED_ID = -1, np.dtype(">i8")
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,9 @@ class Blocks:
 
     rows: DataFrame
     count: int
-    replies: tuple[tuple[DataFrame, np.dtype], ...] = ()
+    # Rows ``block, bucket, records, lookup`` on their way to the blocks, and the type of each lookup's replies.
+    mail: tuple[DataFrame, ...] = ()
+    replies: tuple[np.dtype, ...] = ()
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Blocks":
@@ -56,31 +60,36 @@ class Blocks:
         count = max(math.ceil(size / BLOCK_BYTES), cores * GROUPS_PER_TASK)
         return cls(docs.withColumn("block", lane(count, "doc_id")), count)
 
-    def grouped(self, frame: DataFrame, key: str) -> GroupedData:
-        """Group by block or bucket. Every pass over the texts reuses one shuffle of them."""
-        return frame.repartition(math.ceil(self.count / GROUPS_PER_TASK), key).groupBy(key)
+    def without(self, ids: DataFrame) -> "Blocks":
+        """Leave out the documents with a ``doc_id`` in ``ids``. A join would shuffle all texts a second time."""
+        packed = F.unhex(F.lpad(F.hex("doc_id"), 2 * PACKED_ID.itemsize, "0")).alias("records")
+        notes = ids.select(lane(self.count, "doc_id").alias("block"), F.expr("0L AS bucket"), packed)
+        return self._with_mail(notes, LEFT_OUT)
 
     def map(self, function: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Call ``function(block, *replies)`` on each block, whose rows are in the order of ``doc_id``."""
-        blocks = self.grouped(self.rows, "block")
-        if not self.replies:
+        blocks, dtypes = self._dealt(self.rows, "block").groupBy("block"), self.replies
+        if not self.mail:
             return blocks.applyInArrow(lambda block: function(block.sort_by("doc_id")), schema)
-        frames, dtypes = zip(*self.replies, strict=True)
 
         def with_replies(block: pa.Table, parcels: pa.Table) -> pa.Table:
-            parcels = parcels.sort_by("bucket")
-            by_lookup = (parcels.filter(pc.field("lookup") == number)["records"] for number in range(len(dtypes)))
-            replies = (from_binary(records, dtype)[0] for records, dtype in zip(by_lookup, dtypes, strict=True))
-            return function(block.sort_by("doc_id"), *replies)
+            def received(lookup: int, dtype: np.dtype) -> np.ndarray:
+                own = parcels.filter(pc.equal(parcels["lookup"], lookup))
+                return from_binary(own.sort_by("bucket")["records"], dtype)[0]
 
-        return blocks.cogroup(self.grouped(reduce(DataFrame.union, frames), "block")).applyInArrow(with_replies, schema)
+            ids = block["doc_id"].to_numpy()
+            order = np.argsort(ids)
+            order = order[~np.isin(ids[order], received(LEFT_OUT, PACKED_ID))]
+            return function(block.take(order), *starmap(received, enumerate(dtypes))) if len(order) else pa.table({})
+
+        return blocks.cogroup(reduce(DataFrame.union, self.mail).groupBy("block")).applyInArrow(with_replies, schema)
 
     def look_up(self, lookup: Lookup) -> "Blocks":
         """The same blocks, each with one more array of replies."""
         buckets, schema = self.count, "block bigint, bucket bigint, records binary"
 
         def ask(block: pa.Table, *replies: np.ndarray) -> pa.Table:
-            parcels = parcel_out(*lookup.ask(block, *replies), buckets)
+            parcels = _parcel_out(*lookup.ask(block, *replies), buckets)
             return parcels.add_column(0, "block", pa.repeat(block["block"][0], parcels.num_rows))
 
         def answer(parcels: pa.Table) -> pa.Table:
@@ -88,12 +97,18 @@ class Blocks:
             replies = lookup.answer(requests).astype(lookup.reply, copy=False)
             return parcels.select(["block", "bucket"]).append_column("records", to_binary(replies, bounds))
 
-        answered = self.grouped(self.map(ask, schema), "bucket").applyInArrow(answer, schema)
-        numbered = answered.withColumn("lookup", F.lit(len(self.replies)))
-        return replace(self, replies=(*self.replies, (numbered, lookup.reply)))
+        answered = self._dealt(self.map(ask, schema), "bucket").groupBy("bucket").applyInArrow(answer, schema)
+        return replace(self._with_mail(answered, len(self.replies)), replies=(*self.replies, lookup.reply))
+
+    def _with_mail(self, parcels: DataFrame, lookup: int) -> "Blocks":
+        return replace(self, mail=(*self.mail, self._dealt(parcels.withColumn("lookup", F.lit(lookup)), "block")))
+
+    def _dealt(self, frame: DataFrame, key: str) -> DataFrame:
+        """Shuffle by block or bucket. Later passes reuse the shuffles of the texts and of earlier replies."""
+        return frame.repartition(math.ceil(self.count / GROUPS_PER_TASK), key)
 
 
-def parcel_out(keys: np.ndarray, records: np.ndarray, buckets: int) -> pa.Table:
+def _parcel_out(keys: np.ndarray, records: np.ndarray, buckets: int) -> pa.Table:
     """One row ``bucket, records`` per bucket that the upper halves of the ascending ``keys`` select."""
     bucket = ((keys >> 32) * np.uint64(buckets) >> 32).view(np.int64)
     firsts = np.flatnonzero(opens_run(bucket))

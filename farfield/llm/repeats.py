@@ -10,7 +10,8 @@ length. Consecutive windows with one anchor form a *fragment*. Equal windows hav
 3. The marks return to the blocks, which cut the texts.
 
 An anchor with very many different fragments, such as the end of a common line, is not sent to one
-place: each of its windows travels alone under its own hash. Hashes only route; bytes decide.
+place: each of its windows travels alone under its own hash. These hashes only route; bytes decide.
+Of a group of identical documents only the first is indexed, since the others add no string.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farfield.llm.arrays import (
     GOLDEN,
@@ -39,6 +41,7 @@ from farfield.llm.blocks import Blocks, Lookup, records_of
 from farfield.llm.corpus import distinct_documents, id_and_text
 from farfield.llm.run_index import RunIndex, Strings
 from farfield.parameters import check_count
+from farfield.plans.staging import materialize
 
 SCHEMA = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 HASHED_AT_ONCE = 1 << 15
@@ -61,10 +64,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     check_count("min_bytes", min_bytes, minimum=8)
     finder = _RepeatFinder(min_bytes)
-    blocks = Blocks.of(distinct_documents(id_and_text(docs)))
+    docs = distinct_documents(id_and_text(docs))
+    copies = _later_copies(docs).where(F.col("n_bytes") >= min_bytes)
+    blocks = Blocks.of(docs).without(copies)
     blocks = blocks.look_up(Lookup(finder.report_anchors, _classify_anchors, SIGHTING, np.dtype(np.uint8)))
     blocks = blocks.look_up(Lookup(finder.send_fragments, finder.match_fragments, finder.request, finder.marks))
-    return blocks.map(finder.cut_texts, SCHEMA)
+    wholly_cut = copies.selectExpr("doc_id", "n_bytes", "array(struct(0L AS start, n_bytes AS end))", "X''")
+    return blocks.map(finder.cut_texts, SCHEMA).union(wholly_cut)
+
+
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_bytes`` of the documents whose whole text a document with a smaller id has too."""
+    size, digest = F.octet_length("text").cast("bigint"), F.unhex(F.sha2("text", 256))
+    digests = materialize(docs.select("doc_id", size.alias("n_bytes"), digest.alias("digest")))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    return materialize(digests.drop("digest").join(firsts, "doc_id", "left_anti"))
 
 
 class _Fragments(NamedTuple):
@@ -106,7 +120,8 @@ class _RepeatFinder:
 
     @property
     def fragment(self) -> np.dtype:
-        return np.dtype([("key", "<u4"), ("windows", np.min_scalar_type(self.max_windows)), ("text", "u1", (self.width,))])
+        windows = np.min_scalar_type(self.max_windows)
+        return np.dtype([("key", "<u4"), ("windows", windows), ("text", "u1", (self.width,))])
 
     @property
     def request(self) -> np.dtype:
@@ -230,7 +245,9 @@ class _RepeatFinder:
         sender_of, senders = _number_equal(2 * codes + (fragments.rows > fragments.rows[firsts][codes]))
         return fragments, contents, senders, sender_of
 
-    def _match_ranges(self, distinct: np.ndarray, asked: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    def _match_ranges(
+        self, distinct: np.ndarray, asked: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
         """Per query, which windows of ``distinct[asked]`` occur in ``distinct[start:stop]``."""
         texts, lengths = distinct["text"], distinct["windows"].astype(np.int64) + self.length - 1
         queries, nodes, node_stops, node_sizes = _fenwick_nodes(starts, stops)
@@ -240,8 +257,8 @@ class _RepeatFinder:
             members = node_stops[piece][collections] - 1 - back
             index = RunIndex(Strings(texts[members], lengths[members], collections))
             visits = slice(*np.searchsorted(nodes, [piece.start, piece.stop]))
-            patterns = asked[queries[visits]]
-            matched = index.matching_statistics(Strings(texts[patterns], lengths[patterns], nodes[visits] - piece.start))
+            patterns, visited = asked[queries[visits]], nodes[visits] - piece.start
+            matched = index.matching_statistics(Strings(texts[patterns], lengths[patterns], visited))
             visit, window = np.nonzero(matched[:, : self.max_windows] >= self.length)
             found[queries[visits][visit], window] = True
         return found
