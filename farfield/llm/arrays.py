@@ -101,6 +101,14 @@ def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
+    """Fixed-width records. Of a value too wide for its field, the lower bits stay."""
+    records = np.empty(len(next(iter(fields.values()))), dtype)
+    for name, values in fields.items():
+        records[name] = values
+    return records
+
+
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A ragged array as a binary column, which Spark moves without looking at the values."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]

@@ -1,10 +1,8 @@
 """Corpus-wide lookups for operators that have a key for every word or every few bytes.
 
 Exploding texts into a row per key, aggregating and joining back would shuffle many times the
-corpus. Here documents are grouped into blocks of a few megabytes. A block sends each of its distinct
-keys once, packed with the others for the same hash bucket. Each bucket answers its keys together,
-and the answers return to the block in the order of asking, so they need no keys. A key that is in a
-third of all documents costs its bucket one record per block.
+corpus. Here documents are grouped into blocks of a few megabytes, by one shuffle that every pass
+reuses. A block asks about each of its distinct keys once, and gets an array of replies in return.
 """
 
 import math
@@ -20,35 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farfield.functions.draws import lane
-from farfield.llm.arrays import from_binary, opens_run, to_binary
+from farfield.llm.lookups import REQUESTS, Lookup, Network, replies_in
 from farfield.llm.words import ROW_BYTES
+from farfield.plans.staging import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
-GROUPS_PER_TASK = 4
+BLOCKS_PER_TASK = 4
 LEFT_OUT, PACKED_ID = -1, np.dtype(">i8")
 
 
-@dataclass(frozen=True)
-class Lookup:
-    """One exchange between blocks and buckets.
-
-    ``ask(block, *earlier_replies)`` gives ascending, evenly spread 64-bit keys and a ``request``
-    record for each. ``answer(requests)`` gets all records of one bucket and gives a ``reply`` for each.
-    """
-
-    ask: Callable[..., tuple[np.ndarray, np.ndarray]]
-    answer: Callable[[np.ndarray], np.ndarray]
-    request: np.dtype
-    reply: np.dtype
-
-
 @dataclass(frozen=True)
 class Blocks:
     """Documents in ``count`` blocks. Ids alone decide a block's rows and their order, so a retry repeats it."""
 
     rows: DataFrame
     count: int
-    # Rows ``block, bucket, records, lookup`` on their way to the blocks, and the type of each lookup's replies.
+    network: Network
+    # Parcels on their way to the blocks, each with the number of its ``lookup``, and the types of the replies.
     mail: tuple[DataFrame, ...] = ()
     replies: tuple[np.dtype, ...] = ()
 
@@ -57,67 +43,43 @@ class Blocks:
         """``docs`` needs a unique ``doc_id`` and a ``text`` that is not null."""
         size = docs.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        count = max(math.ceil(size / BLOCK_BYTES), cores * GROUPS_PER_TASK)
-        return cls(docs.withColumn("block", lane(count, "doc_id")), count)
+        count = max(math.ceil(size / BLOCK_BYTES), cores * BLOCKS_PER_TASK)
+        tasks = max(cores, min(count // BLOCKS_PER_TASK, shuffle_partitions(docs.sparkSession)))
+        return cls(docs.withColumn("block", lane(count, "doc_id")), count, Network.between(count, tasks))
 
     def without(self, ids: DataFrame) -> "Blocks":
         """Leave out the documents with a ``doc_id`` in ``ids``. A join would shuffle all texts a second time."""
         packed = F.unhex(F.lpad(F.hex("doc_id"), 2 * PACKED_ID.itemsize, "0")).alias("records")
-        notes = ids.select(lane(self.count, "doc_id").alias("block"), F.expr("0L AS bucket"), packed)
+        notes = ids.select(lane(self.count, "doc_id").alias("sender"), F.expr("0L AS receiver"), packed)
         return self._with_mail(notes, LEFT_OUT)
 
+    def look_up(self, lookup: Lookup) -> "Blocks":
+        """The same blocks, each with one more array of replies."""
+        network = self.network
+
+        def ask(block: pa.Table, *replies: np.ndarray) -> pa.Table:
+            return network.parcels(block["block"][0].as_py(), *lookup.ask(block, *replies))
+
+        answered = network.answered(self.map(ask, REQUESTS), lookup)
+        return replace(self._with_mail(answered, len(self.replies)), replies=(*self.replies, lookup.reply))
+
     def map(self, function: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Call ``function(block, *replies)`` on each block, whose rows are in the order of ``doc_id``."""
-        blocks, dtypes = self._dealt(self.rows, "block").groupBy("block"), self.replies
+        blocks, dtypes = self.network.dealt(self.rows, "block").groupBy("block"), self.replies
         if not self.mail:
             return blocks.applyInArrow(lambda block: function(block.sort_by("doc_id")), schema)
 
         def with_replies(block: pa.Table, parcels: pa.Table) -> pa.Table:
             def received(lookup: int, dtype: np.dtype) -> np.ndarray:
-                own = parcels.filter(pc.equal(parcels["lookup"], lookup))
-                return from_binary(own.sort_by("bucket")["records"], dtype)[0]
+                return replies_in(parcels.filter(pc.equal(parcels["lookup"], lookup)), dtype)
 
             ids = block["doc_id"].to_numpy()
             order = np.argsort(ids)
             order = order[~np.isin(ids[order], received(LEFT_OUT, PACKED_ID))]
             return function(block.take(order), *starmap(received, enumerate(dtypes))) if len(order) else pa.table({})
 
-        return blocks.cogroup(reduce(DataFrame.union, self.mail).groupBy("block")).applyInArrow(with_replies, schema)
-
-    def look_up(self, lookup: Lookup) -> "Blocks":
-        """The same blocks, each with one more array of replies."""
-        buckets, schema = self.count, "block bigint, bucket bigint, records binary"
-
-        def ask(block: pa.Table, *replies: np.ndarray) -> pa.Table:
-            parcels = _parcel_out(*lookup.ask(block, *replies), buckets)
-            return parcels.add_column(0, "block", pa.repeat(block["block"][0], parcels.num_rows))
-
-        def answer(parcels: pa.Table) -> pa.Table:
-            requests, bounds = from_binary(parcels["records"], lookup.request)
-            replies = lookup.answer(requests).astype(lookup.reply, copy=False)
-            return parcels.select(["block", "bucket"]).append_column("records", to_binary(replies, bounds))
-
-        answered = self._dealt(self.map(ask, schema), "bucket").groupBy("bucket").applyInArrow(answer, schema)
-        return replace(self._with_mail(answered, len(self.replies)), replies=(*self.replies, lookup.reply))
+        return blocks.cogroup(reduce(DataFrame.union, self.mail).groupBy("sender")).applyInArrow(with_replies, schema)
 
     def _with_mail(self, parcels: DataFrame, lookup: int) -> "Blocks":
-        return replace(self, mail=(*self.mail, self._dealt(parcels.withColumn("lookup", F.lit(lookup)), "block")))
-
-    def _dealt(self, frame: DataFrame, key: str) -> DataFrame:
-        """Shuffle by block or bucket. Later passes reuse the shuffles of the texts and of earlier replies."""
-        return frame.repartition(math.ceil(self.count / GROUPS_PER_TASK), key)
-
-
-def _parcel_out(keys: np.ndarray, records: np.ndarray, buckets: int) -> pa.Table:
-    """One row ``bucket, records`` per bucket that the upper halves of the ascending ``keys`` select."""
-    bucket = ((keys >> 32) * np.uint64(buckets) >> 32).view(np.int64)
-    firsts = np.flatnonzero(opens_run(bucket))
-    return pa.table({"bucket": bucket[firsts], "records": to_binary(records, np.append(firsts, len(keys)))})
-
-
-def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
-    """Fixed-width records. A 64-bit key in a 32-bit field keeps the half that its bucket does not tell."""
-    records = np.empty(len(next(iter(fields.values()))), dtype)
-    for name, values in fields.items():
-        records[name] = values
-    return records
+        numbered = parcels.withColumn("lookup", F.lit(lookup))
+        return replace(self, mail=(*self.mail, self.network.dealt(numbered, "sender")))

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farfield.llm.alignment import MATCH, align
-from farfield.llm.arrays import bounds_of, from_binary, to_binary, unroll
-from farfield.llm.blocks import records_of
+from farfield.llm.arrays import bounds_of, from_binary, records_of, to_binary, unroll
 from farfield.llm.corpus import distinct_documents, id_and_text, spread, without_documents
 from farfield.llm.seeds import benchmark_items, plain_words, rare_seeds, seed_hits
 from farfield.llm.words import small_batches

@@ -7,15 +7,17 @@ No more than one over that share can be frequent at each length, so these nodes
 
 import math
 from collections.abc import Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farfield.llm.arrays import factorize, row_sums
-from farfield.llm.blocks import Blocks, Lookup, records_of
+from farfield.llm.arrays import factorize, records_of, row_sums
+from farfield.llm.blocks import Blocks
 from farfield.llm.corpus import distinct_documents, id_and_text, spread
+from farfield.llm.lookups import Lookup
 from farfield.llm.suffix_tree import Grams, SuffixTree, candidate_keys, tokens_of
 from farfield.llm.words import small_batches, text_slices
 from farfield.parameters import check_count, check_share
@@ -24,7 +26,7 @@ SCHEMA = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
 )
-WORD_COUNT = np.dtype([("word", "<u8"), ("count", "<u4")])
+WORD_COUNT = np.dtype([("word", "<u8"), ("count", "<i8")])
 COUNTED_AT_ONCE = 16 << 20
 
 
@@ -65,7 +67,7 @@ def score_documents(
             }
         )
 
-    root = Lookup(_report_words, _sum_counts, WORD_COUNT, np.dtype(np.int64))
+    root = Lookup(_report_words, _sum_counts, itemgetter("count"), WORD_COUNT, WORD_COUNT["count"])
     return Blocks.of(docs).look_up(root).map(score, SCHEMA)
 
 
@@ -114,6 +116,6 @@ def _report_words(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return words, records_of(WORD_COUNT, word=words, count=np.bincount(places[trains], minlength=len(words)))
 
 
-def _sum_counts(reports: np.ndarray) -> np.ndarray:
-    places = factorize(reports["word"].copy())[1]
-    return np.bincount(places, reports["count"]).astype(np.int64)[places]
+def _sum_counts(_: np.ndarray, reports: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    words, places = factorize(reports["word"].copy())
+    return records_of(WORD_COUNT, word=words, count=np.bincount(places, reports["count"])), places

@@ -30,6 +30,7 @@ from farfield.llm.arrays import (
     factorize,
     from_binary,
     opens_run,
+    records_of,
     row_sums,
     scramble,
     slices,
@@ -37,8 +38,9 @@ from farfield.llm.arrays import (
     to_binary,
     unroll,
 )
-from farfield.llm.blocks import Blocks, Lookup, records_of
+from farfield.llm.blocks import Blocks
 from farfield.llm.corpus import distinct_documents, id_and_text
+from farfield.llm.lookups import Lookup
 from farfield.llm.run_index import RunIndex, Strings
 from farfield.parameters import check_count
 from farfield.plans.staging import materialize
@@ -66,9 +68,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     finder = _RepeatFinder(min_bytes)
     docs = distinct_documents(id_and_text(docs))
     copies = _later_copies(docs).where(F.col("n_bytes") >= min_bytes)
-    blocks = Blocks.of(docs).without(copies)
-    blocks = blocks.look_up(Lookup(finder.report_anchors, _classify_anchors, SIGHTING, np.dtype(np.uint8)))
-    blocks = blocks.look_up(Lookup(finder.send_fragments, finder.match_fragments, finder.request, finder.marks))
+    anchors = Lookup(finder.report_anchors, _merge_sightings, _classify_anchors, SIGHTING, np.dtype(np.uint8))
+    matches = Lookup(finder.send_fragments, _merge_fragments, finder.match_fragments, finder.request, finder.marks)
+    blocks = Blocks.of(docs).without(copies).look_up(anchors).look_up(matches)
     wholly_cut = copies.selectExpr("doc_id", "n_bytes", "array(struct(0L AS start, n_bytes AS end))", "X''")
     return blocks.map(finder.cut_texts, SCHEMA).union(wholly_cut)
 
@@ -151,9 +153,8 @@ class _RepeatFinder:
     def match_fragments(self, requests: np.ndarray) -> np.ndarray:
         """Mark the windows of each fragment that a fragment of an earlier document holds."""
         doc_ids = requests["doc_id"].astype(np.int64)
-        codes, firsts = _number_equal(requests["fragment"])
-        distinct, holders = requests["fragment"][firsts].view(self.fragment), doc_ids[firsts]
-        np.minimum.at(holders, codes, doc_ids)
+        codes, firsts, holders = _first_holders(requests["fragment"], doc_ids)
+        distinct = requests["fragment"][firsts].view(self.fragment)
         order = np.lexsort((holders, distinct["key"]))
         queries, query_of = factorize(2 * sort_order(order)[codes] + (doc_ids > holders[codes]))
         distinct, holders = distinct[order], holders[order]
@@ -223,10 +224,7 @@ class _RepeatFinder:
     def _shared_fragments(
         self, block: pa.Table, kinds: np.ndarray
     ) -> tuple[_Fragments, np.ndarray, np.ndarray, np.ndarray]:
-        """The fragments that may match, their contents, those to send, and which of these stands for each.
-
-        Of equal fragments two are sent: one for the block's first holder, and one for all later holders.
-        """
+        """The fragments that may match, their contents, and their :func:`_representatives`."""
         data, bounds = from_binary(block["text"])
         fragments = self._fragments(data, bounds)
         kinds = kinds[factorize(fragments.keys)[1]]
@@ -241,9 +239,7 @@ class _RepeatFinder:
         texts = sliding_window_view(np.pad(data, (0, self.width)), self.width)[fragments.starts]
         texts *= np.tri(self.width + 1, self.width, -1, np.uint8)[fragments.windows + self.length - 1]
         contents = records_of(self.fragment, key=fragments.keys, windows=fragments.windows, text=texts)
-        codes, firsts = _number_equal(contents)
-        sender_of, senders = _number_equal(2 * codes + (fragments.rows > fragments.rows[firsts][codes]))
-        return fragments, contents, senders, sender_of
+        return fragments, contents, *_representatives(contents, fragments.rows)
 
     def _match_ranges(
         self, distinct: np.ndarray, asked: np.ndarray, starts: np.ndarray, stops: np.ndarray
@@ -285,13 +281,40 @@ def _number_equal(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.flatnonzero(opens_run(np.maximum.accumulate(codes)))
 
 
+def _first_holders(contents: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`_number_equal`, and the lowest holder of each distinct content."""
+    codes, firsts = _number_equal(contents)
+    lowest = holders[firsts]
+    np.minimum.at(lowest, codes, holders)
+    return codes, firsts, lowest
+
+
+def _representatives(contents: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fragments that travel on, and which of them stands for each.
+
+    Of equal fragments two do: one for their first holder, and one for all later holders.
+    """
+    codes, _, lowest = _first_holders(contents, holders)
+    places, chosen = _number_equal(2 * codes + (holders > lowest[codes]))
+    return chosen, places
+
+
+def _merge_fragments(_: np.ndarray, requests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    chosen, places = _representatives(requests["fragment"], requests["doc_id"].astype(np.int64))
+    return requests[chosen], places
+
+
 def _merge_sketches(places: np.ndarray, sketches: np.ndarray) -> np.ndarray:
     merged = (np.bincount(places) > 1) * np.uint16(SEEN_TWICE)
     np.bitwise_or.at(merged, places, sketches)
     return merged
 
 
+def _merge_sightings(upper_halves: np.ndarray, sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    anchors, places = factorize(upper_halves | sightings["anchor"])
+    return records_of(SIGHTING, anchor=anchors, sketch=_merge_sketches(places, sightings["sketch"].copy())), places
+
+
 def _classify_anchors(sightings: np.ndarray) -> np.ndarray:
-    places = factorize(sightings["anchor"])[1]
-    sketches = _merge_sketches(places, sightings["sketch"].copy())
-    return np.select([sketches & FULL_BITMAP == FULL_BITMAP, sketches >= SEEN_TWICE], [CROWDED, SHARED], UNIQUE)[places]
+    sketches = sightings["sketch"]
+    return np.select([sketches & FULL_BITMAP == FULL_BITMAP, sketches >= SEEN_TWICE], [CROWDED, SHARED], UNIQUE)

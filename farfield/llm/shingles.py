@@ -7,20 +7,22 @@ prefix is found nowhere else, as most are, takes no further part; nor do the lat
 
 from dataclasses import dataclass
 from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farfield.llm.arrays import bounds_of, factorize, opens_run, row_sums, scramble, to_binary, unroll
-from farfield.llm.blocks import Blocks, Lookup, records_of
+from farfield.llm.arrays import bounds_of, factorize, opens_run, records_of, row_sums, scramble, to_binary, unroll
+from farfield.llm.blocks import Blocks
+from farfield.llm.lookups import Lookup
 from farfield.llm.words import lower_case_words, ngram_hashes
 
 SCHEMA = "doc_id bigint, n_shingles bigint, original bigint, locality bigint, shared binary, prefix array<bigint>"
 HOLDING = np.dtype([("digest", "<u8"), ("doc_id", "<i8")])
 # Two shingles that agree in these 32 bits and in their bucket are counted together. That only moves
 # them in the order; overlaps are measured on all 64 bits.
-TALLY = np.dtype([("shingle", "<u4"), ("holders", "u1")])
+TALLY = np.dtype([("shingle", "<u4"), ("commonness", "u1")])
 STEPS_PER_DOUBLING = 6
 
 
@@ -31,9 +33,9 @@ def shingle_sets(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     them, and their least hash as a ``locality`` that similar sets tend to agree in.
     """
     shingler = _Shingler(size, threshold)
-    blocks = Blocks.of(docs).look_up(Lookup(shingler.report_sets, _first_holders, HOLDING, np.dtype(np.int64)))
-    blocks = blocks.look_up(Lookup(shingler.report_shingles, _commonness, TALLY, np.dtype(np.uint8)))
-    return blocks.map(shingler.cut_sets, SCHEMA)
+    originals = Lookup(shingler.report_sets, _first_holders, itemgetter("doc_id"), HOLDING, HOLDING["doc_id"])
+    order = Lookup(shingler.report_shingles, _add_tallies, itemgetter("commonness"), TALLY, TALLY["commonness"])
+    return Blocks.of(docs).look_up(originals).look_up(order).map(shingler.cut_sets, SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class _Shingler:
 
     def report_shingles(self, block: pa.Table, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         _, _, shingles, _, places = self._original_sets(block, holders)
-        return shingles, records_of(TALLY, shingle=shingles, holders=np.minimum(np.bincount(places), 255))
+        return shingles, records_of(TALLY, shingle=shingles, commonness=_commonness(np.bincount(places)))
 
     def cut_sets(self, block: pa.Table, holders: np.ndarray, commonness: np.ndarray) -> pa.Table:
         sizes, originals, shingles, rows, places = self._original_sets(block, holders)
@@ -99,15 +101,19 @@ def _digests(block: pa.Table, shingles: np.ndarray, rows: np.ndarray, places: np
     return *factorize(row_sums(members, bounds)), row_sums(scramble(members), bounds)
 
 
-def _first_holders(holdings: np.ndarray) -> np.ndarray:
+def _first_holders(_: np.ndarray, holdings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     digests, places = factorize(holdings["digest"])
     lowest = np.full(len(digests), np.iinfo(np.int64).max)
     np.minimum.at(lowest, places, holdings["doc_id"])
-    return lowest[places]
+    return records_of(HOLDING, digest=digests, doc_id=lowest), places
 
 
-def _commonness(tallies: np.ndarray) -> np.ndarray:
+def _add_tallies(upper_halves: np.ndarray, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shingles, places = factorize(upper_halves | tallies["shingle"])
+    holders = np.bincount(places, np.exp2(tallies["commonness"] / STEPS_PER_DOUBLING))
+    return records_of(TALLY, shingle=shingles, commonness=_commonness(holders)), places
+
+
+def _commonness(holders: np.ndarray) -> np.ndarray:
     """The logarithm of the number of holders in one byte. Only a single holder gives 0."""
-    places = factorize(tallies["shingle"].copy())[1]
-    holders = np.bincount(places, tallies["holders"])
-    return np.minimum(np.ceil(STEPS_PER_DOUBLING * np.log2(holders)), 255).astype(np.uint8)[places]
+    return np.minimum(np.rint(STEPS_PER_DOUBLING * np.log2(holders)), 255)

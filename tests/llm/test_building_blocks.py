@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from farfield.llm.arrays import factorize, sort_order
-from farfield.llm.blocks import Blocks, Lookup
+from farfield.llm import blocks, lookups
+from farfield.llm.arrays import factorize, records_of, sort_order
 from farfield.llm.corpus import distinct_documents, id_and_text
 from farfield.llm.words import lower_case_words
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
@@ -39,21 +41,24 @@ def test_one_row_stays_per_id_with_all_its_columns(spark):
     assert rows_of(distinct, "doc_id", "text") == [(1, "a"), (2, None), (3, "d")]
 
 
-def test_a_hot_key_costs_one_record_per_block_and_texts_are_shuffled_once(spark):
-    def ask(block, *_):
-        keys = factorize(lower_case_words(block["text"]).hashes)[0]
-        return keys, keys
+@pytest.mark.parametrize("fan_out", [5, 1000])
+def test_counts_are_exact_no_group_is_flooded_and_texts_are_shuffled_once(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(lookups, "FAN_OUT", fan_out)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1000)
+    request = np.dtype([("word", "<u4"), ("count", "<i8")])
 
-    def count(keys):
-        places = factorize(keys)[1]
-        return np.bincount(places)[places]
+    def ask(block):
+        words, counts = np.unique(lower_case_words(block["text"]).hashes, return_counts=True)
+        return words, records_of(request, word=words, count=counts)
 
-    def report(block, first, second):
-        assert np.array_equal(first, second)
-        return pa.table({"records": first})
+    def merge(upper_halves, requests):
+        words, places = factorize(upper_halves | requests["word"])
+        if np.bincount(places).max() > fan_out:
+            raise OverflowError("one key floods a group")
+        return records_of(request, word=words, count=np.bincount(places, requests["count"])), places
 
-    lookup = Lookup(ask, count, np.dtype(np.uint64), np.dtype(np.int64))
-    blocks = Blocks.of(id_and_text(documents(spark, [f"hot cold{number}" for number in range(2000)])))
-    result = blocks.look_up(lookup).look_up(lookup).map(report, "records bigint")
-    assert Counter(rows_of(result)) == {(1,): 2000, (blocks.count,): blocks.count}
+    docs = id_and_text(documents(spark, [f"hot warm{number % 50} cold{number}" for number in range(2000)]))
+    counted = blocks.Blocks.of(docs).look_up(lookups.Lookup(ask, merge, itemgetter("count"), request, request["count"]))
+    result = counted.map(lambda block, counts: pa.table({"count": counts.repeat(ask(block)[1]["count"])}), "count long")
+    assert Counter(rows_of(result)) == {(1,): 2000, (40,): 2000, (2000,): 2000}
     assert executed_plan(result).count("LocalTableScan") == 1

@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from farfield.llm import jaccard
+from farfield.llm import jaccard, lookups
 from farfield.llm.arrays import bounds_of
 from farfield.llm.jaccard import jaccard_components
 from farfield.llm.signature_tree import Sets, similar_between, similar_within
@@ -48,13 +48,14 @@ def test_traversal_finds_exactly_the_similar_pairs(threshold):
 
 
 @pytest.mark.parametrize(
-    ("size", "threshold", "tile", "broadcast_rows"), [
-        (4, "0.85", 1 << 17, 10**5), (5, "0.8", 700, 10**5), (1, "0.6", 300, 0)
-    ]
+    ("size", "threshold", "tile", "as_if_large"),
+    [(4, "0.85", 1 << 17, False), (5, "0.8", 700, False), (1, "0.6", 300, True)],
 )
-def test_components_equal_brute_force(spark, monkeypatch, size, threshold, tile, broadcast_rows):
+def test_components_equal_brute_force(spark, monkeypatch, size, threshold, tile, as_if_large):
     monkeypatch.setattr(jaccard, "TILE_SHINGLES", tile)
-    monkeypatch.setattr(staging, "BROADCAST_ROWS", broadcast_rows)
+    if as_if_large:
+        monkeypatch.setattr(staging, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(lookups, "FAN_OUT", 7)
     chance = random.Random(size)
     numbered, footer = [f"w{number}" for number in range(400)], prose(chance, 60)
     texts = [*ODD_TEXTS * 2, "Two Words", "two\twords", "ÉTÉ", "été"]

@@ -8,6 +8,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from farfield.llm import lookups
 from farfield.llm.language_model import score_documents
 from farfield.llm.suffix_tree import PRIOR_WEIGHT
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
@@ -60,8 +61,9 @@ class PlainTree:
         return len(tokens) - 1, sum(self.counts[token,] > 0 for token in tokens[1:]), self.total, base, score
 
 
-def test_scores_equal_the_plain_tree_and_beat_the_root_on_held_out_texts(spark):
+def test_scores_equal_the_plain_tree_and_beat_the_root_on_held_out_texts(spark, monkeypatch):
     """What follows "of the" depends on the word before, which only a context of three words can tell."""
+    monkeypatch.setattr(lookups, "FAN_OUT", 7)
     chance = random.Random(13)
     phrases = ["Top of the hill", "end of the day", "rest of the world"]
     texts = [" ".join(f"{chance.choice(phrases)} {prose(chance, 3)}" for _ in range(8)) for _ in range(200)] + ODD_TEXTS

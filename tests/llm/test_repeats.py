@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farfield.llm import repeats
+from farfield.llm import lookups, repeats
 from farfield.llm.repeats import remove_repeats
 from farfield.llm.run_index import RunIndex, Strings
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
@@ -53,8 +53,9 @@ def test_copies_hardly_add_runs_to_the_index():
     assert runs(50) <= runs(1) + 3
 
 
-@pytest.mark.parametrize("length", [8, 50, 301])
-def test_removal_equals_brute_force(spark, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(8, 1000), (50, 7), (301, 1000)])
+def test_removal_equals_brute_force(spark, monkeypatch, length, fan_out):
+    monkeypatch.setattr(lookups, "FAN_OUT", fan_out)
     chance = random.Random(length)
     passage, line = prose(chance, 90), prose(chance, 12)
     texts = [*ODD_TEXTS * 2, *(edited(chance, passage, edits % 4) for edits in range(30))]
