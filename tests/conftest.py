@@ -5,8 +5,7 @@ import pytest
 
 from farfield.session import build_session
 from tests.datasets import Dataset, write_awkward_tables, write_empty_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import side_by_side, sorted_rows
 
 BUILT_TABLES = {"awkward": write_awkward_tables, "empty": write_empty_tables}
 # Thousands of tiny queries never repay the JVM's optimizing compiler.
@@ -56,3 +55,12 @@ def dataset(request, tmp_path_factory):
     folder = tmp_path_factory.mktemp(request.param)
     BUILT_TABLES[request.param](folder)
     return Dataset(folder)
+
+
+@pytest.fixture(scope="session")
+def rows_from(request, spark, dataset):
+    """The sorted rows of an analysis that the test names in its mark ``runs``."""
+    marks = (mark for item in request.session.items for mark in item.iter_markers("runs"))
+    analyses = (analysis for mark in marks for analysis in mark.args[0])
+    results = side_by_side(lambda analysis: analysis(spark, dataset.folder).toArrow(), analyses)
+    return lambda analysis: sorted_rows(results[analysis].result())

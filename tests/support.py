@@ -1,6 +1,7 @@
 """Comparison helpers, and brute-force versions of the operators."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import numpy as np
@@ -22,12 +23,23 @@ def element_frame(spark, items, first_seq=0):
     return literal_rows(spark, list(enumerate(items, first_seq)), "seq bigint, item bigint")
 
 
+def side_by_side(function, cases):
+    """The finished future of each case. On small tables a job mostly waits for Spark to plan and schedule."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(function, case) for case in dict.fromkeys(cases)}
+
+
+def selected(request, test, parameter):
+    """The values of a parameter with which ``test`` is going to run."""
+    return [item.callspec.params[parameter] for item in request.session.items if item.function is test]
+
+
 def rows_of(frame, *columns):
     """The rows as tuples in a fixed order."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+    return sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
-def _sorted_rows(table: pa.Table):
+def sorted_rows(table: pa.Table):
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
@@ -37,7 +49,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table):
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
+    for got, wanted in zip(sorted_rows(actual), sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_same_value, got, wanted)), (got, wanted)
 
 

@@ -9,7 +9,6 @@ import pytest
 from farfield.queries import frequent, streams
 from farfield.queries.frequent_sql import ELEMENTS
 from farfield.queries.streams_sql import ITEM_STREAM_INGEST
-from tests.support import rows_of
 
 PHI, EPSILON = 0.02, 0.01
 DRAWS = math.log(1 / (0.0001 * PHI)) / EPSILON
@@ -66,27 +65,30 @@ def assert_bounded_undercounts(report, counts):
     assert all(0 <= counts[item] - estimate <= n * 0.001 and total == n for item, estimate, total in report)
 
 
-def test_every_way_of_sampling_draws_the_same_uniform_sample(spark, dataset, arrivals):
-    sample = rows_of(frequent.reservoir_sample(spark, dataset.folder))
+@pytest.mark.runs([frequent.reservoir_sample, frequent.reservoir_merge, streams.stream_reservoir])
+def test_every_way_of_sampling_draws_the_same_uniform_sample(rows_from, arrivals):
+    sample = rows_from(frequent.reservoir_sample)
     assert_uniform_sample(sample, arrivals, 1000, 0.08)
-    assert rows_of(frequent.reservoir_merge(spark, dataset.folder)) == sample
-    assert rows_of(streams.stream_reservoir(spark, dataset.folder)) == sample
+    assert rows_from(frequent.reservoir_merge) == sample
+    assert rows_from(streams.stream_reservoir) == sample
 
 
-def test_each_stream_is_sampled_uniformly(spark, dataset, arrivals):
+@pytest.mark.runs([frequent.reservoir_per_stream])
+def test_each_stream_is_sampled_uniformly(rows_from, arrivals):
     members, samples = defaultdict(list), defaultdict(list)
     for element in arrivals:
         members[element[1]].append(element)
-    for *element, length in rows_of(frequent.reservoir_per_stream(spark, dataset.folder)):
+    for *element, length in rows_from(frequent.reservoir_per_stream):
         assert length == len(members[element[1]])
         samples[element[1]].append(tuple(element))
     for stream, population in members.items():
         assert_uniform_sample(samples[stream], population, 200, 0.2)
 
 
-def test_reservoir_estimates_are_labelled_with_true_counts(spark, dataset, arrivals):
+@pytest.mark.runs([frequent.reservoir_frequent_items])
+def test_reservoir_estimates_are_labelled_with_true_counts(rows_from, arrivals):
     counts, n, size = counts_of(arrivals), len(arrivals), min(500, len(arrivals))
-    report = rows_of(frequent.reservoir_frequent_items(spark, dataset.folder))
+    report = rows_from(frequent.reservoir_frequent_items)
     assert all((truth, label) == (counts[item], counts[item] >= n * 0.002) for item, _, truth, label in report)
     drawn = Counter({row[0]: row[1] for row in report})
     assert drawn.total() == size
@@ -94,24 +96,27 @@ def test_reservoir_estimates_are_labelled_with_true_counts(spark, dataset, arriv
         assert abs(drawn[item] - size * count / n) <= 4 * math.sqrt(size * count / n) + 5
 
 
-def test_sticky_table_counts_from_admission_and_reports_above_its_threshold(spark, dataset, arrivals):
+@pytest.mark.runs([frequent.sticky_counts, frequent.sticky_frequent_items])
+def test_sticky_table_counts_from_admission_and_reports_above_its_threshold(rows_from, arrivals):
     counts, n = counts_of(arrivals), len(arrivals)
-    table = rows_of(frequent.sticky_counts(spark, dataset.folder))
+    table = rows_from(frequent.sticky_counts)
     assert_sticky_table(table, arrivals)
-    assert rows_of(frequent.sticky_frequent_items(spark, dataset.folder)) == [
+    assert rows_from(frequent.sticky_frequent_items) == [
         (item, estimate, counts[item], counts[item] >= n * PHI)
         for item, _, estimate in table
         if estimate >= (PHI - EPSILON) * n
     ]
 
 
-def test_streamed_sticky_table_counts_from_admission(spark, dataset, lines):
-    assert_sticky_table(rows_of(streams.stream_sticky(spark, dataset.folder)), lines)
+@pytest.mark.runs([streams.stream_sticky])
+def test_streamed_sticky_table_counts_from_admission(rows_from, lines):
+    assert_sticky_table(rows_from(streams.stream_sticky), lines)
 
 
-def test_sticky_sweep_follows_its_expectation(spark, dataset, arrivals):
+@pytest.mark.runs([frequent.sticky_epsilon_sweep])
+def test_sticky_sweep_follows_its_expectation(rows_from, arrivals):
     counts, n = counts_of(arrivals), len(arrivals)
-    sweep = rows_of(frequent.sticky_epsilon_sweep(spark, dataset.folder))
+    sweep = rows_from(frequent.sticky_epsilon_sweep)
     assert [row[0] for row in sweep] == [0.001, 0.002, 0.005, 0.01, 0.015]
     for epsilon, rate, expected, size, reported, false_positives, missed in sweep:
         draws = DRAWS * EPSILON / epsilon
@@ -122,15 +127,16 @@ def test_sticky_sweep_follows_its_expectation(spark, dataset, arrivals):
         assert reported <= len(items_from(counts, (PHI - epsilon) * n))
 
 
-def test_method_summary_adds_up_the_labelled_items(spark, dataset, arrivals):
+@pytest.mark.runs([frequent.label_estimates, frequent.frequent_methods_summary])
+def test_method_summary_adds_up_the_labelled_items(rows_from, arrivals):
     counts, n = counts_of(arrivals), len(arrivals)
     truth, reports = items_from(counts, n * PHI), defaultdict(set)
-    for method, item, true_freq, is_frequent in rows_of(frequent.label_estimates(spark, dataset.folder)):
+    for method, item, true_freq, is_frequent in rows_from(frequent.label_estimates):
         assert (true_freq, is_frequent) == (counts[item], item in truth)
         reports[method].add(item)
     assert truth == reports["exact"] <= reports["sticky"] <= items_from(counts, (PHI - EPSILON) * n)
 
-    summary, sizes = rows_of(frequent.frequent_methods_summary(spark, dataset.folder)), {}
+    summary, sizes = rows_from(frequent.frequent_methods_summary), {}
     for method, total, true_frequent, size, *outcome in summary:
         reported, sizes[method] = reports[method], size
         assert (total, true_frequent) == (n, len(truth))
@@ -139,11 +145,12 @@ def test_method_summary_adds_up_the_labelled_items(spark, dataset, arrivals):
     assert sizes == {"exact": len(counts), "reservoir": min(50, n)}
 
 
-def test_stream_job_reports_on_the_first_four_fifths(spark, dataset, lines):
+@pytest.mark.runs([streams.frequent_items_stream_job])
+def test_stream_job_reports_on_the_first_four_fifths(rows_from, lines):
     n = len(lines) * 4 // 5
     counts, reports, sizes = counts_of(lines[:n]), defaultdict(set), Counter()
     truth = items_from(counts, n * PHI)
-    for method, item, is_frequent, size, total in rows_of(streams.frequent_items_stream_job(spark, dataset.folder)):
+    for method, item, is_frequent, size, total in rows_from(streams.frequent_items_stream_job):
         assert (is_frequent, total) == (item in truth, n)
         reports[method].add(item)
         sizes[method] = size
@@ -152,9 +159,10 @@ def test_stream_job_reports_on_the_first_four_fifths(spark, dataset, lines):
     assert (sizes["exact"], sizes["reservoir"]) == (len(counts), min(50, n)) and sizes["sticky"] <= 1.2 * DRAWS
 
 
-def test_detection_rates_follow_the_true_chances(spark, dataset, arrivals):
+@pytest.mark.runs([frequent.sampler_detection_rates])
+def test_detection_rates_follow_the_true_chances(rows_from, arrivals):
     counts, n = counts_of(arrivals), len(arrivals)
-    rates = rows_of(frequent.sampler_detection_rates(spark, dataset.folder))
+    rates = rows_from(frequent.sampler_detection_rates)
     assert {row[0] for row in rates} == items_from(counts, n * 0.005)
     for item, true_freq, is_frequent, reservoir_hits, sticky_hits in rates:
         assert (true_freq, is_frequent) == (counts[item], counts[item] >= n * PHI)
@@ -165,25 +173,29 @@ def test_detection_rates_follow_the_true_chances(spark, dataset, arrivals):
         assert abs(sticky_hits - 100 * admitted) <= (20 if early else 0)
 
 
-def test_merged_daily_summaries_undercount_within_bounds(spark, dataset, arrivals):
-    report = rows_of(frequent.daily_frequency_summary_merge(spark, dataset.folder))
+@pytest.mark.runs([frequent.daily_frequency_summary_merge])
+def test_merged_daily_summaries_undercount_within_bounds(rows_from, arrivals):
+    report = rows_from(frequent.daily_frequency_summary_merge)
     assert_bounded_undercounts(report, counts_of(arrivals))
 
 
-def test_streamed_counters_undercount_within_bounds(spark, dataset, lines):
-    assert_bounded_undercounts(rows_of(streams.stream_frequent_unknown_length(spark, dataset.folder)), counts_of(lines))
+@pytest.mark.runs([streams.stream_frequent_unknown_length])
+def test_streamed_counters_undercount_within_bounds(rows_from, lines):
+    assert_bounded_undercounts(rows_from(streams.stream_frequent_unknown_length), counts_of(lines))
 
 
-def test_distinct_items_are_estimated_closely(spark, dataset, arrivals):
+@pytest.mark.runs([frequent.approx_distinct_items])
+def test_distinct_items_are_estimated_closely(rows_from, arrivals):
     truth = Counter(("stream", stream) for stream, _ in {element[1:] for element in arrivals})
     truth["all", None] = len(counts_of(arrivals))
-    estimates = {row[:2]: row[2] for row in rows_of(frequent.approx_distinct_items(spark, dataset.folder))}
+    estimates = {row[:2]: row[2] for row in rows_from(frequent.approx_distinct_items)}
     assert estimates == pytest.approx(dict(truth), rel=0.03, abs=1)
 
 
-def test_all_views_of_bare_text_agree_with_its_numbered_elements(spark, dataset, lines):
+@pytest.mark.runs([streams.bare_text_stream_job])
+def test_all_views_of_bare_text_agree_with_its_numbered_elements(rows_from, lines):
     elements, sections = list(enumerate((item for _, item in lines), 1)), defaultdict(list)
-    for section, *row in rows_of(streams.bare_text_stream_job(spark, dataset.folder)):
+    for section, *row in rows_from(streams.bare_text_stream_job):
         sections[section].append(tuple(row))
     assert sections["element"] == [(*element, None) for element in elements]
     assert_uniform_sample([row[:2] for row in sections["reservoir"]], elements, 1000, 0.08)

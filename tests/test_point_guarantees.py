@@ -10,7 +10,7 @@ from farfield.queries.files_sql import READ_POINTS
 from farfield.queries.frequent_sql import ITEM_COUNTS
 from farfield.queries.outliers_sql import EXACT_OUTLIERS, LEAST_DISTANCE_FOR_OUTLIER_SHARE
 from farfield.queries.shared_sql import POINTS, VECTORS, blocks, counted, grid_totals
-from tests.support import exact_silhouettes, gaps_between, rows_of, sequential_traversal
+from tests.support import exact_silhouettes, gaps_between, sequential_traversal
 
 
 @pytest.fixture
@@ -31,8 +31,9 @@ def assert_good_cover(places, centers, k):
     return radius
 
 
-def test_clustering_job_is_exact_given_its_centers(spark, dataset):
-    places, report = dataset.rows(READ_POINTS), rows_of(files.kcenter_outlier_job(spark, dataset.folder))
+@pytest.mark.runs([files.kcenter_outlier_job])
+def test_clustering_job_is_exact_given_its_centers(rows_from, dataset):
+    places, report = dataset.rows(READ_POINTS), rows_from(files.kcenter_outlier_job)
     assert [row[0] for row in report] == list(range(1, min(50, len(places)) + 1))
     if places:
         centers = [row[1:3] for row in report]
@@ -43,8 +44,9 @@ def test_clustering_job_is_exact_given_its_centers(spark, dataset):
         assert {row[3:] for row in report} == {(len(places), radius, sure, uncertain)}
 
 
-def test_streamed_centers_cover_all_points_in_farthest_first_order(spark, dataset, points):
-    report = rows_of(streams.stream_kcenter(spark, dataset.folder))
+@pytest.mark.runs([streams.stream_kcenter])
+def test_streamed_centers_cover_all_points_in_farthest_first_order(rows_from, points):
+    report = rows_from(streams.stream_kcenter)
     assert [row[0] for row in report] == list(range(1, min(20, len(points)) + 1))
     if points:
         centers = [row[2:4] for row in report]
@@ -53,8 +55,9 @@ def test_streamed_centers_cover_all_points_in_farthest_first_order(spark, datase
         assert sequential_traversal(centers, 20)[0] == list(range(20))
 
 
-def test_budget_leaves_out_the_farthest_points_and_beats_plain_traversal(spark, dataset, points):
-    report = rows_of(clustering.kcenter_with_outlier_budget(spark, dataset.folder))
+@pytest.mark.runs([clustering.kcenter_with_outlier_budget])
+def test_budget_leaves_out_the_farthest_points_and_beats_plain_traversal(rows_from, points):
+    report = rows_from(clustering.kcenter_with_outlier_budget)
     assert len(report) == min(120, len(points))
     if points:
         places = np.array(list(points.values()))
@@ -67,8 +70,9 @@ def test_budget_leaves_out_the_farthest_points_and_beats_plain_traversal(spark,
         assert gaps[100] < np.sort(gaps_between(places, plain).min(axis=1))[-101]
 
 
-def test_novelty_model_is_exact_given_its_centers(spark, dataset, vectors):
-    scores = rows_of(clustering.kcenter_novelty_model(spark, dataset.folder))
+@pytest.mark.runs([clustering.kcenter_novelty_model])
+def test_novelty_model_is_exact_given_its_centers(rows_from, vectors):
+    scores = rows_from(clustering.kcenter_novelty_model)
     assert [row[0] for row in scores] == list(vectors)
     if vectors:
         is_training = np.array([key % 5 != 0 for key in vectors])
@@ -84,8 +88,9 @@ def test_novelty_model_is_exact_given_its_centers(spark, dataset, vectors):
         ]
 
 
-def test_kmeans_equals_the_textbook_method(spark, dataset, vectors):
-    clusters = rows_of(clustering.kmeans_from_farthest_first(spark, dataset.folder))
+@pytest.mark.runs([clustering.kmeans_from_farthest_first])
+def test_kmeans_equals_the_textbook_method(rows_from, vectors):
+    clusters = rows_from(clustering.kmeans_from_farthest_first)
     assert len(clusters) == min(12, len(vectors))
     if vectors:
         matrix = np.array(list(vectors.values()))
@@ -102,8 +107,9 @@ def test_kmeans_equals_the_textbook_method(spark, dataset, vectors):
             assert mean_square == (pytest.approx((own**2).mean(), rel=1e-9) if members else None)
 
 
-def test_silhouettes_are_close_to_the_exact_ones(spark, dataset, vectors):
-    found = rows_of(clustering.cluster_silhouettes(spark, dataset.folder))
+@pytest.mark.runs([clustering.cluster_silhouettes])
+def test_silhouettes_are_close_to_the_exact_ones(rows_from, vectors):
+    found = rows_from(clustering.cluster_silhouettes)
     assert [row[0] for row in found] == list(vectors)
     if vectors:
         ids, matrix = list(vectors), np.array(list(vectors.values()))
@@ -113,13 +119,14 @@ def test_silhouettes_are_close_to_the_exact_ones(spark, dataset, vectors):
         assert [row[2] for row in found] == pytest.approx(exact_silhouettes(matrix, owners), abs=0.01)
 
 
-def test_analyses_run_by_name_use_the_given_input_and_settings(spark, dataset):
+@pytest.mark.runs([catalog.configured_analysis_job])
+def test_analyses_run_by_name_use_the_given_input_and_settings(rows_from, dataset):
     islands = POINTS.replace("plane_points", "island_points")
     judged = dataset.rows(f"SELECT id, neighbors, x, y FROM {counted(islands, '4.005::DOUBLE')} ORDER BY id")
     counts = dict(dataset.rows(ITEM_COUNTS))
     picks = sequential_traversal([row[2:] for row in judged], 12)[0] if judged else []
     least = sum(counts.values()) * 0.0007
-    assert rows_of(catalog.configured_analysis_job(spark, dataset.folder)) == sorted(
+    assert rows_from(catalog.configured_analysis_job) == sorted(
         [("farthest_first_centers", judged[pick][0], rank) for rank, pick in enumerate(picks, 1)]
         + [("frequent_items", item, freq) for item, freq in counts.items() if freq >= least]
         + [("neighbor_counts", *row[:2]) for row in judged]
@@ -127,23 +134,26 @@ def test_analyses_run_by_name_use_the_given_input_and_settings(spark, dataset):
     )
 
 
-def test_estimated_neighbors_lie_between_the_counts_at_nearby_distances(spark, dataset, points):
-    estimates = dict(rows_of(grid.approx_neighbor_counts(spark, dataset.folder)))
+@pytest.mark.runs([grid.approx_neighbor_counts])
+def test_estimated_neighbors_lie_between_the_counts_at_nearby_distances(rows_from, dataset, points):
+    estimates = dict(rows_from(grid.approx_neighbor_counts))
     fewest, most = (dict(dataset.rows(f"SELECT id, neighbors FROM {counted(POINTS, d)}")) for d in ("1600", "2400"))
     assert estimates.keys() == points.keys()
     assert all(fewest[key] <= estimate <= most[key] for key, estimate in estimates.items())
     assert len({(points[key], estimate) for key, estimate in estimates.items()}) == len(set(points.values()))
 
 
-def test_sampled_share_is_close_to_the_true_share(spark, dataset, points):
-    [(total, sampled, found, share)] = rows_of(outliers.sampled_outlier_share(spark, dataset.folder))
+@pytest.mark.runs([outliers.sampled_outlier_share])
+def test_sampled_share_is_close_to_the_true_share(rows_from, dataset, points):
+    [(total, sampled, found, share)] = rows_from(outliers.sampled_outlier_share)
     assert (total, sampled, share) == (len(points), min(5000, len(points)), found / sampled if points else None)
     if points:
         truth = len(dataset.rows(EXACT_OUTLIERS)) / total
         assert abs(share - truth) <= (5 * math.sqrt(truth * (1 - truth) / sampled) if sampled < total else 0)
 
 
-def test_distance_for_a_share_is_just_above_the_least_one(spark, dataset):
-    answers = rows_of(outliers.distance_for_outlier_share(spark, dataset.folder))
+@pytest.mark.runs([outliers.distance_for_outlier_share])
+def test_distance_for_a_share_is_just_above_the_least_one(rows_from, dataset):
+    answers = rows_from(outliers.distance_for_outlier_share)
     for answer, least in zip(answers, sorted(dataset.rows(LEAST_DISTANCE_FOR_OUTLIER_SHARE)), strict=True):
         assert answer == least or (answer[:2] == least[:2] and least[2] <= answer[2] <= least[2] * 1.005)

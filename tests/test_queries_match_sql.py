@@ -1,7 +1,5 @@
 """Every analysis with a fixed result equals the SQL that states it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from farfield.queries import (
@@ -18,7 +16,7 @@ from farfield.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_table
+from tests.support import assert_same_table, selected, side_by_side
 
 MODULES = {
     files: files_sql,
@@ -38,15 +36,8 @@ CASES = [
 
 @pytest.fixture(scope="session")
 def results(request, spark, dataset):
-    """The selected analyses, run side by side: on small tables each one mostly waits for Spark to schedule."""
-    cases = (item for item in request.session.items if item.function is test_result_equals_sql)
-    selected = dict.fromkeys(case.callspec.params["analysis"] for case in cases)
-
-    def run(analysis):
-        return analysis(spark, dataset.folder).toArrow()
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {analysis: pool.submit(run, analysis) for analysis in selected}
+    analyses = selected(request, test_result_equals_sql, "analysis")
+    return side_by_side(lambda analysis: analysis(spark, dataset.folder).toArrow(), analyses)
 
 
 @pytest.mark.parametrize(("analysis", "sql"), CASES)

@@ -20,7 +20,16 @@ from farfield.plans.staging import literal_rows
 from farfield.sources.streams import ORIGIN, read_item_stream, replay_item_text
 from farfield.streaming import cells, items, monitor, points, samplers, state, windows
 from farfield.streaming.base import OutOfOrderError
-from tests.support import element_frame, executed_plan, gaps_between, point_frame, rows_of, sequential_traversal
+from tests.support import (
+    element_frame,
+    executed_plan,
+    gaps_between,
+    point_frame,
+    rows_of,
+    selected,
+    sequential_traversal,
+    side_by_side,
+)
 
 HOUR = timedelta(hours=1)
 WINDOWS = Windows(6 * HOUR, 3 * HOUR, HOUR)
@@ -95,8 +104,8 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_failures_before_and_after_a_commit_lose_and_repeat_nothing(spark, tmp_path, recording, name):
+def fail_and_resume(spark, tmp_path, recording, name):
+    """The result of a job that fails twice, and that of one that gets everything in a single batch."""
     accepts_redeliveries, make = JOBS[name]
     at_once = make(spark, str(tmp_path / "at-once"))
     everything = spark.createDataFrame(recording, from_arrow_schema(recording.schema, prefer_timestamp_ntz=True))
@@ -110,7 +119,20 @@ def test_failures_before_and_after_a_commit_lose_and_repeat_nothing(spark, tmp_p
     inbox.deliver(recording[50 if accepts_redeliveries else 250 :])
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         fail_after(make(spark, folder), "step").run(inbox.stream(spark, recording.schema))
-    assert rows_of(make(spark, folder).run(inbox.stream(spark, recording.schema))) == expected != []
+    return rows_of(make(spark, folder).run(inbox.stream(spark, recording.schema))), expected
+
+
+@pytest.fixture(scope="module")
+def resumed(request, spark, tmp_path_factory, recording):
+    names = selected(request, test_failures_before_and_after_a_commit_lose_and_repeat_nothing, "name")
+    folders = {name: tmp_path_factory.mktemp(name) for name in names}
+    return side_by_side(lambda name: fail_and_resume(spark, folders[name], recording, name), names)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_failures_before_and_after_a_commit_lose_and_repeat_nothing(resumed, name):
+    after_failures, at_once = resumed[name].result()
+    assert after_failures == at_once != []
 
 
 def test_three_methods_resume_and_stop_in_the_middle_of_a_batch(spark, tmp_path, recording):
