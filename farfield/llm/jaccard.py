@@ -92,18 +92,22 @@ def _join_within_tiles(candidates: DataFrame, threshold: Fraction) -> DataFrame:
 def _join_across_tiles(members: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
     """``members`` with their ``component``."""
     postings = members.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    spans_tiles = (F.min("tile") != F.max("tile")).alias("spans_tiles")
-    hubs = postings.groupBy("shingle").agg(F.max(F.struct("crowd", "cell", "tile")).alias("hub"), spans_tiles)
-    hubs = broadcast_if_any(hubs.where("spans_tiles").select("shingle", "hub"))
+    hubs = postings.groupBy("shingle").agg(
+        F.max(F.struct("crowd", "cell", "tile")).alias("hub"),
+        F.min("n_shingles").alias("smallest_holder"),
+        (F.min("tile") != F.max("tile")).alias("spans_tiles"),
+    )
+    hubs = broadcast_if_any(hubs.where("spans_tiles").drop("spans_tiles"))
     if hubs is None:
         return members.withColumn("component", F.col("cell"))
 
     # If two sets first meet at a shingle, only it and those after it can be common to them. That
-    # limits the size of a partner (Xiao et al., 2008).
+    # limits the size of a partner (Xiao et al., 2008), and rules out texts that only share a template.
     part, whole = threshold.as_integer_ratio()
     reach = F.floor((F.col("n_shared") - F.col("place")) * (part + whole) / part) - F.col("n_shingles")
-    postings = postings.join(hubs, "shingle").groupBy("shingle", "hub", "tile", "cell")
-    postings = materialize(postings.agg(F.min("n_shingles").alias("smallest"), F.max(reach).alias("reach")))
+    postings = postings.join(hubs, "shingle").where(reach >= F.col("smallest_holder"))
+    by_cell = postings.groupBy("shingle", "hub", "tile", "cell")
+    postings = materialize(by_cell.agg(F.min("n_shingles").alias("smallest"), F.max(reach).alias("reach")))
     border = members.join(broadcast_if_small(postings.select("cell").distinct()), "cell")
     border = candidates.join(broadcast_if_small(border.select("doc_id", "tile", "cell")), "doc_id")
     border = materialize(border.select("tile", "cell", "n_shingles", "shared"))
