@@ -58,6 +58,11 @@ def tiles_near(axis: str, reach: int, bits: int) -> Column:
     return F.explode(F.sequence(F.shiftright(F.col(axis) - reach, bits), F.shiftright(F.col(axis) + reach, bits)))
 
 
+def disc(radius: float) -> list[int]:
+    """The cells within ``radius`` cells of a middle one, as a shape for :func:`sum_around`."""
+    return [math.floor(math.sqrt(radius**2 - offset**2)) for offset in range(math.floor(radius) + 1)]
+
+
 def sum_around(cells: DataFrame, shapes: Mapping[str, Sequence[int]], by: Sequence[str] = ()) -> DataFrame:
     """Add to every cell the total ``size`` within each shape around it. Other columns must be counts.
 
@@ -170,6 +175,5 @@ def approx_neighbor_counts(points: DataFrame, distance: float, tolerance: float
     radius = 1.01 * math.sqrt(2) / tolerance
     placed = on_grid(points, distance / radius)
     cells = count_cells(placed)
-    disc = [math.floor(math.sqrt(radius**2 - offset**2)) for offset in range(math.floor(radius) + 1)]
-    estimates = sum_around(cells, {"est_neighbors": disc})
+    estimates = sum_around(cells, {"est_neighbors": disc(radius)})
     return join_back(placed, estimates, ["i", "j"], cells, "size").select("id", "est_neighbors")

@@ -1,22 +1,24 @@
 """k-center clustering in the plane that may leave a given number of points uncovered.
 
 Farthest-first traversal spends its centers on strays. Here the centers go where the most points
-are (after Charikar et al. 2001). For a guess at the radius, the points are counted on the outlier
-grid, whose 7x7 block holds every disc of that radius around its middle cell. The heaviest blocks are
-picked, so far apart that no two touch one optimal cluster. Each pick then either covers such a
+are (after Charikar et al. 2001). For a guess at the radius, the points are counted on a grid, and each
+cell is weighed by a disc of cells that holds any cluster of that radius around it. The heaviest discs
+are picked, so far apart that no two touch one optimal cluster. Each pick then either covers such a
 cluster, or makes up for a missed one with at least as many other points.
 
 Guesses that halve are tried side by side, downwards until the radius stops falling. At that scale
 the clusters fill a number of cells in proportion to ``k`` and the strays at most one each, and all of
-them stay in Spark. The result is within 16 times the best radius, and as a rule well within twice.
+them stay in Spark. That is within 16 times the best radius. Finer guesses and a few moves to the
+middle of each cluster follow, which as a rule bring it close to the best.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farfield.functions.geometry import is_planar, length
@@ -31,13 +33,15 @@ from farfield.plans.staging import materialize, store_and_count, with_known_size
 GUESSES_AT_ONCE = 10
 # Below this, cell numbers would overflow at the rim of the plane.
 LEAST_GUESS = 1e-9
-# Blocks to weigh by, and how many cells apart the picks must be. The first carries the guarantee,
-# and covers within COVER guesses; the others usually do better.
-PICKINGS = (("n7", 17.0), ("n7", 7.0), ("n7", 5.5), ("n3", 4.0), ("n3", 3.0))
+CELLS_PER_GUESS = 3
+DISC_CELLS = 4.5
+# Picks so many cells apart carry the guarantee: a radius of at most COVER guesses.
+APART_CELLS = 17
 COVER = 7.5
 # A pick rules out fewer cells than this, so no lighter cell can ever be picked.
 CELLS_PER_PICK = 1_000
 BINS_PER_DOUBLING = 64
+SWEEPS = 3
 REFINEMENTS = 3
 DIRECTIONS = 16
 
@@ -64,16 +68,20 @@ def kcenter_with_outlier_budget(points: DataFrame, k: int, budget: int) -> DataF
     points = materialize(points.select("id", "x", "y"))
     best = _measure(points, farthest_first(points, k), k, budget)
 
-    lowest_guess = best.radius
-    while best.radius and lowest_guess > LEAST_GUESS and best.radius <= (COVER + 1) * lowest_guess:
-        lowest_guess = max(best.radius / 2 ** (GUESSES_AT_ONCE - 1), LEAST_GUESS)
-        found = _measure(points, _heavy_centers(points, k, budget, lowest_guess), k, budget)
-        best = found if found.radius < best.radius else best
+    def better_of(cover: _Cover, centers: DataFrame) -> _Cover:
+        return min(cover, _measure(points, centers, k, budget), key=attrgetter("radius"))
+
+    lowest = best.radius
+    while best.radius and lowest > LEAST_GUESS and best.radius <= (COVER + 1) * lowest:
+        lowest = max(best.radius / 2 ** (GUESSES_AT_ONCE - 1), LEAST_GUESS)
+        best = better_of(best, _heavy_centers(points, k, budget, lowest, 2.0 ** np.arange(GUESSES_AT_ONCE)))
+    if (unit := best.radius / 24) > LEAST_GUESS:
+        # Discs from half the radius found up to all of it.
+        best = better_of(best, _heavy_centers(points, k, budget, unit, np.geomspace(8, 16, GUESSES_AT_ONCE)))
     for _ in range(REFINEMENTS if best.radius else 0):
-        found = _measure(points, _recenter(points, best, k), k, budget)
-        if found.radius >= best.radius:
+        before, best = best, better_of(best, _recenter(points, best, k))
+        if best.radius > 0.99 * before.radius:
             break
-        best = found
 
     covering = best.centers.selectExpr("'center' AS role", "rank", "id", "x", "y", "0D AS distance")
     uncovered = best.farthest.where(F.col("rank") <= budget).selectExpr("'uncovered'", *covering.columns[1:])
@@ -93,23 +101,23 @@ def _measure(points: DataFrame, centers: DataFrame, k: int, budget: int) -> _Cov
     return _Cover(centers, farthest, rim.distance if rim else 0.0)
 
 
-def _heavy_centers(points: DataFrame, k: int, budget: int, lowest_guess: float) -> DataFrame:
-    """The best picks of all guesses from ``lowest_guess`` up, as judged by the weighted cells of the finest grid."""
+def _heavy_centers(points: DataFrame, k: int, budget: int, unit: float, multiples: np.ndarray) -> DataFrame:
+    """The best picks for guesses of so many units, as judged by the weighted cells of a guess of one unit."""
 
-    def merged(rows: DataFrame, *by: str) -> DataFrame:
+    def merged(rows: DataFrame, guess: float | Column, *by: str) -> DataFrame:
         lowest = (F.min_by(name, "id").alias(name) for name in ("id", "x", "y"))
-        return materialize(rows.groupBy(*by, "i", "j").agg(F.sum("size").alias("size"), *lowest))
+        placed = grid.on_grid(rows, guess / CELLS_PER_GUESS)
+        return materialize(placed.groupBy(*by, "i", "j").agg(F.sum("size").alias("size"), *lowest))
 
-    coreset = merged(grid.assign_cells(points, lowest_guess).withColumn("size", F.lit(1)))
-    nested = coreset.withColumn("guess", F.explode(F.lit(list(range(GUESSES_AT_ONCE)))))
-    cells = merged(nested.withColumns({axis: F.expr(f"{axis} >> guess") for axis in "ij"}), "guess")
-    blocks = grid.cell_neighborhoods(cells.drop("id", "x", "y"), ["guess"]).drop("size")
-    heavy = top_rows(blocks, [F.desc("n7"), "i", "j"], k * CELLS_PER_PICK, ["guess"]).join(cells, ["guess", "i", "j"])
-    schema = "guess int, id bigint, x double, y double, rank int, picking int"
-    picks = materialize(heavy.groupBy("guess").applyInArrow(_pick_apart(k), schema))
+    coreset = merged(points.withColumn("size", F.lit(1)), unit)
+    cells = merged(coreset.withColumn("guess", F.explode(F.lit(unit * multiples))), F.col("guess"), "guess")
+    discs = grid.sum_around(cells.drop("id", "x", "y"), {"weight": grid.disc(DISC_CELLS)}, ["guess"]).drop("size")
+    heavy = top_rows(discs, [F.desc("weight"), "i", "j"], k * CELLS_PER_PICK, ["guess"])
+    schema = "guess double, id bigint, x double, y double, rank int, picking int"
+    picks = materialize(heavy.join(cells, ["guess", "i", "j"]).groupBy("guess").applyInArrow(_layouts(k), schema))
 
     def histogram(batch: pa.RecordBatch, gaps: np.ndarray) -> Mapping[str, np.ndarray]:
-        bins, places = np.unique(np.ceil(BINS_PER_DOUBLING * np.log2(gaps + lowest_guess)), return_inverse=True)
+        bins, places = np.unique(np.ceil(BINS_PER_DOUBLING * np.log2(gaps + unit)), return_inverse=True)
         return {"bin": bins, "weight": np.bincount(places, batch["size"])}
 
     layouts, bins = summarize_layouts(coreset, picks, ["guess", "picking"], histogram, "bin double, weight double")
@@ -120,26 +128,65 @@ def _heavy_centers(points: DataFrame, k: int, budget: int, lowest_guess: float)
     return picks.where((F.col("guess") == winner.guess) & (F.col("picking") == winner.picking))
 
 
-def _pick_apart(k: int) -> Callable[[pa.Table], pa.Table]:
-    """For each way of picking: the heaviest cell far enough from all earlier picks, or failing that the farthest."""
+def _layouts(k: int) -> Callable[[pa.Table], pa.Table]:
+    """Up to ``k`` ranked cells for each ``picking``."""
 
     def pick(cells: pa.Table) -> pa.Table:
-        layouts = []
-        for picking, (block, apart) in enumerate(PICKINGS):
-            cells = cells.sort_by([(name, "descending") for name in (block, "n3", "size", "id")])
-            i, j = cells["i"].to_numpy(), cells["j"].to_numpy()
-            room, rows = np.full(len(cells), np.nextafter(apart, np.inf)), []
-            for _ in range(min(k, len(cells))):
-                rows.append(room.argmax())
-                np.minimum(room, np.hypot(i - i[rows[-1]], j - j[rows[-1]]), out=room)
-            ranks = np.arange(1, len(rows) + 1, dtype=np.int32)
-            chosen = cells.select(["guess", "id", "x", "y"]).take(rows).append_column("rank", [ranks])
+        cells, layouts = cells.sort_by([("size", "descending"), ("id", "ascending")]), []
+        for picking, rows in enumerate(_pickings(cells, k)):
+            chosen = cells.select(["guess", "id", "x", "y"]).take(list(dict.fromkeys(rows)))
+            ranks = np.arange(1, len(chosen) + 1, dtype=np.int32)
+            chosen = chosen.append_column("rank", [ranks])
             layouts.append(chosen.append_column("picking", [np.full_like(ranks, picking)]))
         return pa.concat_tables(layouts)
 
     return pick
 
 
+def _pickings(cells: pa.Table, k: int) -> Iterator[list[int]]:
+    """The heaviest discs far apart. Then, as they usually do better, those that add most, each moved in turn."""
+    discs, rows = _Discs(cells), []
+    weights = discs.gains.copy()
+    while len(rows) < k and weights.any():
+        rows.append(weights.argmax())
+        weights[discs.cells_from(rows[-1]) <= APART_CELLS] = 0
+    yield rows
+
+    rows = [discs.place() for _ in range(min(k, len(cells)))]
+    yield rows
+    for _ in range(SWEEPS):
+        if not discs.gains.any():
+            return
+        rows = [discs.place(instead_of=row) for row in rows]
+        yield rows
+
+
+class _Discs:
+    """Discs placed on cells. ``gains`` tells how many uncovered points one more would cover at each."""
+
+    def __init__(self, cells: pa.Table):
+        self._i, self._j, self._sizes = (cells[name].to_numpy() for name in ("i", "j", "size"))
+        self._covers = np.zeros(len(cells), np.int64)
+        self.gains = cells["weight"].to_numpy().copy()
+
+    def cells_from(self, row: int | np.ndarray, to: slice | np.ndarray = slice(None)) -> np.ndarray:
+        return np.hypot(self._i[to] - self._i[row], self._j[to] - self._j[row])
+
+    def place(self, instead_of: int | None = None) -> int:
+        if instead_of is not None:
+            self._add(instead_of, -1)
+        self._add(row := self.gains.argmax(), 1)
+        return row
+
+    def _add(self, row: int, discs: int) -> None:
+        apart = self.cells_from(row)
+        inside, affected = np.flatnonzero(apart <= DISC_CELLS), np.flatnonzero(apart <= 2 * DISC_CELLS)
+        changed = inside[self._covers[inside] == max(-discs, 0)]
+        self._covers[inside] += discs
+        in_disc = self.cells_from(affected[:, None], changed) <= DISC_CELLS
+        self.gains[affected] -= discs * (in_disc @ self._sizes[changed])
+
+
 def _recenter(points: DataFrame, cover: _Cover, k: int) -> DataFrame:
     """Move each center to the covered member that is nearest to all the outermost ones."""
     members = materialize(nearest_center(points, cover.centers, key="rank").where(F.col("distance") <= cover.radius))
