@@ -1,5 +1,6 @@
 """The record that a job leaves beside its results: its parameters and how long each phase took."""
 
+import json
 import logging
 import time
 from collections.abc import Iterator
@@ -14,8 +15,8 @@ log = logging.getLogger("farfield")
 
 
 class RunRecord:
-    def __init__(self, **parameters: str | float | bool | tuple[float, ...] | None):
-        self._fields = {name: list(value) if isinstance(value, tuple) else value for name, value in parameters.items()}
+    def __init__(self, **parameters: object):
+        self._fields = json.loads(json.dumps(parameters, default=str))
 
     @contextmanager
     def phase(self, name: str) -> Iterator[None]:

@@ -46,8 +46,9 @@ def run_analyses(
     """Run each named analysis with those of the ``settings`` that it takes, and return the results as stored.
 
     Each writes ``output/<name>``, the settings it ran with to ``output/<name>_run``, and its side outputs,
-    such as exports, models and rejected rows, beside them. A rerun replaces them all. Unknown names,
-    values out of range and settings that none of the analyses takes are refused before anything is written.
+    such as exports, models and rejected rows, beside them. A rerun replaces them all, so analyses whose
+    side outputs share a name need folders of their own. Unknown names, values out of range and settings
+    that none of the analyses takes are refused before anything is written.
     """
     known = analyses()
     if unknown := set(names) - known.keys():

@@ -202,6 +202,7 @@ def test_command_line(spark, path, tables, tmp_path, capsys):
     assert "sure_outliers" in run("outliers", path, 2.5, 3, 2, 4)
     assert "radius" in run("kcenter", f"{path}/good.csv", 3, 2, 4, "--strict", "--seed", 1)
     assert "points" in run("analyze", "point_count", tables.folder, "--format", "csv")
+    assert f"The whole result is in {tmp_path / 'analyze'}" in run("analyze", "first_n_elements", tables.folder)
     (tmp_path / "items").mkdir()
     (tmp_path / "items" / "a.txt").write_text("7\n3\n7\n5\n7\n3\n9\n7\n3\n-1\n5\n5\n")
     assert "sticky" in run("frequent", 10, 0.3, 0.1, 0.1, "--path", tmp_path / "items")
@@ -210,5 +211,7 @@ def test_command_line(spark, path, tables, tmp_path, capsys):
     assert exact["items"] == sticky["items"] == [{"item": 3, "mark": "+"}, {"item": 7, "mark": "+"}]
     assert (exact["structure_size"], sample["structure_size"]) == (5, 4)
     assert (sample["elements_seen"], sample["phi"]) == (10, 0.3)
+    run("monitor", 10, 0.3, 0.1, 0.1, "--path", tmp_path / "items", "--sample-size", 2, "--block-size", 5)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/monitor/alerts"), "item", "alert_seq") == [(3, 9), (7, 5)]
     with pytest.raises(SystemExit):
         run("frequent", 10, 0.3, 0.4, 0.1, "--path", tmp_path / "items")
