@@ -25,11 +25,11 @@ from farfield.functions.draws import lane, uniform
 from farfield.functions.geometry import coordinates, is_planar
 from farfield.parameters import check_count
 from farfield.plans.ordering import top_rows
-from farfield.plans.staging import broadcast_if_any, materialize
+from farfield.plans.staging import broadcast_if_any, materialize, store_and_count, with_known_size
 
 TASK_POINTS = 100_000
 MIN_SLICES = 32
-NOMINEES_PER_CHUNK = 8
+NOMINEES_PER_CHUNK = 16
 NOMINEES_PER_STEP = 128
 BROADCAST_PROPOSALS = 2_000
 
@@ -154,12 +154,11 @@ def _traverse_in_passes(chunks: DataFrame, stop: _Stop) -> DataFrame:
         best = top_rows(nominees, [F.desc("score"), "id"], NOMINEES_PER_STEP, ["group", "step"])
         best = best.select("group", "id", "coords", "luck", F.lit(None).cast("int").alias("rank"))
         grown = best if pool is None else pool.select(*best.columns).unionByName(best)
-        pool = materialize(grown.groupBy("group").applyInArrow(_propose(stop), pool_schema))
-        unsettled = pool.where(F.col("proposal").isNotNull()).select("group", "proposal")
-        proposals = broadcast_if_any(unsettled, BROADCAST_PROPOSALS)
-        if proposals is None:
+        pool, unsettled = store_and_count(grown.groupBy("group").applyInArrow(_propose(stop), pool_schema), "proposal")
+        if not unsettled:
             return pool.where(F.col("rank").isNotNull()).drop("luck", "proposal")
-        work = chunks.join(proposals, "group")
+        proposals = pool.where(F.col("proposal").isNotNull()).select("group", "proposal")
+        work = chunks.join(with_known_size(proposals, unsettled, BROADCAST_PROPOSALS), "group")
 
 
 def _traverse(matrix: np.ndarray, luck: np.ndarray, stop: _Stop) -> tuple[list[int], list[float]]:

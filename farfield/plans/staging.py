@@ -44,10 +44,10 @@ def fetch_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table |
     return rows if rows.num_rows <= limit else None
 
 
-def store_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, and the number of rows, counted while they are written."""
+def store_and_count(frame: DataFrame, column: str = "*") -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows or of values in a ``column``, counted while they are written."""
     written = Observation()
-    stored = materialize(frame.observe(written, F.count("*").alias("rows")))
+    stored = materialize(frame.observe(written, F.count(column).alias("rows")))
     return stored, written.get["rows"]
 
 
@@ -56,10 +56,10 @@ def broadcast_if_small(frame: DataFrame, max_rows: int | None = None) -> DataFra
     return with_known_size(*store_and_count(frame), max_rows)
 
 
-def broadcast_if_any(frame: DataFrame, max_rows: int | None = None) -> DataFrame | None:
+def broadcast_if_any(frame: DataFrame) -> DataFrame | None:
     """:func:`broadcast_if_small`, or None if there are no rows and the join can be left out."""
     stored, rows = store_and_count(frame)
-    return with_known_size(stored, rows, max_rows) if rows else None
+    return with_known_size(stored, rows) if rows else None
 
 
 def with_known_size(frame: DataFrame, rows: int, max_rows: int | None = None) -> DataFrame:
