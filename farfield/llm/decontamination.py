@@ -53,6 +53,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     ``benchmark`` has ``item_id, text``. The score is 1 for a whole copy, whatever its case and
     punctuation. Offsets count UTF-8 bytes. Items with the same words count once, under their lowest id
     (null if they have none). Null and empty texts, and items under three words, match nothing.
+    An edited copy of one of very many variants of an item may be listed under another variant.
     Null and repeated document ids: see ``distinct_documents``.
     """
     texts = spread(distinct_documents(id_and_text(docs)))

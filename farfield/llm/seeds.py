@@ -21,6 +21,8 @@ RARE_BITS = 27
 SEED_SPACING = 4
 # An n-gram in more items than this is part of their template.
 MAX_ITEMS_PER_SEED = 16
+# An item with this share of template is a variant of other items, and the template is its content.
+VARIANT_SHARE = 0.5
 # Unseen words that are assumed besides the corpus, so that a few texts do not make a word common.
 PRIOR_WORDS = 100_000
 SIEVE_BITS = 26
@@ -71,7 +73,9 @@ def rare_seeds(items: DataFrame, texts: DataFrame) -> DataFrame:
     """``seed, item, length, offset``: the n-grams by which each item is looked for.
 
     Rarity is judged by the corpus counts of an n-gram's words, not of the n-gram itself: the more an
-    item has leaked, the more common its n-grams are. An item of nothing but template keeps one seed.
+    item has leaked, the more common its n-grams are. Every item has a seed, so no whole copy is missed.
+    A rare n-gram that many variants share leads to one of them: that finds an edited copy of any,
+    without aligning it with all.
     """
     words = items.select("item", F.size("words").alias("length"), F.posexplode(F.arrays_zip("words", "grams")))
     words = words.selectExpr("item", "length", "pos AS offset", "col.words AS word", "col.grams AS seed")
@@ -91,8 +95,13 @@ def rare_seeds(items: DataFrame, texts: DataFrame) -> DataFrame:
         .withColumn("most_ahead", F.max("bits").over(along.rowsBetween(0, SEED_SPACING - 1)))
     )
     enough_bits = F.least(F.min("most_ahead").over(along.rowsBetween(1 - SEED_SPACING, 0)), F.lit(RARE_BITS))
-    is_seed = (F.col("holders").isNull() & (F.col("bits") >= enough_bits)) | (F.row_number().over(best_first) == 1)
-    return grams.withColumn("is_seed", is_seed).where("is_seed").select("seed", "item", "length", "offset")
+    is_rare, is_template = F.col("bits") >= enough_bits, F.col("holders").isNotNull()
+    is_variant = F.avg(is_template.cast("int")).over(Window.partitionBy("item")) >= VARIANT_SHARE
+    is_own = (is_rare & ~is_template) | (F.row_number().over(best_first) == 1)
+    seeds = grams.withColumns({"is_own": is_own, "is_shared": is_rare & is_variant}).where("is_own OR is_shared")
+    place = F.struct("item", "length", "offset")
+    chosen = seeds.groupBy("seed", F.when(F.col("is_own"), place)).agg(F.min(place).alias("place"))
+    return chosen.select("seed", "place.*")
 
 
 def seed_hits(texts: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -58,6 +58,17 @@ def test_whole_and_edited_copies_are_caught_and_scraps_are_not(spark, monkeypatc
     assert texts[0].encode()[slice(*report[0][5:])].decode() == items[0]
 
 
+def test_many_variants_hide_no_edited_copy_and_a_mere_template_is_no_leak(spark):
+    chance = random.Random(20)
+    opening, closing, instruction = prose(chance, 20), prose(chance, 20), prose(chance, 15)
+    variants = [f"{opening} {number} {closing}" for number in range(200)]
+    tasks = [f"{instruction} {prose(chance, 40)}" for _ in range(40)]
+    texts = [variants[77], edited(chance, f"{opening} many {closing}", 3), f"{instruction} {prose(chance, 40)}"]
+    found = rows_of(benchmark_matches(documents(spark, texts), benchmark(spark, enumerate(variants + tasks))))
+    assert {row[0] for row in found} == {0, 1} and (0, 77, 1.0) in [row[:3] for row in found]
+    assert len(found) < 10
+
+
 def test_null_and_repeated_ids_equal_items_and_empty_tables(spark):
     first, second = "one two three four", "five six seven"
     docs = documents(spark, [first, first, first, f"{second} {first} {second}"], ids=[None, 1, 1, 2])
