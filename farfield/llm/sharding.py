@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from farfield.llm.corpus import quoted, row_digest, whole_text
 from farfield.parameters import DEFAULT_SEED, check_count, check_seed
+from farfield.plans import joins
 from farfield.plans.ordering import totals_before
-from farfield.plans.staging import materialize, with_known_size
+from farfield.plans.staging import materialize, store_and_count, with_known_size
 
 STRETCHES_PER_PASS = 16_384
 
@@ -45,12 +46,21 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = DEFAULT_SEED, **carr
 
 
 def shard_documents(docs: DataFrame, shards: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Every row with all its columns and its ``shard`` and ``slot``, which replace columns of those names."""
+    """Every row with all its columns and its ``shard`` and ``slot``, which replace columns of those names.
+
+    Rows that are equal in every column travel as one, and very many of them are restored by several tasks.
+    """
     docs = docs.drop("shard", "slot")
     identity = F.struct("doc_id", row_digest(docs).alias("digest"))
     places = assign_shards(docs, shards, seed, identity=identity).select("identity", "shard", "slot")
     rows = docs.select(identity.alias("identity"), F.struct(*map(quoted, docs.columns)).alias("row"))
-    return rows.dropDuplicates(["identity"]).join(places, "identity").select("row.*", "shard", "slot")
+    rows = rows.groupBy("identity").agg(F.first("row").alias("row"), F.count("*").alias("count"))
+    floods, n_floods = store_and_count(places.groupBy("identity").count().where(F.col("count") > joins.LANE_ROWS))
+    if n_floods:
+        placed = joins.join_back(places.withColumn("id", F.col("slot")), rows, ["identity"], floods, "count")
+    else:
+        placed = rows.join(places, "identity")
+    return placed.select("row.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

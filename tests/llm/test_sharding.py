@@ -1,6 +1,7 @@
 """Shards are as even as their order allows, keep equal texts together and lose no row."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,9 +9,10 @@ import pytest
 
 from farfield.llm import sharding
 from farfield.llm.sharding import assign_shards, minimax_cuts, shard_documents, write_shards
+from farfield.plans import joins
 from farfield.plans.staging import literal_rows
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 
 def least_capacity(sizes, shards):
@@ -60,6 +62,16 @@ def test_every_row_gets_a_slot_and_survives_writing(spark, tmp_path):
     assert rows_of(assign_shards(docs.repartition(3), 5), *places) == rows_of(stored, *places)
 
 
+def test_a_flood_of_one_row_is_restored_in_lanes_with_the_same_result(spark, monkeypatch):
+    texts, ids = [f"text {key}" for key in range(200)] + ["flood"] * 150, [*range(200), *[None] * 100, *[7] * 50]
+    docs, columns = with_clashing_columns(documents(spark, texts, ids)), ["doc_id", "text", "row.kept", "shard", "slot"]
+    expected = rows_of(shard_documents(docs, 3), *columns)
+    monkeypatch.setattr(joins, "LANE_ROWS", 10)
+    in_lanes = shard_documents(docs, 3)
+    assert re.search(r"Join.* \[identity#\d+, _lane#", executed_plan(in_lanes))
+    assert rows_of(in_lanes, *columns) == expected and len(expected) == len(texts)
+
+
 def test_fewer_groups_than_shards_and_empty_tables(spark):
     assert rows_of(assign_shards(documents(spark, [None, ""]), 8)) == [(0, 1, 0, 0), (1, 1, 0, 1)]
     assert rows_of(assign_shards(documents(spark, []), 8)) == []
