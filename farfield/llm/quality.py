@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farfield.functions.draws import uniform
@@ -13,7 +13,7 @@ from farfield.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of, train
 from farfield.llm.corpus import id_and_text, whole_text
 from farfield.llm.words import small_batches, text_slices
 from farfield.parameters import DEFAULT_SEED, check_count
-from farfield.plans.staging import with_known_size
+from farfield.plans.staging import literal_rows, with_known_size
 
 
 def fit_quality_model(
@@ -64,3 +64,14 @@ def quality_score(model: ByteNetwork) -> Column:
 
     # The mark keeps Spark from running the network again for each use of the score.
     return score.asNondeterministic()(whole_text())
+
+
+def save_quality_model(spark: SparkSession, model: ByteNetwork, path: str) -> None:
+    """Write the network to a new ``path``, so that later crawls are judged by the same weights."""
+    layers = [(name, array.dtype.str, array.shape, array.tobytes()) for name, array in model._asdict().items()]
+    literal_rows(spark, layers, "name string, dtype string, shape array<int>, weights binary").write.parquet(path)
+
+
+def load_quality_model(spark: SparkSession, path: str) -> ByteNetwork:
+    layers = spark.read.parquet(path).collect()
+    return ByteNetwork(**{row.name: np.frombuffer(row.weights, row.dtype).reshape(row.shape) for row in layers})

@@ -5,22 +5,24 @@ shards in blocks of bounded size, and a task carries each query's best finds fro
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farfield.llm.arrays import slices, unroll
 from farfield.llm.projected_tree import Best, Projection, Vectors, search, tree_order
 from farfield.parameters import check_count
 from farfield.plans.ordering import fetch_in_chunks, top_rows
-from farfield.plans.staging import materialize
+from farfield.plans.staging import literal_rows, materialize
 
 SHARD_VALUES = 1 << 21
 QUERY_BLOCK_VALUES = 1 << 22
+# A shard is one large row, so Parquet must check its buffers after each row rather than each hundred.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,17 @@ class VectorIndex:
         shards = _usable(vectors).mapInArrow(plant, "ids binary, matrix binary, points binary")
         return cls(materialize(shards), projection)
 
+    def save(self, folder: str) -> None:
+        """Write the index into a new ``folder``, for other applications to search."""
+        self.shards.write.options(**LARGE_ROWS).parquet(f"{folder}/shards")
+        settings, schema = [astuple(self.projection)], "dims int, confidence double, seed bigint"
+        literal_rows(self.shards.sparkSession, settings, schema).write.parquet(f"{folder}/projection")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        projection = Projection(**spark.read.parquet(f"{folder}/projection").first().asDict())
+        return cls(spark.read.parquet(f"{folder}/shards"), projection)
+
     def nearest(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` nearest found, or all there are, without the query's own id.
 

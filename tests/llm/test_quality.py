@@ -8,7 +8,7 @@ import pytest
 
 from farfield.llm import byte_network
 from farfield.llm.byte_network import CHUNK_BYTES, FILTER_BYTES, ByteNetwork, chunks_of
-from farfield.llm.quality import fit_quality_model, quality_score
+from farfield.llm.quality import fit_quality_model, load_quality_model, quality_score, save_quality_model
 from farfield.plans.staging import literal_rows
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -66,3 +66,11 @@ def test_without_both_labels_every_row_scores_their_share(spark):
     assert scores(docs, fit_quality_model(docs, odd)) == pytest.approx([3 / 4] * 6)
     untrained = fit_quality_model(documents(spark, []), labels(spark, []))
     assert scores(docs, untrained) == [0.5] * 6 and scores(documents(spark, []), untrained) == []
+
+
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path):
+    texts = [prose(random.Random(21), 80), "### " * 80]
+    model = byte_network.train(*chunks_of(pa.array(texts)), np.array([1.0, 0.0]), steps=20, seed=0)
+    save_quality_model(spark, model, str(tmp_path / "model"))
+    found = scores(documents(spark, texts), load_quality_model(spark, str(tmp_path / "model")))
+    assert found == model.probabilities(pa.array(texts)).tolist() and found[0] > found[1]

@@ -66,3 +66,12 @@ def test_unusable_repeated_and_uneven_vectors_and_empty_tables(spark):
     nearest = [(1, 1, 3, 0.6), (1, 2, 2, -1.0), (2, 1, 3, -0.6), (2, 2, 1, -1.0), (3, 1, 1, 0.6), (3, 2, 2, -0.6)]
     assert rows_of(index.nearest(vectors, 5)) == [pytest.approx(row) for row in nearest]
     assert rows_of(index.nearest(nothing, 5)) == rows_of(VectorIndex.build(nothing).nearest(vectors, 5)) == []
+
+
+def test_a_stored_index_keeps_its_projection_and_its_answers(spark, tmp_path):
+    vectors = embeddings(spark, enumerate(np.random.default_rng(12).normal(size=(100, 12)).tolist()))
+    index = VectorIndex.build(vectors, Projection(dims=6, confidence=0.95, seed=3))
+    index.save(str(tmp_path))
+    stored = VectorIndex.load(spark, str(tmp_path))
+    assert stored.projection == index.projection
+    assert rows_of(stored.nearest(vectors, 3)) == rows_of(index.nearest(vectors, 3))
