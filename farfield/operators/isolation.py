@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from farfield.operators.nearest import nearest_positions, nearest_targets
+from farfield.operators.nearest import most_remote_positions, nearest_positions, nearest_targets
 from farfield.operators.neighbors import positions
 from farfield.operators.outliers import mark_outliers
 from farfield.parameters import check_count
@@ -29,18 +29,14 @@ def nearest_inliers(points: DataFrame, distance: float, max_neighbors: int) -> D
     return found.selectExpr("id", "near_id AS inlier_id", "gap AS distance")
 
 
-def _isolations(spots: DataFrame, max_neighbors: int) -> DataFrame:
-    check_count("max_neighbors", max_neighbors)
-    return nearest_positions(spots, max_neighbors + 1).withColumnRenamed("gap", "isolation")
-
-
 def most_isolated_points(points: DataFrame, max_neighbors: int, count: int) -> DataFrame:
     """``id, x, y, isolation, rank`` of the ``count`` most isolated points, ties to the lowest id."""
     check_count("count", count)
-    order = [F.desc("isolation"), "id"]
-    leading = top_rows(_isolations(positions(points), max_neighbors), order, count).select("x", "y", "isolation")
+    check_count("max_neighbors", max_neighbors)
+    leading = most_remote_positions(positions(points), max_neighbors + 1, count)
+    leading = leading.selectExpr("x", "y", "gap AS isolation")
     contenders = points.join(broadcast_if_small(leading), ["x", "y"]).select("id", "x", "y", "isolation")
-    return top_rows(contenders, order, count)
+    return top_rows(contenders, [F.desc("isolation"), "id"], count)
 
 
 def local_outlier_factors(points: DataFrame, neighbors: int) -> DataFrame:
@@ -76,14 +72,15 @@ def distance_for_outlier_share(points: DataFrame, max_neighbors: int, percents:
     most half a percent above the least such distance. It is null if there are so few points that
     all are outliers at any distance.
     """
+    check_count("max_neighbors", max_neighbors)
     if not percents or not all(percent in range(100) for percent in percents):
         raise ValueError(f"percents must be whole numbers from 0 to 99, got {percents!r}")
     spots = materialize(positions(points))
     total = spots.agg(F.zeroifnull(F.sum("weight"))).first()[0]
     bins = (
-        _isolations(spots, max_neighbors)
-        .groupBy(F.floor(F.log("isolation") / math.log(BIN_GROWTH)))
-        .agg(F.max("isolation").alias("d"), F.sum("weight").alias("weight"))
+        nearest_positions(spots, max_neighbors + 1)
+        .groupBy(F.floor(F.log("gap") / math.log(BIN_GROWTH)))
+        .agg(F.max("gap").alias("d"), F.sum("weight").alias("weight"))
         .withColumn("outliers", total - F.sum("weight").over(Window.orderBy("d")))
     )
     answers = (

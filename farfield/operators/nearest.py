@@ -19,13 +19,15 @@ from farfield.functions.boxes import enclose, farthest_corner, nearest_edge, wit
 from farfield.functions.geometry import ROUNDING_MARGIN
 from farfield.operators.neighbors import positions
 from farfield.plans.joins import join_back, visit_groups
-from farfield.plans.ordering import number_runs
+from farfield.plans.ordering import number_runs, top_rows
 from farfield.plans.staging import materialize, with_known_size
 
 BLOCK_ROWS = 2_500
 LEAF_ROWS = 32
 SOURCES_AT_ONCE = 256
 FAN_OUT = 16
+# How many positions are tried at first for each of the most remote ones that is wanted.
+TRIED_PER_WANTED = 32
 
 _SOURCE = ["id", "x", "y", "weight"]
 _FOUND = "id bigint, x double, y double, weight bigint, near_id bigint, near_weight bigint, gap double"
@@ -54,10 +56,36 @@ def nearest_positions(
     rows = targets.select(*_SOURCE, F.lit(sources is None).alias("is_source"), F.lit(True).alias("is_target"))
     if sources is not None:
         rows = rows.union(sources.select(*_SOURCE, F.lit(True), F.lit(False)))
-    blocks, count = _cut_into_blocks(rows)
+    return _search_blocks(*_cut_into_blocks(rows), rank, with_nearer)
 
+
+def most_remote_positions(spots: DataFrame, rank: int, wanted: int) -> DataFrame:
+    """The ``wanted`` rows of ``nearest_positions(spots, rank)`` with the largest gap, ties to the lowest id.
+
+    A position's neighbours along the curve cheaply bound its gap. Those with the highest bounds are
+    searched, and then all whose bound reaches the least gap kept. Dense areas are never searched from.
+    """
+    blocks, count = _cut_into_blocks(spots.selectExpr(*_SOURCE, "true AS is_source", "true AS is_target"))
+
+    def bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _unpack_blocks(batches):
+            yield pa.record_batch({"bound": _curve_bounds(block, rank)})
+
+    def leading(least_bound: float) -> DataFrame:
+        found = _search_blocks(blocks, count, rank, with_nearer=False, least_bound=least_bound)
+        return materialize(top_rows(found, [F.desc("gap"), "id"], wanted).drop("rank"))
+
+    all_bounds = blocks.select("rows").mapInArrow(bounds, "bound double")
+    tried_from = top_rows(all_bounds, [F.desc("bound")], TRIED_PER_WANTED * wanted).agg(F.min("bound")).first()[0]
+    tried = leading(tried_from or 0.0)
+    least_gap = tried.agg(F.min("gap")).first()[0]
+    return tried if least_gap is None or least_gap >= tried_from else leading(least_gap)
+
+
+def _search_blocks(blocks: DataFrame, count: int, rank: int, with_nearer: bool, least_bound: float = 0.0) -> DataFrame:
+    """Search from every source or, where all rows are targets, from those whose gap may reach ``least_bound``."""
     schema = f"{_FOUND}, is_last boolean, bound double, first {_Z}, last {_Z}"
-    at_home = blocks.select("rows").mapInArrow(_search_own_block(rank, with_nearer), schema)
+    at_home = blocks.select("rows").mapInArrow(_search_own_block(rank, with_nearer, least_bound), schema)
     at_home = at_home.withColumn("reach", F.col("bound") * ROUNDING_MARGIN)
     at_home = with_z_order(with_z_order(at_home, "low", "x - reach", "y - reach"), "high", "x + reach", "y + reach")
     columns = [*_SOURCE, "near_id", "gap"]
@@ -111,12 +139,28 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist([{"rows": pack(block), **box, "box_weight": weight.sum()}])
 
 
-def _search_own_block(rank: int, with_nearer: bool) -> BatchFunction:
+def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (unpack(rows) for batch in batches for rows in batch["rows"])
+
+
+def _curve_bounds(block: pa.RecordBatch, rank: int) -> np.ndarray:
+    """For each row, a distance that holds the ``rank`` rows that start with it, or those that end with it."""
+    x, y = block["x"].to_numpy(), block["y"].to_numpy()
+    ahead = behind = np.zeros(len(block))
+    for step in range(1, min(rank, len(block) + 1)):
+        gaps, missing = _length(x[step:] - x[:-step], y[step:] - y[:-step]), np.full(step, np.inf)
+        ahead, behind = np.maximum(ahead, np.append(gaps, missing)), np.maximum(behind, np.append(missing, gaps))
+    return np.minimum(ahead, behind)
+
+
+def _search_own_block(rank: int, with_nearer: bool, least_bound: float) -> BatchFunction:
     """Each source with its answer inside the block, or an infinite gap, and the block's ends on the curve."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (unpack(rows) for batch in batches for rows in batch["rows"]):
+        for block in _unpack_blocks(batches):
             sources, targets = block.filter(block["is_source"]), block.filter(block["is_target"])
+            if least_bound:
+                sources = sources.filter(_curve_bounds(sources, rank) >= least_bound)
             if not len(sources):
                 continue
             if targets["weight"].to_numpy().sum() < rank:

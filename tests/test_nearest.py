@@ -45,6 +45,15 @@ def test_sources_far_from_all_targets_and_ties_to_the_lowest_id(spark, places, m
     assert rows_of(found, "id", "near_id", "gap") == [(key, row.argmin(), row.min()) for key, row in enumerate(gaps)]
 
 
+@pytest.mark.parametrize(("neighbors", "count", "tried"), [(3, 5, 32), (3, 90, 1), (10, 20, 1), (44, 7, 2), (0, 4, 1)])
+def test_skipping_dense_areas_loses_no_isolated_point(spark, places, monkeypatch, neighbors, count, tried):
+    monkeypatch.setattr(nearest, "TRIED_PER_WANTED", tried)
+    gaps = np.sort(gaps_between(places, places))[:, neighbors]
+    found = isolation.most_isolated_points(point_frame(spark, places), neighbors, count)
+    expected = [(rank, key, gaps[key]) for rank, key in enumerate(np.argsort(-gaps, kind="stable")[:count], 1)]
+    assert rows_of(found, "rank", "id", "isolation") == expected
+
+
 def test_too_few_points_have_no_isolation_and_no_inlier(spark):
     points = point_frame(spark, [(0, 0), (0, 0), (9, 9)])
     assert isolation.most_isolated_points(points, 3, 10).isEmpty()
