@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from farfield.functions.draws import lane
 from farfield.llm.lookups import REQUESTS, Lookup, Network, replies_in
 from farfield.llm.words import ROW_BYTES
-from farfield.plans.staging import shuffle_partitions
+from farfield.plans.staging import materialize, shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 4
@@ -37,6 +37,8 @@ class Blocks:
     # Parcels on their way to the blocks, each with the number of its ``lookup``, and the types of the replies.
     mail: tuple[DataFrame, ...] = ()
     replies: tuple[np.dtype, ...] = ()
+    # Each lookup so far, with the parcels of its requests.
+    asked: tuple[tuple[Lookup, DataFrame], ...] = ()
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Blocks":
@@ -53,15 +55,26 @@ class Blocks:
         notes = ids.select(lane(self.count, "doc_id").alias("sender"), F.expr("0L AS receiver"), packed)
         return self._with_mail(notes, LEFT_OUT)
 
-    def look_up(self, lookup: Lookup) -> "Blocks":
-        """The same blocks, each with one more array of replies."""
+    def look_up(self, lookup: Lookup, store: bool = False) -> "Blocks":
+        """The same blocks, each with one more array of replies.
+
+        A lookup's plan repeats those of all earlier ones. To ``store`` its requests ends that growth,
+        at the price of shuffling the texts once more.
+        """
         network = self.network
 
         def ask(block: pa.Table, *replies: np.ndarray) -> pa.Table:
             return network.parcels(block["block"][0].as_py(), *lookup.ask(block, *replies))
 
-        answered = network.answered(self.map(ask, REQUESTS), lookup)
-        return replace(self._with_mail(answered, len(self.replies)), replies=(*self.replies, lookup.reply))
+        parcels = self.map(ask, REQUESTS)
+        return self._with_answers(lookup, materialize(parcels) if store else parcels)
+
+    def look_up_again(
+        self, number: int, table: DataFrame, answer: Callable[[np.ndarray, pa.Table], np.ndarray], reply: np.dtype
+    ) -> "Blocks":
+        """Answer an earlier lookup's requests from a ``table`` with their ``key``, without shuffling them anew."""
+        lookup, parcels = self.asked[number]
+        return self._with_answers(replace(lookup, answer=answer, reply=reply), parcels, table)
 
     def map(self, function: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Call ``function(block, *replies)`` on each block, whose rows are in the order of ``doc_id``."""
@@ -80,6 +93,10 @@ class Blocks:
 
         return blocks.cogroup(reduce(DataFrame.union, self.mail).groupBy("sender")).applyInArrow(with_replies, schema)
 
+    def _with_answers(self, lookup: Lookup, parcels: DataFrame, table: DataFrame | None = None) -> "Blocks":
+        answered = self._with_mail(self.network.answered(parcels, lookup, table), len(self.replies))
+        return replace(answered, replies=(*self.replies, lookup.reply), asked=(*self.asked, (lookup, parcels)))
+
     def _with_mail(self, parcels: DataFrame, lookup: int) -> "Blocks":
         numbered = parcels.withColumn("lookup", F.lit(lookup))
         return replace(self, mail=(*self.mail, self.network.dealt(numbered, "sender")))

@@ -1,121 +1,130 @@
 """Score texts with a probabilistic suffix tree learned from exact counts over all training documents.
 
-The root's distribution covers the whole vocabulary, grows with the corpus and stays distributed.
-Deeper nodes need n-grams above a least share of the tokens, which are counted length by length.
-No more than one over that share can be frequent at each length, so these nodes can be broadcast.
+The counts and the nodes grow with the corpus and stay distributed. Each block of texts looks up the
+counts of its n-grams, length by length, and then which of them are nodes.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from operator import itemgetter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farfield.llm.arrays import factorize, records_of, row_sums
+from farfield.llm.arrays import factorize, places_in, records_of, row_sums
 from farfield.llm.blocks import Blocks
 from farfield.llm.corpus import distinct_documents, id_and_text, spread
 from farfield.llm.lookups import Lookup
-from farfield.llm.suffix_tree import Grams, SuffixTree, candidate_keys, tokens_of
+from farfield.llm.suffix_tree import FOLLOWERS, Branches, candidate_grams, retained_nodes, tokens_of
 from farfield.llm.words import small_batches, text_slices
-from farfield.parameters import check_count, check_share
+from farfield.parameters import check_count
+from farfield.plans.staging import materialize
 
 SCHEMA = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
 )
-WORD_COUNT = np.dtype([("word", "<u8"), ("count", "<i8")])
+# The ``owner`` is the first block that holds an n-gram. It alone adds the n-gram to its context's sums.
+REPORT = np.dtype([("key", "<u8"), ("count", "<i8"), ("owner", "<i4")])
+TOTAL = np.dtype([("count", "<i8"), ("owner", "<i4")])
+LOG_ESCAPE = np.dtype("<f8")
 COUNTED_AT_ONCE = 16 << 20
+# If the plan of the counts would name the texts more often than this, its steps are stored one by one.
+PLAN_REPEATS = 16
 
 
-def score_documents(
-    docs: DataFrame, held_out: Column | None = None, depth: int = 3, min_share: float = 1e-6, min_count: int = 3
-) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column | None = None, depth: int = 3, min_count: int = 3) -> DataFrame:
     """Learn from the documents that are not ``held_out``, and give every document its log10 probability.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end of text; a
     null or empty text has only that. ``base_score`` uses the root alone, with add-one smoothing and
     one more count for all unknown words. ``score`` uses contexts of up to ``depth`` tokens. An n-gram
-    is frequent from ``min_count`` occurrences and ``min_share`` of the ``train_tokens``. Also returns
-    ``doc_id, held_out, n_tokens`` and ``n_known``, the tokens seen in training.
+    is frequent from ``min_count`` occurrences, in a corpus of any size. Also returns
+    ``doc_id, held_out, n_tokens, train_tokens`` and ``n_known``, the tokens seen in training.
 
     A null ``held_out`` is false. Without training texts all scores are 0. Equal texts each count.
     Null and repeated ids: see ``distinct_documents``.
     """
     check_count("depth", depth)
     check_count("min_count", min_count, minimum=1)
-    check_share("min_share", min_share)
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     docs = distinct_documents(id_and_text(docs, held_out.alias("held_out")))
-    tree, total, vocabulary = _learn(spread(docs.where(~F.col("held_out")).select("text")), depth, min_share, min_count)
+    total, vocabulary = _count_tokens(spread(docs.where(~F.col("held_out")).select("text")))
 
-    def score(block: pa.Table, word_counts: np.ndarray) -> pa.Table:
+    def branches_of(tokens: np.ndarray, totals: Sequence[np.ndarray]) -> Branches:
+        counts = [level["count"] for level in totals]
+        return Branches(tokens, counts, (counts[0] + 1) / (total + vocabulary + 1), min_count)
+
+    def followers(block: pa.Table, *totals: np.ndarray) -> pa.Table:
+        branches, own = branches_of(tokens_of(block["text"])[0], totals), block["block"][0].as_py()
+        return pa.concat_tables(branches.followers(at, totals[at]["owner"] == own) for at in range(1, depth + 1))
+
+    def score(block: pa.Table, *replies: np.ndarray) -> pa.Table:
         tokens, bounds = tokens_of(block["text"])
-        counts = word_counts[factorize(tokens)[1]]
-        at_root = np.log10(_add_one(counts, total, vocabulary))
+        branches = branches_of(tokens, replies[: depth + 1])
         return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "held_out": block["held_out"],
                 "n_tokens": np.diff(bounds),
-                "n_known": row_sums(counts > 0, bounds),
+                "n_known": row_sums((branches.counts[0] > 0)[branches.grams[0].ending], bounds),
                 "train_tokens": np.full(block.num_rows, total),
-                "base_score": row_sums(at_root, bounds),
-                "score": row_sums(tree.log_probabilities(tokens, at_root), bounds),
+                "base_score": row_sums(branches.log_probabilities(), bounds),
+                "score": row_sums(branches.log_probabilities(replies[depth + 1 :]), bounds),
             }
         )
 
-    root = Lookup(_report_words, _sum_counts, itemgetter("count"), WORD_COUNT, WORD_COUNT["count"])
-    return Blocks.of(docs).look_up(root).map(score, SCHEMA)
-
-
-def _learn(texts: DataFrame, depth: int, min_share: float, min_count: int) -> tuple[SuffixTree, int, int]:
-    """The tree, the number of tokens and the number of distinct ones."""
-    words = _count_grams(texts, [])
-    is_frequent = F.col("count") >= F.greatest(words.agg(F.sum("count")).scalar() * min_share, F.lit(min_count))
-    # All rare words share one row, which only adds to the totals.
-    summary = words.groupBy(F.when(is_frequent, F.col("key")).alias("key"))
-    summary = summary.agg(F.sum("count").alias("count"), F.count("*").alias("words")).toArrow()
-    total, vocabulary = (int(summary[name].to_numpy().sum()) for name in ("count", "words"))
-
-    grams = [_grams_of(summary.drop_null())]
-    while len(grams) <= depth and len(grams[-1].keys):
-        counted = _count_grams(texts, [level.keys for level in grams])
-        grams.append(_grams_of(counted.where(F.col("count") >= max(total * min_share, min_count)).toArrow()))
+    blocks, report = Blocks.of(docs), partial(_report_grams, min_count)
+    store = (blocks.network.hops + 1) ** (depth + 1) > PLAN_REPEATS
+    # The root needs the counts of rare words too.
+    for least in (1, *[min_count] * depth):
+        blocks = blocks.look_up(Lookup(report, _sum_reports, partial(_totals_from, least), REPORT, TOTAL), store)
     # The cost of a parameter under the Bayesian information criterion.
-    cost = math.log(total + 1) / 2
-    return SuffixTree.grow(grams, _add_one(grams[0].counts, total, vocabulary), cost), total, vocabulary
+    nodes = retained_nodes(blocks.map(followers, FOLLOWERS), math.log(total + 1) / 2)
+    nodes = materialize(nodes) if store else nodes
+    for lookup in range(depth):
+        blocks = blocks.look_up_again(lookup, nodes, _log_escapes, LOG_ESCAPE)
+    return blocks.map(score, SCHEMA)
+
 
+def _count_tokens(texts: DataFrame) -> tuple[int, int]:
+    """The number of tokens and the number of distinct ones."""
 
-def _count_grams(texts: DataFrame, frequent: Sequence[np.ndarray]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"], COUNTED_AT_ONCE):
-                found = [candidate_keys(tokens_of(part["text"])[0], frequent) for part in small_batches([batch[rows]])]
+                found = [tokens_of(part["text"])[0] for part in small_batches([batch[rows]])]
                 keys, counts = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
 
-    return texts.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+    words = texts.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+    total, vocabulary = words.agg(F.sum("count"), F.count("*")).first()
+    return total or 0, vocabulary
 
 
-def _grams_of(table: pa.Table) -> Grams:
-    table = table.sort_by("key")
-    return Grams(table["key"].to_numpy().view(np.uint64), table["count"].to_numpy())
+def _report_grams(min_count: int, block: pa.Table, *shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    tokens, bounds = tokens_of(block["text"])
+    *_, grams = candidate_grams(tokens, [level["count"] for level in shorter], min_count)
+    trains = np.repeat(~block["held_out"].to_numpy(), np.diff(bounds)) & (grams.ending >= 0)
+    counts = np.bincount(grams.ending[trains], minlength=len(grams.keys))
+    return grams.keys, records_of(REPORT, key=grams.keys, count=counts, owner=block["block"][0].as_py())
 
 
-def _add_one(counts: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
-    return (counts + 1) / (total + vocabulary + 1)
+def _sum_reports(_: np.ndarray, reports: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, places = factorize(reports["key"].copy())
+    owners = np.full(len(keys), np.iinfo(np.int32).max, np.int32)
+    np.minimum.at(owners, places, reports["owner"].copy())
+    return records_of(REPORT, key=keys, count=np.bincount(places, reports["count"]), owner=owners), places
 
 
-def _report_words(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    tokens, bounds = tokens_of(block["text"])
-    words, places = factorize(tokens)
-    trains = np.repeat(~block["held_out"].to_numpy(), np.diff(bounds))
-    return words, records_of(WORD_COUNT, word=words, count=np.bincount(places[trains], minlength=len(words)))
+def _totals_from(least: int, reports: np.ndarray) -> np.ndarray:
+    """N-grams that are too rare to be listed get zeros, which take next to no room in a shuffle."""
+    needed = reports["count"] >= least
+    return records_of(TOTAL, count=reports["count"] * needed, owner=reports["owner"] * needed)
 
 
-def _sum_counts(_: np.ndarray, reports: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    words, places = factorize(reports["word"].copy())
-    return records_of(WORD_COUNT, word=words, count=np.bincount(places, reports["count"])), places
+def _log_escapes(reports: np.ndarray, nodes: pa.Table) -> np.ndarray:
+    places = places_in(reports["key"].astype(np.int64), nodes["key"].to_numpy())
+    return np.append(nodes["log_escape"].to_numpy(), np.nan)[places]

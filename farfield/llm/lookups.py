@@ -13,7 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from farfield.llm.arrays import from_binary, opens_run, sort_order, to_binary
 
@@ -35,7 +36,7 @@ class Lookup:
 
     ask: Callable[..., tuple[np.ndarray, np.ndarray]]
     merge: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-    answer: Callable[[np.ndarray], np.ndarray]
+    answer: Callable[..., np.ndarray]
     request: np.dtype
     reply: np.dtype
 
@@ -71,13 +72,22 @@ class Network:
             }
         )
 
-    def answered(self, parcels: DataFrame, lookup: Lookup, hop: int = 0) -> DataFrame:
-        """The same parcels, with a reply in the place of each request."""
+    def answered(self, parcels: DataFrame, lookup: Lookup, table: DataFrame | None = None, hop: int = 0) -> DataFrame:
+        """The same parcels, with a reply in the place of each request.
+
+        With a ``table``, ``lookup.answer`` also gets the rows whose ``key`` belongs to its bucket.
+        """
 
         def answer(received: pa.Table) -> pa.Table:
             pool = _Pool(received, lookup)
             return pool.replies(lookup.answer(pool.requests).astype(lookup.reply, copy=False))
 
+        def answer_from(received: pa.Table, rows: pa.Table) -> pa.Table:
+            if not received.num_rows:
+                return pa.table({})
+            pool = _Pool(received, lookup)
+            return pool.replies(lookup.answer(pool.requests, rows).astype(lookup.reply, copy=False))
+
         def pass_on(received: pa.Table) -> pa.Table:
             pool = _Pool(received, lookup)
             return self.parcels(received["receiver"][0].as_py(), pool.keys, pool.requests, hop + 1)
@@ -86,11 +96,22 @@ class Network:
             return _Pool(received, lookup).replies(replies_in(returned, lookup.reply))
 
         arrived = self._grouped(parcels, "receiver")
+        if hop + 1 == self.hops and table is not None:
+            buckets = self._grouped(table.withColumn("bucket", self._bucket(F.col("key"))), "bucket")
+            return arrived.cogroup(buckets).applyInArrow(answer_from, REPLIES)
         if hop + 1 == self.hops:
             return arrived.applyInArrow(answer, REPLIES)
-        onward = self.answered(arrived.applyInArrow(pass_on, REQUESTS), lookup, hop + 1)
+        onward = self.answered(arrived.applyInArrow(pass_on, REQUESTS), lookup, table, hop + 1)
         return arrived.cogroup(self._grouped(onward, "sender")).applyInArrow(pass_back, REPLIES)
 
+    def _bucket(self, key: Column) -> Column:
+        """The address to which ``parcels`` has brought a key after the last hop."""
+        route, address = F.shiftrightunsigned(key, 32), F.lit(0)
+        for hop in range(self.hops):
+            scaled = route * self.fan
+            route, address = scaled % (1 << 32), address + F.shiftright(scaled, 32) * self.fan**hop
+        return address
+
     def _grouped(self, parcels: DataFrame, address: str) -> GroupedData:
         return self.dealt(parcels, address).groupBy(address)
 

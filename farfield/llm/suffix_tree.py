@@ -1,16 +1,20 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as arrays by depth.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996) that no machine holds as a whole.
 
-The frequent n-grams of each length are numbered. One of two or more tokens is keyed by the numbers
-of its context (all tokens but the last) and of its suffix (all but the first). A node is a context.
-It lists the tokens that frequently follow it, and gives all others its parent's odds.
+An n-gram has a context (all tokens but the last) and a suffix (all but the first). A node is a context.
+It lists the tokens that frequently follow it, and gives all others its parent's odds. A block of texts
+sees only the branches that it walks. Which contexts are nodes is decided by aggregates over all blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farfield.llm.arrays import ArrowColumn, places_in
+from farfield.llm.arrays import GOLDEN, ArrowColumn, factorize, scramble
 from farfield.llm.words import lower_case_words
 
 # Ends every text. As a context, it stands for the start of one.
@@ -18,21 +22,22 @@ END = np.uint64(0)
 # How many observations a parent's distribution is worth when a node's own is smoothed.
 PRIOR_WEIGHT = 8.0
 LEAST_MASS = 1e-15
+# Sums over some of the tokens that a context lists. ``path`` holds its key and those of its ancestors.
+FOLLOWERS = "path array<bigint>, seen bigint, listed bigint, count bigint, inherited double, divergence double"
 
 
 class Grams(NamedTuple):
-    """The frequent n-grams of one length."""
+    """The distinct n-grams of one length in a block, numbered in the order of their 64-bit ``keys``.
 
-    keys: np.ndarray
-    counts: np.ndarray
-
-
-class Depth(NamedTuple):
-    """Per context, whether it is a node and its factor for unlisted tokens; per listed token, its probability."""
+    Per token, ``ending`` numbers the n-gram that ends at it and ``before`` its frequent context, or is -1.
+    Per n-gram, ``context`` and ``suffix`` are numbers of the next shorter length.
+    """
 
-    retained: np.ndarray
-    log_escape: np.ndarray
-    log_listed: np.ndarray
+    keys: np.ndarray
+    ending: np.ndarray
+    before: np.ndarray | None = None
+    context: np.ndarray | None = None
+    suffix: np.ndarray | None = None
 
 
 def tokens_of(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
@@ -41,80 +46,93 @@ def tokens_of(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
-def candidate_keys(tokens: np.ndarray, frequent: Sequence[np.ndarray]) -> np.ndarray:
-    """The n-grams one token longer than those in ``frequent`` whose context and suffix are both frequent."""
-    return _extend(tokens, _number_grams(tokens, frequent))[1] if frequent else tokens
-
-
-class SuffixTree(NamedTuple):
-    """All of the tree but its root, whose distribution over the whole vocabulary is given by the caller."""
-
-    frequent: list[np.ndarray]
-    depths: list[Depth]
-
-    @classmethod
-    def grow(cls, grams: Sequence[Grams], root: np.ndarray, cost_per_token: float) -> "SuffixTree":
-        """``root`` holds the probabilities of the frequent words.
-
-        A context is retained if its count times its Kullback-Leibler divergence from its parent exceeds
-        ``cost_per_token`` for each token that it lists, or if a longer context that ends in it is.
+def candidate_grams(tokens: np.ndarray, counts: Sequence[np.ndarray], min_count: int) -> Iterator[Grams]:
+    """The words, and for the ``counts`` of each length, the longer n-grams whose context and suffix are frequent.
+
+    No other n-gram can be frequent itself.
+    """
+    yield (grams := Grams(*factorize(tokens)))
+    for length, counted in enumerate(counts, 1):
+        frequent = np.where(np.append(counted >= min_count, False)[grams.ending], grams.ending, -1)
+        # No context reaches back into another text.
+        before = np.roll(frequent if length == 1 else np.where(tokens == END, -1, frequent), 1)
+        at = np.flatnonzero((before >= 0) & (frequent >= 0))
+        keys, places = factorize(scramble(scramble(grams.keys + GOLDEN)[before[at]] + tokens[at]))
+        ending, somewhere = np.full(len(tokens), -1), np.empty(len(keys), np.int64)
+        ending[at], somewhere[places] = places, at
+        yield (grams := Grams(keys, ending, before, before[somewhere], frequent[somewhere]))
+
+
+class Branches:
+    """The part of the tree that a block walks, from the corpus ``counts`` of its ``candidate_grams``.
+
+    ``root`` holds the probabilities of the block's words.
+    """
+
+    def __init__(self, tokens: np.ndarray, counts: Sequence[np.ndarray], root: np.ndarray, min_count: int):
+        self.grams = list(islice(candidate_grams(tokens, counts, min_count), len(counts)))
+        self.counts, self.probabilities = counts, [root]
+        self._listed = [counted >= min_count for counted in counts]
+        for grams, seen, counted in zip(self.grams[1:], counts, counts[1:]):
+            inherited = self.probabilities[-1][grams.suffix]
+            self.probabilities.append((counted + PRIOR_WEIGHT * inherited) / (seen[grams.context] + PRIOR_WEIGHT))
+
+    def followers(self, depth: int, chosen: np.ndarray) -> pa.Table:
+        """``FOLLOWERS`` for the contexts of ``depth`` tokens, over the ``chosen`` n-grams that extend them."""
+        grams, at = self.grams[depth], np.flatnonzero(chosen & self._listed[depth])
+        contexts, places = factorize(grams.context[at])
+        counts, seen = self.counts[depth][at], self.counts[depth - 1][contexts]
+        inherited, path = self.probabilities[depth - 1][grams.suffix[at]], []
+        for shorter in reversed(self.grams[:depth]):
+            path.append(shorter.keys[contexts].view(np.int64))
+            contexts = contexts if shorter.suffix is None else shorter.suffix[contexts]
+
+        def by_context(values: np.ndarray) -> np.ndarray:
+            return np.bincount(places, values).astype(values.dtype)
+
+        return pa.table(
+            {
+                "path": pa.ListArray.from_arrays(np.arange(len(seen) + 1) * depth, np.column_stack(path).ravel()),
+                "seen": seen,
+                "listed": np.bincount(places),
+                "count": by_context(counts),
+                "inherited": by_context(inherited),
+                "divergence": by_context(counts * np.log(counts / (seen[places] * inherited))),
+            }
+        )
+
+    def log_probabilities(self, log_escapes: Sequence[np.ndarray] = ()) -> np.ndarray:
+        """The log10 probability of each token at the longest node that ends the text before it.
+
+        ``log_escapes`` holds, by length, a value for each n-gram that is a node and NaN for the others.
         """
-        depths, probabilities = [], root
-        for contexts, listed in zip(grams, grams[1:]):
-            depth, probabilities = _grow_depth(contexts.counts, listed, probabilities, cost_per_token)
-            depths.append(depth)
-        for longer in range(len(depths) - 1, 0, -1):
-            depths[longer - 1].retained[_split(grams[longer].keys)[1][depths[longer].retained]] = True
-        return cls([level.keys for level in grams], depths)
-
-    def log_probabilities(self, tokens: np.ndarray, at_root: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token at the longest node that ends the text before it."""
-        numbers, logs = _number_grams(tokens, self.frequent), at_root.copy()
-        for length, depth in enumerate(self.depths, 1):
-            contexts = _contexts(tokens, numbers[:length])
-            at = np.flatnonzero(np.append(depth.retained, False)[contexts])
-            logs[at] += depth.log_escape[contexts[at]]
-            at = at[numbers[length][at] >= 0]
-            logs[at] = depth.log_listed[numbers[length][at]]
+        logs = np.log10(self.probabilities[0])[self.grams[0].ending]
+        for depth, log_escape in enumerate(log_escapes, 1):
+            grams = self.grams[depth]
+            at = np.flatnonzero(np.append(~np.isnan(log_escape), False)[grams.before])
+            logs[at] += log_escape[grams.before[at]]
+            at = at[np.append(self._listed[depth], False)[grams.ending[at]]]
+            logs[at] = np.log10(self.probabilities[depth][grams.ending[at]])
         return logs
 
 
-def _grow_depth(seen: np.ndarray, listed: Grams, shorter: np.ndarray, cost: float) -> tuple[Depth, np.ndarray]:
-    context, suffix = _split(listed.keys)
-    inherited = shorter[suffix]
-
-    def by_context(values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(context, values, minlength=len(seen))
-
-    others, inherited_others = seen - by_context(listed.counts), np.maximum(1 - by_context(inherited), LEAST_MASS)
-    divergence = by_context(listed.counts * np.log(listed.counts / (seen[context] * inherited)))
-    divergence = divergence + others * np.log(np.maximum(others, 1) / (seen * inherited_others))
-    probabilities = (listed.counts + PRIOR_WEIGHT * inherited) / (seen[context] + PRIOR_WEIGHT)
-    escape = (others / inherited_others + PRIOR_WEIGHT) / (seen + PRIOR_WEIGHT)
-    retained = divergence > cost * np.maximum(by_context(), 1)
-    return Depth(retained, np.log10(escape), np.log10(probabilities)), probabilities
-
-
-def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (keys >> 32).view(np.int64), (keys & 0xFFFFFFFF).view(np.int64)
-
-
-def _number_grams(tokens: np.ndarray, frequent: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Per length, the number of the frequent n-gram that ends at each token, or -1."""
-    numbers = [places_in(tokens, frequent[0])]
-    for known in frequent[1:]:
-        at, keys = _extend(tokens, numbers)
-        numbers.append(np.full(len(tokens), -1))
-        numbers[-1][at] = places_in(keys, known)
-    return numbers
-
-
-def _contexts(tokens: np.ndarray, numbers: list[np.ndarray]) -> np.ndarray:
-    """The longest numbered n-gram before each token. None reaches back into another text."""
-    return np.roll(numbers[0] if len(numbers) == 1 else np.where(tokens == END, -1, numbers[-1]), 1)
-
-
-def _extend(tokens: np.ndarray, numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    contexts = _contexts(tokens, numbers)
-    at = np.flatnonzero((contexts >= 0) & (numbers[-1] >= 0))
-    return at, (contexts[at] << 32 | numbers[-1][at]).view(np.uint64)
+def retained_nodes(followers: DataFrame, cost_per_token: float) -> DataFrame:
+    """``key, log_escape``: the nodes and their factors for unlisted tokens. ``followers`` covers each n-gram once.
+
+    A context is retained if its count times its Kullback-Leibler divergence from its parent exceeds
+    ``cost_per_token`` for each token that it lists, or if a longer context that ends in it is.
+    """
+    sums = (F.sum(name).alias(name) for name in ("listed", "count", "inherited", "divergence"))
+    seen = F.col("seen")
+    others, inherited_others = seen - F.col("count"), F.greatest(1 - F.col("inherited"), F.lit(LEAST_MASS))
+    divergence = F.col("divergence") + others * F.log(F.greatest(others, F.lit(1)) / (seen * inherited_others))
+    contexts = followers.groupBy("path", "seen").agg(*sums).select(
+        "path",
+        (divergence > cost_per_token * F.col("listed")).alias("diverges"),
+        F.log10((others / inherited_others + PRIOR_WEIGHT) / (seen + PRIOR_WEIGHT)).alias("log_escape"),
+    )
+    reached = F.when(F.col("diverges"), F.col("path")).otherwise(F.slice("path", 1, 1))
+    votes = contexts.select("diverges", "log_escape", F.posexplode(reached).alias("steps", "key"))
+    own_escape = F.max(F.when(F.col("steps") == 0, F.col("log_escape")))
+    nodes = votes.groupBy("key").agg(F.bool_or("diverges").alias("retained"), own_escape.alias("log_escape"))
+    return nodes.where("retained").drop("retained")

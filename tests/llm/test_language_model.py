@@ -74,6 +74,14 @@ def test_scores_equal_the_plain_tree_and_beat_the_root_on_held_out_texts(spark,
     assert all(score > base + 15 for *_, base, score in found[:40])
 
 
+def test_a_phrase_seen_three_times_is_learned_among_millions_of_tokens(spark):
+    # Made up for the test: filler that makes the phrase rarer than one token in a million.
+    texts = ["a quiet harbour town"] * 4 + ["x " * 100_000] * 32
+    found, plain = rows_of(score_documents(documents(spark, texts), F.col("doc_id") == 0)), PlainTree(texts[1:], 3, 3)
+    assert ("a", "quiet") in plain.listed and ("quiet",) in plain.nodes
+    assert found[0] == pytest.approx((0, True, *plain.row(texts[0])), rel=1e-6)
+
+
 def test_no_training_texts_odd_ids_and_empty_tables(spark):
     docs = documents(spark, ["a b", "a b", "c"], ids=[1, 1, None])
     assert rows_of(score_documents(docs, F.lit(True))) == [(1, True, 3, 0, 0, 0.0, 0.0)]
