@@ -6,6 +6,7 @@ item word by word, so replaced, dropped and inserted words lower the score but d
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farfield.llm.alignment import MATCH, align
-from farfield.llm.arrays import bounds_of, from_binary, records_of, to_binary, unroll
+from farfield.llm.arrays import bounds_of, from_binary, opens_run, records_of, to_binary, unroll
 from farfield.llm.corpus import distinct_documents, id_and_text, spread, without_documents
-from farfield.llm.seeds import benchmark_items, plain_words, rare_seeds, seed_hits
+from farfield.llm.seeds import SEED_WORDS, benchmark_items, plain_words, rare_seeds, seed_hits, with_common_grams
 from farfield.llm.words import small_batches
 from farfield.parameters import check_count, check_share
 from farfield.plans.staging import broadcast_if_small, materialize, with_known_size
@@ -24,6 +25,10 @@ from farfield.plans.staging import broadcast_if_small, materialize, with_known_s
 WORD = np.dtype([("hash", "<i8"), ("start", "<i4"), ("end", "<i4")])
 PASSAGES_AT_ONCE = 2_048
 CELLS_AT_ONCE = 1 << 16
+# From this share of an item on, text is its content, however many other items hold it too.
+CONTENT_SHARE = 0.5
+# Stands for a word that must not match. Passages are padded with 0.
+BLANKED = 1
 
 
 @dataclass(frozen=True)
@@ -32,16 +37,24 @@ class Evidence:
 
     That is ``share`` of the item, but no less than ``few_words`` unless the item is shorter,
     and no more than ``many_words``.
+
+    A passage that matches only an item's instruction is no evidence. An instruction is a stretch of
+    fewer than ``instruction_words`` (0 for none) that ``instruction_items`` or more items share, in an
+    item that is mostly its own. Longer shared text, such as a reading passage, counts for all its items.
     """
 
     share: float = 0.5
     few_words: int = 8
     many_words: int = 13
+    instruction_words: int = 20
+    instruction_items: int = 17
 
     def __post_init__(self) -> None:
         check_share("share", self.share)
         check_count("few_words", self.few_words, minimum=1)
         check_count("many_words", self.many_words, minimum=self.few_words)
+        check_count("instruction_words", self.instruction_words, minimum=0)
+        check_count("instruction_items", self.instruction_items, minimum=2)
 
     def words_needed(self, length: Column) -> Column:
         return F.least(length, F.lit(self.many_words), F.greatest(length * self.share, F.lit(self.few_words)))
@@ -53,7 +66,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     ``benchmark`` has ``item_id, text``. The score is 1 for a whole copy, whatever its case and
     punctuation. Offsets count UTF-8 bytes. Items with the same words count once, under their lowest id
     (null if they have none). Null and empty texts, and items under three words, match nothing.
-    An edited copy of one of very many variants of an item may be listed under another variant.
+    A passage that several items share is listed under each of them.
     Null and repeated document ids: see ``distinct_documents``.
     """
     texts = spread(distinct_documents(id_and_text(docs)))
@@ -70,9 +83,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     passages = materialize(passages.mapInArrow(_cut_passages, "doc_id bigint, item bigint, passage binary"))
 
     item_words = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    pairs = passages.join(with_known_size(items.drop("grams"), item_words), "item")
+    items = with_common_grams(items, evidence.instruction_items).drop("grams")
+    pairs = passages.join(with_known_size(items, item_words), "item")
     schema = "doc_id bigint, item_id bigint, length bigint, matched double, start bigint, end bigint"
-    aligned = pairs.mapInArrow(_align_pairs, schema).where(F.col("matched") >= evidence.words_needed(length))
+    aligned = pairs.mapInArrow(partial(_align_pairs, evidence.instruction_words), schema)
+    aligned = aligned.where(F.col("matched") >= evidence.words_needed(length))
     best = F.max(F.struct((F.col("matched") / length).alias("score"), "start", "end"))
     return aligned.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
@@ -118,20 +133,28 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(columns, ["doc_id", "item", "passage"])
 
 
-def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_pairs(instruction_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["words"].value_lengths().to_numpy()
         for length in np.unique(lengths).tolist():
             rows, step = np.flatnonzero(lengths == length), max(1, CELLS_AT_ONCE // (4 * length))
             for at in range(0, len(rows), step):
-                yield _align_equal_lengths(batch.take(rows[at : at + step]), length)
+                yield _align_equal_lengths(batch.take(rows[at : at + step]), length, instruction_words)
 
 
-def _align_equal_lengths(pairs: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _align_equal_lengths(pairs: pa.RecordBatch, length: int, instruction_words: int) -> pa.RecordBatch:
     words, bounds = from_binary(pairs["passage"], WORD)
     passages = np.zeros((pairs.num_rows, np.diff(bounds).max()), np.int64)
     passages[unroll(np.diff(bounds))] = words["hash"]
-    points, first, stop = align(pairs["words"].flatten().to_numpy().reshape(-1, length), passages)
+    items = pairs["words"].flatten().to_numpy().reshape(-1, length)
+    points, first, stop = align(items, passages)
+
+    # A partial match must still be worth a seed when the item's instructions are blanked.
+    instructions, is_content = _instructions(pairs["common"], length, instruction_words), np.ones(len(items), bool)
+    doubtful = np.flatnonzero(instructions.any(axis=1) & (points < CONTENT_SHARE * length * MATCH))
+    if len(doubtful):
+        own_points = align(np.where(instructions, BLANKED, items)[doubtful], passages[doubtful])[0]
+        is_content[doubtful] = own_points >= SEED_WORDS * MATCH
     return pa.record_batch(
         {
             "doc_id": pairs["doc_id"],
@@ -141,4 +164,16 @@ def _align_equal_lengths(pairs: pa.RecordBatch, length: int) -> pa.RecordBatch:
             "start": words["start"].take(bounds[:-1] + first, mode="clip").astype(np.int64),
             "end": words["end"][bounds[:-1] + stop - 1].astype(np.int64),
         }
-    )
+    ).filter(is_content)
+
+
+def _instructions(common: pa.ListArray, length: int, instruction_words: int) -> np.ndarray:
+    """Per item and word, whether it is part of an instruction."""
+    # The spare column keeps a stretch from running on into the next item.
+    shared = np.zeros((len(common), length + 1), bool)
+    rows = unroll(common.value_lengths().fill_null(0).to_numpy())[0]
+    shared[rows[:, None], common.flatten().to_numpy()[:, None] + np.arange(SEED_WORDS)] = True
+    stretches = np.cumsum(opens_run(shared.ravel()))
+    is_short = (np.bincount(stretches)[stretches] < instruction_words).reshape(shared.shape)
+    is_mostly_own = shared.sum(axis=1, keepdims=True) < CONTENT_SHARE * length
+    return (shared & is_short & is_mostly_own)[:, :-1]

@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 from farfield.llm.arrays import ArrowColumn, from_binary
 from farfield.llm.words import SPACE, Words, blank_separated_words, ngram_hashes, small_batches
-from farfield.plans.staging import broadcast_if_small, materialize
+from farfield.plans.staging import broadcast_if_any, materialize, store_and_count, with_known_size
 
 SEED_WORDS = 3
 RARE_BITS = 27
 # Of so many n-grams in a row, the rarest is a seed even if it is not rare.
 SEED_SPACING = 4
-# An n-gram in more items than this is part of their template.
-MAX_ITEMS_PER_SEED = 16
-# An item with this share of template is a variant of other items, and the template is its content.
-VARIANT_SHARE = 0.5
+# A seed with more places in the items than this is joined in several lanes, so that no one task pairs them all.
+PLACES_PER_LANE = 64
 # Unseen words that are assumed besides the corpus, so that a few texts do not make a word common.
 PRIOR_WORDS = 100_000
 SIEVE_BITS = 26
@@ -69,44 +67,43 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     return items.withColumn("item", F.xxhash64("words"))
 
 
+def with_common_grams(items: DataFrame, holders: int) -> DataFrame:
+    """Add ``common``: the offsets of the item's n-grams that stand in at least so many items, null if none does."""
+    grams = items.select("item", F.posexplode("grams").alias("offset", "gram"))
+    common = grams.groupBy("gram").agg(F.count_distinct("item").alias("holders")).where(F.col("holders") >= holders)
+    offsets = grams.join(common, "gram", "left_semi").groupBy("item").agg(F.collect_list("offset").alias("common"))
+    return items.join(offsets, "item", "left")
+
+
 def rare_seeds(items: DataFrame, texts: DataFrame) -> DataFrame:
     """``seed, item, length, offset``: the n-grams by which each item is looked for.
 
     Rarity is judged by the corpus counts of an n-gram's words, not of the n-gram itself: the more an
     item has leaked, the more common its n-grams are. Every item has a seed, so no whole copy is missed.
-    A rare n-gram that many variants share leads to one of them: that finds an edited copy of any,
-    without aligning it with all.
+    An item's seeds do not depend on the other items, so a shared one leads to all that chose it.
     """
     words = items.select("item", F.size("words").alias("length"), F.posexplode(F.arrays_zip("words", "grams")))
     words = words.selectExpr("item", "length", "pos AS offset", "col.words AS word", "col.grams AS seed")
     counts = materialize(_word_counts(texts, _Sieve(words.select("word"))))
     total = (counts.agg(F.sum("count")).first()[0] or 0) + PRIOR_WORDS
     surprise = F.log2(total / (F.coalesce("count", F.lit(0)) + 1))
-    holders = words.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
-    templates = holders.where(F.col("holders") > MAX_ITEMS_PER_SEED)
 
     along = Window.partitionBy("item").orderBy("offset")
-    best_first = Window.partitionBy("item").orderBy(F.asc_nulls_first("holders"), F.desc("bits"), "offset")
+    best_first = Window.partitionBy("item").orderBy(F.desc("bits"), "offset")
     grams = (
         words.join(counts, "word", "left")
-        .join(templates, "seed", "left")
         .withColumn("bits", F.sum(surprise).over(along.rowsBetween(0, SEED_WORDS - 1)))
         .where(F.col("seed").isNotNull())
         .withColumn("most_ahead", F.max("bits").over(along.rowsBetween(0, SEED_SPACING - 1)))
     )
     enough_bits = F.least(F.min("most_ahead").over(along.rowsBetween(1 - SEED_SPACING, 0)), F.lit(RARE_BITS))
-    is_rare, is_template = F.col("bits") >= enough_bits, F.col("holders").isNotNull()
-    is_variant = F.avg(is_template.cast("int")).over(Window.partitionBy("item")) >= VARIANT_SHARE
-    is_own = (is_rare & ~is_template) | (F.row_number().over(best_first) == 1)
-    seeds = grams.withColumns({"is_own": is_own, "is_shared": is_rare & is_variant}).where("is_own OR is_shared")
-    place = F.struct("item", "length", "offset")
-    chosen = seeds.groupBy("seed", F.when(F.col("is_own"), place)).agg(F.min(place).alias("place"))
-    return chosen.select("seed", "place.*")
+    is_seed = (F.col("bits") >= enough_bits) | (F.row_number().over(best_first) == 1)
+    return grams.withColumn("is_seed", is_seed).where("is_seed").select("seed", "item", "length", "offset")
 
 
 def seed_hits(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     """The rows of ``seeds`` with the ``doc_id`` and word ``position`` of each occurrence."""
-    seeds = broadcast_if_small(seeds)
+    seeds, n_seeds = store_and_count(seeds)
     sieve = _Sieve(seeds.select("seed"))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +114,14 @@ def seed_hits(texts: DataFrame, seeds: DataFrame) -> DataFrame:
             columns = [batch["doc_id"].take(rows), at - bounds[rows], grams[at].view(np.int64)]
             yield pa.record_batch(columns, ["doc_id", "position", "seed"])
 
-    return texts.mapInArrow(occurrences, "doc_id bigint, position bigint, seed bigint").join(seeds, "seed")
+    found = texts.mapInArrow(occurrences, "doc_id bigint, position bigint, seed bigint")
+    needed = seeds.groupBy("seed").agg(F.ceil(F.count("*") / PLACES_PER_LANE).alias("lanes"))
+    if (hot := broadcast_if_any(needed.where(F.col("lanes") > 1))) is None:
+        return found.join(with_known_size(seeds, n_seeds), "seed")
+    lanes = F.coalesce("lanes", F.lit(1))
+    seeds = seeds.join(hot, "seed", "left").withColumn("lane", F.pmod(F.xxhash64("item", "offset"), lanes))
+    found = found.join(hot, "seed", "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return found.join(with_known_size(seeds, n_seeds), ["seed", "lane"]).drop("lane", "lanes")
 
 
 class _Sieve:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from farfield.llm.alignment import GAP, MATCH, MISMATCH, align
-from farfield.llm.decontamination import benchmark_matches, contamination_report
+from farfield.llm.decontamination import Evidence, benchmark_matches, contamination_report, decontaminate
 from farfield.plans import staging
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import rows_of
@@ -66,7 +66,32 @@ def test_many_variants_hide_no_edited_copy_and_a_mere_template_is_no_leak(spark)
     texts = [variants[77], edited(chance, f"{opening} many {closing}", 3), f"{instruction} {prose(chance, 40)}"]
     found = rows_of(benchmark_matches(documents(spark, texts), benchmark(spark, enumerate(variants + tasks))))
     assert {row[0] for row in found} == {0, 1} and (0, 77, 1.0) in [row[:3] for row in found]
-    assert len(found) < 10
+    assert [row[:2] for row in found] == [(doc, item) for doc in (0, 1) for item in range(len(variants))]
+
+
+@pytest.mark.parametrize(("holders", "own_words", "broadcast_rows"), [(17, 70, 10**5), (150, 10, 0)])
+def test_a_shared_passage_counts_for_every_item_that_holds_it(spark, monkeypatch, holders, own_words, broadcast_rows):
+    monkeypatch.setattr(staging, "BROADCAST_ROWS", broadcast_rows)
+    # The items and the edited quotation are made up for the test.
+    chance = random.Random(23)
+    passage = prose(chance, 60)
+    tests = benchmark(spark, enumerate(f"{passage} {prose(chance, own_words)}" for _ in range(holders)))
+    docs = documents(spark, [f"before {passage} after", edited(chance, passage[40:-40], 4), prose(chance, 60)])
+    report = rows_of(contamination_report(docs, tests))
+    assert [row[:3] for row in report] == [(0, True, holders), (1, True, holders), (2, False, 0)]
+    assert report[0][3:] == (60 / (60 + own_words), holders - 1, 7, 7 + len(passage.encode()))
+    assert rows_of(decontaminate(docs, tests), "doc_id") == [(2,)]
+
+
+def test_an_instruction_counts_only_with_words_of_the_item_or_on_request(spark):
+    # Made up for the test. Every second word of the quoted task is replaced, so only the instruction has seeds.
+    chance = random.Random(24)
+    instruction, tasks = prose(chance, 15), [prose(chance, 40) for _ in range(20)]
+    garbled = " ".join(word if at % 2 else "gone" for at, word in enumerate(tasks[5].split()))
+    docs = documents(spark, [instruction, f"{instruction} {garbled}"])
+    tests = benchmark(spark, enumerate(f"{instruction} {task}" for task in tasks))
+    assert rows_of(benchmark_matches(docs, tests), "doc_id", "item_id") == [(1, 5)]
+    assert benchmark_matches(docs, tests, Evidence(instruction_words=0)).count() == 2 * len(tasks)
 
 
 def test_null_and_repeated_ids_equal_items_and_empty_tables(spark):
