@@ -1,52 +1,110 @@
 """The distance join for places so crowded that comparing all pairs of a tile is out of the question.
 
-Targets are numbered along a Z-order curve and boxed in runs of equal length, the boxes are boxed
-again, and so on. A source descends with one join per level. Every box holds the same number of
-smaller ones, so join keys are bounded at any density.
+Targets are numbered along a Z-order curve and cut into blocks of equal length. The blocks are boxed, the
+boxes are boxed again, and so on. A source descends with one join per level to the few blocks on the rim of
+its circle, and is measured against each inside a task. Join keys and tasks are bounded at any density.
 """
 
 import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farfield.functions.boxes import diagonal, enclose, farthest_corner, nearest_edge, with_z_order
+from farfield.plans.joins import visit_groups
 from farfield.plans.ordering import number_rows
-from farfield.plans.staging import shuffle_partitions, with_known_size
+from farfield.plans.staging import materialize, shuffle_partitions, with_known_size
 
 FAN_OUT = 16
+# A block takes the place of so many levels of boxes.
+BLOCK_LEVELS = 3
+SOURCES_AT_ONCE = 256
 
 
-def crowd_join(sources: DataFrame, targets: DataFrame, distance: float, merge: bool) -> DataFrame:
+def crowd_join(sources: DataFrame, targets: DataFrame, distance: float, merge: bool, summed: bool = False) -> DataFrame:
     """Join each source to the ``id, x, y, weight`` targets within ``distance``: ``near_id, near_weight, gap``.
 
     With ``merge``, a box that lies wholly within the distance and is no wider than it comes back
     as one row with its lowest id and its total weight. Only the boxes on the rim of the circle are
     opened, so a source costs about the square root of its number of neighbours.
+
+    With ``summed``, all that a source finds in a block is one row, which tells only the ``near_weight``.
     """
     ordered, size = number_rows(with_z_order(targets, "z"), ["z", "x", "y"])
+    block_rows = FAN_OUT**BLOCK_LEVELS
+    members = ordered.selectExpr(f"(ordinal - 1) div {block_rows} AS parent", "id", "x", "y", "weight")
     corners = (f"{axis} AS {axis}{end}" for axis in "xy" for end in "01")
     spots = ordered.selectExpr("ordinal - 1 AS box", "id AS box_id", "weight AS box_weight", *corners)
+    lowest_id = F.min("box_id").alias("box_id")
+    blocks, count = materialize(enclose(spots, block_rows, lowest_id)), math.ceil(size / block_rows)
     spans = [1]
-    while spans[0] * FAN_OUT**2 < size:
+    while spans[0] * FAN_OUT**2 < count:
         spans.insert(0, spans[0] * FAN_OUT)
 
-    last_root = max(size - 1, 0) // (spans[0] * FAN_OUT)
-    frontier = sources.repartition(shuffle_partitions(sources.sparkSession), "x", "y")
+    last_root = max(count - 1, 0) // (spans[0] * FAN_OUT)
+    frontier = materialize(sources.repartition(shuffle_partitions(sources.sparkSession), "x", "y"))
     frontier = frontier.withColumn("parent", F.expr(f"explode(sequence(0L, {last_root}))"))
-    found = []
+    found, columns = [], [*sources.columns, "box_id AS near_id", "box_weight AS near_weight", "gap"]
     for span in spans:
-        level = enclose(spots, span, F.min("box_id").alias("box_id"))
-        level = level.withColumn("parent", F.expr(f"box div {FAN_OUT}"))
-        opened = frontier.join(with_known_size(level, math.ceil(size / span)), "parent")
+        level = enclose(blocks, span, lowest_id).withColumn("parent", F.expr(f"box div {FAN_OUT}"))
+        opened = frontier.join(with_known_size(level, math.ceil(count / span)), "parent")
         opened = opened.withColumn("gap", nearest_edge()).where(F.col("gap") <= distance)
-        if span == 1:
-            found.append(opened)
-        elif merge:
-            is_whole = F.greatest(farthest_corner(), diagonal()) <= distance
-            found.append(opened.where(is_whole))
+        if merge:
+            is_whole = (farthest_corner() if summed else F.greatest(farthest_corner(), diagonal())) <= distance
+            found.append(opened.where(is_whole).selectExpr(*columns))
             opened = opened.where(~is_whole)
         frontier = opened.select(*sources.columns, F.col("box").alias("parent"))
-    columns = [*sources.columns, "box_id AS near_id", "box_weight AS near_weight", "gap"]
-    return reduce(DataFrame.union, (rows.selectExpr(*columns) for rows in found))
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in opened.selectExpr(*columns).dtypes)
+    search = _search_block(sources.columns, distance, merge, summed)
+    return reduce(DataFrame.union, [*found, visit_groups(frontier, members, ["parent"], search, schema)])
+
+
+def _search_block(
+    columns: Sequence[str], distance: float, merge: bool, summed: bool
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        rows, is_real = _leaves(members["x"].to_numpy(), members["y"].to_numpy())
+        ids, xs, ys, weights = (members[name].to_numpy()[rows] for name in ("id", "x", "y", "weight"))
+        weights = weights * is_real
+        x0, x1, y0, y1 = xs.min(axis=1), xs.max(axis=1), ys.min(axis=1), ys.max(axis=1)
+        leaf_ids, leaf_weights = ids.min(axis=1), weights.sum(axis=1)
+        may_merge, pieces = summed | (merge & (_length(x1 - x0, y1 - y0) <= distance)), []
+        for piece in visitors.select(columns).combine_chunks().to_batches(SOURCES_AT_ONCE):
+            x, y = piece["x"].to_numpy()[:, None], piece["y"].to_numpy()[:, None]
+            edges = _length(x - x.clip(x0, x1), y - y.clip(y0, y1))
+            is_whole = may_merge & (_length(np.maximum(x - x0, x1 - x), np.maximum(y - y0, y1 - y)) <= distance)
+            source, leaf = np.nonzero((edges <= distance) & ~is_whole)
+            gaps = _length(x[source] - xs[leaf], y[source] - ys[leaf])
+            if summed:
+                totals = is_whole @ leaf_weights
+                np.add.at(totals, source, (weights[leaf] * (gaps <= distance)).sum(axis=1))
+                near = pa.nulls(len(piece), members["id"].type), totals, pa.nulls(len(piece), pa.float64())
+            else:
+                (pair, slot), (holder, whole) = np.nonzero((gaps <= distance) & is_real[leaf]), np.nonzero(is_whole)
+                single = ids[leaf[pair], slot], weights[leaf[pair], slot], gaps[pair, slot]
+                near = map(np.append, single, (leaf_ids[whole], leaf_weights[whole], edges[holder, whole]))
+                piece = piece.take(np.append(source[pair], holder))
+            pieces.append(pa.table([*piece.columns, *near], [*columns, "near_id", "near_weight", "gap"]))
+        return pa.concat_tables(pieces)
+
+    return search
+
+
+def _leaves(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers in compact leaves of one length, cut along x and then along y, and which are not mere filling."""
+    cuts = math.ceil(len(x) ** 0.25)
+    slots = np.arange(cuts**2 * math.ceil(len(x) / cuts**2)).reshape(cuts, -1)
+    by_x = np.argsort(x)
+    by_y = np.argsort(y[by_x.take(slots, mode="clip")], axis=1)
+    slots = np.take_along_axis(slots, by_y, axis=1).reshape(cuts**2, -1)
+    slots = slots[(slots < len(x)).any(axis=1)]
+    is_real = slots < len(x)
+    return by_x[np.where(is_real, slots, slots.min(axis=1, keepdims=True))], is_real
+
+
+def _length(across: np.ndarray, up: np.ndarray) -> np.ndarray:
+    return np.sqrt(across * across + up * up, dtype=np.float64)

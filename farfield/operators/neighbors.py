@@ -49,10 +49,12 @@ def tile_join(sources: DataFrame, targets: DataFrame, distance: float | Column,
     return measured.where(F.col("gap") <= distance).drop("tile", "near_x", "near_y")
 
 
-def distance_join(sources: DataFrame, targets: DataFrame, distance: float, merge: bool) -> DataFrame:
+def distance_join(
+    sources: DataFrame, targets: DataFrame, distance: float, merge: bool, summed: bool = False
+) -> DataFrame:
     """:func:`tile_join` for two stored tables of positions that may both be crowded.
 
-    Sources in or beside a crowded tile take :func:`crowd_join` instead, which also explains ``merge``.
+    Sources in or beside a crowded tile take :func:`crowd_join` instead, which also explains ``merge`` and ``summed``.
     """
     side = distance * 2
     spots = targets.select("x", "y")
@@ -69,7 +71,7 @@ def distance_join(sources: DataFrame, targets: DataFrame, distance: float, merge
 
     beside = _widen(crowded)
     in_reach = select(targets, _widen(beside), "left_semi")
-    in_crowds = crowd_join(select(sources, beside, "left_semi"), in_reach, distance, merge)
+    in_crowds = crowd_join(select(sources, beside, "left_semi"), in_reach, distance, merge, summed)
     return tile_join(select(sources, beside, "left_anti"), targets, distance).unionByName(in_crowds)
 
 
@@ -82,7 +84,7 @@ def _widen(tiles: DataFrame) -> DataFrame:
 
 def weight_within(sources: DataFrame, targets: DataFrame, distance: float) -> DataFrame:
     """Add to each source position the total weight of the targets within ``distance``, as ``neighbors``."""
-    pairs = distance_join(sources, targets, distance, merge=True).select(*sources.columns, "near_weight")
+    pairs = distance_join(sources, targets, distance, merge=True, summed=True).select(*sources.columns, "near_weight")
     if sources is not targets:
         pairs = pairs.unionByName(sources.withColumn("near_weight", F.lit(0)))
     return pairs.groupBy(*sources.columns).agg(F.sum("near_weight").alias("neighbors"))

@@ -130,3 +130,12 @@ def test_settings_are_checked(spark, distance, limit):
     for operator in (outliers.exact_outliers, grid.approx_outlier_summary):
         with pytest.raises(ValueError, match="must be"):
             operator(point_frame(spark, HAND_SIZED), distance, limit)
+
+
+def test_a_position_in_a_crowd_is_counted_from_one_row_per_block(spark, monkeypatch):
+    joined, crowd_join = [], neighbors.crowd_join
+    monkeypatch.setattr(neighbors, "crowd_join", lambda *given: joined.append(crowd_join(*given)) or joined[-1])
+    places = np.random.default_rng(9).uniform(0, 8, (4500, 2))
+    counts = (gaps_between(places, places) <= 4).sum(axis=1)
+    assert rows_of(neighbors.neighbor_counts(point_frame(spark, places), 4.0)) == list(enumerate(counts))
+    assert joined[0].count() <= 2 * len(places)
