@@ -130,8 +130,5 @@ def _sticky_trials(counted: Tally, common: DataFrame, support: Support, trials:
     """The admissions that come early enough for their item to reach the reporting threshold."""
     occurrences = counted.rows.select("seq", "item").join(broadcast_if_small(common.select("item")), "item")
     successes = _successes(occurrences, support.sticky_rate(counted.n), trials, seed, "sticky trials")
-    admitted = materialize(successes.groupBy("trial", "item").agg(F.min("seq").alias("admitted_seq")))
-    # Only what precedes an item's latest admission can be missed in any trial.
-    latest = broadcast_if_small(admitted.groupBy("item").agg(F.max("admitted_seq").alias("latest")))
-    early = counted._replace(rows=counted.rows.join(latest, "item").where(F.col("seq") < F.col("latest")))
-    return count_since(admitted, early).where(F.col("est_freq") >= support.reported_from(counted.n))
+    admitted = successes.groupBy("trial", "item").agg(F.min("seq").alias("admitted_seq"))
+    return count_since(admitted, counted).where(F.col("est_freq") >= support.reported_from(counted.n))

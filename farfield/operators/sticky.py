@@ -14,7 +14,7 @@ from farfield.functions.draws import uniform
 from farfield.operators.frequency import Tally
 from farfield.parameters import DEFAULT_SEED, Support, check_share
 from farfield.plans.aggregates import aggregate_to_rows
-from farfield.plans.staging import broadcast_if_small
+from farfield.plans.staging import broadcast_if_small, in_bounded_tasks, store_and_count, with_known_size
 
 
 def sticky_draw(seed: int) -> Column:
@@ -29,13 +29,17 @@ def _admissions(rows: DataFrame, rate: float | Column, seed: int, by: Sequence[s
 def count_since(admitted: DataFrame, counted: Tally) -> DataFrame:
     """Add ``est_freq`` and ``true_freq``.
 
-    The estimate is the true count less the occurrences before admission. Those are few even for a
-    hot item, so hardly any rows are shuffled.
+    The estimate is the true count less the occurrences before admission. Only those before an item's
+    latest admission are shuffled, and only once, however many admissions the item has.
     """
     keys = admitted.columns
-    admitted = broadcast_if_small(admitted)
-    early = counted.rows.select("seq", "item").join(admitted, "item").where(F.col("seq") < F.col("admitted_seq"))
-    missed = early.distinct().select(*keys, F.lit(0).alias("freq"), F.lit(1).alias("missed"))
+    admitted, count = store_and_count(admitted)
+    latest = with_known_size(admitted.groupBy("item").agg(F.max("admitted_seq").alias("latest")), count)
+    admitted = with_known_size(admitted, count)
+    early = counted.rows.select("seq", "item").join(latest, "item").where(F.col("seq") < F.col("latest"))
+    early = in_bounded_tasks(early.drop("latest"), counted.n, "seq").distinct()
+    missed = early.join(admitted, "item").where(F.col("seq") < F.col("admitted_seq"))
+    missed = missed.select(*keys, F.lit(0).alias("freq"), F.lit(1).alias("missed"))
     whole = counted.counts.join(admitted, "item").select(*keys, "freq", F.lit(0).alias("missed"))
     estimate = F.sum(F.col("freq") - F.col("missed"))
     return whole.union(missed).groupBy(*keys).agg(estimate.alias("est_freq"), F.sum("freq").alias("true_freq"))

@@ -1,16 +1,18 @@
 """Keeping intermediate results: on shared storage if they are large, inside the plan if small."""
 
+import math
 import tempfile
 import uuid
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 200_000
+TASK_ROWS = 400_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,6 +74,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough partitions that none has to sort or group more than about ``TASK_ROWS`` of so many rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
+
+
+def in_bounded_tasks(frame: DataFrame, rows: int | None, *keys: str | Column) -> DataFrame:
+    """Shuffle for a grouping or join on ``keys``, into more tasks the more ``rows`` it has to hold.
+
+    If they are few or their number is not known, the shuffle is left to Spark.
+    """
+    if rows is None or rows <= TASK_ROWS:
+        return frame
+    return frame.repartition(tasks_for(frame.sparkSession, rows), *keys)
+
+
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows of settings or totals as a table that is part of the plan and needs no task."""
     struct = StructType.fromDDL(schema)

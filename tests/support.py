@@ -1,8 +1,11 @@
 """Comparison helpers, and brute-force versions of the operators."""
 
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -100,3 +103,21 @@ def executed_plan(frame):
     """The final physical plan as text."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def shuffles(spark):
+    """Afterwards holds the ``rows`` and ``bytes`` that the jobs inside shuffled, and the most ``rows_per_task``."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+    totals.rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    totals.bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    totals.rows_per_task = max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)

@@ -10,7 +10,7 @@ from farfield.operators import frequency, reservoir, sequences, sticky, summarie
 from farfield.parameters import Support
 from farfield.plans.staging import literal_rows
 from farfield.sources.sinks import replace_partitions
-from tests.support import element_frame, rows_of
+from tests.support import element_frame, rows_of, shuffles
 
 ITEMS = [7, 3, 7, 5, 7, 3, 9, 7, 3, -1, 5, 5]
 
@@ -91,3 +91,12 @@ def test_sequences_of_any_length_are_counted_with_their_overlaps(spark):
     counts = Counter(tuple(items[start:stop]) for stop in range(len(items) + 1) for start in range(stop))
     expected = [(list(run), freq, freq / counts[run[:-1]]) for run, freq in counts.items() if min(len(run), freq) > 1]
     assert rows_of(sequences.frequent_sequences(element_frame(spark, items), 0.01)) == sorted(expected)
+
+
+def test_occurrences_are_shuffled_once_for_all_admissions_of_their_item(spark):
+    counted = frequency.tally(spark.range(6000).selectExpr("id % 3000 AS seq", "7L AS item"))
+    admitted = spark.range(100).selectExpr("id AS trial", "7L AS item", "id * 30 AS admitted_seq")
+    with shuffles(spark) as shuffled:
+        found = rows_of(sticky.count_since(admitted, counted), "trial", "est_freq", "true_freq")
+    assert found == [(trial, 3000 - 30 * trial, 3000) for trial in range(100)]
+    assert shuffled.rows < 10_000
