@@ -5,19 +5,23 @@ outlier at exactly the distances below its isolation.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farfield.operators.nearest import most_remote_positions, nearest_positions, nearest_targets
+from farfield.operators.nearest import most_remote_positions, nearest_lists, nearest_positions, nearest_targets
 from farfield.operators.neighbors import positions
 from farfield.operators.outliers import mark_outliers
 from farfield.parameters import check_count
+from farfield.plans import joins
 from farfield.plans.aggregates import aggregate_to_rows
-from farfield.plans.joins import join_back
 from farfield.plans.ordering import top_rows
-from farfield.plans.staging import broadcast_if_small, materialize
+from farfield.plans.staging import broadcast_if_small, materialize, store_and_count
 
 BIN_GROWTH = 1.005
 
@@ -48,21 +52,66 @@ def local_outlier_factors(points: DataFrame, neighbors: int) -> DataFrame:
     null if there are too few positions, and the factor also if a neighbour's spread is 0.
     """
     check_count("neighbors", neighbors, 1)
-    spots = materialize(positions(points))
-    nearest = nearest_positions(spots.withColumn("weight", F.lit(1).cast("bigint")), neighbors + 1, with_nearer=True)
-    others = nearest.where(F.col("near_id") != F.col("id")).groupBy("id")
-    near = F.slice(F.sort_array(F.collect_list(F.struct("gap", "near_id"))), 1, neighbors)
-    lists = materialize(others.agg(near.alias("near")).where(F.size("near") == neighbors))
-    reaches, links = lists.selectExpr("id", "array_max(near.gap) AS reach"), lists.select("id", F.inline("near"))
-
-    def over_neighbors(values: DataFrame) -> GroupedData:
-        return links.join(values.withColumnRenamed("id", "near_id"), "near_id").groupBy("id")
-
-    spreads = materialize(over_neighbors(reaches).agg(F.avg(F.greatest("gap", "reach")).alias("spread")))
-    density = F.when(F.min("spread") > 0, F.avg(F.try_divide(F.lit(1), "spread")))
-    scores = over_neighbors(spreads).agg(density.alias("density")).join(spreads, "id").join(reaches, "id")
-    scored = spots.join(scores, "id", "left").selectExpr("x", "y", "weight", "reach", "spread * density AS factor")
-    return join_back(points, scored, ["x", "y"], spots, "weight").select("id", "reach", "factor")
+    spots, count = store_and_count(positions(points))
+    if count <= neighbors:
+        return points.selectExpr("id", "double(NULL) AS reach", "double(NULL) AS factor")
+    singles = spots.withColumn("weight", F.lit(1).cast("bigint"))
+    sums = nearest_lists(singles, neighbors + 1, partial(_sum_close_neighbors, neighbors))
+
+    def completed(total: str, links: str, values: DataFrame, term: Column, *keep: str) -> DataFrame:
+        """The ``total`` with a ``term`` for each of the ``links`` that it lacks; null if any term is."""
+        far = sums.select("id", F.inline(links)).join(values.withColumnRenamed("id", "near_id"), "near_id")
+        rests = far.groupBy("id").agg(F.when(F.count(term) == F.count("*"), F.sum(term)).alias("rest"))
+        lacking = sums.where(F.size(links) > 0).join(rests, "id").withColumn(total, F.col(total) + F.col("rest"))
+        return sums.where(F.size(links) == 0).select("id", total, *keep).union(lacking.select("id", total, *keep))
+
+    spreads = completed("spread", "far_reaches", sums.select("id", "reach"), F.greatest("gap", "reach") / neighbors)
+    spreads = materialize(spreads)
+    inverse, own = F.try_divide(F.lit(1 / neighbors), "spread"), ["x", "y", "reach", "spread", "far_reaches"]
+    scores = completed("density", "far_spreads", spreads, inverse, *own)
+    late = scores.where(F.size("far_reaches") > 0).drop("spread").join(spreads, "id")
+    scores = scores.where(F.size("far_reaches") == 0).unionByName(late)
+    piles = broadcast_if_small(spots.where(F.col("weight") > joins.LANE_ROWS).drop("id"))
+    scored = scores.join(piles, ["x", "y"], "left")
+    scored = scored.selectExpr("x", "y", "coalesce(weight, 1) AS weight", "reach", "spread * density AS factor")
+    return joins.join_back(points, scored, ["x", "y"], spots, "weight").select("id", "reach", "factor")
+
+
+def _sum_close_neighbors(neighbors: int, lists: DataFrame) -> DataFrame:
+    """Swap the lists for ``reach``, and for as much of ``spread`` and ``density`` as the rows of one batch tell.
+
+    The density is the mean inverse spread of the neighbours. Those whose terms are still lacking are
+    left in ``far_reaches`` and ``far_spreads``, and only they have to be joined.
+    """
+    kept = lists.drop("near_ids", "near_weights", "gaps")
+    names = kept.columns
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # An unsettled list may be short. It is filled with whatever follows it, and never used.
+            slots = batch["gaps"].offsets.to_numpy()[:-1, None] + np.arange(neighbors + 1)
+            ids, gaps = (batch[name].values.to_numpy().take(slots, mode="clip") for name in ("near_ids", "gaps"))
+            others = np.argsort(ids == batch["id"].to_numpy()[:, None], axis=1, kind="stable")[:, :neighbors]
+            ids, gaps = np.take_along_axis(ids, others, axis=1), np.take_along_axis(gaps, others, axis=1)
+            near = pc.index_in(ids.ravel(), value_set=batch["id"]).fill_null(-1).to_numpy().reshape(ids.shape)
+            has_reach = (near >= 0) & batch["is_settled"].to_numpy(zero_copy_only=False)[near]
+            has_spread = has_reach & has_reach.all(axis=1)[near]
+            spread = (np.maximum(gaps, gaps[near, -1]) * has_reach).mean(axis=1)
+            density = np.where(has_spread, 1 / np.where(spread > 0, spread, np.nan)[near], 0).mean(axis=1)
+            sums = {"reach": gaps[:, -1], "spread": spread, "density": pa.array(density, from_pandas=True)}
+            sums["far_reaches"] = _lists_where(~has_reach, near_id=ids, gap=gaps)
+            sums["far_spreads"] = _lists_where(~has_spread, near_id=ids)
+            yield pa.record_batch({name: batch[name] for name in names} | sums)
+
+    links = "far_reaches array<struct<near_id: bigint, gap: double>>, far_spreads array<struct<near_id: bigint>>"
+    schema = ", ".join(f"{name} {kind}" for name, kind in kept.dtypes)
+    return lists.mapInArrow(add_up, f"{schema}, reach double, spread double, density double, {links}")
+
+
+def _lists_where(chosen: np.ndarray, **matrices: np.ndarray) -> pa.Array:
+    """Per row, a list of structs with the ``chosen`` entries of the matrices."""
+    entries = pa.StructArray.from_arrays([matrix[chosen] for matrix in matrices.values()], list(matrices))
+    return pa.ListArray.from_arrays(np.append(0, chosen.sum(axis=1).cumsum()), entries)
 
 
 def distance_for_outlier_share(points: DataFrame, max_neighbors: int, percents: Sequence[int]) -> DataFrame:

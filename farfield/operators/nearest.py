@@ -31,6 +31,11 @@ TRIED_PER_WANTED = 32
 
 _SOURCE = ["id", "x", "y", "weight"]
 _FOUND = "id bigint, x double, y double, weight bigint, near_id bigint, near_weight bigint, gap double"
+_LISTS = ["near_id", "near_weight", "gap"]
+_LISTED = (
+    "id bigint, x double, y double, weight bigint, "
+    "near_ids array<bigint>, near_weights array<bigint>, gaps array<double>"
+)
 _Z = "struct<whole: bigint, part: bigint>"
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -43,20 +48,36 @@ def nearest_targets(points: DataFrame, targets: DataFrame) -> DataFrame:
     return join_back(points, found, ["x", "y"], sources, "weight", "left").select(*points.columns, "near_id", "gap")
 
 
-def nearest_positions(
-    targets: DataFrame, rank: int, sources: DataFrame | None = None, with_nearer: bool = False
-) -> DataFrame:
+def nearest_positions(targets: DataFrame, rank: int, sources: DataFrame | None = None) -> DataFrame:
     """Add ``near_id`` and ``gap`` of the ``rank``-th nearest target to each source, or to each target itself.
 
     Both are ``id, x, y, weight`` positions. A target counts ``weight`` times, and ties go to the
     lowest id. There are no rows if all targets together weigh less than ``rank``.
-
-    ``with_nearer`` adds a row for each nearer target, or for all there are if they weigh too little.
     """
     rows = targets.select(*_SOURCE, F.lit(sources is None).alias("is_source"), F.lit(True).alias("is_target"))
     if sources is not None:
         rows = rows.union(sources.select(*_SOURCE, F.lit(True), F.lit(False)))
-    return _search_blocks(*_cut_into_blocks(rows), rank, with_nearer)
+    return _search_blocks(*_cut_into_blocks(rows), rank)
+
+
+def nearest_lists(
+    spots: DataFrame, rank: int, digest: Callable[[DataFrame], DataFrame], within: float = math.inf
+) -> DataFrame:
+    """One row per position, with what ``digest`` makes of its nearest positions, itself among them.
+
+    They are listed as ``near_ids, near_weights, gaps``, nearest first and ties to the lowest id, until
+    they weigh ``rank`` or no more lie ``within`` that distance. ``digest`` swaps the lists for columns of
+    its own before they are stored or shuffled. It mostly gets close positions in one batch, and must not
+    rely on the lists of a row unless that ``is_settled``.
+    """
+    blocks, count = _cut_into_blocks(spots.selectExpr(*_SOURCE, "true AS is_source", "true AS is_target"))
+    schema = f"{_LISTED}, bound double, first {_Z}, last {_Z}"
+    at_home = materialize(digest(_settle(blocks.select("rows").mapInArrow(_list_own_block(rank, within), schema))))
+    found = _search_abroad(at_home.where("NOT is_settled").select(*_SOURCE, "bound"), blocks, count, rank)
+    near = F.sort_array(F.collect_list(F.struct("gap", "near_id", "near_weight"))).alias("near")
+    lists = (f"near.{name} AS {name}s" for name in _LISTS)
+    abroad = found.groupBy(*_SOURCE).agg(near).selectExpr(*_SOURCE, *lists, "true AS is_settled")
+    return at_home.where("is_settled").drop("bound").unionByName(materialize(digest(abroad))).drop("is_settled")
 
 
 def most_remote_positions(spots: DataFrame, rank: int, wanted: int) -> DataFrame:
@@ -72,7 +93,7 @@ def most_remote_positions(spots: DataFrame, rank: int, wanted: int) -> DataFrame
             yield pa.record_batch({"bound": _curve_bounds(block, rank)})
 
     def leading(least_bound: float) -> DataFrame:
-        found = _search_blocks(blocks, count, rank, with_nearer=False, least_bound=least_bound)
+        found = _search_blocks(blocks, count, rank, least_bound)
         return materialize(top_rows(found, [F.desc("gap"), "id"], wanted).drop("rank"))
 
     all_bounds = blocks.select("rows").mapInArrow(bounds, "bound double")
@@ -82,22 +103,30 @@ def most_remote_positions(spots: DataFrame, rank: int, wanted: int) -> DataFrame
     return tried if least_gap is None or least_gap >= tried_from else leading(least_gap)
 
 
-def _search_blocks(blocks: DataFrame, count: int, rank: int, with_nearer: bool, least_bound: float = 0.0) -> DataFrame:
+def _search_blocks(blocks: DataFrame, count: int, rank: int, least_bound: float = 0.0) -> DataFrame:
     """Search from every source or, where all rows are targets, from those whose gap may reach ``least_bound``."""
-    schema = f"{_FOUND}, is_last boolean, bound double, first {_Z}, last {_Z}"
-    at_home = blocks.select("rows").mapInArrow(_search_own_block(rank, with_nearer, least_bound), schema)
-    at_home = at_home.withColumn("reach", F.col("bound") * ROUNDING_MARGIN)
-    at_home = with_z_order(with_z_order(at_home, "low", "x - reach", "y - reach"), "high", "x + reach", "y + reach")
+    schema = f"{_FOUND}, first {_Z}, last {_Z}"
+    at_home = blocks.select("rows").mapInArrow(_search_own_block(rank, least_bound), schema)
     columns = [*_SOURCE, "near_id", "gap"]
-    at_home = materialize(at_home.selectExpr(*columns, "is_last", "first < low AND high < last AS is_settled"))
+    at_home = materialize(_settle(at_home.withColumn("bound", F.col("gap"))).select(*columns, "is_settled"))
+    abroad = _search_abroad(at_home.where("NOT is_settled").selectExpr(*_SOURCE, "gap AS bound"), blocks, count, rank)
+    return at_home.where("is_settled").select(*columns).union(abroad.where(F.col("reached") >= rank).select(*columns))
+
+
+def _settle(found: DataFrame) -> DataFrame:
+    """Swap a block's ends, ``first`` and ``last``, for ``is_settled``: the circle of ``bound`` lies between them."""
+    ends = found.withColumn("reach", F.col("bound") * ROUNDING_MARGIN)
+    ends = with_z_order(with_z_order(ends, "low", "x - reach", "y - reach"), "high", "x + reach", "y + reach")
+    return ends.selectExpr(*found.drop("first", "last").columns, "first < low AND high < last AS is_settled")
 
-    unsettled = at_home.where("is_last AND NOT is_settled").selectExpr(*_SOURCE, "gap AS bound")
+
+def _search_abroad(unsettled: DataFrame, blocks: DataFrame, count: int, rank: int) -> DataFrame:
+    """Each source's nearest targets in any block until they weigh ``rank``, with the weight ``reached``."""
     visits = _route(unsettled, blocks.drop("rows").where("box_weight > 0"), count, rank)
     candidates = visit_groups(visits, blocks.select("box", "rows"), ["box"], _search_visited_block(rank), _FOUND)
     by_gap = Window.partitionBy("id").orderBy("gap", "near_id").rowsBetween(Window.unboundedPreceding, 0)
     counted = candidates.withColumn("reached", F.sum("near_weight").over(by_gap))
-    abroad = counted.where(f"({with_nearer} OR reached >= {rank}) AND reached - near_weight < {rank}")
-    return at_home.where("is_settled").select(*columns).union(abroad.select(*columns))
+    return counted.where(f"reached - near_weight < {rank}")
 
 
 def _cut_into_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -153,7 +182,7 @@ def _curve_bounds(block: pa.RecordBatch, rank: int) -> np.ndarray:
     return np.minimum(ahead, behind)
 
 
-def _search_own_block(rank: int, with_nearer: bool, least_bound: float) -> BatchFunction:
+def _search_own_block(rank: int, least_bound: float) -> BatchFunction:
     """Each source with its answer inside the block, or an infinite gap, and the block's ends on the curve."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,17 +195,34 @@ def _search_own_block(rank: int, with_nearer: bool, least_bound: float) -> Batch
             if targets["weight"].to_numpy().sum() < rank:
                 targets = pa.record_batch({"id": [0], "x": [np.inf], "y": [np.inf], "weight": [rank]})
             found = _search(sources, targets, rank, np.full(len(sources), np.inf))
-            is_last = found["reached"].to_numpy() >= rank
-            bounds = found["gap"].to_numpy()[is_last][is_last.cumsum() - is_last]
-            found = found.drop_columns("reached").append_column("is_last", [is_last]).append_column("bound", [bounds])
-            found = found.filter(is_last | with_nearer)
-            for name, row in {"first": 0, "last": len(block) - 1}.items():
-                found = found.append_column(name, block["z"].take(np.full(len(found), row)))
-            yield from found.combine_chunks().to_batches()
+            yield from _with_ends(found.filter(found["reached"].to_numpy() >= rank).drop_columns("reached"), block)
+
+    return search
+
+
+def _list_own_block(rank: int, within: float) -> BatchFunction:
+    """Each position with its lists inside the block, a ``bound`` on its true lists, and the block's ends."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _unpack_blocks(batches):
+            [found] = _search(block, block, rank, np.full(len(block), within)).combine_chunks().to_batches()
+            reached = found["reached"].to_numpy()
+            offsets = np.append(np.flatnonzero(reached == found["near_weight"].to_numpy()), len(found))
+            last = offsets[1:] - 1
+            columns = {name: block[name] for name in _SOURCE}
+            columns |= {f"{name}s": pa.ListArray.from_arrays(offsets, found[name]) for name in _LISTS}
+            columns["bound"] = np.where(reached[last] >= rank, found["gap"].to_numpy()[last], within)
+            yield from _with_ends(pa.table(columns), block)
 
     return search
 
 
+def _with_ends(found: pa.Table, block: pa.RecordBatch) -> list[pa.RecordBatch]:
+    for name, row in {"first": 0, "last": len(block) - 1}.items():
+        found = found.append_column(name, block["z"].take(np.full(len(found), row)))
+    return found.combine_chunks().to_batches()
+
+
 def _search_visited_block(rank: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
         block, [sources] = unpack(members["rows"][0]), visitors.combine_chunks().to_batches()

@@ -6,7 +6,7 @@ import pytest
 from farfield.operators import isolation, nearest
 from farfield.operators.neighbors import positions
 from farfield.plans import joins, staging
-from tests.support import gaps_between, point_frame, rows_of
+from tests.support import gaps_between, point_frame, rows_of, shuffles
 
 
 @pytest.fixture(autouse=True)
@@ -76,3 +76,24 @@ def test_local_outlier_factors_across_blocks(spark, places):
     scores = np.column_stack([near_gaps[:, -1], (spreads[:, None] / spreads[near]).mean(axis=1)])
     found = np.array(rows_of(isolation.local_outlier_factors(point_frame(spark, places), 7)))
     assert found[:, 1:] == pytest.approx(scores[gaps_between(places, places[first]).argmin(axis=1)], rel=1e-12)
+
+
+@pytest.fixture
+def patch(monkeypatch):
+    """Forty close places on a binary lattice, so that shifted copies have the very same distances."""
+    monkeypatch.undo()
+    return np.random.default_rng(4).integers(0, 2**16, (40, 2)) / 2**13
+
+
+def far_copies(spark, patch, copies):
+    return point_frame(spark, np.concatenate([patch + (1024 * copy + 500, 500) for copy in range(copies)]))
+
+
+def test_local_outlier_factors_shuffle_no_row_per_neighbour(spark, patch):
+    gaps = gaps_between(patch, patch)
+    near, near_gaps = np.argsort(gaps, axis=1, kind="stable")[:, 1:21], np.sort(gaps)[:, 1:21]
+    spreads = np.maximum(near_gaps, near_gaps[near, -1]).mean(axis=1)
+    with shuffles(spark) as shuffled:
+        found = np.array(rows_of(isolation.local_outlier_factors(far_copies(spark, patch, 500), 20)))
+    assert found[:, 2] == pytest.approx(np.tile((spreads[:, None] / spreads[near]).mean(axis=1), 500), rel=1e-12)
+    assert shuffled.bytes < 250 * len(found)
