@@ -17,7 +17,7 @@ from farfield.functions.geometry import grid_index
 from farfield.parameters import check_count, check_distance, check_share
 from farfield.plans.joins import join_back
 from farfield.plans.ordering import top_rows
-from farfield.plans.staging import shuffle_partitions
+from farfield.plans.staging import shuffle_partitions, tasks_for
 
 OUTLIER, UNCERTAIN, INLIER = "outlier", "uncertain", "inlier"
 BLOCK_REACH = 3
@@ -63,17 +63,21 @@ def disc(radius: float) -> list[int]:
     return [math.floor(math.sqrt(radius**2 - offset**2)) for offset in range(math.floor(radius) + 1)]
 
 
-def sum_around(cells: DataFrame, shapes: Mapping[str, Sequence[int]], by: Sequence[str] = ()) -> DataFrame:
+def sum_around(
+    cells: DataFrame, shapes: Mapping[str, Sequence[int]], by: Sequence[str] = (), rows: int | None = None
+) -> DataFrame:
     """Add to every cell the total ``size`` within each shape around it. Other columns must be counts.
 
     A shape lists how far it reaches along j at the offsets 0, 1, ... along i. Cells are shuffled
     once, into large tiles with a margin. Inside its tile each cell is added to the columns beside
-    it, and a sliding window sums along every column. The area of a tile bounds its rows.
+    it, and a sliding window sums along every column. The area of a tile bounds its rows, and a known
+    bound on the number of cells, ``rows``, bounds those of a task.
     """
     reach = max(max(len(heights) - 1, *heights) for heights in shapes.values())
     bits, tile = (TILE_REACHES * reach).bit_length(), [*by, "tile_i", "tile_j"]
     column = Window.partitionBy("i", *tile).orderBy("j")
     own = [F.expr(f"sum(if(di = 0, {name}, NULL)) AS {name}") for name in cells.drop(*by, "i", "j").columns]
+    tasks = max(shuffle_partitions(cells.sparkSession), tasks_for(cells.sparkSession, (rows or 0) * (2 * reach + 1)))
     row_sums, totals = [], []
     for name, heights in shapes.items():
         parts = []
@@ -85,7 +89,7 @@ def sum_around(cells: DataFrame, shapes: Mapping[str, Sequence[int]], by: Sequen
     return (
         cells.withColumn("tile_i", tiles_near("i", reach, bits))
         .withColumn("tile_j", tiles_near("j", reach, bits))
-        .repartition(shuffle_partitions(cells.sparkSession), *tile)
+        .repartition(tasks, *tile)
         .withColumn("di", F.expr(f"explode(sequence({-reach}, {reach}))"))
         .withColumn("i", F.col("i") + F.col("di"))
         .where(tile_of("i", bits) == F.col("tile_i"))

@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farfield.functions.draws import lane
 from farfield.functions.geometry import grid_index, grid_span, is_planar, length
 from farfield.operators.crowds import crowd_join
 from farfield.operators.vector_neighbors import vector_neighbor_counts
 from farfield.parameters import check_distance
-from farfield.plans.joins import join_back
-from farfield.plans.staging import broadcast_if_any, broadcast_if_small, materialize
+from farfield.plans.joins import LANE_ROWS, join_back
+from farfield.plans.staging import broadcast_if_any, broadcast_if_small, in_bounded_tasks, materialize
 
 CROWDED_TILE = 2_000
 TILE = ["tile_x", "tile_y"]
@@ -28,13 +29,16 @@ def _in_tile(rows: DataFrame, side: float | Column) -> DataFrame:
     return rows.withColumns({f"tile_{axis}": grid_index(F.col(axis), side) for axis in "xy"})
 
 
-def tile_join(sources: DataFrame, targets: DataFrame, distance: float | Column, by: Sequence[str] = ()) -> DataFrame:
+def tile_join(
+    sources: DataFrame, targets: DataFrame, distance: float | Column, by: Sequence[str] = (), rows: int | None = None
+) -> DataFrame:
     """Join each source to the targets within ``distance``; their columns get the prefix ``near_``.
 
     Targets stay in a square tile twice the distance wide, and a source visits the four tiles that
     its circle touches. Every tile must have few sources; otherwise use :func:`distance_join`. The
     work is then proportional to the rows, so Spark's adaptive skew join can split a tile with very
-    many targets by its size.
+    many targets by its size. A known bound on the ``rows`` of either side sizes the tasks instead, and
+    such tiles are salted.
     """
     side = distance * 2
     # One integer sorts faster than two. Tiles that share it are too far apart to yield a pair.
@@ -43,8 +47,18 @@ def tile_join(sources: DataFrame, targets: DataFrame, distance: float | Column,
     for axis in "xy":
         visits = visits.withColumn(f"tile_{axis}", F.explode(grid_span(F.col(axis), distance, side)))
     renamed = [F.col(name).alias(name if name in by else f"near_{name}") for name in targets.columns]
-    homes = _in_tile(targets, side).select(*renamed, tile.alias("tile")).hint("merge")
-    pairs = visits.select(*sources.columns, tile.alias("tile")).join(homes, ["tile", *by])
+    homes = _in_tile(targets, side).select(*renamed, tile.alias("tile"))
+    visits, keys = visits.select(*sources.columns, tile.alias("tile")), ["tile", *by]
+    if rows is not None:
+        loads = homes.groupBy(*keys).agg(F.ceil(F.count("*") / LANE_ROWS).alias("_lanes"))
+        if (full := broadcast_if_any(loads.where(F.col("_lanes") > 1))) is not None:
+            lanes = F.coalesce("_lanes", F.lit(1))
+            homes = homes.join(full, keys, "left").withColumn("_lane", lane(lanes, "near_x", "near_y"))
+            visits = visits.join(full, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+            keys = [*keys, "_lane"]
+        # A task holds both sides: four visits of each source, and each target.
+        visits, homes = (in_bounded_tasks(part.drop("_lanes"), 5 * rows, *keys) for part in (visits, homes))
+    pairs = visits.join(homes.hint("merge"), keys).drop("_lane")
     measured = pairs.withColumn("gap", length(F.col("x") - F.col("near_x"), F.col("y") - F.col("near_y")))
     return measured.where(F.col("gap") <= distance).drop("tile", "near_x", "near_y")
 

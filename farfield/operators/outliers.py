@@ -14,9 +14,10 @@ from farfield.operators.neighbors import positions, tile_join, weight_within
 from farfield.operators.reservoir import reservoir_sample
 from farfield.operators.vector_neighbors import vector_neighbor_counts
 from farfield.parameters import DEFAULT_SEED, check_count, check_distance
+from farfield.plans.counting import hot_keys
 from farfield.plans.joins import join_back, join_groups
 from farfield.plans.ordering import top_rows
-from farfield.plans.staging import literal_rows, materialize
+from farfield.plans.staging import broadcast_if_any, in_bounded_tasks, literal_rows, materialize, store_and_count
 
 ABSENT = "absent"
 # The highest neighbour limit at which skipping full cells keeps the pairs per position few.
@@ -28,12 +29,16 @@ def in_close_cells(points: DataFrame, distance: float | Column) -> DataFrame:
     return grid.on_grid(points, distance * 0.7)
 
 
-def exact_outliers(points: DataFrame, distance: float, max_neighbors: int, by: Sequence[str] = ()) -> DataFrame:
+def exact_outliers(
+    points: DataFrame, distance: float, max_neighbors: int, by: Sequence[str] = (), rows: int | None = None
+) -> DataFrame:
     """The outliers among points or vectors, with their ``neighbors``.
 
     In the plane, a cell whose 3x3 block holds more than ``max_neighbors`` points holds no outlier.
     Only the other cells are measured, which bounds the pairs per position and keeps the join linear
     in the most crowded data. A limit too high to bound anything takes the join for crowds.
+
+    If the number of ``rows`` is known, the tasks for the sparse cells grow in number rather than in size.
     """
     check_count("max_neighbors", max_neighbors)
     check_distance(distance)
@@ -42,25 +47,46 @@ def exact_outliers(points: DataFrame, distance: float, max_neighbors: int, by: S
             raise ValueError("groups are supported for planar points only")
         return vector_neighbor_counts(points, distance, max_neighbors)
     if by or max_neighbors <= MOST_PRUNED:
-        return outliers_of_sparse_cells(points, distance, max_neighbors, by)
+        return outliers_of_sparse_cells(points, distance, max_neighbors, by, rows)
     spots = materialize(positions(points))
     few = weight_within(spots, spots, distance).where(F.col("neighbors") <= max_neighbors).drop("id")
     return join_back(points, few, ["x", "y"], spots, "weight").select("id", "x", "y", "neighbors")
 
 
 def outliers_of_sparse_cells(
-    points: DataFrame, distance: float | Column, limit: int | Column, by: Sequence[str]
+    points: DataFrame, distance: float | Column, limit: int | Column, by: Sequence[str], rows: int | None = None
 ) -> DataFrame:
     """The planar outliers where ``distance`` and the neighbour ``limit`` may each be one of the ``by`` columns."""
-    columns = [*by, "id", "x", "y"]
+    columns, cell = [*by, "id", "x", "y"], ["i", "j", *by]
     placed = in_close_cells(points.select(*columns), distance / 2)
-    sparse = grid.sum_around(grid.count_cells(placed, by), {"n3": grid.SMALL_BLOCK}, by).where(F.col("n3") <= limit)
-    suspects = placed.join(sparse, ["i", "j", *by], "left_semi").select(*columns)
-    pairs = tile_join(suspects, positions(points, by).drop("id"), distance, by)
+    if rows is None:
+        cells, spots = grid.count_cells(placed, by), positions(points, by).drop("id")
+    else:
+        placed, cells, spots = _count_in_bounded_tasks(placed, limit, by, rows)
+    blocks = grid.sum_around(cells, {"n3": grid.SMALL_BLOCK}, by, rows)
+    sparse = in_bounded_tasks(blocks.where(F.col("n3") <= limit), rows, *cell)
+    pairs = tile_join(placed.join(sparse, cell, "left_semi").select(*columns), spots, distance, by, rows)
     counted = pairs.groupBy(*columns).agg(F.sum("near_weight").alias("neighbors"))
     return counted.where(F.col("neighbors") <= limit)
 
 
+def _count_in_bounded_tasks(
+    placed: DataFrame, limit: int | Column, by: Sequence[str], rows: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The points that may be outliers, all cells with their size, and all positions with their weight.
+
+    The points of a hot cell are no outliers. They are merged where they lie, and never meet in one task.
+    """
+    cell, spot = ["i", "j", *by], [*by, "x", "y", "weight"]
+    hot = broadcast_if_any(hot_keys(placed, cell, rows).where(F.col("size") > limit))
+    rest = in_bounded_tasks(placed if hot is None else placed.join(hot, cell, "left_anti"), rows, *cell)
+    cells, spots = grid.count_cells(rest, by), positions(rest, cell).select(*spot)
+    if hot is not None:
+        cells = cells.unionByName(hot)
+        spots = spots.union(positions(placed.join(hot, cell, "left_semi"), by).select(*spot))
+    return rest, cells, materialize(spots)
+
+
 def mark_outliers(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """Add ``is_outlier`` to every point."""
     marked = points.join(exact_outliers(points, distance, max_neighbors).select("id", "neighbors"), "id", "left")
@@ -94,15 +120,15 @@ def grid_exact_agreement(points: DataFrame, distance: float, max_neighbors: int)
 def status_changes(before: DataFrame, after: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """``id, status_before, status_after`` of the points whose status differs between two states."""
     states = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
-    states = materialize(states)
-    outliers = exact_outliers(states, distance, max_neighbors, ["is_after"])
+    states, count = store_and_count(states)
+    outliers = exact_outliers(states, distance, max_neighbors, ["is_after"], count)
 
     def status(in_state: Column) -> Column:
         """A point has one row in a state, and a second one if it is an outlier there."""
         return F.array(*map(F.lit, (ABSENT, grid.INLIER, grid.OUTLIER)))[F.count_if(in_state)]
 
     rows = states.select("id", "is_after").union(outliers.select("id", "is_after"))
-    statuses = rows.groupBy("id").agg(
+    statuses = in_bounded_tasks(rows, count, "id").groupBy("id").agg(
         status(~F.col("is_after")).alias("status_before"), status(F.col("is_after")).alias("status_after")
     )
     return statuses.where(F.col("status_before") != F.col("status_after"))

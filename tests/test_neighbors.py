@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from farfield.operators import crowds, density, grid, neighbors, outliers, vector_neighbors
 from farfield.plans import joins, staging
-from tests.support import gaps_between, lowest_reachable, point_frame, rows_of, vector_frame
+from tests.support import gaps_between, lowest_reachable, point_frame, rows_of, shuffles, vector_frame
 
 HAND_SIZED = [(0.25, 0.25), (0.5, 0.5), (0.5, 0.5), (1.5, 0.5), (3.5, 0.5), (-1.5, 0.5), (10.5, 10.5), (-8.5, -0.5)]
 
@@ -139,3 +139,17 @@ def test_a_position_in_a_crowd_is_counted_from_one_row_per_block(spark, monkeypa
     counts = (gaps_between(places, places) <= 4).sum(axis=1)
     assert rows_of(neighbors.neighbor_counts(point_frame(spark, places), 4.0)) == list(enumerate(counts))
     assert joined[0].count() <= 2 * len(places)
+
+
+def test_status_changes_keep_their_tasks_small_beside_a_pile_and_a_full_tile(spark, crowd, monkeypatch):
+    monkeypatch.setattr(staging, "TASK_ROWS", 400)
+    monkeypatch.setattr(neighbors, "LANE_ROWS", 30)
+    monkeypatch.setattr(joins, "LANE_ROWS", 30)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    moved = crowd + 6 * (np.arange(len(crowd)) % 7 == 0)[:, None]
+    was, now = (np.where((gaps_between(at, at) <= 5).sum(axis=1) <= 6, "outlier", "inlier") for at in (crowd, moved))
+    with shuffles(spark) as shuffled:
+        found = rows_of(outliers.status_changes(point_frame(session, crowd), point_frame(session, moved), 5.0, 6))
+    assert found == [(key, was[key], now[key]) for key in np.flatnonzero(was != now)]
+    assert shuffled.rows_per_task <= 400
