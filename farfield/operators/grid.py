@@ -74,8 +74,10 @@ def sum_around(
     bound on the number of cells, ``rows``, bounds those of a task.
     """
     reach = max(max(len(heights) - 1, *heights) for heights in shapes.values())
-    bits, tile = (TILE_REACHES * reach).bit_length(), [*by, "tile_i", "tile_j"]
-    column = Window.partitionBy("i", *tile).orderBy("j")
+    # Spark normalizes floating-point keys to group by them, and would then shuffle the added rows again.
+    group = {"_group": F.hash(*by)} if by else {}
+    bits, tile = (TILE_REACHES * reach).bit_length(), [*group, "tile_i", "tile_j"]
+    column = Window.partitionBy("i", *tile, *by).orderBy("j")
     own = [F.expr(f"sum(if(di = 0, {name}, NULL)) AS {name}") for name in cells.drop(*by, "i", "j").columns]
     tasks = max(shuffle_partitions(cells.sparkSession), tasks_for(cells.sparkSession, (rows or 0) * (2 * reach + 1)))
     row_sums, totals = [], []
@@ -89,11 +91,12 @@ def sum_around(
     return (
         cells.withColumn("tile_i", tiles_near("i", reach, bits))
         .withColumn("tile_j", tiles_near("j", reach, bits))
+        .withColumns(group)
         .repartition(tasks, *tile)
         .withColumn("di", F.expr(f"explode(sequence({-reach}, {reach}))"))
         .withColumn("i", F.col("i") + F.col("di"))
         .where(tile_of("i", bits) == F.col("tile_i"))
-        .groupBy(*tile, "i", "j")
+        .groupBy(*tile, *by, "i", "j")
         .agg(*own, *row_sums)
         .select("tile_j", *cells.columns, *totals)
         .where(F.col("size").isNotNull() & (tile_of("j", bits) == F.col("tile_j")))
@@ -101,9 +104,9 @@ def sum_around(
     )
 
 
-def cell_neighborhoods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cell_neighborhoods(cells: DataFrame, by: Sequence[str] = (), rows: int | None = None) -> DataFrame:
     """Add to every ``i, j, size`` the number of points in its 3x3 and 7x7 blocks, ``n3`` and ``n7``."""
-    return sum_around(cells, {"n3": SMALL_BLOCK, "n7": LARGE_BLOCK}, by)
+    return sum_around(cells, {"n3": SMALL_BLOCK, "n7": LARGE_BLOCK}, by, rows)
 
 
 def grid_label(max_neighbors: int | Column) -> Column:

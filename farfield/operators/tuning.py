@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farfield.operators import grid
+from farfield.operators.nearest import nearest_lists
 from farfield.operators.neighbors import positions, weight_within
 from farfield.operators.outliers import MOST_PRUNED, exact_outliers, outliers_of_sparse_cells
 from farfield.parameters import check_count, check_distance
-from farfield.plans.staging import broadcast_if_small, literal_rows, materialize
+from farfield.plans.staging import broadcast_if_small, literal_rows, materialize, store_and_count
 
 
 class Trials(NamedTuple):
@@ -38,13 +39,16 @@ def run_trials(copies: DataFrame, settings: DataFrame, by: Sequence[str] = ()) -
     return Trials(cells, outliers)
 
 
-def count_trials(trials: Trials, settings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``points, exact_outliers, sure_outliers, uncertain_points`` to each row of ``settings``."""
+def count_trials(trials: Trials, settings: DataFrame, by: Sequence[str] = (), weight: int | Column = 1) -> DataFrame:
+    """Add ``points, exact_outliers, sure_outliers, uncertain_points`` to each row of ``settings``.
+
+    A row of the outliers stands for ``weight`` points.
+    """
     keys, setting = [*by, "d"], [*by, "d", "m"]
     distinct = broadcast_if_small(settings.select(*setting).distinct())
     approximate = trials.cells.join(distinct, keys).groupBy(*setting).agg(*grid.grid_totals(F.col("m")))
     exact = trials.outliers.join(distinct, keys).groupBy(*setting)
-    exact = exact.agg(F.count_if(F.col("neighbors") <= F.col("m")).alias("exact_outliers"))
+    exact = exact.agg(F.sum(F.when(F.col("neighbors") <= F.col("m"), weight)).alias("exact_outliers"))
     counts = ["points", "exact_outliers", "sure_outliers", "uncertain_points"]
     joined = settings.join(approximate, setting, "left").join(exact, setting, "left")
     return joined.select(*settings.columns, *counts).fillna(0, counts)
@@ -63,9 +67,35 @@ def _all_settings(points: DataFrame, distances: Sequence[float], neighbor_limits
 def outlier_parameter_sweep(points: DataFrame, distances: Sequence[float], neighbor_limits: Sequence[int]) -> DataFrame:
     """Exact and grid outlier counts for every pair of a distance ``d`` and a neighbour limit ``m``."""
     settings = _all_settings(points, distances, neighbor_limits)
-    copies = points.withColumn("d", F.explode(F.lit(sorted(set(map(float, distances))))))
-    highest = F.lit(max(neighbor_limits))
-    return count_trials(run_trials(copies.withColumn("m", highest), settings.where(F.col("m") == highest)), settings)
+    distances, highest = sorted(set(map(float, distances))), max(neighbor_limits)
+    if highest <= MOST_PRUNED:
+        return count_trials(_run_together(points, distances, highest), settings, weight=F.col("weight"))
+    copies = points.withColumn("d", F.explode(F.lit(distances))).withColumn("m", F.lit(highest))
+    return count_trials(run_trials(copies, settings.where(F.col("m") == highest)), settings)
+
+
+def _run_together(points: DataFrame, distances: list[float], limit: int) -> Trials:
+    """Trials of the same points at several distances, with the outliers as weighted positions.
+
+    A position's nearest ``limit + 1`` points give its exact count at every distance at which it is an
+    outlier, so one search serves all distances.
+    """
+
+    def count_within(lists: DataFrame) -> DataFrame:
+        def neighbors(distance: float) -> Column:
+            weights = F.slice("near_weights", 1, F.size(F.filter("gaps", lambda gap: gap <= distance)))
+            return F.aggregate(weights, F.lit(0).cast("bigint"), lambda total, weight: total + weight)
+
+        return lists.withColumn("counts", F.array(*map(neighbors, distances))).drop("near_ids", "near_weights", "gaps")
+
+    spots, count = store_and_count(positions(points.selectExpr("bigint(id) id", "double(x) x", "double(y) y")))
+    rows, cell = count * len(distances), ["d", "i", "j"]
+    placed = grid.assign_cells(spots.withColumn("d", F.explode(F.lit(distances))), F.col("d"))
+    cells = placed.groupBy(*cell).agg(F.sum("weight").alias("size"))
+    counted = nearest_lists(spots, limit + 1, count_within, within=max(distances))
+    outliers = counted.select("id", "x", "y", "weight", F.posexplode("counts").alias("d", "neighbors"))
+    outliers = outliers.where(F.col("neighbors") <= limit).withColumn("d", F.lit(distances)[F.col("d")])
+    return Trials(grid.cell_neighborhoods(cells, ["d"], rows), outliers)
 
 
 def tune_thresholds(

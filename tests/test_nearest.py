@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from farfield.operators import isolation, nearest
+from farfield.operators import isolation, nearest, tuning
 from farfield.operators.neighbors import positions
 from farfield.plans import joins, staging
 from tests.support import gaps_between, point_frame, rows_of, shuffles
@@ -97,3 +97,19 @@ def test_local_outlier_factors_shuffle_no_row_per_neighbour(spark, patch):
         found = np.array(rows_of(isolation.local_outlier_factors(far_copies(spark, patch, 500), 20)))
     assert found[:, 2] == pytest.approx(np.tile((spreads[:, None] / spreads[near]).mean(axis=1), 500), rel=1e-12)
     assert shuffled.bytes < 250 * len(found)
+
+
+def test_a_sweep_counts_exactly_across_blocks(spark, places):
+    gaps, distances, limits = gaps_between(places, places), [1.0, 5.0, 3e4], [0, 4, 30]
+    found = tuning.outlier_parameter_sweep(point_frame(spark, places), distances, limits)
+    expected = [(d, m, ((gaps <= d).sum(axis=1) <= m).sum()) for d in distances for m in limits]
+    assert rows_of(found, "d", "m", "exact_outliers") == expected
+
+
+def test_a_sweep_does_not_shuffle_the_points_for_each_distance(spark, patch):
+    gaps, distances = gaps_between(patch, patch), [4.0, 5.0, 6.0, 7.0]
+    with shuffles(spark) as shuffled:
+        swept = tuning.outlier_parameter_sweep(far_copies(spark, patch, 100), distances, [25])
+        found = rows_of(swept, "d", "exact_outliers")
+    assert found == [(d, 100 * ((gaps <= d).sum(axis=1) <= 25).sum()) for d in distances]
+    assert shuffled.rows < 12 * 100 * len(patch)
