@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farfield.functions.geometry import is_planar, length
@@ -28,7 +28,7 @@ from farfield.operators.neighbors import positions
 from farfield.operators.traversal import farthest_first
 from farfield.parameters import check_count
 from farfield.plans.ordering import top_rows
-from farfield.plans.staging import materialize, store_and_count, with_known_size
+from farfield.plans.staging import broadcast_if_small, in_bounded_tasks, materialize, store_and_count, with_known_size
 
 GUESSES_AT_ONCE = 10
 # Below this, cell numbers would overflow at the rim of the plane.
@@ -65,7 +65,7 @@ def kcenter_with_outlier_budget(points: DataFrame, k: int, budget: int) -> DataF
     check_count("budget", budget)
     if not is_planar(points):
         raise ValueError("an outlier budget is supported for planar points only")
-    points = materialize(points.select("id", "x", "y"))
+    points = materialize(in_bounded_tasks(points.select("id", "x", "y"), points.count(), "id"))
     best = _measure(points, farthest_first(points, k), k, budget)
 
     def better_of(cover: _Cover, centers: DataFrame) -> _Cover:
@@ -104,15 +104,17 @@ def _measure(points: DataFrame, centers: DataFrame, k: int, budget: int) -> _Cov
 def _heavy_centers(points: DataFrame, k: int, budget: int, unit: float, multiples: np.ndarray) -> DataFrame:
     """The best picks for guesses of so many units, as judged by the weighted cells of a guess of one unit."""
 
-    def merged(rows: DataFrame, guess: float | Column, *by: str) -> DataFrame:
+    def merged(placed: DataFrame, *by: str) -> tuple[DataFrame, int]:
         lowest = (F.min_by(name, "id").alias(name) for name in ("id", "x", "y"))
-        placed = grid.on_grid(rows, guess / CELLS_PER_GUESS)
-        return materialize(placed.groupBy(*by, "i", "j").agg(F.sum("size").alias("size"), *lowest))
-
-    coreset = merged(points.withColumn("size", F.lit(1)), unit)
-    cells = merged(coreset.withColumn("guess", F.explode(F.lit(unit * multiples))), F.col("guess"), "guess")
-    discs = grid.sum_around(cells.drop("id", "x", "y"), {"weight": grid.disc(DISC_CELLS)}, ["guess"]).drop("size")
-    heavy = top_rows(discs, [F.desc("weight"), "i", "j"], k * CELLS_PER_PICK, ["guess"])
+        return store_and_count(placed.groupBy(*by, "i", "j").agg(F.sum("size").alias("size"), *lowest))
+
+    coreset, count = merged(grid.on_grid(points.withColumn("size", F.lit(1)), unit / CELLS_PER_GUESS))
+    copies = coreset.withColumn("guess", F.explode(F.lit(unit * multiples)))
+    copies = grid.on_grid(copies, F.col("guess") / CELLS_PER_GUESS)
+    cells, count = merged(in_bounded_tasks(copies, count * len(multiples), "guess", "i", "j"), "guess")
+    discs = grid.sum_around(cells.drop("id", "x", "y"), {"weight": grid.disc(DISC_CELLS)}, ["guess"], count)
+    heavy = top_rows(discs.drop("size"), [F.desc("weight"), "i", "j"], k * CELLS_PER_PICK, ["guess"], count)
+    heavy = broadcast_if_small(heavy)
     schema = "guess double, id bigint, x double, y double, rank int, picking int"
     picks = materialize(heavy.join(cells, ["guess", "i", "j"]).groupBy("guess").applyInArrow(_layouts(k), schema))
 
@@ -194,5 +196,7 @@ def _recenter(points: DataFrame, cover: _Cover, k: int) -> DataFrame:
     outermost = (F.max(F.struct((x * np.cos(angle) + y * np.sin(angle)).alias("along"), x, y)) for angle in angles)
     rims = members.groupBy("center").agg(F.array(*outermost).alias("rim"))
     reach = F.array_max(F.transform("rim", lambda corner: length(x - corner["x"], y - corner["y"])))
-    middles = members.join(with_known_size(rims, k), "center").groupBy(F.col("center").cast("int").alias("rank"))
-    return middles.agg(F.min(F.struct(reach.alias("reach"), "id", x, y)).alias("middle")).select("rank", "middle.*")
+    # The aggregate sorts its input, so the rim, many times the size of a point, is dropped before it.
+    measured = members.join(with_known_size(rims, k), "center").select("center", reach.alias("reach"), "id", x, y)
+    middles = measured.groupBy(F.col("center").cast("int").alias("rank"))
+    return middles.agg(F.min(F.struct("reach", "id", x, y)).alias("middle")).select("rank", "middle.*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farfield.functions.draws import lane
 from farfield.plans.joins import join_groups
-from farfield.plans.staging import broadcast_if_small, fetch_if_small, materialize, store_and_count
+from farfield.plans.staging import broadcast_if_small, fetch_if_small, in_bounded_tasks, materialize, store_and_count
 
 TOP_LANES = 256
 MAX_RANK = 2**31 - 1
@@ -23,12 +23,14 @@ class Numbered(NamedTuple):
     total: int
 
 
-def top_rows(frame: DataFrame, order: Sequence[str | Column], limit: int, by: Sequence[str] = ()) -> DataFrame:
+def top_rows(
+    frame: DataFrame, order: Sequence[str | Column], limit: int, by: Sequence[str] = (), size: int | None = None
+) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 
     Spark applies a small limit in every map task, so a hot group is cut down before the shuffle.
     For a larger limit, salted lanes do the first cut. Beyond what one task should rank, all rows
-    are numbered by a range sort.
+    are numbered by a range sort. If the frame's ``size`` in rows is known, it sizes the tasks of the lanes.
     """
     if limit > SORTED_IN_ONE_TASK:
         numbered = number_within(frame, order, by) if by else number_rows(frame, order).rows
@@ -41,7 +43,8 @@ def top_rows(frame: DataFrame, order: Sequence[str | Column], limit: int, by: Se
     if not by:
         return ranked(frame.orderBy(*order).limit(limit))
     if limit > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        frame = ranked(frame, *by, lane(TOP_LANES, *frame.columns)).where(F.col("rank") <= limit)
+        salted = in_bounded_tasks(frame.withColumn("_salt", lane(TOP_LANES, *frame.columns)), size, *by, "_salt")
+        frame = ranked(salted, *by, "_salt").where(F.col("rank") <= limit).drop("_salt")
     return ranked(frame, *by).where(F.col("rank") <= limit)
 
 

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farfield.operators import assignment, kcenter, silhouettes, traversal
+from farfield.operators import assignment, grid, kcenter, kcenter_budget, silhouettes, traversal
 from farfield.operators.kcenter_budget import kcenter_with_outlier_budget
 from farfield.operators.kmeans import kmeans
 from farfield.operators.novelty import NoveltyModel
+from farfield.plans import staging
 from tests.support import (
     assert_same_table,
     best_radius,
@@ -160,3 +161,22 @@ def test_stored_novelty_model_flags_held_out_strangers(spark, tmp_path):
     held_out = vector_frame(spark, np.concatenate([known[900:], known[:50] + 15]))
     flags = [flag for _, flag in rows_of(NoveltyModel.load(spark, str(tmp_path)).score(held_out), "id", "is_novel")]
     assert sum(flags[:300]) <= 30 and all(flags[300:])
+
+
+def test_discs_are_weighed_in_more_tasks_the_more_cells_there_are(spark, monkeypatch):
+    monkeypatch.setattr(staging, "TASK_ROWS", 1_000)
+    weighed, sum_around = [], grid.sum_around
+    monkeypatch.setattr(grid, "sum_around", lambda *given: weighed.append(sum_around(*given)) or weighed[-1])
+    points = point_frame(spark, [(100 * step, 0) for step in range(1_000)] + [(500, 0)] * 9)
+    assert rows_of(kcenter_budget._heavy_centers(points, 1, 999, 1.0, np.array([1.0, 2.0])), "id") == [(5,)]
+    # Each of the 2,000 cells is added to nine columns.
+    assert weighed[0].rdd.getNumPartitions() >= 18
+
+
+def test_members_are_sorted_without_the_rim_of_their_cluster(spark):
+    points = point_frame(spark, [(0, 0), (5, 0), (10, 0)])
+    cover = kcenter_budget._Cover(points.where("id = 0").withColumn("rank", F.lit(1)), points, 10.0)
+    moved = kcenter_budget._recenter(points, cover, 1)
+    assert rows_of(moved, "rank", "id", "reach") == [(1, 1, 5.0)]
+    [aggregate] = [line for line in executed_plan(moved).splitlines() if "partial_min" in line]
+    assert "rim#" not in aggregate
