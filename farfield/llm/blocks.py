@@ -6,10 +6,10 @@ reuses. A block asks about each of its distinct keys once, and gets an array of
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import starmap
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farfield.functions.arrays import pack
 from farfield.functions.draws import lane
-from farfield.llm.lookups import REQUESTS, Lookup, Network, replies_in
+from farfield.llm.arrays import from_binary, opens_run, sort_order
+from farfield.llm.compression import compress, decompress
+from farfield.llm.lookups import REQUESTS, Lookup, Network
 from farfield.llm.words import ROW_BYTES
 from farfield.plans.staging import materialize, shuffle_partitions
 
@@ -41,13 +44,18 @@ class Blocks:
     asked: tuple[tuple[Lookup, DataFrame], ...] = ()
 
     @classmethod
-    def of(cls, docs: DataFrame) -> "Blocks":
-        """``docs`` needs a unique ``doc_id`` and a ``text`` that is not null."""
+    def of(cls, docs: DataFrame, compressed: bool = False) -> "Blocks":
+        """``docs`` needs a unique ``doc_id`` and a ``text`` that is not null.
+
+        Texts and parcels can travel ``compressed``, which saves disk where there are many lookups.
+        """
         size = docs.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(size / BLOCK_BYTES), cores * BLOCKS_PER_TASK)
         tasks = max(cores, min(count // BLOCKS_PER_TASK, shuffle_partitions(docs.sparkSession)))
-        return cls(docs.withColumn("block", lane(count, "doc_id")), count, Network.between(count, tasks))
+        rows = docs.withColumn("block", lane(count, "doc_id"))
+        rows = rows.mapInArrow(_compress_rows, "block bigint, rows binary") if compressed else rows
+        return cls(rows, count, Network.between(count, tasks, compressed))
 
     def without(self, ids: DataFrame) -> "Blocks":
         """Leave out the documents with a ``doc_id`` in ``ids``. A join would shuffle all texts a second time."""
@@ -78,17 +86,28 @@ class Blocks:
 
     def map(self, function: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Call ``function(block, *replies)`` on each block, whose rows are in the order of ``doc_id``."""
-        blocks, dtypes = self.network.dealt(self.rows, "block").groupBy("block"), self.replies
+        network, dtypes = self.network, self.replies
+        blocks = network.dealt(self.rows, "block").groupBy("block")
+
+        def opened(block: pa.Table) -> pa.Table:
+            return _decompress_rows(block) if network.compressed else block
+
         if not self.mail:
-            return blocks.applyInArrow(lambda block: function(block.sort_by("doc_id")), schema)
+            return blocks.applyInArrow(lambda block: function(opened(block).sort_by("doc_id")), schema)
 
         def with_replies(block: pa.Table, parcels: pa.Table) -> pa.Table:
+            def mail(lookup: int) -> pa.Table:
+                return parcels.filter(pc.equal(parcels["lookup"], lookup))
+
             def received(lookup: int, dtype: np.dtype) -> np.ndarray:
-                return replies_in(parcels.filter(pc.equal(parcels["lookup"], lookup)), dtype)
+                return network.replies_in(mail(lookup), dtype)
 
+            if not block.num_rows:
+                return pa.table({})
+            block = opened(block)
             ids = block["doc_id"].to_numpy()
             order = np.argsort(ids)
-            order = order[~np.isin(ids[order], received(LEFT_OUT, PACKED_ID))]
+            order = order[~np.isin(ids[order], from_binary(mail(LEFT_OUT)["records"], PACKED_ID)[0])]
             return function(block.take(order), *starmap(received, enumerate(dtypes))) if len(order) else pa.table({})
 
         return blocks.cogroup(reduce(DataFrame.union, self.mail).groupBy("sender")).applyInArrow(with_replies, schema)
@@ -100,3 +119,17 @@ class Blocks:
     def _with_mail(self, parcels: DataFrame, lookup: int) -> "Blocks":
         numbered = parcels.withColumn("lookup", F.lit(lookup))
         return replace(self, mail=(*self.mail, self.network.dealt(numbered, "sender")))
+
+
+def _compress_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block that has documents in a batch."""
+    for batch in batches:
+        order = sort_order(batch["block"].to_numpy())
+        numbers = batch["block"].to_numpy()[order]
+        starts = np.flatnonzero(opens_run(numbers))
+        rows = [compress(pack(batch.take(order[start:stop]))) for start, stop in pairwise([*starts, len(order)])]
+        yield pa.record_batch({"block": numbers[starts], "rows": pa.array(rows, pa.binary())})
+
+
+def _decompress_rows(block: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(decompress(rows)).read_all() for rows in block["rows"].to_pylist())

@@ -76,7 +76,7 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, depth: int
             }
         )
 
-    blocks, report = Blocks.of(docs), partial(_report_grams, min_count)
+    blocks, report = Blocks.of(docs, compressed=True), partial(_report_grams, min_count)
     store = (blocks.network.hops + 1) ** (depth + 1) > PLAN_REPEATS
     # The root needs the counts of rare words too.
     for least in (1, *[min_count] * depth):

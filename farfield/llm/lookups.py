@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from farfield.llm.arrays import from_binary, opens_run, sort_order, to_binary
+from farfield.llm.arrays import ArrowColumn, from_binary, opens_run, sort_order, to_binary
+from farfield.llm.compression import compress_records, decompress_records
 
 FAN_OUT = 1 << 15
 REPLIES = "sender bigint, receiver bigint, records binary"
@@ -43,16 +44,27 @@ class Lookup:
 
 @dataclass(frozen=True)
 class Network:
-    """``fan ** hops`` addresses, whose groups are shuffled into so many ``tasks``."""
+    """``fan ** hops`` addresses, whose groups are shuffled into so many ``tasks``, ``compressed`` or as they are."""
 
     fan: int
     hops: int
     tasks: int
+    compressed: bool = False
 
     @classmethod
-    def between(cls, senders: int, tasks: int) -> "Network":
+    def between(cls, senders: int, tasks: int, compressed: bool = False) -> "Network":
         hops = max(1, math.ceil(math.log(senders, FAN_OUT)))
-        return cls(math.floor(senders ** (1 / hops)) + 1, hops, tasks)
+        return cls(math.floor(senders ** (1 / hops)) + 1, hops, tasks, compressed)
+
+    def pack(self, records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        return compress_records(records, bounds) if self.compressed else to_binary(records, bounds)
+
+    def unpack(self, column: ArrowColumn, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        return decompress_records(column, dtype) if self.compressed else from_binary(column, dtype)
+
+    def replies_in(self, parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
+        """The replies that came back to one sender, in the order in which it asked."""
+        return self.unpack(parcels.sort_by("receiver")["records"], dtype)[0]
 
     def dealt(self, frame: DataFrame, address: str) -> DataFrame:
         """Shuffle by an address. Spark reuses such a shuffle wherever a plan needs it again."""
@@ -67,7 +79,7 @@ class Network:
             {
                 "sender": np.full(len(bounds) - 1, sender),
                 "receiver": sender + (digits[bounds[:-1]] - sender // unit % self.fan) * unit,
-                "records": to_binary(requests, bounds),
+                "records": self.pack(requests, bounds),
                 "routes": to_binary(scaled.astype(np.uint32), bounds * (hop + 1 < self.hops)),
             }
         )
@@ -79,21 +91,21 @@ class Network:
         """
 
         def answer(received: pa.Table) -> pa.Table:
-            pool = _Pool(received, lookup)
+            pool = _Pool(received, lookup, self)
             return pool.replies(lookup.answer(pool.requests).astype(lookup.reply, copy=False))
 
         def answer_from(received: pa.Table, rows: pa.Table) -> pa.Table:
             if not received.num_rows:
                 return pa.table({})
-            pool = _Pool(received, lookup)
+            pool = _Pool(received, lookup, self)
             return pool.replies(lookup.answer(pool.requests, rows).astype(lookup.reply, copy=False))
 
         def pass_on(received: pa.Table) -> pa.Table:
-            pool = _Pool(received, lookup)
+            pool = _Pool(received, lookup, self)
             return self.parcels(received["receiver"][0].as_py(), pool.keys, pool.requests, hop + 1)
 
         def pass_back(received: pa.Table, returned: pa.Table) -> pa.Table:
-            return _Pool(received, lookup).replies(replies_in(returned, lookup.reply))
+            return _Pool(received, lookup, self).replies(self.replies_in(returned, lookup.reply))
 
         arrived = self._grouped(parcels, "receiver")
         if hop + 1 == self.hops and table is not None:
@@ -119,10 +131,10 @@ class Network:
 class _Pool:
     """The merged ``requests`` of one receiver, in the order of their ``keys``. It does not depend on arrival order."""
 
-    def __init__(self, received: pa.Table, lookup: Lookup):
-        received = received.sort_by("sender")
+    def __init__(self, received: pa.Table, lookup: Lookup, network: Network):
+        received, self._network = received.sort_by("sender"), network
         self._addresses = received.select(["sender", "receiver"])
-        requests, self._bounds = from_binary(received["records"], lookup.request)
+        requests, self._bounds = network.unpack(received["records"], lookup.request)
         routes = np.resize(from_binary(received["routes"], np.uint32)[0], len(requests)).astype(np.uint64) << 32
         merged, places = lookup.merge(routes, requests)
         keys = np.empty(len(merged), np.uint64)
@@ -131,9 +143,4 @@ class _Pool:
         self.keys, self.requests, self._places = keys[order], merged[order], sort_order(order)[places]
 
     def replies(self, answers: np.ndarray) -> pa.Table:
-        return self._addresses.append_column("records", to_binary(answers[self._places], self._bounds))
-
-
-def replies_in(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
-    """The replies that came back to one sender, in the order in which it asked."""
-    return from_binary(parcels.sort_by("receiver")["records"], dtype)[0]
+        return self._addresses.append_column("records", self._network.pack(answers[self._places], self._bounds))

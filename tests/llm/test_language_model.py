@@ -5,11 +5,13 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from farfield.llm import lookups
-from farfield.llm.language_model import score_documents
+from farfield.llm.arrays import records_of
+from farfield.llm.language_model import REPORT, score_documents
 from farfield.llm.suffix_tree import PRIOR_WEIGHT
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import rows_of
@@ -87,3 +89,12 @@ def test_no_training_texts_odd_ids_and_empty_tables(spark):
     assert rows_of(score_documents(docs, F.lit(True))) == [(1, True, 3, 0, 0, 0.0, 0.0)]
     assert rows_of(score_documents(docs)) == [pytest.approx((1, False, 3, 3, 3, *[3 * math.log10(2 / 7)] * 2))]
     assert rows_of(score_documents(documents(spark, []))) == []
+
+
+def test_reports_travel_in_less_room_than_their_keys_and_arrive_unchanged():
+    keys = np.sort(np.random.default_rng(3).integers(0, 2**64, 300_000, np.uint64))
+    reports = records_of(REPORT, key=keys, count=np.append(2**40, keys[1:] % 3), owner=70_000)
+    network = lookups.Network.between(40, 4, compressed=True)
+    parcels = network.parcels(5, keys, reports)
+    assert np.array_equal(network.replies_in(parcels, REPORT), reports)
+    assert parcels["records"].nbytes < keys.nbytes
