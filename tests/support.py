@@ -3,12 +3,13 @@
 import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import combinations
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 
 from farfield.plans.staging import literal_rows
 
@@ -117,7 +118,11 @@ def shuffles(spark):
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+    stages = []
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # A long session forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stages.append(core.statusStore().lastStageAttempt(stage))
     totals.rows = sum(stage.shuffleWriteRecords() for stage in stages)
     totals.bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     totals.rows_per_task = max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
