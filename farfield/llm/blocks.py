@@ -14,6 +14,7 @@ from itertools import pairwise, starmap
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from farfield.llm.arrays import from_binary, opens_run, sort_order
 from farfield.llm.compression import compress, decompress
 from farfield.llm.lookups import REQUESTS, Lookup, Network
 from farfield.llm.words import ROW_BYTES
-from farfield.plans.staging import materialize, shuffle_partitions
+from farfield.plans.staging import materialize_step, shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 4
@@ -40,8 +41,8 @@ class Blocks:
     # Parcels on their way to the blocks, each with the number of its ``lookup``, and the types of the replies.
     mail: tuple[DataFrame, ...] = ()
     replies: tuple[np.dtype, ...] = ()
-    # Each lookup so far, with the parcels of its requests.
-    asked: tuple[tuple[Lookup, DataFrame], ...] = ()
+    # Whether ``rows`` holds one stored row per block in the place of its documents.
+    condensed: bool = False
 
     @classmethod
     def of(cls, docs: DataFrame, compressed: bool = False) -> "Blocks":
@@ -61,39 +62,43 @@ class Blocks:
         """Leave out the documents with a ``doc_id`` in ``ids``. A join would shuffle all texts a second time."""
         packed = F.unhex(F.lpad(F.hex("doc_id"), 2 * PACKED_ID.itemsize, "0")).alias("records")
         notes = ids.select(lane(self.count, "doc_id").alias("sender"), F.expr("0L AS receiver"), packed)
-        return self._with_mail(notes, LEFT_OUT)
+        return replace(self, mail=(*self.mail, self._addressed(notes, LEFT_OUT)))
 
-    def look_up(self, lookup: Lookup, store: bool = False) -> "Blocks":
-        """The same blocks, each with one more array of replies.
+    def condense(self, function: Callable[..., pa.Table], schema: str) -> "Blocks":
+        """Store the one row, with its ``block``, that ``function`` makes of each block. Later passes get that row."""
+        rows = materialize_step(self.network.dealt(self.map(function, schema), "block"))
+        return Blocks(rows, self.count, self.network, condensed=True)
 
-        A lookup's plan repeats those of all earlier ones. To ``store`` its requests ends that growth,
-        at the price of shuffling the texts once more.
+    def look_up(self, lookup: Lookup, table: DataFrame | None = None, store: bool = False) -> "Blocks":
+        """The same blocks, each with one more array of replies, which may come from a ``table`` with a ``key``.
+
+        A lookup's plan repeats those of all earlier ones, whose requests stay on disk. To ``store`` the
+        replies ends that growth and frees the requests. It shuffles the texts once more unless they are condensed.
         """
         network = self.network
 
         def ask(block: pa.Table, *replies: np.ndarray) -> pa.Table:
             return network.parcels(block["block"][0].as_py(), *lookup.ask(block, *replies))
 
-        parcels = self.map(ask, REQUESTS)
-        return self._with_answers(lookup, materialize(parcels) if store else parcels)
-
-    def look_up_again(
-        self, number: int, table: DataFrame, answer: Callable[[np.ndarray, pa.Table], np.ndarray], reply: np.dtype
-    ) -> "Blocks":
-        """Answer an earlier lookup's requests from a ``table`` with their ``key``, without shuffling them anew."""
-        lookup, parcels = self.asked[number]
-        return self._with_answers(replace(lookup, answer=answer, reply=reply), parcels, table)
+        mail = self._addressed(network.answered(self.map(ask, REQUESTS), lookup, table), len(self.replies))
+        mail = materialize_step(mail) if store else mail
+        return replace(self, mail=(*self.mail, mail), replies=(*self.replies, lookup.reply))
 
     def map(self, function: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Call ``function(block, *replies)`` on each block, whose rows are in the order of ``doc_id``."""
-        network, dtypes = self.network, self.replies
+        network, dtypes, condensed = self.network, self.replies, self.condensed
         blocks = network.dealt(self.rows, "block").groupBy("block")
 
-        def opened(block: pa.Table) -> pa.Table:
-            return _decompress_rows(block) if network.compressed else block
+        def opened(block: pa.Table, left_out: ArrayLike = ()) -> pa.Table:
+            if condensed:
+                return block
+            block = _decompress_rows(block) if network.compressed else block
+            ids = block["doc_id"].to_numpy()
+            order = np.argsort(ids)
+            return block.take(order[~np.isin(ids[order], left_out)])
 
         if not self.mail:
-            return blocks.applyInArrow(lambda block: function(opened(block).sort_by("doc_id")), schema)
+            return blocks.applyInArrow(lambda block: function(opened(block)), schema)
 
         def with_replies(block: pa.Table, parcels: pa.Table) -> pa.Table:
             def mail(lookup: int) -> pa.Table:
@@ -104,21 +109,13 @@ class Blocks:
 
             if not block.num_rows:
                 return pa.table({})
-            block = opened(block)
-            ids = block["doc_id"].to_numpy()
-            order = np.argsort(ids)
-            order = order[~np.isin(ids[order], from_binary(mail(LEFT_OUT)["records"], PACKED_ID)[0])]
-            return function(block.take(order), *starmap(received, enumerate(dtypes))) if len(order) else pa.table({})
+            block = opened(block, from_binary(mail(LEFT_OUT)["records"], PACKED_ID)[0])
+            return function(block, *starmap(received, enumerate(dtypes))) if block.num_rows else pa.table({})
 
         return blocks.cogroup(reduce(DataFrame.union, self.mail).groupBy("sender")).applyInArrow(with_replies, schema)
 
-    def _with_answers(self, lookup: Lookup, parcels: DataFrame, table: DataFrame | None = None) -> "Blocks":
-        answered = self._with_mail(self.network.answered(parcels, lookup, table), len(self.replies))
-        return replace(answered, replies=(*self.replies, lookup.reply), asked=(*self.asked, (lookup, parcels)))
-
-    def _with_mail(self, parcels: DataFrame, lookup: int) -> "Blocks":
-        numbered = parcels.withColumn("lookup", F.lit(lookup))
-        return replace(self, mail=(*self.mail, self.network.dealt(numbered, "sender")))
+    def _addressed(self, parcels: DataFrame, lookup: int) -> DataFrame:
+        return self.network.dealt(parcels.withColumn("lookup", F.lit(lookup)), "sender")
 
 
 def _compress_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

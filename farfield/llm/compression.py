@@ -1,4 +1,4 @@
-"""Lossless packing of texts and records, for passes whose shuffles all stay on disk until the last one ends."""
+"""Lossless packing of texts and records, for operators that keep several passes over a corpus on disk."""
 
 from itertools import pairwise
 
@@ -31,7 +31,8 @@ def compress_records(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
         starts = bounds[:-1][np.diff(bounds) > 0]
         records["key"][starts] = keys[starts]
     data = np.frombuffer(records.tobytes(), _unit(records.dtype))
-    return pa.array([compress(data[start:stop].T.tobytes()) for start, stop in pairwise(bounds.tolist())], pa.binary())
+    rows = (np.ascontiguousarray(data[start:stop].T) for start, stop in pairwise(bounds.tolist()))
+    return pa.array([compress(row.tobytes()) for row in rows], pa.binary())
 
 
 def decompress_records(column: ArrowColumn, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +42,11 @@ def decompress_records(column: ArrowColumn, dtype: np.dtype) -> tuple[np.ndarray
     bounds = bounds_of([row.shape[1] for row in rows])
     if not bounds[-1]:
         return np.empty(0, dtype), bounds
-    records = np.concatenate(rows, axis=1).T.ravel().view(dtype)
+    data = np.zeros(bounds[-1], unit)
+    for place, values in enumerate(np.concatenate(rows, axis=1)):
+        if values.view(np.uint8).max():
+            data[:, place] = values
+    records = data.ravel().view(dtype)
     if "key" in (dtype.names or ()):
         sums = np.append(np.uint64(0), records["key"].cumsum())
         records["key"] = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))

@@ -1,11 +1,12 @@
 """Score texts with a probabilistic suffix tree learned from exact counts over all training documents.
 
-The counts and the nodes grow with the corpus and stay distributed. Each block of texts looks up the
-counts of its n-grams, length by length, and then which of them are nodes.
+The counts and the nodes grow with the corpus and stay distributed. Each block of texts is split into
+tokens once. It looks up the counts of its n-grams, length by length, and then which of the frequent ones
+are nodes. Requests take five times the room of their counts, so those of one length are freed before the next.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 import numpy as np
@@ -13,26 +14,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farfield.llm.arrays import factorize, places_in, records_of, row_sums
+from farfield.llm.arrays import bounds_of, factorize, places_in, records_of, row_sums, sort_order
 from farfield.llm.blocks import Blocks
-from farfield.llm.corpus import distinct_documents, id_and_text, spread
+from farfield.llm.compression import compress_records, decompress_records
+from farfield.llm.corpus import distinct_documents, id_and_text
 from farfield.llm.lookups import Lookup
-from farfield.llm.suffix_tree import FOLLOWERS, Branches, candidate_grams, retained_nodes, tokens_of
-from farfield.llm.words import small_batches, text_slices
+from farfield.llm.suffix_tree import FOLLOWERS, Branches, Grams, candidate_grams, retained_nodes, tokens_of
 from farfield.parameters import check_count
-from farfield.plans.staging import materialize
+from farfield.plans.staging import materialize_step
 
 SCHEMA = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
 )
+# A block as one row: its distinct ``words``, and the number of the word at each of its ``tokens``.
+TOKENIZED = (
+    "block bigint, doc_id array<bigint>, held_out array<boolean>, n_tokens array<bigint>, words binary, tokens binary"
+)
+KEY = np.dtype([("key", "<u8")])
+WORD_NUMBER = np.dtype("<u4")
 # The ``owner`` is the first block that holds an n-gram. It alone adds the n-gram to its context's sums.
 REPORT = np.dtype([("key", "<u8"), ("count", "<i8"), ("owner", "<i4")])
 TOTAL = np.dtype([("count", "<i8"), ("owner", "<i4")])
 LOG_ESCAPE = np.dtype("<f8")
-COUNTED_AT_ONCE = 16 << 20
-# If the plan of the counts would name the texts more often than this, its steps are stored one by one.
-PLAN_REPEATS = 16
 
 
 def score_documents(docs: DataFrame, held_out: Column | None = None, depth: int = 3, min_count: int = 3) -> DataFrame:
@@ -51,63 +55,80 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, depth: int
     check_count("min_count", min_count, minimum=1)
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     docs = distinct_documents(id_and_text(docs, held_out.alias("held_out")))
-    total, vocabulary = _count_tokens(spread(docs.where(~F.col("held_out")).select("text")))
 
-    def branches_of(tokens: np.ndarray, totals: Sequence[np.ndarray]) -> Branches:
+    def counting(least: int) -> Lookup:
+        return Lookup(partial(_report_grams, min_count), _sum_reports, partial(_totals_from, least), REPORT, TOTAL)
+
+    # The root needs the counts of rare words too.
+    blocks = Blocks.of(docs, compressed=True).condense(_tokenize, TOKENIZED).look_up(counting(1), store=True)
+    owned = blocks.map(_count_owned_words, "tokens bigint, words bigint")
+    total, vocabulary = (count or 0 for count in owned.agg(F.sum("tokens"), F.sum("words")).first())
+    for _ in range(depth):
+        blocks = blocks.look_up(counting(min_count), store=True)
+
+    def branches_of(block: pa.Table, totals: Sequence[np.ndarray]) -> Branches:
         counts = [level["count"] for level in totals]
-        return Branches(tokens, counts, (counts[0] + 1) / (total + vocabulary + 1), min_count)
+        return Branches(_words(block), counts, (counts[0] + 1) / (total + vocabulary + 1), min_count)
 
     def followers(block: pa.Table, *totals: np.ndarray) -> pa.Table:
-        branches, own = branches_of(tokens_of(block["text"])[0], totals), block["block"][0].as_py()
+        branches, own = branches_of(block, totals), block["block"][0].as_py()
         return pa.concat_tables(branches.followers(at, totals[at]["owner"] == own) for at in range(1, depth + 1))
 
+    def ask_contexts(block: pa.Table, *totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = [level["count"] for level in totals[:depth]]
+        keys = np.sort(_frequent_keys(candidate_grams(_words(block), counts, min_count), counts, min_count))
+        return keys, records_of(KEY, key=keys)
+
     def score(block: pa.Table, *replies: np.ndarray) -> pa.Table:
-        tokens, bounds = tokens_of(block["text"])
-        branches = branches_of(tokens, replies[: depth + 1])
+        *totals, answers = replies
+        branches, bounds = branches_of(block, totals), bounds_of(_per_document(block, "n_tokens"))
+        log_escapes = _by_length(answers, branches.grams, branches.counts[:depth], min_count)
         return pa.table(
             {
-                "doc_id": block["doc_id"],
-                "held_out": block["held_out"],
-                "n_tokens": np.diff(bounds),
+                **{name: _per_document(block, name) for name in ("doc_id", "held_out", "n_tokens")},
                 "n_known": row_sums((branches.counts[0] > 0)[branches.grams[0].ending], bounds),
-                "train_tokens": np.full(block.num_rows, total),
+                "train_tokens": np.full(len(bounds) - 1, total),
                 "base_score": row_sums(branches.log_probabilities(), bounds),
-                "score": row_sums(branches.log_probabilities(replies[depth + 1 :]), bounds),
+                "score": row_sums(branches.log_probabilities(log_escapes), bounds),
             }
         )
 
-    blocks, report = Blocks.of(docs, compressed=True), partial(_report_grams, min_count)
-    store = (blocks.network.hops + 1) ** (depth + 1) > PLAN_REPEATS
-    # The root needs the counts of rare words too.
-    for least in (1, *[min_count] * depth):
-        blocks = blocks.look_up(Lookup(report, _sum_reports, partial(_totals_from, least), REPORT, TOTAL), store)
     # The cost of a parameter under the Bayesian information criterion.
-    nodes = retained_nodes(blocks.map(followers, FOLLOWERS), math.log(total + 1) / 2)
-    nodes = materialize(nodes) if store else nodes
-    for lookup in range(depth):
-        blocks = blocks.look_up_again(lookup, nodes, _log_escapes, LOG_ESCAPE)
-    return blocks.map(score, SCHEMA)
+    nodes = materialize_step(retained_nodes(blocks.map(followers, FOLLOWERS), math.log(total + 1) / 2))
+    return blocks.look_up(Lookup(ask_contexts, _distinct_keys, _log_escapes, KEY, LOG_ESCAPE), nodes).map(score, SCHEMA)
+
+
+def _tokenize(block: pa.Table) -> pa.Table:
+    """A ``TOKENIZED`` row. Common words get the small numbers, which compress best."""
+    tokens, bounds = tokens_of(block["text"])
+    keys, places = factorize(tokens)
+    order = sort_order(len(tokens) - np.bincount(places))
+    per_document = {"doc_id": block["doc_id"], "held_out": block["held_out"], "n_tokens": np.diff(bounds)}
+    packed = {"words": records_of(KEY, key=keys[order]), "tokens": sort_order(order).astype(WORD_NUMBER)[places]}
+    return pa.table(
+        {"block": block["block"][:1]}
+        | {name: [np.asarray(values)] for name, values in per_document.items()}
+        | {name: compress_records(values, bounds_of([len(values)])) for name, values in packed.items()}
+    )
 
 
-def _count_tokens(texts: DataFrame) -> tuple[int, int]:
-    """The number of tokens and the number of distinct ones."""
+def _words(block: pa.Table) -> Grams:
+    keys, places = factorize(decompress_records(block["words"], KEY)[0]["key"])
+    return Grams(keys, places[decompress_records(block["tokens"], WORD_NUMBER)[0]])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"], COUNTED_AT_ONCE):
-                found = [tokens_of(part["text"])[0] for part in small_batches([batch[rows]])]
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
 
-    words = texts.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
-    total, vocabulary = words.agg(F.sum("count"), F.count("*")).first()
-    return total or 0, vocabulary
+def _per_document(block: pa.Table, name: str) -> np.ndarray:
+    return block[name][0].values.to_numpy(zero_copy_only=False)
+
+
+def _count_owned_words(block: pa.Table, words: np.ndarray) -> pa.Table:
+    counts = words["count"][words["owner"] == block["block"][0].as_py()]
+    return pa.table({"tokens": [counts.sum()], "words": [np.count_nonzero(counts)]})
 
 
 def _report_grams(min_count: int, block: pa.Table, *shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    tokens, bounds = tokens_of(block["text"])
-    *_, grams = candidate_grams(tokens, [level["count"] for level in shorter], min_count)
-    trains = np.repeat(~block["held_out"].to_numpy(), np.diff(bounds)) & (grams.ending >= 0)
+    *_, grams = candidate_grams(_words(block), [level["count"] for level in shorter], min_count)
+    trains = np.repeat(~_per_document(block, "held_out"), _per_document(block, "n_tokens")) & (grams.ending >= 0)
     counts = np.bincount(grams.ending[trains], minlength=len(grams.keys))
     return grams.keys, records_of(REPORT, key=grams.keys, count=counts, owner=block["block"][0].as_py())
 
@@ -125,6 +146,26 @@ def _totals_from(least: int, reports: np.ndarray) -> np.ndarray:
     return records_of(TOTAL, count=reports["count"] * needed, owner=reports["owner"] * needed)
 
 
+def _frequent_keys(grams: Iterable[Grams], counts: Sequence[np.ndarray], min_count: int) -> np.ndarray:
+    """The n-grams that can be nodes, length by length."""
+    return np.concatenate([level.keys[counted >= min_count] for counted, level in zip(counts, grams)])
+
+
+def _by_length(
+    answers: np.ndarray, grams: Iterable[Grams], counts: Sequence[np.ndarray], min_count: int
+) -> list[np.ndarray]:
+    """Give the ``answers`` for the ascending ``_frequent_keys`` back to their n-grams, and NaN to the others."""
+    frequent = np.concatenate([counted >= min_count for counted in counts])
+    values = np.full(len(frequent), np.nan)
+    values[np.flatnonzero(frequent)[sort_order(_frequent_keys(grams, counts, min_count))]] = answers
+    return np.split(values, np.cumsum([len(counted) for counted in counts])[:-1])
+
+
+def _distinct_keys(_: np.ndarray, requests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, places = factorize(requests["key"])
+    return records_of(KEY, key=keys), places
+
+
 def _log_escapes(reports: np.ndarray, nodes: pa.Table) -> np.ndarray:
     places = places_in(reports["key"].astype(np.int64), nodes["key"].to_numpy())
     return np.append(nodes["log_escape"].to_numpy(), np.nan)[places]

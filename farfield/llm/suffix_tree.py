@@ -46,16 +46,20 @@ def tokens_of(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
-def candidate_grams(tokens: np.ndarray, counts: Sequence[np.ndarray], min_count: int) -> Iterator[Grams]:
+def candidate_grams(words: Grams, counts: Sequence[np.ndarray], min_count: int) -> Iterator[Grams]:
     """The words, and for the ``counts`` of each length, the longer n-grams whose context and suffix are frequent.
 
     No other n-gram can be frequent itself.
     """
-    yield (grams := Grams(*factorize(tokens)))
+    yield (grams := words)
+    tokens = words.keys[words.ending]
+    starts = np.flatnonzero(np.roll(tokens == END, 1))
     for length, counted in enumerate(counts, 1):
-        frequent = np.where(np.append(counted >= min_count, False)[grams.ending], grams.ending, -1)
-        # No context reaches back into another text.
-        before = np.roll(frequent if length == 1 else np.where(tokens == END, -1, frequent), 1)
+        frequent = np.append(np.arange(1, len(counted) + 1) * (counted >= min_count) - 1, -1)[grams.ending]
+        before = np.roll(frequent, 1)
+        if length > 1:
+            # No context reaches back into another text.
+            before[starts] = -1
         at = np.flatnonzero((before >= 0) & (frequent >= 0))
         keys, places = factorize(scramble(scramble(grams.keys + GOLDEN)[before[at]] + tokens[at]))
         ending, somewhere = np.full(len(tokens), -1), np.empty(len(keys), np.int64)
@@ -69,8 +73,8 @@ class Branches:
     ``root`` holds the probabilities of the block's words.
     """
 
-    def __init__(self, tokens: np.ndarray, counts: Sequence[np.ndarray], root: np.ndarray, min_count: int):
-        self.grams = list(islice(candidate_grams(tokens, counts, min_count), len(counts)))
+    def __init__(self, words: Grams, counts: Sequence[np.ndarray], root: np.ndarray, min_count: int):
+        self.grams = list(islice(candidate_grams(words, counts, min_count), len(counts)))
         self.counts, self.probabilities = counts, [root]
         self._listed = [counted >= min_count for counted in counts]
         for grams, seen, counted in zip(self.grams[1:], counts, counts[1:]):

@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+import threading
 import uuid
 from urllib.parse import urlsplit
 
@@ -13,6 +14,13 @@ from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 200_000
 TASK_ROWS = 400_000
+STEP_SETTINGS = {
+    # The checkpoint of an adaptive plan forgets how it is partitioned.
+    "spark.sql.adaptive.enabled": "false",
+    # Otherwise a plan's shuffle files stay until the driver happens to collect its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+_PLANNING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +47,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_step(frame: DataFrame) -> DataFrame:
+    """:func:`materialize` for one of several large steps, of which only the copies are to stay on disk.
+
+    Spark frees the step's shuffle files when it ends, and the copy keeps its partitioning, so grouping it
+    by the same key needs no further shuffle. ``STEP_SETTINGS`` hold only while the step is planned.
+    """
+    conf = frame.sparkSession.conf
+    with _PLANNING:
+        before = {key: conf.get(key) for key in STEP_SETTINGS}
+        try:
+            for key, value in STEP_SETTINGS.items():
+                conf.set(key, value)
+            # A new frame takes the settings, and asking for its partitions fixes its plan.
+            step = frame.select("*")
+            step.rdd.getNumPartitions()
+        finally:
+            for key, value in before.items():
+                conf.set(key, value)
+    return materialize(step)
+
+
 def fetch_if_small(frame: DataFrame, max_rows: int | None = None) -> pa.Table | None:
     """All rows of ``frame``, or None if there are more than ``max_rows``."""
     limit = BROADCAST_ROWS if max_rows is None else max_rows

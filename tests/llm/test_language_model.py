@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,8 +14,9 @@ from farfield.llm import lookups
 from farfield.llm.arrays import records_of
 from farfield.llm.language_model import REPORT, score_documents
 from farfield.llm.suffix_tree import PRIOR_WEIGHT
+from farfield.plans.staging import STEP_SETTINGS
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
-from tests.support import rows_of
+from tests.support import rows_of, shuffles
 
 END = ""
 
@@ -63,6 +65,11 @@ class PlainTree:
         return len(tokens) - 1, sum(self.counts[token,] > 0 for token in tokens[1:]), self.total, base, score
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
 def test_scores_equal_the_plain_tree_and_beat_the_root_on_held_out_texts(spark, monkeypatch):
     """What follows "of the" depends on the word before, which only a context of three words can tell."""
     monkeypatch.setattr(lookups, "FAN_OUT", 7)
@@ -84,6 +91,21 @@ def test_a_phrase_seen_three_times_is_learned_among_millions_of_tokens(spark):
     assert found[0] == pytest.approx((0, True, *plain.row(texts[0])), rel=1e-6)
 
 
+@pytest.mark.parametrize(("depth", "min_count"), [(3, 3), (4, 2)])
+def test_most_shuffle_files_are_freed_before_the_texts_are_scored(spark, depth, min_count):
+    chance = random.Random(5)
+    texts = [prose(chance, 300) for _ in range(300)]
+    texts += texts[:10] * 3
+    settings, earlier = [spark.conf.get(key) for key in STEP_SETTINGS], shuffle_files(spark)
+    with shuffles(spark) as written:
+        scores = score_documents(documents(spark, texts), F.col("doc_id") < 20, depth, min_count)
+        found = sorted(map(tuple, scores.collect()))
+    assert 0 < sum(file.stat().st_size for file in shuffle_files(spark) - earlier) < written.bytes / 2
+    assert [spark.conf.get(key) for key in STEP_SETTINGS] == settings
+    plain = PlainTree(texts[20:], depth, min_count)
+    assert found == [pytest.approx((key, key < 20, *plain.row(text)), rel=1e-6) for key, text in enumerate(texts)]
+
+
 def test_no_training_texts_odd_ids_and_empty_tables(spark):
     docs = documents(spark, ["a b", "a b", "c"], ids=[1, 1, None])
     assert rows_of(score_documents(docs, F.lit(True))) == [(1, True, 3, 0, 0, 0.0, 0.0)]
