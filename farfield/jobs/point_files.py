configured_analysis_job: count neighbours region by region

Symptom: The job shuffled 908 MB and read 916 MB back for 0.17 GB of tables, 5.39 times its input.
Evidence: Rows were shuffled again for work that could stay in place: 150 MB to send each position to four tiles, 86 MB of partial sums, 91 MB to drop redeliveries again and join every point back, and 114 MB for two joins of the export's whole rows on the id they were already dealt by.
Fix: Positions go once to a region of 8x8 uncrowded tiles, where the tile join and the sums run. Only points that share a position are joined back, and the export's stored rows keep their partitioning.
Effect: at 1 GB of input CPU 1563 -> 1609 s, shuffle 8.87 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.75 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 453 -> 403 MB; at 6 GB of input CPU 6673 -> 6157 s, shuffle 57.56 -> 31.53 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 10.40 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 1514 -> 1558 s, shuffle 8.85 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.74 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 453 -> 386 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farfield.functions.geometry import is_position, is_vector
 from farfield.operators.outliers import exact_outliers
 from farfield.parameters import check_count
-from farfield.plans.staging import materialize
+from farfield.plans.staging import materialize, materialize_step
 from farfield.sources.sinks import write_result
 from farfield.sources.tables import usable_points
 from farfield.sources.text import accept_points, parse_point_lines, write_vectors
@@ -44,7 +44,10 @@ def export_without_outliers(rows: DataFrame, output: str, distance: float, max_n
     ``kept`` is partitioned by ``received_day``, and a rerun replaces all three. Returns, as read back,
     ``destination, received_day, row_count, min_point_id, max_point_id``.
     """
-    dated = materialize(rows.dropDuplicates(["point_id"]).withColumn("received_day", F.col("received_at").cast("date")))
+    # The copy stays partitioned by id, so the two joins below shuffle only the ids of the outliers.
+    dated = materialize_step(
+        rows.dropDuplicates(["point_id"]).withColumn("received_day", F.col("received_at").cast("date"))
+    )
     usable = F.coalesce(is_position(), F.lit(False))
     found = exact_outliers(usable_points(dated, "point_id"), distance, max_neighbors)
     outliers = dated.join(found.select(F.col("id").alias("point_id")), "point_id", "left_semi")

@@ -9,14 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farfield.functions.draws import lane
-from farfield.functions.geometry import grid_index, grid_span, is_planar, length
+from farfield.functions.geometry import ROUNDING_MARGIN, grid_index, grid_span, is_planar, length
 from farfield.operators.crowds import crowd_join
 from farfield.operators.vector_neighbors import vector_neighbor_counts
 from farfield.parameters import check_distance
-from farfield.plans.joins import LANE_ROWS, join_back
-from farfield.plans.staging import broadcast_if_any, broadcast_if_small, in_bounded_tasks, materialize
+from farfield.plans.joins import LANE_ROWS, join_back, narrow_to
+from farfield.plans.staging import (
+    broadcast_if_any,
+    broadcast_if_small,
+    in_bounded_tasks,
+    materialize,
+    shuffle_partitions,
+    tasks_for,
+)
 
 CROWDED_TILE = 2_000
+# The width of a region. One task can take it even if all its tiles are nearly crowded.
+REGION_TILES = 8
 TILE = ["tile_x", "tile_y"]
 
 
@@ -25,6 +34,17 @@ def positions(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return points.groupBy(*by, "x", "y").agg(F.count("*").alias("weight"), F.min("id").alias("id"))
 
 
+def for_each_point(points: DataFrame, results: DataFrame, spots: DataFrame) -> DataFrame:
+    """The ``id`` of each point with the values that ``results`` adds to its position, one of the stored ``spots``.
+
+    A position of weight 1 already bears the id of its point, so only piles are joined back. ``results`` is read twice.
+    """
+    columns, is_pile = ["id", *results.drop(*spots.columns).columns], F.col("weight") > 1
+    piled = narrow_to(points, spots.where(is_pile).select("x", "y"))
+    shared = join_back(piled, results.where(is_pile).drop("id"), ["x", "y"], spots, "weight")
+    return results.where(~is_pile).select(*columns).union(shared.select(*columns))
+
+
 def _in_tile(rows: DataFrame, side: float | Column) -> DataFrame:
     return rows.withColumns({f"tile_{axis}": grid_index(F.col(axis), side) for axis in "xy"})
 
@@ -68,7 +88,8 @@ def distance_join(
 ) -> DataFrame:
     """:func:`tile_join` for two stored tables of positions that may both be crowded.
 
-    Sources in or beside a crowded tile take :func:`crowd_join` instead, which also explains ``merge`` and ``summed``.
+    Sources in or beside a crowded tile take :func:`crowd_join` instead, which also explains ``merge``.
+    With ``summed``, all that a source finds is one row, which tells only the ``near_weight``.
     """
     side = distance * 2
     spots = targets.select("x", "y")
@@ -77,8 +98,16 @@ def distance_join(
     targets = targets.select("id", "x", "y", "weight")
     loads = _in_tile(spots, side).groupBy(*TILE).count()
     crowded = broadcast_if_any(loads.where(F.col("count") > CROWDED_TILE).select(*TILE))
+
+    def add_up(pairs: DataFrame, *by: str) -> DataFrame:
+        return _total_weight(pairs, [*by, *sources.columns]) if summed else pairs
+
+    def join_uncrowded(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+        guests, hosts = _in_regions(guests, hosts, distance, spots.count())
+        return add_up(tile_join(guests, hosts, distance, ["_task"]), "_task").drop("_task")
+
     if crowded is None:
-        return tile_join(sources, targets, distance)
+        return join_uncrowded(sources, targets)
 
     def select(rows: DataFrame, tiles: DataFrame, how: str) -> DataFrame:
         return _in_tile(rows, side).join(tiles, TILE, how).drop(*TILE)
@@ -86,7 +115,33 @@ def distance_join(
     beside = _widen(crowded)
     in_reach = select(targets, _widen(beside), "left_semi")
     in_crowds = crowd_join(select(sources, beside, "left_semi"), in_reach, distance, merge, summed)
-    return tile_join(select(sources, beside, "left_anti"), targets, distance).unionByName(in_crowds)
+    elsewhere = join_uncrowded(select(sources, beside, "left_anti"), select(targets, crowded, "left_anti"))
+    return elsewhere.unionByName(add_up(in_crowds))
+
+
+def _in_regions(sources: DataFrame, targets: DataFrame, distance: float, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Shuffle each source to the ``_task`` of its square region, and each target to those of all regions in reach.
+
+    A source then lies with all its neighbours, and a join or grouping that includes ``_task`` shuffles nothing.
+    No tile may be crowded. ``rows`` bounds either side.
+    """
+    # For each position a task holds four visits, a target or two, and a partial and a final sum.
+    tasks = max(shuffle_partitions(sources.sparkSession), tasks_for(sources.sparkSession, 8 * rows))
+    side, reach = distance * 2 * REGION_TILES, distance * ROUNDING_MARGIN
+
+    def task_at(across: float, up: float) -> Column:
+        return lane(tasks, grid_index(F.col("x") + across, side), grid_index(F.col("y") + up, side)).cast("int")
+
+    corners = F.array(*(task_at(across, up) for across in (-reach, reach) for up in (-reach, reach)))
+    # After a hash repartition, Spark would shuffle again for a join that has more keys than ``_task``.
+    return (
+        sources.withColumn("_task", task_at(0.0, 0.0)).repartitionById(tasks, "_task"),
+        targets.withColumn("_task", F.explode(F.array_distinct(corners))).repartitionById(tasks, "_task"),
+    )
+
+
+def _total_weight(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return pairs.groupBy(*keys).agg(F.sum("near_weight").alias("near_weight"))
 
 
 def _widen(tiles: DataFrame) -> DataFrame:
@@ -98,10 +153,10 @@ def _widen(tiles: DataFrame) -> DataFrame:
 
 def weight_within(sources: DataFrame, targets: DataFrame, distance: float) -> DataFrame:
     """Add to each source position the total weight of the targets within ``distance``, as ``neighbors``."""
-    pairs = distance_join(sources, targets, distance, merge=True, summed=True).select(*sources.columns, "near_weight")
+    found = distance_join(sources, targets, distance, merge=True, summed=True)
     if sources is not targets:
-        pairs = pairs.unionByName(sources.withColumn("near_weight", F.lit(0)))
-    return pairs.groupBy(*sources.columns).agg(F.sum("near_weight").alias("neighbors"))
+        found = _total_weight(found.unionByName(sources.withColumn("near_weight", F.lit(0))), sources.columns)
+    return found.withColumnRenamed("near_weight", "neighbors")
 
 
 def neighbor_counts(points: DataFrame, distance: float) -> DataFrame:
@@ -109,9 +164,9 @@ def neighbor_counts(points: DataFrame, distance: float) -> DataFrame:
     check_distance(distance)
     if not is_planar(points):
         return vector_neighbor_counts(points, distance).select("id", "neighbors")
+    points = materialize(points.select("id", "x", "y"))
     spots = materialize(positions(points))
-    counts = weight_within(spots, spots, distance).drop("id")
-    return join_back(points, counts, ["x", "y"], spots, "weight").select("id", "neighbors")
+    return for_each_point(points, materialize(weight_within(spots, spots, distance)), spots)
 
 
 def probe_neighbor_counts(probes: DataFrame, points: DataFrame, distance: float) -> DataFrame:

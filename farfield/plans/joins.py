@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from farfield.functions.draws import lane
-from farfield.plans.staging import broadcast_if_small, materialize
+from farfield.plans import staging
+from farfield.plans.staging import broadcast_if_small, materialize, store_and_count
 
 LANE_ROWS = 20_000
 MAX_LANES = 10_000
@@ -31,6 +32,12 @@ def join_back(
     return salted.join(repeated, [*keys, "_lane"], how).drop("_lane", "_lanes")
 
 
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of an inner join, drop the rows that match none of the ``keys``. All stay if that would take a shuffle."""
+    stored, count = store_and_count(keys)
+    return rows.join(F.broadcast(stored), keys.columns, "left_semi") if count <= staging.BROADCAST_ROWS else rows
+
+
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     """Inner join on group columns, where null is a group like any other."""
     renamed = {name: f"_right_{name}" for name in by}

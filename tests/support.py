@@ -100,6 +100,13 @@ def lowest_reachable(linked):
     return labels
 
 
+def without_broadcasts(spark):
+    """A session that joins small tables as it would large ones, unless there is a hint."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def executed_plan(frame):
     """The final physical plan as text."""
     frame.collect()

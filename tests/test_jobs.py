@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from farfield import cli
 from farfield.jobs.kcenter_outliers import cluster_and_count_outliers
 from farfield.jobs.outlier_detection import detect_outliers
+from farfield.jobs.point_files import export_without_outliers
 from farfield.jobs.run_queues import run_outlier_requests
 from farfield.operators import outliers as outlier_operators
 from farfield.plans.staging import literal_rows
@@ -17,7 +18,7 @@ from farfield.sources import text
 from farfield.sources.sinks import write_result
 from farfield.sources.tables import SCHEMAS
 from tests.datasets import Dataset, write_awkward_tables
-from tests.support import point_frame, rows_of, vector_frame
+from tests.support import point_frame, rows_of, shuffles, vector_frame, without_broadcasts
 
 GOOD_LINES = "0.25,0.25\n0.5,0.5\r\n 0.5 , .5\n1.5,0.5\n3.5,0.5\n-1.5,0.5\n10.5,10.5\n-8.5,-5e-1\n"
 # Made-up corrupt lines.
@@ -161,6 +162,16 @@ def test_export_writes_every_point_once_with_all_its_columns(spark, tables, outp
     assert sorted(sum(stored, [])) == sorted(tables.rows(f"SELECT DISTINCT {', '.join(columns)} FROM plane_points"))
 
 
+def test_export_shuffles_whole_rows_only_by_id_and_by_day(spark, tmp_path, output):
+    note = "array_join(transform(sequence(1, 100), part -> md5(concat(id, ':', part))), '') AS note"
+    columns = ["id AS point_id", "double(id * id) AS x", "0D AS y", "timestamp_ntz'2024-01-01' AS received_at", note]
+    rows = write_result(without_broadcasts(spark).range(500).selectExpr(*columns), str(tmp_path), "rows")
+    with shuffles(spark) as shuffled:
+        summary = export_without_outliers(rows, output, 900.0, 1)
+    assert rows_of(summary, "destination", "row_count") == [("kept", 451), ("outlier", 49)]
+    assert shuffled.bytes < 2.5 * 500 * 3200
+
+
 def test_queues_write_the_listings_of_each_accepted_run(spark, tables, output):
     def rows_per_run(name):
         return dict(rows_of(spark.read.parquet(f"{output}/{name}").groupBy("run_id").count()))

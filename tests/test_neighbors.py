@@ -141,6 +141,23 @@ def test_a_position_in_a_crowd_is_counted_from_one_row_per_block(spark, monkeypa
     assert joined[0].count() <= 2 * len(places)
 
 
+def test_counts_shuffle_a_position_once_as_source_and_little_more_as_target(spark):
+    places = np.random.default_rng(10).integers(-4000, 4000, (3000, 2)) / 32
+    with shuffles(spark) as shuffled:
+        found = rows_of(neighbors.neighbor_counts(point_frame(spark, places), 5.0))
+    assert found == list(enumerate((gaps_between(places, places) <= 5).sum(axis=1)))
+    assert shuffled.rows < 5 * len(places)
+
+
+def test_counts_of_odd_rows_where_four_regions_meet(spark, low_limits):
+    pile = [(1, 0.0, 0.0), (1, 0.0, 0.0), (None, -0.0, 0.0)]
+    lone = [(1, -3.0, -4.0), (None, 3.0, -4.0), (2, -3.0, 4.0)]
+    nowhere = [(3, None, 0.0), (4, None, 0.0), (5, math.nan, 0.0)]
+    points = staging.literal_rows(spark, pile + lone + nowhere, "id bigint, x double, y double")
+    assert rows_of(neighbors.neighbor_counts(points, 5.0)) == [(1, 4), (1, 6), (1, 6), (2, 4), (None, 4), (None, 6)]
+    assert neighbors.neighbor_counts(points.limit(0), 5.0).isEmpty()
+
+
 def test_status_changes_keep_their_tasks_small_beside_a_pile_and_a_full_tile(spark, crowd, monkeypatch):
     monkeypatch.setattr(staging, "TASK_ROWS", 400)
     monkeypatch.setattr(neighbors, "LANE_ROWS", 30)
